@@ -29,17 +29,15 @@ def product_history(changes: DataFrame) -> DataFrame:
     turns = ordering.running(states, before=previous(F.struct("state"))).where(
         ~F.col("state").eqNullSafe(F.col("before.state"))
     )
-    opens = F.col("state").isNotNull().cast("int")
-    # Each turn is the start of one version, the end of the version before it, or both.
-    edges = ordering.running(turns, opened=total(opens)).select(
-        "*",
-        F.posexplode(F.array(F.col("opened") - opens, F.when(opens == 1, F.col("opened")))).alias(
-            "is_start", "version_no"
-        ),
-    )
-    is_start = F.col("is_start") == 1
+    opens, closes = F.col("state").isNotNull(), F.col("before.state").isNotNull()
+    counted = ordering.running(turns, opened=total(opens.cast("int")))
+    # Each turn is the end of one version, the start of the next, or both.
+    ended = F.when(closes, F.col("opened") - opens.cast("int"))
+    started = F.when(opens, F.col("opened"))
+    is_start = F.col("edge") == 1
     return (
-        edges.where(F.col("version_no") > 0)
+        counted.select("*", F.posexplode(F.array(ended, started)).alias("edge", "version_no"))
+        .where(F.col("version_no").isNotNull())
         .groupBy("id", "version_no")
         .agg(
             F.max(F.when(is_start, F.col("state"))).alias("state"),

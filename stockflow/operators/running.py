@@ -24,11 +24,16 @@ MAX_CUTS = 16_384
 
 @dataclass(frozen=True)
 class Measure:
-    """How a value accumulates within a slice and from one slice to the next."""
+    """How a value accumulates, in four parts.
+
+    `over` computes it within a slice, given the window of the slice's rows. `of_slice` sums up a
+    whole slice, given the rows' position. `carry` combines those summaries, given their column and
+    the window of the key's slices. `with_carry` merges the first and the third.
+    """
 
     over: Callable[[WindowSpec], Column]
     of_slice: Callable[[Column], Column]
-    of_slices: Callable[[str], Column]
+    carry: Callable[[str, WindowSpec], Column]
     with_carry: Callable[[Column, Column], Column]
 
 
@@ -40,13 +45,17 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _throughout(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def total(value: Column) -> Measure:
     """The sum of `value` up to and including the row. Nulls count as 0."""
     value = F.coalesce(value, F.lit(0))
     return Measure(
         over=lambda window: F.sum(value).over(_so_far(window)),
         of_slice=lambda position: F.sum(value),
-        of_slices=F.sum,
+        carry=lambda name, slices: F.sum(name).over(_before(slices)),
         with_carry=lambda own, carry: own + F.coalesce(carry, F.lit(0)),
     )
 
@@ -56,7 +65,17 @@ def peak(value: Column) -> Measure:
     return Measure(
         over=lambda window: F.max(value).over(_so_far(window)),
         of_slice=lambda position: F.max(value),
-        of_slices=F.max,
+        carry=lambda name, slices: F.max(name).over(_before(slices)),
+        with_carry=F.greatest,
+    )
+
+
+def overall_peak(value: Column) -> Measure:
+    """The greatest `value` in any row of the key, later ones included."""
+    return Measure(
+        over=lambda window: F.max(value).over(_throughout(window)),
+        of_slice=lambda position: F.max(value),
+        carry=lambda name, slices: F.max(name).over(_throughout(slices)),
         with_carry=F.greatest,
     )
 
@@ -66,7 +85,7 @@ def previous(value: Column) -> Measure:
     return Measure(
         over=lambda window: F.last(value, ignorenulls=True).over(_before(window)),
         of_slice=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
-        of_slices=lambda name: F.last(name, ignorenulls=True),
+        carry=lambda name, slices: F.last(name, ignorenulls=True).over(_before(slices)),
         with_carry=F.coalesce,
     )
 
@@ -75,7 +94,8 @@ class Ordering:
     """An order of the rows within each key, and the cuts that split its large keys.
 
     The `order` columns ascend with nulls first. Creating an ordering samples `rows` in one pass. It
-    can then be applied to any frame with the same key and order columns.
+    can then be applied to any frame with the same key and order columns. Without `keys`, all rows
+    are ordered as one.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -120,8 +140,8 @@ class Ordering:
             .groupBy(*self._keys, "_slice")
             .agg(*[m.of_slice(self._position).alias(name) for name, m in measures.items()])
         )
-        earlier = _before(Window.partitionBy(*self._keys).orderBy("_slice"))
-        carry = [m.of_slices(name).over(earlier).alias(name) for name, m in measures.items()]
+        in_order = Window.partitionBy(*self._keys).orderBy("_slice")
+        carry = [m.carry(name, in_order).alias(name) for name, m in measures.items()]
         return slices.select(*self._keys, "_slice", F.struct(*carry).alias("_carry"))
 
     def _sample_cuts(self, rows: DataFrame) -> DataFrame:
@@ -155,7 +175,10 @@ class Ordering:
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by a binary search through the cuts of its key."""
-        rows = rows.join(F.broadcast(self._cuts), self._keys, "left")
+        if self._keys:
+            rows = rows.join(F.broadcast(self._cuts), self._keys, "left")
+        else:
+            rows = rows.withColumn("_cuts", self._cuts.scalar())
         rows = rows.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
         for bit in reversed(range(self._most_cuts.bit_length())):
             further = F.col("_slice") + 2**bit

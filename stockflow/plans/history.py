@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from stockflow.functions.grading import needs_reorder, severity
 from stockflow.functions.movements import happened_before, of_type, units_out
 from stockflow.functions.times import MICROS_PER_DAY, day_of, epoch_micros, instant
-from stockflow.operators.running import Ordering, previous, running, total
+from stockflow.operators.running import Measure, Ordering, overall_peak, previous, running, total
 from stockflow.periods import EXPORT_DATE, LEDGER_OPENED, days_before
-from stockflow.plans.stock import bin_totals, per_pair
+from stockflow.plans.stock import bin_totals
 from stockflow.schemas import PAIR
 from stockflow.session import new_folder
 from stockflow.sinks.keyed_table import KeyedTable
@@ -22,13 +22,13 @@ from stockflow.sources.masters import Masters, read_export
 IN_ORDER = ["created_at", "id"]
 
 
-def _lines(movements: DataFrame, masters: Masters) -> DataFrame:
-    return masters.attach(movements).select(*PAIR, *IN_ORDER, "qty")
+def _lines(movements: DataFrame, masters: Masters, *details: str) -> DataFrame:
+    return masters.attach(movements).select(*PAIR, *IN_ORDER, "qty", *details)
 
 
-def _card(lines: DataFrame, ordering: Ordering) -> DataFrame:
+def _card(lines: DataFrame, ordering: Ordering, **more: Measure) -> DataFrame:
     """Lines with their number, the balance after them and the `opening` balance before them."""
-    card = ordering.running(lines, line_no=total(F.lit(1)), balance=total(F.col("qty")))
+    card = ordering.running(lines, line_no=total(F.lit(1)), balance=total(F.col("qty")), **more)
     return card.withColumn("opening", F.when(F.col("line_no") > 1, F.col("balance") - F.col("qty")))
 
 
@@ -42,14 +42,11 @@ def stock_card(movements: DataFrame, masters: Masters) -> DataFrame:
 
 def alert_transitions(movements: DataFrame, masters: Masters) -> DataFrame:
     """The movements that took a pair across its present reorder point, down or back up."""
-    lines = _lines(movements, masters)
-    watched = per_pair(movements, masters, sums={"on_hand": F.col("qty")})
-    watched = watched.where(F.col("min_stock") > 0).select(*PAIR, "min_stock")
+    lines = _lines(movements, masters, "min_stock")
     is_low = needs_reorder("balance")
     was_low = F.coalesce(needs_reorder("opening"), F.lit(False))
     return (
-        _card(lines, Ordering(lines, PAIR, IN_ORDER))
-        .join(watched, PAIR)
+        _card(lines, Ordering(lines, PAIR, IN_ORDER), min_stock=overall_peak(F.col("min_stock")))
         .where(is_low != was_low)
         .select(
             F.col("id").alias("movement_id"),

@@ -135,8 +135,12 @@ class StreamJob:
             while not any(query.awaitTermination(1) for query in self._queries):
                 pass
         finally:
-            for query in self._queries:
-                query.stop()
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop all queries. A micro-batch that is under way is replayed at the next start."""
+        for query in self._queries:
+            query.stop()
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         """Start a query. When only catching up, finish it, so that the next one sees its output."""

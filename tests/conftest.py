@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 from stockflow.operators.running import MIN_SLICE_SETTING
 from stockflow.session import SHARED_FOLDER_SETTING
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import Awkward
+from tests.support import write_source
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +43,27 @@ def medium(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(data_dir) -> str:
+    return str(data_dir / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("awkward"), Awkward(1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["medium", "awkward"])
+def source(request) -> str:
+    """Ordinary tables, and then odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
@@ -64,4 +85,3 @@ def settings(spark):
 def tiny_slices(settings):
     """Make even small keys count as too large for one task."""
     settings(MIN_SLICE_SETTING, 2)
-    settings("spark.sql.shuffle.partitions", 64)

@@ -1,6 +1,7 @@
 """Helpers to write small source folders and to compare results."""
 
 import math
+import random
 import uuid
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -13,9 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockflow.expected import expected_sql, stated_jobs
 from stockflow.jobs import all_jobs
-from stockflow.schemas import TABLES
+from stockflow.schemas import CHANGE_TABLES, TABLES
 
 JOBS = all_jobs()
+STREAMED_TABLES = [*CHANGE_TABLES.values(), "change_envelopes"]
 
 
 def add_rows(source: Path | str, table: str, rows: Iterable[Mapping] | pa.Table) -> None:
@@ -41,6 +43,19 @@ def stored_table(source: Path | str, table: str) -> pa.Table:
     return pq.read_table(Path(source) / f"{table}.parquet")
 
 
+def deliveries(source: str, folder: Path, count: int):
+    """Copy a source folder in steps. Streamed rows come shuffled, and the steps overlap."""
+    for step in range(count):
+        for table in TABLES:
+            rows = stored_table(source, table)
+            if table in STREAMED_TABLES:
+                order = random.Random(1).sample(range(len(rows)), len(rows))
+                add_rows(folder, table, rows.take(order[step::count] + order[:10]))
+            elif step == 0:
+                add_rows(folder, table, rows)
+        yield str(folder)
+
+
 def query(source: Path | str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a source folder."""
     with duckdb.connect() as database:

@@ -10,9 +10,9 @@ from stockflow.functions.frames import HEADER_BYTES, magic_of, schema_id_of
 from stockflow.operators.changelog import union_all
 from stockflow.records.avro import decode_record, encode_record, is_unencodable
 from stockflow.records.catalog import DOCUMENTED
-from stockflow.records.decoding import open_frames
+from stockflow.records.decoding import decode_frames, open_frames, record_layouts
 from stockflow.records.fields import Field
-from stockflow.schemas import SOURCE_TABLES, topic_name
+from stockflow.schemas import LONG, SOURCE_TABLES, struct, topic_name
 from stockflow.sources.tables import read_table
 
 
@@ -67,8 +67,34 @@ def audit_schema_coverage(
     )
 
 
+def audit_message_keys(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Distinct messages per topic and finding about their key.
+
+    A broker orders and compacts by key, so a wrong one reorders or erases another row's changes.
+    The finding is the key's decoding fault, or 'other_id' if the value holds a different id, or
+    'unchecked' if the value yields none, or else 'ok'.
+    """
+    layouts = record_layouts(registry)
+    decoded = records
+    for part in ("key", "value"):
+        decoded = (
+            decode_frames(decoded, f"{part}_b64", layouts, struct(id=LONG))
+            .withColumnsRenamed({"status": f"{part}_status", "row": part})
+            .drop("schema_id")
+        )
+    finding = (
+        F.when(F.col("key_status") != "ok", F.col("key_status"))
+        .when(F.col("value.id").isNull(), "unchecked")
+        .when(~F.col("key.id").eqNullSafe(F.col("value.id")), "other_id")
+        .otherwise("ok")
+    )
+    return decoded.groupBy("topic", finding.alias("finding")).agg(
+        F.count_distinct("msg_offset").alias("messages"), F.min("msg_offset").alias("first_offset")
+    )
+
+
 def audit_round_trip(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Encode and decode every row. Its status is 'error', 'changed' or 'ok', with the fields why."""
+    """Encode and decode every row: 'ok', or 'error' or 'changed' with the `fields` to blame."""
     trips = rows.withColumn("payload", encode_record(fields)).withColumn(
         "decoded", decode_record(F.col("payload"), fields, rows.schema)
     )
@@ -97,6 +123,12 @@ def run_audit_schema_coverage(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def run_audit_message_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Check that every message's key decodes and names the row in its value."""
+    registry = read_table(spark, source, "schema_registry")
+    return audit_message_keys(read_table(spark, source, "topic_records"), registry)
+
+
 def run_audit_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Check that every source row survives its documented record contract."""
     return union_all(

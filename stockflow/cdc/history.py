@@ -14,6 +14,7 @@ from stockflow.operators.running import Ordering, peak, previous, running, total
 from stockflow.periods import MONTH_ENDS
 from stockflow.plans.stock import per_pair
 from stockflow.schemas import BIN_KEY, CONTENT, PAIR
+from stockflow.session import materialize
 from stockflow.sources.masters import DETAILS, Masters, with_warehouse_id
 from stockflow.sources.tables import read_changes, read_table
 
@@ -119,26 +120,25 @@ def ledger_retractions(changes: DataFrame) -> DataFrame:
     )
 
 
-def change_trail(changes: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per field that an update changed, with its old and its new value as text."""
+def _revised_rows(table: str, changes: DataFrame) -> DataFrame:
+    """The distinct changes of the ids that have several, with their `values` as text.
 
-    def states(table: str, rows: DataFrame) -> DataFrame:
-        values = F.array(*[F.col(name).cast("string") for name in CONTENT[table].names])
-        distinct = rows.select("id", "__seq", "rowtime", "__deleted", *CONTENT[table].names)
-        return distinct.distinct().select(
-            F.lit(table).alias("table_name"),
-            "id",
-            "__seq",
-            "rowtime",
-            F.when(~is_delete(), values).alias("values"),
-        )
-
-    steps = running(
-        union_all(states(table, rows) for table, rows in changes.items()),
-        ["table_name", "id"],
-        ["__seq"],
-        before=previous(F.struct("values")),
+    Nearly every movement is written only once. Finding the others takes two narrow columns.
+    """
+    revised = changes.groupBy("id").agg((F.min("__seq") < F.max("__seq")).alias("has_several"))
+    values = F.array(*[F.col(name).cast("string") for name in CONTENT[table].names])
+    return (
+        changes.join(revised.where("has_several"), "id", "left_semi")
+        .select("id", "__seq", "rowtime", F.when(~is_delete(), values).alias("values"))
+        .distinct()
+        .withColumn("table_name", F.lit(table))
     )
+
+
+def change_trail(changes: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per field that an update changed, with its old and its new value as text."""
+    revised = materialize(union_all(_revised_rows(table, rows) for table, rows in changes.items()))
+    steps = running(revised, ["table_name", "id"], ["__seq"], before=previous(F.struct("values")))
     fields = translate(F.col("table_name"), {table: CONTENT[table].names for table in changes})
     return (
         steps.where(F.col("values") != F.col("before.values"))
@@ -203,7 +203,8 @@ def alert_changelog(
         "__seq",
         F.when(is_delete(), 0).otherwise(F.col("min_stock")).alias("new_point"),
     ).distinct()
-    at_each_site = reorder_points.join(new_movements.select(key).distinct(), "product_id")
+    stocked = new_movements.select(key).distinct()
+    at_each_site = materialize(reorder_points.join(stocked, "product_id"))
 
     is_movement = F.col("is_movement")
     replay = running(

@@ -10,34 +10,50 @@ found. A giant group is the largest for all of its items and therefore forms no
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.session import materialize
+from stockflow.session import materialize, materialize_counted
 
 # Up to this size a group is cheaper to pair than to look up. It also sizes the blocks in which
 # what remains of a larger group is paired.
 SMALL_GROUP = 64
 
 
-def frequent_pairs(
-    members: DataFrame, min_shared: int, small_group: int = SMALL_GROUP
-) -> DataFrame:
-    """The pairs `item_a < item_b` with their number of `shared` groups, from `min_shared` up.
+class Groups:
+    """Rows of `group` and `item`, stored for counting. An item counts once per group.
 
-    `members` holds distinct rows of `group` and `item`. It is read several times, so it should be
-    stored rather than computed.
+    Small groups are kept as one sorted array each. Large ones stay rows, spread over the tasks.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    large_groups = materialize(sizes.where(F.col("size") > small_group))
-    in_small = members.join(large_groups, "group", "left_anti")
-    found = _pairs_in_small_groups(in_small)
-    if large_groups.isEmpty():
-        return _counted(found).where(F.col("shared") >= min_shared)
 
-    in_large = members.join(large_groups, "group")
-    withheld = materialize(_largest_groups(in_large, min_shared - 1))
-    is_withheld = F.coalesce(F.array_contains("withheld", F.col("group")), F.lit(False))
-    offered = in_large.join(withheld, "item", "left").where(~is_withheld)
-    candidates = _counted(found.unionByName(_pairs_by_blocks(offered, small_group)))
-    return _with_withheld_groups(candidates, withheld, in_large, min_shared)
+    def __init__(self, members: DataFrame, small_group: int = SMALL_GROUP):
+        self._small_group = small_group
+        sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+        self._large, self._any_large = materialize_counted(sizes.where(F.col("size") > small_group))
+        self._in_large = materialize(members.join(self._large, "group").distinct())
+        self._small = materialize(
+            members.join(self._large, "group", "left_anti")
+            .groupBy("group")
+            .agg(F.sort_array(F.collect_set("item")).alias("items"))
+            .select("items")
+        )
+
+    def count(self) -> int:
+        """The number of groups."""
+        return self._small.select().union(self._large.select()).count()
+
+    def item_counts(self) -> DataFrame:
+        """Each `item` with the `count` of its groups."""
+        items = self._small.select(F.explode("items").alias("item"))
+        return items.union(self._in_large.select("item")).groupBy("item").count()
+
+    def frequent_pairs(self, min_shared: int) -> DataFrame:
+        """The pairs `item_a < item_b` with their number of `shared` groups, if that is enough."""
+        found = _pairs_in_arrays(self._small)
+        if not self._any_large:
+            return _counted(found).where(F.col("shared") >= min_shared)
+        withheld = materialize(_largest_groups(self._in_large, min_shared - 1))
+        is_withheld = F.coalesce(F.array_contains("withheld", F.col("group")), F.lit(False))
+        offered = self._in_large.join(withheld, "item", "left").where(~is_withheld)
+        candidates = _counted(found.unionByName(_pairs_by_blocks(offered, self._small_group)))
+        return _with_withheld_groups(candidates, withheld, self._in_large, min_shared)
 
 
 def _counted(pairs: DataFrame) -> DataFrame:
@@ -55,14 +71,10 @@ def _largest_groups(members: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _pairs_in_small_groups(members: DataFrame) -> DataFrame:
+def _pairs_in_arrays(groups: DataFrame) -> DataFrame:
+    placed = groups.select("items", F.posexplode("items").alias("place", "item_a"))
     later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    return (
-        members.groupBy("group")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", F.posexplode("items").alias("place", "item_a"))
-        .select("item_a", F.explode(later_items).alias("item_b"))
-    )
+    return placed.select("item_a", F.explode(later_items).alias("item_b"))
 
 
 def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:

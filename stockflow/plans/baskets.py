@@ -4,26 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.movements import CUSTOMER_ORDER, of_type, on_document
-from stockflow.operators.cooccurrence import frequent_pairs
+from stockflow.operators.cooccurrence import Groups
 from stockflow.operators.graphs import connected_components
-from stockflow.session import materialize
 from stockflow.sources.tables import read_table
 
 MIN_SHARED_ORDERS = 3
 
 
-def _order_lines(movements: DataFrame) -> DataFrame:
-    """Each product (`item`) once per customer order (`group`)."""
+def _customer_orders(movements: DataFrame) -> Groups:
     lines = movements.where(of_type("out") & on_document(CUSTOMER_ORDER))
-    return materialize(lines.select("reference_no", "product_id").toDF("group", "item").distinct())
+    return Groups(lines.select("reference_no", "product_id").toDF("group", "item"))
 
 
-def _product_pairs(lines: DataFrame, min_orders: int) -> DataFrame:
+def _product_pairs(orders: Groups, min_orders: int) -> DataFrame:
     """The products that share enough orders, with the order counts of both and of each."""
-    orders = lines.groupBy("item").count()
-    pairs = frequent_pairs(lines, min_orders).toDF("product_a", "product_b", "orders_both")
+    counts = orders.item_counts()
+    pairs = orders.frequent_pairs(min_orders).toDF("product_a", "product_b", "orders_both")
     for side in "ab":
-        pairs = pairs.join(orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+        pairs = pairs.join(counts.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     return pairs.select("product_a", "product_b", "orders_both", "orders_a", "orders_b")
 
 
@@ -32,11 +30,10 @@ def co_shipped_products(movements: DataFrame, min_orders: int = MIN_SHARED_ORDER
 
     `lift` says how many times more often they meet than they would by chance.
     """
-    lines = _order_lines(movements)
-    all_orders = lines.agg(F.count_distinct("group").cast("double")).scalar()
+    orders = _customer_orders(movements)
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    lift = F.col("orders_both") * all_orders / by_chance
-    return _product_pairs(lines, min_orders).withColumn("lift", lift)
+    lift = F.col("orders_both") * float(orders.count()) / by_chance
+    return _product_pairs(orders, min_orders).withColumn("lift", lift)
 
 
 def product_families(
@@ -47,15 +44,15 @@ def product_families(
     Two products are linked if they share `min_orders` orders and these make up `min_percent` of the
     orders that hold either. A family is named after its lowest product id.
     """
-    lines = _order_lines(movements)
+    orders = _customer_orders(movements)
     either = F.col("orders_a") + F.col("orders_b") - F.col("orders_both")
     is_link = F.col("orders_both") * 100 >= either * min_percent
-    links = _product_pairs(lines, min_orders).where(is_link).select("product_a", "product_b")
+    links = _product_pairs(orders, min_orders).where(is_link).select("product_a", "product_b")
     members = connected_components(links.toDF("a", "b")).toDF("product_id", "family_id")
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
     return (
-        lines.select(F.col("item").alias("product_id"))
-        .distinct()
+        orders.item_counts()
+        .select(F.col("item").alias("product_id"))
         .join(members.join(sizes, "family_id"), "product_id", "left")
         .select(
             "product_id",

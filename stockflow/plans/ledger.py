@@ -1,12 +1,12 @@
 """Views of the ledger itself: its newest rows, its details, its pace and its double postings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.movements import of_type, units_out
 from stockflow.functions.times import MICROS_PER_SECOND, epoch_micros
 from stockflow.operators.running import previous, running
-from stockflow.schemas import PAIR
+from stockflow.schemas import BIN_KEY, PAIR
 from stockflow.session import new_folder
 from stockflow.sinks.reports import publish
 from stockflow.sources.masters import Masters, read_export
@@ -39,32 +39,42 @@ def enrich_movements(movements: DataFrame, masters: Masters) -> DataFrame:
     )
 
 
-def outbound_velocity(
-    movements: DataFrame,
-    masters: Masters,
-    time: str = "created_at",
-    size: str = "1 hour",
-    slide: str | None = None,
-) -> DataFrame:
-    """Units shipped per time window, site and SKU, in a batch or on a stream.
+def windows_of(time: str, size_minutes: int, slide_minutes: int | None = None) -> Column:
+    """The windows that hold a time. They include their start, and tumble unless they slide."""
+    return F.window(time, f"{size_minutes} minutes", f"{slide_minutes or size_minutes} minutes")
+
 
-    Windows include their start and exclude their end. They tumble unless `slide` is given.
-    Movements without a `time` belong to no window.
-    """
+def velocity(
+    shipments: DataFrame, masters: Masters, size_minutes: int, slide_minutes: int | None = None
+) -> DataFrame:
+    """The `qty_shipped` and `movement_count` of bins, summed per window of `time` and pair."""
+    measures = ["qty_shipped", "movement_count"]
     return (
-        masters.attach(movements.where(of_type("out")))
-        .groupBy(F.window(time, size, slide), *PAIR)
-        .agg(F.sum(units_out()).alias("qty_shipped"), F.count("*").alias("movement_count"))
+        masters.attach(shipments)
+        .groupBy(windows_of("time", size_minutes, slide_minutes), *PAIR)
+        .agg(*[F.sum(name).alias(name) for name in measures])
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             *PAIR,
-            "qty_shipped",
-            "movement_count",
+            *measures,
         )
     )
 
 
+def outbound_velocity(
+    movements: DataFrame, masters: Masters, size_minutes: int = 60, time: str = "created_at"
+) -> DataFrame:
+    """Units shipped per window, site and SKU. Movements without a `time` are in no window."""
+    shipments = movements.where(of_type("out")).select(
+        *BIN_KEY,
+        F.col(time).alias("time"),
+        units_out().alias("qty_shipped"),
+        F.lit(1).alias("movement_count"),
+    )
+    return velocity(shipments, masters, size_minutes)
+
+
 def duplicate_postings(movements: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Movements that repeat the line before them on the same document within a few seconds."""
     alike = ["product_id", "location_id", "type", "qty", "reference_no", "user_id"]
@@ -101,9 +111,9 @@ def run_enrich_movements(spark: SparkSession, source: str, target: str | None =
     return publish(details, target or new_folder(spark, "movement_details"))
 
 
-def run_outbound_velocity(spark: SparkSession, source: str, size: str = "1 hour") -> DataFrame:
+def run_outbound_velocity(spark: SparkSession, source: str, size_minutes: int = 60) -> DataFrame:
     """Units shipped per hour, site and SKU, by the time at which each movement happened."""
-    return outbound_velocity(*read_export(spark, source), size=size)
+    return outbound_velocity(*read_export(spark, source), size_minutes)
 
 
 def run_duplicate_postings(spark: SparkSession, source: str, within_seconds: int = 60) -> DataFrame:

@@ -9,7 +9,7 @@ from stockflow.functions.grading import needs_reorder, severity, shortfall
 from stockflow.functions.movements import sum_where
 from stockflow.functions.times import cut_to_millis
 from stockflow.schemas import BIN_KEY, INT, LONG, PAIR, TEXT, TIME, struct
-from stockflow.session import new_folder
+from stockflow.session import materialize, new_folder
 from stockflow.sinks.reports import publish
 from stockflow.sources.masters import Masters, read_export, with_warehouse_id
 
@@ -56,7 +56,7 @@ def per_pair(
 
 
 def stock_balance(enriched: DataFrame) -> DataFrame:
-    """Stock rows from enriched movements or bin totals, in a batch or on a stream."""
+    """Stock rows from movements or bin totals that have their master data attached."""
     return enriched.groupBy(*PAIR).agg(
         *pair_details(),
         F.sum("qty").alias("on_hand"),
@@ -111,7 +111,7 @@ def alert_report(alerts: DataFrame) -> DataFrame:
 
 def bin_balances(movements: DataFrame, locations: DataFrame) -> DataFrame:
     """Stock per bin and product, marking the negative bins that a healthy site total hides."""
-    bins = with_warehouse_id(bin_totals(movements), locations)
+    bins = materialize(with_warehouse_id(bin_totals(movements), locations))
     site_key = ["warehouse_id", "product_id"]
     sites = bins.groupBy(site_key).agg(F.sum("qty").alias("site_qty"))
     return bins.join(sites, site_key).select(

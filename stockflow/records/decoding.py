@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockflow.functions.frames import frame_status, from_base64, payload_of, schema_id_of
 from stockflow.records.avro import decode_record, layout_of
@@ -13,40 +14,49 @@ from stockflow.sources.tables import read_table
 DECODED_ROW = struct(ANY_ROW, CHANGE_METADATA)
 
 
-def open_frames(records: DataFrame) -> DataFrame:
-    """Add each value's bytes as `message`, its frame's `status` and, if 'ok', its `schema_id`."""
+def open_frames(records: DataFrame, column: str = "value_b64") -> DataFrame:
+    """Add a column's bytes as `message`, its frame's `status` and, if 'ok', its `schema_id`."""
     message = F.col("message")
     return (
-        records.withColumn("message", from_base64(F.col("value_b64")))
-        .withColumn("status", frame_status(F.col("value_b64"), message))
+        records.withColumn("message", from_base64(F.col(column)))
+        .withColumn("status", frame_status(F.col(column), message))
         .withColumn("schema_id", F.when(F.col("status") == "ok", schema_id_of(message)))
     )
 
 
-def decode_records(records: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every message with its status, and with its fields if that is 'ok' or else its `raw_value`.
+def record_layouts(registry: DataFrame) -> DataFrame:
+    """The registry as `decode_frames` joins it. A join, unlike a lookup table, takes any size."""
+    layout = layout_of(F.col("schema_json"))
+    return registry.select("schema_id", layout.alias("layout"), F.lit(True).alias("is_known"))
+
+
+def decode_frames(
+    records: DataFrame, column: str, layouts: DataFrame, row: StructType
+) -> DataFrame:
+    """Add the `status`, the `schema_id` and, if 'ok', the decoded `row` of a base64 column.
 
-    Beyond the faults of a frame, a status can be 'unknown_schema' or 'bad_payload'. Messages meet
-    their schemas in a join, so the registry can have any size.
+    Beyond the faults of a frame, a status can be 'unknown_schema' or 'bad_payload'.
     """
-    layouts = registry.select(
-        "schema_id", layout_of(F.col("schema_json")).alias("layout"), F.lit(True).alias("is_known")
-    )
-    decoded = (
-        open_frames(records)
-        .join(layouts, "schema_id", "left")
-        .withColumn("row", decode_record(payload_of(F.col("message")), F.col("layout"), DECODED_ROW))
-    )
     status = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.col("is_known").isNull(), "unknown_schema")
         .when(F.col("row").isNull(), "bad_payload")
         .otherwise("ok")
     )
-    return decoded.select(
+    return (
+        open_frames(records, column)
+        .join(layouts, "schema_id", "left")
+        .withColumn("row", decode_record(payload_of(F.col("message")), F.col("layout"), row))
+        .select(*records.columns, status.alias("status"), "schema_id", "row")
+    )
+
+
+def decode_records(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every message with its status, and its fields if that is 'ok' or else its `raw_value`."""
+    return decode_frames(records, "value_b64", record_layouts(registry), DECODED_ROW).select(
         "topic",
         "msg_offset",
-        status.alias("status"),
+        "status",
         "schema_id",
         "row.*",
         F.when(F.col("row").isNull(), F.col("value_b64")).alias("raw_value"),

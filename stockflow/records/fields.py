@@ -19,7 +19,7 @@ class Field(NamedTuple):
     symbols: tuple[str, ...] = ()
 
 
-def fields_of(schema: StructType, optional: Collection[str] = (), time: str = MICROS) -> list[Field]:
+def fields_of(schema: StructType, optional: Collection[str], time: str = MICROS) -> list[Field]:
     """One field per column. The `optional` ones are unions with null first."""
     kinds = {"int": "int", "bigint": "long", "string": "string", "timestamp_ntz": time}
     return [

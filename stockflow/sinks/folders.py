@@ -5,20 +5,23 @@ Every attempt writes to a folder of its own, so a failed write is never seen and
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-_COMPLETE = re.compile(r"(.*/v(\d+)-(\d+)-[0-9a-f]+)/_SUCCESS")
+_MARKER = "_SUCCESS"
+_VERSIONS = re.compile(r".*/v(\d+)-(\d+)-[0-9a-f]+")
 
 
 class Folder(NamedTuple):
-    """A complete folder that holds the versions from `first` to `last`."""
+    """A complete folder with the versions from `first` to `last`, and its partitions' names."""
 
     first: int
     last: int
     path: str
+    partitions: tuple[str, ...]
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -28,17 +31,25 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in matches or []]
 
 
-def complete_folders(spark: SparkSession, root: str) -> list[Folder]:
+def complete_folders(spark: SparkSession, root: str, name: str = "v*") -> list[Folder]:
     """The complete folders under `root`, oldest first."""
-    matches = filter(None, map(_COMPLETE.fullmatch, glob(spark, f"{root}/v*/_SUCCESS")))
-    return sorted(Folder(int(match[2]), int(match[3]), match[1]) for match in matches)
+    contents = defaultdict(set)
+    for found in glob(spark, f"{root}/{name}/{{{_MARKER},*=*}}"):
+        path, _, entry = found.rpartition("/")
+        contents[path].add(entry)
+    return sorted(
+        Folder(int(match[1]), int(match[2]), path, tuple(sorted(entries - {_MARKER})))
+        for path, entries in contents.items()
+        if _MARKER in entries and (match := _VERSIONS.fullmatch(path))
+    )
 
 
 def write_folder(
     rows: DataFrame, root: str, first: int, last: int, partition_by: Sequence[str] = ()
 ) -> Folder:
     """Write `rows` to a new folder under `root`."""
-    path = f"{root}/v{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
+    name = f"v{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(path)
-    return Folder(first, last, path)
+    writer.partitionBy(*partition_by).parquet(f"{root}/{name}")
+    (folder,) = complete_folders(rows.sparkSession, root, name)
+    return folder

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from stockflow.operators.changelog import TOMBSTONE, changes_between, latest, union_all
-from stockflow.schemas import INT, LONG, struct
-from stockflow.session import materialize
+from stockflow.operators.changelog import TOMBSTONE, changes_between, latest
+from stockflow.schemas import LONG, struct
 from stockflow.sinks.folders import Folder, complete_folders, write_folder
 
 DEFAULT_BUCKETS = 6
@@ -105,44 +104,42 @@ class KeyedTable:
 
     def live_entries(self, version: int | None = None) -> DataFrame:
         """Like `read`, but as changelog entries, which tell the version that wrote each row."""
-        parts = [self._entries(folder) for folder in self._cover(version)]
-        return self._net(parts).where(~F.col(TOMBSTONE))
+        return self._net(self._cover(version)).where(~F.col(TOMBSTONE))
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The live rows that match a row of `wanted`, now or as of `version`.
 
-        `wanted` holds key columns, at least those that decide the bucket. Only its buckets are
-        opened, and in them only the row groups within the range of its first column.
+        `wanted` holds some of the key columns and is evaluated twice. Only row groups within the
+        range of its first column are read and, if it holds whole keys, only their buckets.
         """
-        folders = self._cover(version)
+        folders = [folder for folder in self._cover(version) if folder.partitions]
         if not folders:
-            return self._live([])
+            return self.read(-1)
         leading = wanted.columns[0]
-        bounds = [bound(leading).cast("string") for bound in (F.min, F.max)]
-        buckets, low, high = wanted.agg(F.collect_set(self._bucket), *bounds).first()
-        if not buckets:
-            return self._live([])
-        low, high = (F.lit(bound).cast(self.schema[leading].dataType) for bound in (low, high))
-        nearby = F.col(BUCKET).isin(buckets) & F.col(leading).between(low, high)
-        return self._live(
-            [
-                self._entries(folder).where(nearby).join(wanted, wanted.columns, "left_semi")
-                for folder in folders
-            ]
-        )
+        has_whole_keys = set(wanted.columns) == set(self.keys)
+        low, high, buckets = wanted.agg(
+            F.min(leading).cast("string"),
+            F.max(leading).cast("string"),
+            F.collect_set(self._bucket) if has_whole_keys else F.lit(None),
+        ).first()
+        if low is None:
+            return self.read(-1)
+        bounds = (F.lit(bound).cast(self.schema[leading].dataType) for bound in (low, high))
+        entries = self._scan(folders, buckets).where(F.col(leading).between(*bounds))
+        entries = entries.join(wanted, wanted.columns, "left_semi")
+        return self._live(latest(entries, self.keys, VERSION) if folders[1:] else entries)
 
     def search(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """Like `lookup`, by any columns. This costs a scan of those columns and of the keys."""
-        entries = self._stack([self._entries(folder) for folder in self._cover(version)])
+        """Like `lookup`, by any columns. This scans the table twice, but shuffles only matches."""
+        entries = self._scan(self._cover(version))
         ever_matched = entries.join(wanted, wanted.columns, "left_semi").select(self.keys)
-        rows = self.lookup(materialize(ever_matched.distinct()), version)
-        return rows.join(wanted, wanted.columns, "left_semi")
+        winners = latest(entries.join(ever_matched, self.keys, "left_semi"), self.keys, VERSION)
+        return self._live(winners).join(wanted, wanted.columns, "left_semi")
 
     def changelog(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The upserts and tombstones of the versions from `first` to `last`."""
         versions = range(first, (self.version if last is None else last) + 1)
-        folders = [f for f in self._folders if f.first == f.last and f.last in versions]
-        return self._stack([self._entries(folder) for folder in folders])
+        return self._scan([f for f in self._folders if f.first == f.last and f.last in versions])
 
     def follow(self) -> DataFrame:
         """The changelog as a stream. A version whose write was retried may come twice."""
@@ -169,26 +166,30 @@ class KeyedTable:
             raise FileNotFoundError(f"{self.path} lacks version {limit}")
         return cover
 
-    def _entries(self, folder: Folder) -> DataFrame:
-        schema = struct(self._log_schema, **{BUCKET: INT})
-        return self.spark.read.schema(schema).parquet(folder.path)
-
-    def _stack(self, parts: list[DataFrame]) -> DataFrame:
-        if parts:
-            return union_all(parts)
-        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in self._log_schema]
-        return self.spark.range(0).select(nothing).limit(0)
-
-    def _net(self, parts: list[DataFrame]) -> DataFrame:
-        """The last entry per key. The oldest part, which is the large one, is only filtered."""
-        if len(parts) < 2:
-            return self._stack(parts)
-        oldest, newer = parts[0], union_all(parts[1:])
+    def _scan(self, folders: list[Folder], buckets: list[int] | None = None) -> DataFrame:
+        """All entries of `folders`, or of some buckets in them, in one scan."""
+        if buckets is None:
+            paths = [folder.path for folder in folders if folder.partitions]
+        else:
+            names = {f"{BUCKET}={bucket}" for bucket in buckets}
+            paths = [f"{f.path}/{name}" for f in folders for name in f.partitions if name in names]
+        if paths:
+            reader = self.spark.read.schema(self._log_schema)
+            return reader.option("recursiveFileLookup", "true").parquet(*paths)
+        # The optimizer knows this frame to be empty, and drops the work that depends on it.
+        return self.spark.range(0).drop("id").to(self._log_schema).limit(0)
+
+    def _net(self, folders: list[Folder]) -> DataFrame:
+        """The last entry per key. The oldest folder, which is the large one, is only filtered."""
+        folders = [folder for folder in folders if folder.partitions]
+        if len(folders) < 2:
+            return self._scan(folders)
+        oldest, newer = self._scan(folders[:1]), self._scan(folders[1:])
         untouched = oldest.join(newer.select(self.keys), self.keys, "left_anti")
-        return untouched.unionByName(latest(newer, self.keys, VERSION) if parts[2:] else newer)
+        return untouched.unionByName(latest(newer, self.keys, VERSION) if folders[2:] else newer)
 
-    def _live(self, parts: list[DataFrame]) -> DataFrame:
-        return self._net(parts).where(~F.col(TOMBSTONE)).select(self.schema.names)
+    def _live(self, entries: DataFrame) -> DataFrame:
+        return entries.where(~F.col(TOMBSTONE)).select(self.schema.names)
 
     def _write(self, entries: DataFrame, area: str, first: int, last: int) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self._log_schema]
@@ -202,5 +203,4 @@ class KeyedTable:
             span *= MERGE_WIDTH
         folders = [folder for folder in self._cover(None) if folder.first >= versions - span]
         if len(folders) > 1:
-            net = self._net([self._entries(folder) for folder in folders])
-            self._write(net, "merged", folders[0].first, self.version)
+            self._write(self._net(folders), "merged", folders[0].first, self.version)

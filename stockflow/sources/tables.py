@@ -1,11 +1,12 @@
 """Tables in a source folder, each a Parquet file or a folder of them named `<table>.parquet`."""
 
-import re
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from stockflow.schemas import CHANGE_TABLES, TABLES
 
@@ -28,28 +29,31 @@ def read_changes(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     return {table: read_table(spark, source, changes) for table, changes in CHANGE_TABLES.items()}
 
 
-def read_stream(
-    spark: SparkSession, source: str, table: str, max_files: int | None = None, whole: bool = False
-) -> DataFrame:
-    """A table as a stream of its present and future files.
+def file_stream(
+    spark: SparkSession, schema: StructType, max_files: int | None = None, whole: bool = False
+) -> DataStreamReader:
+    """A reader of present and future files.
 
     A micro-batch takes `max_files` of them, or all that are there if `whole`, or else a number of
     bytes that suits the cluster.
     """
-    reader = spark.readStream.schema(TABLES[table])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    elif not whole:
-        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # By default Spark skips a file that is a week older than the newest one, such as a backfill.
-    return reader.option("maxFileAge", "36500d").parquet(stream_path(source, table))
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if whole:
+        return reader
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
 
 
-def stream_path(source: str, table: str) -> str:
-    """A table's path as a pattern, because only then does a stream accept a single file too."""
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", source)
-    return f"{folder}/{{{table}.parquet}}"
+def read_stream(
+    spark: SparkSession, source: str, table: str, max_files: int | None = None, whole: bool = False
+) -> DataFrame:
+    """A table as a `file_stream`."""
+    # Only a path that is a pattern may name a single file as well as a folder.
+    pattern = f"{source}/{{{table}.parquet}}"
+    return file_stream(spark, TABLES[table], max_files, whole).parquet(pattern)
 
 
 def inline_table(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:

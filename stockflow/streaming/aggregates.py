@@ -1,8 +1,14 @@
-"""Running totals over the append-only movement stream, joined to the exported master tables.
+"""Running totals over the append-only movement stream.
+
+Spark's state store sums movements by their ids, and the exported master tables are joined to those
+sums. A join inside the stream would send all rows of a hot product to one task.
 
 Updates and deletes of movements are ignored here. `stockflow.streaming.inventory` follows them.
 """
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,66 +20,117 @@ from stockflow.functions.times import (
     floor_div,
     from_epoch_micros,
 )
-from stockflow.plans.ledger import outbound_velocity
-from stockflow.plans.stock import stock_balance
+from stockflow.plans.ledger import velocity, windows_of
+from stockflow.plans.stock import bin_totals, stock_balance
 from stockflow.schemas import BIN_KEY, PAIR
 from stockflow.sinks.keyed_table import DEFAULT_BUCKETS
 from stockflow.sources.masters import Masters, read_masters
-from stockflow.streaming.job import CATCH_UP, Pace, StreamJob
+from stockflow.streaming.job import CATCH_UP, Pace, StreamJob, View, whole_groups
 from stockflow.streaming.repeats import EVENT_TIME, new_movements
 
 
-def stream_on_hand(changes: DataFrame, masters: Masters) -> DataFrame:
+def _skus(masters: Masters) -> DataFrame:
+    return masters.products.select(F.col("id").alias("product_id"), "sku")
+
+
+def stream_on_hand(changes: DataFrame, masters: Masters) -> View:
     """Running stock per pair. It has no watermark, because no movement is too late to count."""
-    return stock_balance(masters.attach(new_movements(changes, [*BIN_KEY, "qty", "created_at"])))
+
+    def scope(changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        skus = _skus(masters).join(changed, "product_id", "left_semi").select("sku").distinct()
+        return _skus(masters).join(skus, "sku").select("product_id"), skus
+
+    return View(
+        facts=bin_totals(new_movements(changes, [*BIN_KEY, "qty", "created_at"])),
+        fact_key=BIN_KEY,
+        build=lambda totals: stock_balance(masters.attach(totals)),
+        key=PAIR,
+        scope=scope,
+    )
 
 
 def _shipments(changes: DataFrame, lateness: str | None = None) -> DataFrame:
-    return new_movements(changes.where(of_type("out")), [*BIN_KEY, "type", "qty"], lateness)
+    return new_movements(changes.where(of_type("out")), [*BIN_KEY, "qty", "rowtime"], lateness)
+
+
+def _shipments_per_pane(changes: DataFrame, minutes: int, lateness: str | None) -> DataFrame:
+    """Running shipments per bin and tumbling pane, whose start is their `time`."""
+    if lateness is None:
+        time, start = "rowtime", F.col("window.start")
+    else:
+        time, start = EVENT_TIME, from_epoch_micros(F.unix_micros("window.start"))
+    return (
+        _shipments(changes, lateness)
+        .groupBy(windows_of(time, minutes), *BIN_KEY)
+        .agg(F.sum(units_out()).alias("qty_shipped"), F.count("*").alias("movement_count"))
+        .withColumn("time", start)
+        .drop("window")
+    )
 
 
 def stream_velocity(
     changes: DataFrame,
     masters: Masters,
-    size: str = "1 hour",
-    slide: str | None = None,
+    size_minutes: int = 60,
+    slide_minutes: int | None = None,
     lateness: str | None = None,
-) -> DataFrame:
+) -> View:
     """Running shipments per window of publishing time and pair.
 
-    A late row revises its own window. With a `lateness`, windows further back than that are closed
+    Sliding windows share the panes that they are made of, so a movement enters the state only once.
+    A late row revises its own windows. With a `lateness`, panes further back than that are closed
     and leave the state.
     """
-    shipments = _shipments(changes, lateness)
-    if lateness is None:
-        return outbound_velocity(shipments, masters, "rowtime", size, slide)
-    windows = outbound_velocity(shipments, masters, EVENT_TIME, size, slide)
-    bounds = ("window_start", "window_end")
-    return windows.withColumns({name: from_epoch_micros(F.unix_micros(name)) for name in bounds})
-
-
-def shipments_per_day(changes: DataFrame, masters: Masters) -> DataFrame:
-    """Running shipments per day of publishing time and pair."""
-    return (
-        masters.attach(_shipments(changes))
-        .groupBy(day_of("rowtime").alias("ship_date"), *PAIR)
-        .agg(F.sum(units_out()).alias("qty_shipped"))
+    pane_minutes = math.gcd(size_minutes, slide_minutes or size_minutes)
+    pane = F.lit(dt.timedelta(minutes=pane_minutes))
+
+    def scope(changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        windows = (
+            changed.join(_skus(masters), "product_id")
+            .select(windows_of("time", size_minutes, slide_minutes), "sku")
+            .distinct()
+        )
+        panes = F.explode(F.sequence("window.start", F.col("window.end") - pane, pane))
+        needed = windows.join(_skus(masters), "sku").select(panes.alias("time"), "product_id")
+        return needed, windows.select(F.col("window.start").alias("window_start"), "sku")
+
+    return View(
+        facts=_shipments_per_pane(changes, pane_minutes, lateness),
+        fact_key=["time", *BIN_KEY],
+        build=lambda panes: velocity(panes, masters, size_minutes, slide_minutes),
+        key=["window_start", *PAIR],
+        scope=scope,
     )
 
 
-def top_movers(shipments: DataFrame, count: int = 10) -> DataFrame:
+def top_movers(shipments: DataFrame, masters: Masters, count: int) -> DataFrame:
     """Each site's fastest SKUs per day. Spark applies the rank limit before it shuffles."""
     fastest_first = Window.partitionBy("ship_date", "warehouse_code").orderBy(
         F.desc("qty_shipped"), "sku"
     )
     return (
-        shipments.where(F.col("qty_shipped") > 0)
+        masters.attach(shipments)
+        .groupBy("ship_date", *PAIR)
+        .agg(F.sum("qty_shipped").alias("qty_shipped"))
+        .where(F.col("qty_shipped") > 0)
         .withColumn("site_rank", F.row_number().over(fastest_first))
         .where(F.col("site_rank") <= count)
         .select("ship_date", "warehouse_code", "site_rank", "sku", "qty_shipped")
     )
 
 
+def stream_top_movers(changes: DataFrame, masters: Masters, count: int = 10) -> View:
+    """The ranking of each day of publishing time. A late row revises its own day."""
+    per_day = _shipments(changes).groupBy(day_of("rowtime").alias("ship_date"), *BIN_KEY)
+    return View(
+        facts=per_day.agg(F.sum(units_out()).alias("qty_shipped")),
+        fact_key=["ship_date", *BIN_KEY],
+        build=lambda shipments: top_movers(shipments, masters, count),
+        key=["ship_date", "warehouse_code", "site_rank"],
+        scope=whole_groups("ship_date"),
+    )
+
+
 def operator_activity(changes: DataFrame, gap_minutes: int) -> DataFrame:
     """Running totals per operator and slot of time. A slot is too short to hold a session break."""
     dated = changes.where(F.col("created_at").isNotNull())
@@ -112,6 +169,20 @@ def operator_sessions(activity: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
+def stream_operator_sessions(changes: DataFrame, gap_minutes: int = 30) -> View:
+    """Sessions that are visible while they last and that any late posting can still extend.
+
+    Spark's session windows offer that only by writing out all sessions with every micro-batch.
+    """
+    return View(
+        facts=operator_activity(changes, gap_minutes),
+        fact_key=["user_id", "slot"],
+        build=lambda activity: operator_sessions(activity, gap_minutes),
+        key=["user_id", "first_at"],
+        scope=whole_groups("user_id"),
+    )
+
+
 def run_stream_on_hand(
     spark: SparkSession,
     source: str,
@@ -123,7 +194,7 @@ def run_stream_on_hand(
     """Maintain stock per site and SKU from new movements, in a keyed table for dashboards."""
     job = StreamJob(spark, source, target, progress, pace)
     stock = stream_on_hand(job.read("movement_changes"), read_masters(spark, source))
-    return job.upsert("stock", stock, PAIR, buckets)
+    return job.maintain("stock", stock, buckets)
 
 
 def run_stream_velocity(
@@ -132,15 +203,15 @@ def run_stream_velocity(
     target: str | None = None,
     progress: str | None = None,
     pace: Pace = CATCH_UP,
-    size: str = "1 hour",
-    slide: str | None = None,
+    size_minutes: int = 60,
+    slide_minutes: int | None = None,
     lateness: str | None = None,
 ) -> DataFrame:
     """Maintain the units shipped per hour, site and SKU as movements arrive."""
     job = StreamJob(spark, source, target, progress, pace)
-    changes = job.read("movement_changes")
-    windows = stream_velocity(changes, read_masters(spark, source), size, slide, lateness)
-    return job.upsert("velocity", windows, ["window_start", "window_end", *PAIR])
+    changes, masters = job.read("movement_changes"), read_masters(spark, source)
+    windows = stream_velocity(changes, masters, size_minutes, slide_minutes, lateness)
+    return job.maintain("velocity", windows)
 
 
 def run_stream_sliding_velocity(
@@ -152,7 +223,7 @@ def run_stream_sliding_velocity(
     lateness: str | None = None,
 ) -> DataFrame:
     """Maintain rolling 24-hour shipments per site and SKU, in steps of six hours."""
-    size, slide = "24 hours", "6 hours"
+    size, slide = 24 * 60, 6 * 60
     return run_stream_velocity(spark, source, target, progress, pace, size, slide, lateness)
 
 
@@ -166,14 +237,8 @@ def run_stream_top_movers(
 ) -> DataFrame:
     """Maintain each site's fastest-shipping SKUs per day."""
     job = StreamJob(spark, source, target, progress, pace)
-    return job.derive(
-        "top_movers",
-        shipments_per_day(job.read("movement_changes"), read_masters(spark, source)),
-        lambda shipments: top_movers(shipments, count),
-        group=["ship_date", "warehouse_code"],
-        fact_key=["sku"],
-        result_key=["site_rank"],
-    )
+    ranking = stream_top_movers(job.read("movement_changes"), read_masters(spark, source), count)
+    return job.maintain("top_movers", ranking)
 
 
 def run_stream_operator_sessions(
@@ -186,11 +251,5 @@ def run_stream_operator_sessions(
 ) -> DataFrame:
     """Maintain each operator's working sessions. A late posting may join two of them."""
     job = StreamJob(spark, source, target, progress, pace)
-    return job.derive(
-        "sessions",
-        operator_activity(job.read("movement_changes"), gap_minutes),
-        lambda activity: operator_sessions(activity, gap_minutes),
-        group=["user_id"],
-        fact_key=["slot"],
-        result_key=["first_at"],
-    )
+    sessions = stream_operator_sessions(job.read("movement_changes"), gap_minutes)
+    return job.maintain("sessions", sessions)

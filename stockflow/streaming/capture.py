@@ -5,19 +5,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockflow.cdc.envelopes import (
     FEED,
+    SNAPSHOT_SEQ,
     change_feed,
     envelope_fault,
     initial_snapshot,
     route_tables,
     unwrap_envelope,
 )
-from stockflow.cdc.snapshot import read_handover
+from stockflow.cdc.snapshot import Handover, read_handover
 from stockflow.periods import EXPORT_TIME
 from stockflow.schemas import SOURCE_TABLES, TOPIC_PREFIX
-from stockflow.sources.tables import read_stream
+from stockflow.sources.tables import file_stream, read_stream
 from stockflow.streaming.job import CATCH_UP, Pace, StreamJob
 from stockflow.streaming.repeats import once_per
 
@@ -46,9 +48,47 @@ def captured_log(envelopes: DataFrame, tables: Sequence[str], prefix: str) -> Da
     )
 
 
-def follow_topics(spark: SparkSession, target: str) -> DataFrame:
-    """The topics that `run_capture_changes` publishes under `target`, as one stream."""
-    return spark.readStream.schema(FEED).parquet(f"{target}/{TOPICS}")
+def capture_changes(
+    job: StreamJob,
+    handover: Handover,
+    tables: Sequence[str] = SOURCE_TABLES,
+    prefix: str = TOPIC_PREFIX,
+) -> None:
+    """Start publishing a snapshot, and the job's change log after it, to `<target>/topics`.
+
+    The whole snapshot is committed together with the first micro-batch of the log. A restart never
+    takes another, even if the export has been replaced since.
+    """
+    envelopes = job.read("change_envelopes")
+    if handover.position is not None:
+        envelopes = envelopes.where(F.col("lsn") > handover.position)
+    is_first_run = F.lit(not job.has_committed(TOPICS))
+
+    def snapshot(table: str) -> DataFrame:
+        rows = read_stream(job.spark, handover.export, table, whole=True).where(is_first_run)
+        return initial_snapshot(rows, table, handover.taken_at, prefix)
+
+    feed = change_feed(map(snapshot, sorted(set(tables))), captured_log(envelopes, tables, prefix))
+    job.append(TOPICS, feed, partition_by=["topic"])
+
+
+def follow_topics(spark: SparkSession, target: str, max_files: int | None = None) -> DataFrame:
+    """The topics that a capture job publishes under `target`, as one stream.
+
+    Snapshot rows get the lowest possible position, to precede even a log that starts below zero.
+    """
+    # A partition column must come last, in case the stream starts before there is a partition.
+    schema = StructType(sorted(FEED, key=lambda field: field.name == "topic"))
+    topics = file_stream(spark, schema, max_files).parquet(f"{target}/{TOPICS}")
+    is_snapshot = (F.col("__op") == "r") & (F.col("__seq") == SNAPSHOT_SEQ)
+    return topics.withColumn("__seq", F.when(is_snapshot, -(2**63)).otherwise(F.col("__seq")))
+
+
+def starting_point(job: StreamJob, exported_at: dt.datetime, snapshot: str | None) -> Handover:
+    """The database snapshot at `snapshot`, or else the source's export, ahead of all its log."""
+    if snapshot:
+        return read_handover(job.spark, snapshot)
+    return Handover(job.source, None, exported_at)
 
 
 def run_capture_changes(
@@ -64,25 +104,8 @@ def run_capture_changes(
 ) -> DataFrame:
     """Publish the export as a snapshot and then follow the change log, one folder per topic.
 
-    The whole snapshot is committed together with the first micro-batch of the log. A restart never
-    takes another, even if the export has been replaced since. `snapshot` names the target of a
-    live database snapshot, to start from that and its log position instead of the export.
+    `snapshot` names the target of a live database snapshot, to start from that instead.
     """
     job = StreamJob(spark, source, target, progress, pace)
-    envelopes, export = job.read("change_envelopes"), source
-    if snapshot:
-        export, position, exported_at = read_handover(spark, snapshot)
-        envelopes = envelopes.where(F.col("lsn") > position)
-    is_first_run = F.lit(not job.has_committed(TOPICS))
-    snapshots = [
-        initial_snapshot(
-            read_stream(spark, export, table, whole=True).where(is_first_run),
-            table,
-            exported_at,
-            prefix,
-        )
-        for table in sorted(set(tables))
-    ]
-    feed = change_feed(snapshots, captured_log(envelopes, tables, prefix))
-    published = job.append(TOPICS, feed, partition_by=["topic"])
-    return published.where(F.col("topic") != dead_letter_topic(prefix)).select(FEED.names)
+    capture_changes(job, starting_point(job, exported_at, snapshot), tables, prefix)
+    return job.appended(TOPICS, FEED).where(F.col("topic") != dead_letter_topic(prefix))

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from stockflow.session import new_folder
+from stockflow.session import cached, is_local, new_folder
 from stockflow.sinks.folders import glob
 from stockflow.sinks.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from stockflow.sources.tables import read_stream
@@ -37,6 +38,35 @@ class Pace:
 
 CATCH_UP = Pace()
 
+Scope = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+
+@dataclass(frozen=True)
+class View:
+    """A result that is built in two steps: first by a streaming query, then by a batch one.
+
+    `facts` is a stream of rows, each of which replaces the last with the same `fact_key`. `build`
+    turns facts into results with a unique `key`. It can do what a stream cannot: rank, take rows
+    back, and split the hot keys of its joins. `scope` keeps it incremental. Given changed facts, it
+    returns key columns of the facts that are needed again and of the results that are affected.
+    """
+
+    facts: DataFrame
+    fact_key: Sequence[str]
+    build: Callable[[DataFrame], DataFrame]
+    key: Sequence[str]
+    scope: Scope
+
+
+def whole_groups(*group: str) -> Scope:
+    """The scope of a view that builds each group's results from that group's facts alone."""
+
+    def scope(changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        touched = changed.select(*group).distinct()
+        return touched, touched
+
+    return scope
+
 
 class StreamJob:
     """The streaming queries of one job. Progress defaults to a folder inside the target."""
@@ -76,56 +106,35 @@ class StreamJob:
             raise ValueError(f"{versioned.path} was not written with progress {self.progress}")
         self._start(name, stream.writeStream.outputMode("update").foreachBatch(handle))
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Append a stream to `<target>/<name>` exactly once, and return all stored rows."""
-        path = f"{self.target}/{name}"
-        writer = rows.writeStream.format("parquet").option("path", path)
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Start appending a stream to the Parquet folder `<target>/<name>`, exactly once."""
+        writer = rows.writeStream.format("parquet").option("path", f"{self.target}/{name}")
         self._start(name, writer.partitionBy(*partition_by))
-        self.wait()
-        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
-
-    def upsert(
-        self, name: str, updates: DataFrame, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS
-    ) -> DataFrame:
-        """Upsert a streaming aggregate into the table `<target>/<name>`, and return its rows."""
-        table = KeyedTable(self.spark, f"{self.target}/{name}", updates.schema, keys, buckets)
-        self.each_batch(name, updates, upsert_sink(table), table)
-        self.wait()
-        return table.read()
-
-    def derive(
-        self,
-        name: str,
-        facts: DataFrame,
-        rebuild: Callable[[DataFrame], DataFrame],
-        group: Sequence[str],
-        fact_key: Sequence[str],
-        result_key: Sequence[str],
-    ) -> DataFrame:
-        """Keep `<target>/<name>` equal to `rebuild` of all facts so far, and return its rows.
-
-        This is for results that a new fact can take back, such as ranks. `rebuild` must treat each
-        `group` on its own, because a micro-batch rebuilds only the groups that it touched. The two
-        keys tell facts and results apart within a group.
-        """
 
-        def table(suffix: str, rows: DataFrame, key: Sequence[str]) -> KeyedTable:
-            path = f"{self.target}/{name}{suffix}"
-            return KeyedTable(self.spark, path, rows.schema, [*group, *key], bucket_by=group)
+    def appended(self, name: str, schema: StructType) -> DataFrame:
+        """Wait for the job, then return all rows that were ever appended under `name`."""
+        self.wait()
+        return self.spark.read.schema(schema).parquet(f"{self.target}/{name}").select(schema.names)
 
-        stored_facts = table("_facts", facts, fact_key)
-        shape = rebuild(stored_facts.read())
-        results = table("", shape, result_key)
+    def maintain(self, name: str, view: View, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+        """Keep the table `<target>/<name>` equal to a view of all facts so far; return its rows."""
+        path = f"{self.target}/{name}"
+        facts = KeyedTable(self.spark, f"{path}_facts", view.facts.schema, view.fact_key, buckets=1)
+        shape = view.build(facts.read(-1))
+        results = KeyedTable(self.spark, path, shape.schema, view.key, buckets)
 
         def handle(batch: DataFrame, version: int) -> None:
-            upsert_sink(stored_facts)(batch, version)
+            upsert_sink(facts)(batch, version)
             if version == 0:
-                results.upsert(rebuild(stored_facts.read(version)), version)
+                results.upsert(view.build(facts.read(version)), version)
                 return
-            touched = stored_facts.changelog(version, version).select(*group).distinct()
-            results.replace(rebuild(stored_facts.lookup(touched, version)), version, touched)
+            needed, affected = view.scope(facts.changelog(version, version))
+            with cached(needed), cached(affected):
+                rebuilt = view.build(facts.lookup(needed, version))
+                rebuilt = rebuilt.join(affected, affected.columns, "left_semi")
+                results.replace(rebuilt, version, within=affected)
 
-        self.each_batch(name, facts, handle, stored_facts)
+        self.each_batch(name, view.facts, handle, facts)
         self.wait()
         return results.read().select(shape.columns)
 
@@ -146,7 +155,11 @@ class StreamJob:
         """Start a query. When only catching up, finish it, so that the next one sees its output."""
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.progress}/{name}").trigger(**trigger)
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # State is never coalesced, so one machine would keep 200 stores for each operator.
+            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        with _default_settings(self.spark, settings):
             self._queries.append(writer.start())
         if not self.pace.every:
             self._queries[-1].awaitTermination()
@@ -165,7 +178,7 @@ def upsert_sink(table: KeyedTable) -> Callable[[DataFrame, int], None]:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _default_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
     """Fill in unset settings for a moment. A query keeps those that it was started with."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

@@ -39,7 +39,7 @@ def new_movements(
 ) -> DataFrame:
     """The append-only view of a movement stream: its snapshot rows and inserts, each once.
 
-    Only `__seq`, `rowtime` and `columns` are kept. Filter first, as that keeps the state small.
+    Only `__seq` and `columns` are kept. Filter first, as that keeps the state small.
     """
-    rows = changes.where(is_new_row()).select("__seq", "rowtime", *columns)
+    rows = changes.where(is_new_row()).select("__seq", *columns)
     return once_per(rows, "__seq", lateness)

@@ -9,7 +9,7 @@ from stockflow.plans.counts import discrepancy_watch
 from stockflow.plans.transfers import is_transfer_leg
 from stockflow.schemas import BIN_KEY
 from stockflow.sources.masters import Masters, read_masters
-from stockflow.streaming.job import CATCH_UP, Pace, StreamJob
+from stockflow.streaming.job import CATCH_UP, Pace, StreamJob, View, whole_groups
 from stockflow.streaming.repeats import new_movements
 
 TRANSFER_LINE = ["reference_no", "product_id"]
@@ -36,7 +36,7 @@ def late_movements(changes: DataFrame, grace_minutes: int = 10) -> DataFrame:
         .when(F.col("__source_ts_ms") > floor_div(deadline, 1000), "backdated")
         .otherwise("feed")
     )
-    return new_movements(late, ["id", "user_id", "created_at", "__source_ts_ms"]).select(
+    return new_movements(late, ["id", "user_id", "created_at", "rowtime", "__source_ts_ms"]).select(
         F.col("__seq").alias("seq"),
         F.col("id").alias("movement_id"),
         "user_id",
@@ -48,7 +48,7 @@ def late_movements(changes: DataFrame, grace_minutes: int = 10) -> DataFrame:
 def transfer_legs(changes: DataFrame) -> DataFrame:
     """The dated dispatches and receipts of transfers, each once."""
     legs = changes.where(is_transfer_leg() & F.col("created_at").isNotNull())
-    return new_movements(legs, [*TRANSFER_LINE, "type", "qty", "created_at"]).drop("rowtime")
+    return new_movements(legs, [*TRANSFER_LINE, "type", "qty", "created_at"])
 
 
 def transfer_arrivals(legs: DataFrame, within_hours: int) -> DataFrame:
@@ -103,7 +103,8 @@ def run_stream_discrepancies(
     job = StreamJob(spark, source, target, progress, pace)
     masters = read_masters(spark, source)
     found = stream_discrepancies(job.read("movement_changes"), masters, threshold)
-    return job.append("discrepancies", found)
+    job.append("discrepancies", found)
+    return job.appended("discrepancies", found.schema)
 
 
 def run_stream_late_movements(
@@ -116,7 +117,9 @@ def run_stream_late_movements(
 ) -> DataFrame:
     """Collect the movements that were published long after they happened."""
     job = StreamJob(spark, source, target, progress, pace)
-    return job.append("late_movements", late_movements(job.read("movement_changes"), grace_minutes))
+    found = late_movements(job.read("movement_changes"), grace_minutes)
+    job.append("late_movements", found)
+    return job.appended("late_movements", found.schema)
 
 
 def run_stream_transfer_arrivals(
@@ -129,12 +132,11 @@ def run_stream_transfer_arrivals(
 ) -> DataFrame:
     """Pair transfer dispatches with the receipts of the next week, whichever arrives first."""
     job = StreamJob(spark, source, target, progress, pace)
-    arrivals = job.derive(
-        "arrivals",
-        transfer_legs(job.read("movement_changes")),
-        lambda legs: transfer_arrivals(legs, within_hours),
-        group=TRANSFER_LINE,
-        fact_key=["__seq"],
-        result_key=["dispatch_seq", "last_seq"],
+    arrivals = View(
+        facts=transfer_legs(job.read("movement_changes")),
+        fact_key=[*TRANSFER_LINE, "__seq"],
+        build=lambda legs: transfer_arrivals(legs, within_hours),
+        key=[*TRANSFER_LINE, "dispatch_seq", "last_seq"],
+        scope=whole_groups(*TRANSFER_LINE),
     )
-    return arrivals.drop("last_seq")
+    return job.maintain("arrivals", arrivals).drop("last_seq")

@@ -10,7 +10,7 @@ import json
 import random
 
 from stockflow.records.catalog import CHANGE_TOPICS
-from stockflow.schemas import ANY_ROW, CHANGE_TABLES, ROWS
+from stockflow.schemas import CHANGE_TABLES, ROWS
 from tests import plain_avro
 
 SIZES = {"warehouses": 7, "locations": 14, "products": 16, "stock_movements": 1500}

@@ -1,6 +1,5 @@
 """The vectorised codec against fixed bytes and against a row-by-row one."""
 
-import datetime as dt
 import io
 import json
 

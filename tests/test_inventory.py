@@ -1,24 +1,30 @@
 """The stock and alert service, one change at a time."""
 
+import itertools
 import time
 
 from pyspark.sql import functions as F
 
+from stockflow.cdc.balances import REVISABLE_TOTALS, TIMES_KEPT, revise_bin_totals
 from stockflow.cdc.inventory import Inventory
+from stockflow.cdc.replica import Replica
+from stockflow.cdc.snapshot import Handover
 from stockflow.delivery.http import Courier
 from stockflow.delivery.outbox import Outbox
-from stockflow.schemas import CHANGE_TABLES
+from stockflow.plans.stock import bin_totals
+from stockflow.schemas import BIN_KEY, CHANGE_TABLES
+from stockflow.sinks.keyed_table import KeyedTable
 from stockflow.sources.tables import inline_table
+from stockflow.streaming.capture import capture_changes, follow_topics
 from stockflow.streaming.inventory import (
     follow_alerts,
     maintain_inventory,
-    read_change_feed,
     run_stream_alert_delivery,
 )
 from stockflow.streaming.job import Pace, StreamJob
 from tests.receivers import RecordingReceiver
 from tests.support import add_rows, rows_of, write_source
-from tests.workshop import BELT, FILTER, TABLES, at, change, movement
+from tests.workshop import BELT, FILTER, TABLES, at, change, envelope, movement
 
 SNAPSHOT = {table: [change(row, row["id"], "r") for row in rows] for table, rows in TABLES.items()}
 SHIPMENT = change(movement(10, BELT, "JKT", "out", -350), 101)
@@ -76,10 +82,32 @@ def test_each_kind_of_change_revises_exactly_its_rows(spark, tmp_path):
         alert_changes = rows_of(inventory.alerts.changelog(version), "warehouse_code", "severity")
         assert (dict(stock_changes), dict(alert_changes)) == (stock, alerts), version
 
+    crossings = [rows_of(inventory.transitions(n), "sku", "transition") for n in (1, 2, 3)]
+    assert crossings == [[(BELT, "raised")], [(FILTER, "cleared")], []]
     after_delete = inventory.stock.read(4).where(F.col("warehouse_code") == "SFF")
     assert after_delete.first().last_movement_at == at(11, 20)
 
 
+def test_bin_totals_survive_losing_more_times_than_they_keep(spark, tmp_path):
+    ledger = Replica(spark, f"{tmp_path}/ledger", "stock_movements")
+    totals = KeyedTable(spark, f"{tmp_path}/totals", REVISABLE_TOTALS, BIN_KEY)
+    rows = {n: movement(n, BELT, "JKT", "in", n) for n in range(1, TIMES_KEPT + 6)}
+    newest = max(rows)
+    batches = [
+        [(row, "c") for row in rows.values()],
+        [(rows[newest], "d"), (rows[newest - 1] | {"created_at": at(1)}, "u")],
+        [(rows[n], "d") for n in range(4, newest - 1)],
+        [(rows[n] | {"created_at": None}, "u") for n in (1, 2, 3, newest - 1)],
+        [(row, "d") for row in rows.values()],
+    ]
+    positions = itertools.count(1)
+    for version, batch in enumerate(batches):
+        changes = [change(row, next(positions), op) for row, op in batch]
+        ledger.apply(inline_table(spark, "movement_changes", changes))
+        revise_bin_totals(totals, ledger, version)
+        assert rows_of(totals.read().drop("times")) == rows_of(bin_totals(ledger.live()))
+
+
 def test_delivery_resumes_and_skips_recoveries(spark, tmp_path):
     source, target = change_source(tmp_path / "source"), str(tmp_path / "target")
     run_stream_alert_delivery(spark, source, target)
@@ -93,8 +121,8 @@ def test_delivery_resumes_and_skips_recoveries(spark, tmp_path):
     ]
 
 
-def test_the_running_service_delivers_a_new_alert(spark, tmp_path):
-    source, receiver = change_source(tmp_path / "source"), RecordingReceiver(tmp_path / "received")
+def test_a_commit_in_the_database_reaches_purchasing_while_the_service_runs(spark, tmp_path):
+    source, receiver = write_source(tmp_path / "source", TABLES), RecordingReceiver(tmp_path / "in")
     job = StreamJob(spark, source, str(tmp_path / "target"), None, Pace(every="200 milliseconds"))
 
     def wait_for_alerts(count: int) -> list[dict]:
@@ -104,12 +132,14 @@ def test_the_running_service_delivers_a_new_alert(spark, tmp_path):
         return receiver.alerts()
 
     try:
-        inventory = maintain_inventory(job, read_change_feed(job))
+        capture_changes(job, Handover(source, None, at(12)))
+        inventory = maintain_inventory(job, follow_topics(spark, job.target))
         # The address and the token are made up for the test.
         courier = Courier("https://purchasing.invalid", "made-up-token", receiver)
         follow_alerts(job, inventory.alerts, Outbox(spark, f"{job.target}/delivery", courier))
         assert len(wait_for_alerts(3)) == 3
-        add_rows(source, "movement_changes", [SHIPMENT])
+        shipment = envelope(1, "c", after=movement(10, BELT, "JKT", "out", -350))
+        add_rows(source, "change_envelopes", [shipment])
         newest = wait_for_alerts(4)[-1]
         assert (newest["sku"], newest["on_hand"], newest["severity"]) == (BELT, 30, "WARNING")
     finally:

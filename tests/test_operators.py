@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators.changelog import changes_between, current_state, reconcile
-from stockflow.operators.cooccurrence import frequent_pairs
+from stockflow.operators.cooccurrence import Groups
 from stockflow.operators.graphs import connected_components, nearest_origins
 from stockflow.operators.numbering import numbered
 from stockflow.operators.running import (
@@ -80,13 +80,15 @@ def test_frequent_pairs_are_exact_whichever_groups_count_as_large(spark, min_sha
         "group string, item long",
     )
     expected = sorted((*pair, count) for pair, count in shared.items() if count >= min_shared)
-    assert rows_of(frequent_pairs(members, min_shared, small_group)) == expected
+    assert rows_of(Groups(members, small_group).frequent_pairs(min_shared)) == expected
 
 
 def test_giant_groups_count_without_being_paired(spark):
     giants = spark.range(200_000).select(F.explode(F.lit(["x", "y"])).alias("group"), "id")
     small = spark.createDataFrame([("z", 1), ("z", 2), ("z", -1)])
-    assert rows_of(frequent_pairs(giants.union(small).toDF("group", "item"), 3)) == [(1, 2, 3)]
+    groups = Groups(giants.union(small).union(small).toDF("group", "item"))
+    assert groups.count() == 3
+    assert rows_of(groups.frequent_pairs(3)) == [(1, 2, 3)]
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):

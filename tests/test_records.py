@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stockflow.audit.messages import audit_frames, run_audit_round_trip
+from stockflow.audit.messages import audit_frames, audit_message_keys, run_audit_round_trip
 from stockflow.expected import expected_sql
 from stockflow.records.catalog import ALERT_TOPIC, CHANGE_TOPICS, DOCUMENTED, STOCK_TOPIC
 from stockflow.records.decoding import DECODED_ROW, decode_records, run_decode_records
@@ -73,7 +73,8 @@ def test_topics_are_written_under_their_registered_schemas(small):
 def test_known_bytes(spark):
     topic = CHANGE_TOPICS["warehouses"]._replace(value_id=100_008)
     site = inline_table(spark, "warehouse_changes", [{"id": 6, "code": "SPMTW", "name": SITE_NAME}])
-    assert base64.b64decode(encode_records(site, topic).first().value_b64) == RECORD_START + bytes(5)
+    encoded = base64.b64decode(encode_records(site, topic).first().value_b64)
+    assert encoded == RECORD_START + bytes(5)
 
     cut_off = messages(spark, base64.b64encode(RECORD_START).decode())
     assert rows_of(audit_frames(cut_off)) == [("t", 0, "ok", 38, 0, 100_008, 33)]
@@ -119,6 +120,23 @@ def test_schemas_of_other_shapes_never_stop_decoding(spark):
     ]
 
 
+def test_a_key_must_decode_and_name_the_row_in_its_value(spark):
+    seven, eight = (plain_avro.framed(1, plain_avro.varint(number)) for number in (7, 8))
+    parts = [(seven, seven), (eight, eight), (seven, eight), (seven, None), ("?", seven)]
+    rows = [
+        {"topic": "t", "msg_offset": offset, "key_b64": key, "value_b64": value}
+        for offset, (key, value) in enumerate(parts)
+    ]
+    schemas = registry(spark, {1: plain_avro.declare([Field("id", "long")])})
+    findings = audit_message_keys(inline_table(spark, "topic_records", rows * 2), schemas)
+    assert rows_of(findings, "finding", "messages", "first_offset") == [
+        ("bad_base64", 1, 4),
+        ("ok", 2, 0),
+        ("other_id", 1, 2),
+        ("unchecked", 1, 3),
+    ]
+
+
 def test_change_records_agree_with_the_plain_codec(spark, source, frame_of, tmp_path):
     expected = {
         (topic_name(table), row["__seq"], frame_of(7001 + n, row), frame_of(7011 + n, row))

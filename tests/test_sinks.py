@@ -83,7 +83,8 @@ def test_each_key_stays_in_one_of_six_buckets(spark, open_table):
     table = open_table()
     for value in "ab":
         table.upsert(spark.range(200).withColumn("value", F.lit(value)))
-    placed = table.changelog().select("id", "bucket").distinct()
+    bucket = F.regexp_extract(F.input_file_name(), r"bucket=(\d+)", 1).cast("int")
+    placed = table.changelog().select("id", bucket.alias("bucket")).distinct()
     assert placed.count() == 200
     assert rows_of(placed.select("bucket").distinct()) == [(n,) for n in range(6)]
 
@@ -92,9 +93,10 @@ def test_a_lookup_opens_only_its_bucket_and_range(spark, open_table, settings):
     settings("spark.sql.maxMetadataStringLength", 1000)
     table = open_table()
     table.upsert(spark.range(200).withColumn("value", F.lit("a")))
-    scan = plan_of(table.lookup(spark.range(7, 8)))
-    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,7)" in scan
-    assert "PartitionFilters: [isnotnull(bucket" in scan
+    found = table.lookup(spark.range(7, 8))
+    assert rows_of(found) == [(7, "a")]
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,7)" in plan_of(found)
+    assert len({Path(file).parent for file in found.inputFiles()}) == 1
 
 
 def test_a_report_is_replaced_only_by_a_complete_edition(spark, tmp_path):

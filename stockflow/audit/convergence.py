@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import names_where
 from stockflow.operators.changelog import current_state, reconcile
+from stockflow.operators.joins import splittable
 from stockflow.plans.stock import per_pair
 from stockflow.schemas import BIN_KEY, PAIR
 from stockflow.sources.masters import DETAILS, Masters, read_export
@@ -24,7 +25,7 @@ def reconcile_stock(
 
     streamed = stock(
         current_state(changes["stock_movements"], [*BIN_KEY, "qty"]),
-        Masters(**{name: current_state(changes[name], list(DETAILS[name])) for name in DETAILS}),
+        Masters.each(lambda table: splittable(current_state(changes[table], [*DETAILS[table]]))),
     )
     return reconcile(streamed, stock(movements, masters), PAIR).select(
         *PAIR,

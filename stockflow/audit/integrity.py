@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.movements import MOVEMENT_TYPES, of_type
 from stockflow.operators.changelog import current_state, is_delete, union_all
+from stockflow.operators.joins import splittable
 from stockflow.rules import FOREIGN_KEYS, MAX_LENGTHS, REQUIRED, UNIQUE_KEYS
 from stockflow.schemas import CHANGE_TABLES
 from stockflow.sources.tables import read_changes, read_table
@@ -46,7 +47,7 @@ def _clashes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The live rows that share a business key. Null keys never clash."""
     rows = current_state(changes, key)
     shared = rows.groupBy(*key).count().where(F.col("count") > 1)
-    return rows.join(shared, list(key), "left_semi").select(
+    return rows.join(splittable(shared), list(key), "left_semi").select(
         "id", F.lit(f"duplicate_{key[-1]}").alias("rule"), F.col(key[-1]).alias("offending_value")
     )
 
@@ -57,7 +58,7 @@ def _orphans(changes: Mapping[str, DataFrame], table: str) -> DataFrame:
     findings = []
     for column, parent in FOREIGN_KEYS[table].items():
         parents = current_state(changes[parent], []).select(F.col("id").alias(parent))
-        rows = rows.join(parents, F.col(column) == F.col(parent), "left")
+        rows = rows.join(splittable(parents), F.col(column) == F.col(parent), "left")
         finding = F.struct(
             F.lit(f"missing_{column.removesuffix('_id')}").alias("rule"),
             F.col(column).cast("string").alias("offending_value"),

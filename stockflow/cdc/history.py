@@ -10,6 +10,7 @@ from stockflow.functions.columns import translate
 from stockflow.functions.grading import needs_reorder, severity
 from stockflow.functions.times import instant
 from stockflow.operators.changelog import is_delete, is_new_row, union_all
+from stockflow.operators.joins import splittable
 from stockflow.operators.running import Ordering, peak, previous, running, total
 from stockflow.periods import MONTH_ENDS
 from stockflow.plans.stock import per_pair
@@ -128,7 +129,7 @@ def _revised_rows(table: str, changes: DataFrame) -> DataFrame:
     revised = changes.groupBy("id").agg((F.min("__seq") < F.max("__seq")).alias("has_several"))
     values = F.array(*[F.col(name).cast("string") for name in CONTENT[table].names])
     return (
-        changes.join(revised.where("has_several"), "id", "left_semi")
+        changes.join(splittable(revised.where("has_several")), "id", "left_semi")
         .select("id", "__seq", "rowtime", F.when(~is_delete(), values).alias("values"))
         .distinct()
         .withColumn("table_name", F.lit(table))
@@ -179,9 +180,7 @@ def stock_as_of(changes: Mapping[str, DataFrame], cutoffs: Sequence[dt.date]) ->
 
     Only what had been published by then counts, so later corrections never alter a past figure.
     """
-    masters = Masters(
-        **{table: _states_at(changes[table], list(DETAILS[table]), cutoffs) for table in DETAILS}
-    )
+    masters = Masters.each(lambda table: _states_at(changes[table], [*DETAILS[table]], cutoffs))
     movements = _states_at(changes["stock_movements"], [*BIN_KEY, "qty"], cutoffs)
     stock = per_pair(movements, masters, sums={"on_hand": F.col("qty")}, within=["cutoff"])
     return stock.select("cutoff", *PAIR, "on_hand", "min_stock")
@@ -196,15 +195,15 @@ def alert_changelog(
     it has moved there.
     """
     key = ["warehouse_id", "product_id"]
-    new_movements = with_warehouse_id(movement_changes.where(is_new_row()), locations)
-    movements = new_movements.select(*key, "__seq", "qty").distinct()
+    new_rows = movement_changes.where(is_new_row())
+    movements = with_warehouse_id(new_rows, locations).select(*key, "__seq", "qty").distinct()
     reorder_points = product_changes.select(
         F.col("id").alias("product_id"),
         "__seq",
         F.when(is_delete(), 0).otherwise(F.col("min_stock")).alias("new_point"),
     ).distinct()
-    stocked = new_movements.select(key).distinct()
-    at_each_site = materialize(reorder_points.join(stocked, "product_id"))
+    stocked = with_warehouse_id(new_rows.select(BIN_KEY).distinct(), locations).select(key)
+    at_each_site = materialize(reorder_points.join(stocked.distinct(), "product_id"))
 
     is_movement = F.col("is_movement")
     replay = running(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.movements import LARGE_ADJUSTMENT, is_large_adjustment, of_type, units_out
+from stockflow.operators.joins import splittable
 from stockflow.operators.running import running, total
 from stockflow.schemas import PAIR
 from stockflow.session import materialize
@@ -24,8 +25,11 @@ def _without_effect_of(corrections: DataFrame, group: str) -> DataFrame:
     """
     groups = corrections.groupBy(group).agg(F.sum("excess").alias("sum"), F.count("*").alias("n"))
     effect = (F.col("sum") - F.col("excess")) / (F.col("n") - 1 + PRIOR_CORRECTIONS)
-    adjusted = corrections.join(groups, group).withColumn("excess", F.col("excess") - effect)
-    return adjusted.select(corrections.columns)
+    return (
+        corrections.join(splittable(groups), group)
+        .withColumn("excess", F.col("excess") - effect)
+        .select(corrections.columns)
+    )
 
 
 def suspicious_adjustments(

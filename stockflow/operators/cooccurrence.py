@@ -10,6 +10,7 @@ found. A giant group is the largest for all of its items and therefore forms no
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.operators.joins import splittable
 from stockflow.session import materialize, materialize_counted
 
 # Up to this size a group is cheaper to pair than to look up. It also sizes the blocks in which
@@ -80,7 +81,7 @@ def _pairs_in_arrays(groups: DataFrame) -> DataFrame:
 def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Pair a group's items in tiles of one hash block against another, spread over the tasks."""
     blocks = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    placed = members.join(blocks, "group").select(
+    placed = members.join(splittable(blocks), "group").select(
         "group", "item", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block")
     )
     left = placed.select(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.changelog import union_all
+from stockflow.operators.joins import splittable
 from stockflow.session import materialize, materialize_counted
 
 
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = onward.select("node", F.coalesce("label", "merged_into").alias("label"))
     labels = materialize(labels)
     lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return labels.join(lowest, "label").select("node", "component")
+    return labels.join(splittable(lowest), "label").select("node", "component")
 
 
 def _lowest_hash_nearby(edges: DataFrame, seed: int) -> DataFrame:

@@ -94,8 +94,7 @@ class Ordering:
     """An order of the rows within each key, and the cuts that split its large keys.
 
     The `order` columns ascend with nulls first. Creating an ordering samples `rows` in one pass. It
-    can then be applied to any frame with the same key and order columns. Without `keys`, all rows
-    are ordered as one.
+    can then be applied to any frame with the same key and order columns.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -151,9 +150,9 @@ class Ordering:
             int(spark.conf.get("spark.sql.shuffle.partitions")),
             spark.sparkContext.defaultParallelism,
         )
-        sample_size = min(tasks * SLICES_PER_TASK, MAX_CUTS) * SAMPLES_PER_SLICE
         min_slice_rows = int(spark.conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS)))
         samples_per_slice = min(SAMPLES_PER_SLICE, min_slice_rows)
+        sample_size = min(tasks * SLICES_PER_TASK, MAX_CUTS) * samples_per_slice
 
         def draw(seed: int) -> Column:
             return F.xxhash64(F.lit(seed), *self._keys, *self._order)
@@ -175,21 +174,26 @@ class Ordering:
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by a binary search through the cuts of its key."""
-        if self._keys:
-            rows = rows.join(F.broadcast(self._cuts), self._keys, "left")
-        else:
-            rows = rows.withColumn("_cuts", self._cuts.scalar())
+        rows = rows.join(F.broadcast(self._cuts), self._keys, "left")
         rows = rows.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
         for bit in reversed(range(self._most_cuts.bit_length())):
             further = F.col("_slice") + 2**bit
             is_passed = F.get("_cuts", further - 1) <= self._position
             rows = rows.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
-        return rows.drop("_cuts")
+        # The slice becomes a join key, and the optimizer inlines those, which would take time
+        # exponential in the steps of the search. It does not look through a generator.
+        return rows.drop("_cuts").withColumn("_slice", F.explode(F.array("_slice")))
 
 
 def running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
-    """Add one column per measure, accumulated per key in ascending `order`, nulls first."""
-    result = Ordering(rows, keys, order).running(rows, **measures)
-    return result.select(list(dict.fromkeys([*rows.columns, *measures])))
+    """Add one column per measure, accumulated per key in ascending `order`, nulls first.
+
+    Without `keys`, all rows are taken as one key, which is sliced like any other.
+    """
+    columns = list(dict.fromkeys([*rows.columns, *measures]))
+    if not keys:
+        # Always 0. A literal would be optimised away, and leave the joins without a key.
+        rows, keys = rows.withColumn("_all", F.pmod(F.xxhash64(*order), F.lit(1))), ["_all"]
+    return Ordering(rows, keys, order).running(rows, **measures).select(columns)

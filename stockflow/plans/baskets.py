@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.movements import CUSTOMER_ORDER, of_type, on_document
 from stockflow.operators.cooccurrence import Groups
 from stockflow.operators.graphs import connected_components
+from stockflow.operators.joins import splittable
 from stockflow.sources.tables import read_table
 
 MIN_SHARED_ORDERS = 3
@@ -18,7 +19,7 @@ def _customer_orders(movements: DataFrame) -> Groups:
 
 def _product_pairs(orders: Groups, min_orders: int) -> DataFrame:
     """The products that share enough orders, with the order counts of both and of each."""
-    counts = orders.item_counts()
+    counts = splittable(orders.item_counts())
     pairs = orders.frequent_pairs(min_orders).toDF("product_a", "product_b", "orders_both")
     for side in "ab":
         pairs = pairs.join(counts.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
@@ -53,7 +54,7 @@ def product_families(
     return (
         orders.item_counts()
         .select(F.col("item").alias("product_id"))
-        .join(members.join(sizes, "family_id"), "product_id", "left")
+        .join(members.join(splittable(sizes), "family_id"), "product_id", "left")
         .select(
             "product_id",
             F.coalesce("family_id", "product_id").alias("family_id"),

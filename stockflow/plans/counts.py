@@ -1,5 +1,7 @@
 """Count corrections: where physical stock disagreed with the books."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,14 @@ from stockflow.sources.tables import read_table
 
 
 def discrepancy_watch(
-    movements: DataFrame, masters: Masters, threshold: int = LARGE_ADJUSTMENT, *leading: Column
+    movements: DataFrame,
+    masters: Masters,
+    threshold: int = LARGE_ADJUSTMENT,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Large count corrections with their site and product, in a batch or on a stream.
-
-    `leading` columns of the movements are put in front of the result's own.
-    """
+    """Large count corrections with their site and product, after any columns in `keep`."""
     return masters.attach(movements.where(is_large_adjustment(threshold))).select(
-        *leading,
+        *keep,
         F.col("id").alias("movement_id"),
         "warehouse_code",
         "sku",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.movements import of_type, units_out
 from stockflow.functions.times import day_of, instant
+from stockflow.operators.joins import splittable
 from stockflow.operators.running import running, total
 from stockflow.periods import LEDGER_OPENED
 from stockflow.plans.stock import per_pair
@@ -54,7 +55,7 @@ def abc_classes(
         .when(above < F.col("site_qty") * b_percent, "B")
         .otherwise("C")
     )
-    return ranked.join(sites, "warehouse_code").select(
+    return ranked.join(splittable(sites), "warehouse_code").select(
         *PAIR,
         "qty_shipped",
         "site_rank",

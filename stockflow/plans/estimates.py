@@ -1,12 +1,12 @@
-"""Estimates from mergeable sketches: tasks shuffle a summary of fixed size, not their rows."""
-
-import math
+"""Figures that may be estimates, so that tasks can shuffle mergeable sketches instead of rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.movements import of_type, units_out
 from stockflow.functions.times import day_of
+from stockflow.operators.joins import splittable
+from stockflow.schemas import BIN_KEY
 from stockflow.sources.masters import read_export, with_warehouse_id
 from stockflow.sources.tables import read_table
 
@@ -63,21 +63,19 @@ def approx_frequent_products(
 ) -> DataFrame:
     """The products with at least `min_share` of a site's picking lines.
 
-    Products a little below that share may appear too, but none with less than half of it.
+    The counts are exact. A sketch per site would need every line joined to its bin first, which
+    costs more than counting lines per bin and joining the counts.
     """
-    # A frequent-items sketch that tracks k items miscounts by 3.5/k of the rows at most, which here
-    # is less than the quarter of `min_share` by which the cut lies below it.
-    tracked = math.ceil(20 / min_share)
-    cut = 0.75 * min_share
-    leaders = F.call_function(
-        "approx_top_k", F.col("product_id"), F.lit(math.ceil(2 / min_share)), F.lit(tracked)
+    bins = movements.where(of_type("out")).groupBy(BIN_KEY).count()
+    products = (
+        with_warehouse_id(bins, locations)
+        .groupBy("warehouse_id", "product_id")
+        .agg(F.sum("count").alias("product_lines"))
     )
+    sites = products.groupBy("warehouse_id").agg(F.sum("product_lines").alias("site_lines"))
     return (
-        with_warehouse_id(movements.where(of_type("out")), locations)
-        .groupBy("warehouse_id")
-        .agg(F.count("*").alias("site_lines"), leaders.alias("leaders"))
-        .select("*", F.inline("leaders").alias("product_id", "product_lines"))
-        .where(F.col("product_lines") >= F.col("site_lines") * cut)
+        products.join(splittable(sites), "warehouse_id")
+        .where(F.col("product_lines") / F.col("site_lines") >= min_share)
         .select("warehouse_id", "product_id", "site_lines", "product_lines")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.grading import needs_reorder, severity
 from stockflow.functions.movements import MOVEMENT_TYPES, of_type
 from stockflow.functions.times import instant
+from stockflow.operators.joins import splittable
 from stockflow.operators.numbering import numbered
 from stockflow.periods import utc_now
 from stockflow.plans.stock import on_hand, per_pair
@@ -59,8 +60,8 @@ def resolve_movements(proposed: DataFrame, masters: Masters, every_bin: bool = F
     )
     return (
         proposed.distinct()
-        .join(products, "sku", "left")
-        .join(sites, "warehouse_code", "left")
+        .join(splittable(products), "sku", "left")
+        .join(splittable(sites), "warehouse_code", "left")
         .select(*proposed.columns, "product_id", "location_id", status.alias("status"))
     )
 
@@ -78,7 +79,7 @@ def with_proposed(movements: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def _reorder_points(masters: Masters) -> DataFrame:
     """A plan names a SKU and not a product, so it is held to the SKU's highest reorder point."""
-    return masters.products.groupBy("sku").agg(F.max("min_stock").alias("min_stock"))
+    return splittable(masters.products.groupBy("sku").agg(F.max("min_stock").alias("min_stock")))
 
 
 def what_if_alerts(movements: DataFrame, masters: Masters, proposed: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def plan_impact(movements: DataFrame, masters: Masters, proposed: DataFrame) ->
     booked = F.coalesce("on_hand", F.lit(0))
     return (
         planned.join(_reorder_points(masters), "sku")
-        .join(on_hand(movements, masters).select(*PAIR, "on_hand"), PAIR, "left")
+        .join(splittable(on_hand(movements, masters).select(*PAIR, "on_hand")), PAIR, "left")
         .withColumns({"old_on_hand": booked, "new_on_hand": booked + F.col("planned_qty")})
         .select(
             "plan_id",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.grading import needs_reorder, severity, shortfall
 from stockflow.functions.movements import sum_where
 from stockflow.functions.times import cut_to_millis
+from stockflow.operators.joins import splittable
 from stockflow.schemas import BIN_KEY, INT, LONG, PAIR, TEXT, TIME, struct
 from stockflow.session import materialize, new_folder
 from stockflow.sinks.reports import publish
@@ -114,7 +115,7 @@ def bin_balances(movements: DataFrame, locations: DataFrame) -> DataFrame:
     bins = materialize(with_warehouse_id(bin_totals(movements), locations))
     site_key = ["warehouse_id", "product_id"]
     sites = bins.groupBy(site_key).agg(F.sum("qty").alias("site_qty"))
-    return bins.join(sites, site_key).select(
+    return bins.join(splittable(sites), site_key).select(
         "location_id",
         "product_id",
         "warehouse_id",

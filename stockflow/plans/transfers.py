@@ -59,7 +59,8 @@ def supply_paths(movements: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy("product_id", F.col("warehouse_id").alias("node"))
         .agg(F.bool_or("buys").alias("buys"))
     )
-    legs = with_warehouse_id(movements.where(is_transfer_leg()), locations).select(
+    bin_legs = movements.where(is_transfer_leg()).select(*BIN_KEY, "reference_no", "type")
+    legs = with_warehouse_id(bin_legs.distinct(), locations).select(
         "product_id",
         F.col("warehouse_id").alias("node"),
         F.col("reference_no").alias("hub"),

@@ -1,7 +1,8 @@
 """The master tables, which turn a movement's ids into a site and a SKU."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ class Masters:
     locations: DataFrame
     products: DataFrame
 
+    @classmethod
+    def each(cls, rows_of: Callable[[str], DataFrame]) -> Self:
+        """Masters from a function that gives the rows of each table by its name."""
+        return cls(**{table: rows_of(table) for table in MASTER_TABLES})
+
     def attach(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Add bin, site and product details to rows that have a location_id and a product_id.
 
@@ -54,7 +60,7 @@ def with_warehouse_id(rows: DataFrame, locations: DataFrame) -> DataFrame:
 
 def read_masters(spark: SparkSession, source: str) -> Masters:
     """The exported master tables."""
-    return Masters(**{table: read_table(spark, source, table) for table in MASTER_TABLES})
+    return Masters.each(lambda table: read_table(spark, source, table))
 
 
 def read_export(spark: SparkSession, source: str) -> tuple[DataFrame, Masters]:

@@ -17,11 +17,17 @@ TRANSFER_LINE = ["reference_no", "product_id"]
 
 def stream_discrepancies(
     changes: DataFrame, masters: Masters, threshold: int = LARGE_ADJUSTMENT
-) -> DataFrame:
+) -> View:
     """Each large count correction once. Later changes to the movement do not revise it."""
     columns = ["id", *BIN_KEY, "type", "qty", "reference_no", "note", "created_at"]
     corrections = new_movements(changes.where(is_large_adjustment(threshold)), columns)
-    return discrepancy_watch(corrections, masters, threshold, F.col("__seq").alias("seq"))
+    return View(
+        facts=corrections.withColumnRenamed("__seq", "seq"),
+        fact_key=["seq"],
+        build=lambda found: discrepancy_watch(found, masters, threshold, keep=["seq"]),
+        key=["seq"],
+        scope=whole_groups("seq"),
+    )
 
 
 def late_movements(changes: DataFrame, grace_minutes: int = 10) -> DataFrame:
@@ -103,8 +109,7 @@ def run_stream_discrepancies(
     job = StreamJob(spark, source, target, progress, pace)
     masters = read_masters(spark, source)
     found = stream_discrepancies(job.read("movement_changes"), masters, threshold)
-    job.append("discrepancies", found)
-    return job.appended("discrepancies", found.schema)
+    return job.maintain("discrepancies", found)
 
 
 def run_stream_late_movements(

@@ -86,6 +86,7 @@ def settings(spark):
 
 
 @pytest.fixture
-def tiny_slices(settings):
+def tiny_slices(settings, monkeypatch):
     """Make even small keys count as too large for one task."""
     settings(MIN_SLICE_SETTING, 2)
+    monkeypatch.setattr("stockflow.operators.running.SLICES_PER_TASK", 32)

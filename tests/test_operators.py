@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,6 +13,7 @@ from stockflow.operators.cooccurrence import Groups
 from stockflow.operators.graphs import connected_components, nearest_origins
 from stockflow.operators.numbering import numbered
 from stockflow.operators.running import (
+    MAX_CUTS,
     MIN_SLICE_SETTING,
     Ordering,
     overall_peak,
@@ -61,6 +63,18 @@ def test_a_hot_key_is_split_even_if_its_times_all_tie(spark):
     assert sliced.where("key = -1 AND place != id / 3 + 1").isEmpty()
 
 
+def test_the_most_slices_are_still_quick_to_plan(spark, settings):
+    settings(MIN_SLICE_SETTING, 1)
+    settings("spark.sql.shuffle.partitions", MAX_CUTS)
+    rows = spark.range(20_000).withColumn("key", F.col("id") % 1)
+    ordering = Ordering(rows, ["key"], ["id"])
+    start = time.monotonic()
+    sliced = ordering.running(rows, place=total(F.lit(1)))
+    assert sliced.where("place != id + 1").isEmpty()
+    assert time.monotonic() - start < 30
+    assert 8192 < sliced.agg(F.max("_slice")).first()[0] <= MAX_CUTS
+
+
 def test_numbers_are_consecutive_and_repeatable(spark):
     rows = spark.range(0, 9000, 3)
     first, count = numbered(rows, "id", "number", start=2**40)

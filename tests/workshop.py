@@ -4,7 +4,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.schemas import MASTER_TABLES
 from stockflow.sources.masters import Masters
 from stockflow.sources.tables import inline_table
 
@@ -68,5 +67,5 @@ TABLES = {
 
 def export(spark: SparkSession, movements: list[dict] | None = None) -> tuple[DataFrame, Masters]:
     """The example's ledger, or the given one, with the example's master tables."""
-    masters = Masters(**{name: inline_table(spark, name, TABLES[name]) for name in MASTER_TABLES})
+    masters = Masters.each(lambda table: inline_table(spark, table, TABLES[table]))
     return inline_table(spark, "stock_movements", movements or TABLES["stock_movements"]), masters

@@ -12,8 +12,8 @@ from stockflow.sources.tables import read_table
 
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# The rank of a percentile is off by 1/1000 of the rows at most.
-PERCENTILE_ACCURACY = 1000
+# The rank of a percentile is off by 1/10,000 of the rows at most.
+PERCENTILE_ACCURACY = 10_000
 
 
 def percentiles(value: Column, levels: dict[str, float]) -> list[Column]:

@@ -1,7 +1,7 @@
 """A table with one live row per key, kept as a Parquet changelog of upserts and tombstones.
 
-    <path>/changes/v<n>-<n>-<attempt>/bucket=<b>/   what version n changed
-    <path>/merged/v<m>-<n>-<attempt>/bucket=<b>/    the net effect of versions m to n
+    <path>/changes/v<n>-<n>-<attempt>/bucket_of_6=<b>/   what version n changed
+    <path>/merged/v<m>-<n>-<attempt>/bucket_of_6=<b>/    the net effect of versions m to n
 
 Writing a version that exists does nothing, which makes a replayed micro-batch harmless.
 """
@@ -42,8 +42,8 @@ class KeyedTable:
 
     It sees the versions that were complete when it was opened, and those that it writes itself.
     Keys are never null and come first. A key always lies in the same one of `buckets` buckets,
-    chosen by the hash of `bucket_by`, which defaults to all key columns. Neither may change during
-    the life of a table.
+    chosen by the hash of `bucket_by`, which defaults to all key columns. Folders name the number of
+    buckets that they were written with, so a handle with another number still finds every key.
     """
 
     def __init__(
@@ -61,6 +61,7 @@ class KeyedTable:
         self.schema = struct(StructType([schema[key] for key in keys]), schema)
         self._log_schema = struct(self.schema, **{TOMBSTONE: BooleanType(), VERSION: LONG})
         self._bucket = bucket_of(bucket_by or keys, buckets)
+        self._bucket_name = f"{BUCKET}_of_{buckets}"
         self._folders = complete_folders(spark, f"{path}/{{changes,merged}}")
 
     @property
@@ -115,6 +116,8 @@ class KeyedTable:
         folders = [folder for folder in self._cover(version) if folder.partitions]
         if not folders:
             return self.read(-1)
+        # A key's hash depends on its type.
+        wanted = wanted.to(StructType([self.schema[name] for name in wanted.columns]))
         leading = wanted.columns[0]
         has_whole_keys = set(wanted.columns) == set(self.keys)
         low, high, buckets = wanted.agg(
@@ -171,8 +174,12 @@ class KeyedTable:
         if buckets is None:
             paths = [folder.path for folder in folders if folder.partitions]
         else:
-            names = {f"{BUCKET}={bucket}" for bucket in buckets}
-            paths = [f"{f.path}/{name}" for f in folders for name in f.partitions if name in names]
+            paths = [
+                f"{folder.path}/{name}={bucket}"
+                for folder in folders
+                for name, bucket in (partition.split("=") for partition in folder.partitions)
+                if name != self._bucket_name or int(bucket) in buckets
+            ]
         if paths:
             reader = self.spark.read.schema(self._log_schema)
             return reader.option("recursiveFileLookup", "true").parquet(*paths)
@@ -193,9 +200,10 @@ class KeyedTable:
 
     def _write(self, entries: DataFrame, area: str, first: int, last: int) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self._log_schema]
-        rows = entries.select(*columns, self._bucket.alias(BUCKET))
-        rows = rows.sortWithinPartitions(BUCKET, *self.keys)
-        self._folders.append(write_folder(rows, f"{self.path}/{area}", first, last, [BUCKET]))
+        bucket = self._bucket_name
+        rows = entries.select(columns).withColumn(bucket, self._bucket)
+        rows = rows.sortWithinPartitions(bucket, *self.keys)
+        self._folders.append(write_folder(rows, f"{self.path}/{area}", first, last, [bucket]))
 
     def _merge_if_due(self) -> None:
         versions, span = self.version + 1, 1

@@ -87,7 +87,7 @@ class StreamJob:
 
     def has_committed(self, name: str) -> bool:
         """Whether the query of this name has ever finished a micro-batch."""
-        return bool(glob(self.spark, f"{self.progress}/{name}/commits/[0-9]*"))
+        return self._last_batch(name, "commits") >= 0
 
     def each_batch(
         self,
@@ -98,12 +98,13 @@ class StreamJob:
     ) -> None:
         """Pass every micro-batch and its number to `handle`, which must tolerate a replay.
 
-        `versioned` is a table whose versions are those numbers. If it has been written under other
-        progress, the job refuses to start, as its batches would be mistaken for replays.
+        `versioned` is a table whose versions are those numbers. If it does not fit the progress,
+        the job refuses to start, as batches would be missing or be mistaken for replays.
         """
-        has_progress = glob(self.spark, f"{self.progress}/{name}/offsets/[0-9]*")
-        if versioned and versioned.version >= 0 and not has_progress:
-            raise ValueError(f"{versioned.path} was not written with progress {self.progress}")
+        if versioned:
+            finished, begun = self._last_batch(name, "commits"), self._last_batch(name, "offsets")
+            if not finished <= versioned.version <= begun:
+                raise ValueError(f"{versioned.path} was not written with progress {self.progress}")
         self._start(name, stream.writeStream.outputMode("update").foreachBatch(handle))
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -151,6 +152,10 @@ class StreamJob:
         for query in self._queries:
             query.stop()
 
+    def _last_batch(self, name: str, log: str) -> int:
+        entries = glob(self.spark, f"{self.progress}/{name}/{log}/[0-9]*")
+        return max((int(entry.rpartition("/")[2]) for entry in entries), default=-1)
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         """Start a query. When only catching up, finish it, so that the next one sees its output."""
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}

@@ -86,6 +86,8 @@ def test_a_row_that_does_not_fit_never_becomes_a_tombstone(spark):
     nameless = inline_table(spark, "warehouse_changes", [{"id": 6, "code": "A"}])
     with pytest.raises(PySparkException, match="does not fit"):
         encode_records(nameless, CHANGE_TOPICS["warehouses"]).collect()
+    removed = nameless.withColumn("tombstone", F.lit(True))
+    assert rows_of(encode_records(removed, CHANGE_TOPICS["warehouses"]), "value_b64") == [(None,)]
 
 
 def test_decoding_agrees_with_the_plain_codec(spark, source, tmp_path):

@@ -83,7 +83,7 @@ def test_each_key_stays_in_one_of_six_buckets(spark, open_table):
     table = open_table()
     for value in "ab":
         table.upsert(spark.range(200).withColumn("value", F.lit(value)))
-    bucket = F.regexp_extract(F.input_file_name(), r"bucket=(\d+)", 1).cast("int")
+    bucket = F.regexp_extract(F.input_file_name(), r"bucket_of_6=(\d+)", 1).cast("int")
     placed = table.changelog().select("id", bucket.alias("bucket")).distinct()
     assert placed.count() == 200
     assert rows_of(placed.select("bucket").distinct()) == [(n,) for n in range(6)]
@@ -99,6 +99,15 @@ def test_a_lookup_opens_only_its_bucket_and_range(spark, open_table, settings):
     assert len({Path(file).parent for file in found.inputFiles()}) == 1
 
 
+def test_a_lookup_finds_its_keys_whatever_their_type_or_the_bucket_count(spark, open_table):
+    table = open_table()
+    table.upsert(spark.range(200).withColumn("value", F.lit("a")))
+    wanted = spark.range(7, 8).select(F.col("id").cast("int"))
+    for buckets in (5, 6, 64):
+        handle = KeyedTable(spark, table.path, SCHEMA, ["id"], buckets)
+        assert rows_of(handle.lookup(wanted)) == [(7, "a")]
+
+
 def test_a_report_is_replaced_only_by_a_complete_edition(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not the job's file")
     target = str(tmp_path)

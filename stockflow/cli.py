@@ -18,6 +18,11 @@ _HELP = {
     "source": "folder that holds the input tables",
     "target": "folder for the job's tables; a new one in the shared folder by default",
     "progress": "folder for the stream's progress; inside the target by default",
+    "endpoint": "base URL of the purchasing API; without it no request leaves the job",
+    "buckets": "number of buckets that keys are spread over; default: %(default)s",
+    "snapshot": "target of snapshot_live_database to start from, instead of the export",
+    "kafka": "options of Spark's Kafka connector, such as kafka.bootstrap.servers=HOST:PORT",
+    "url": "JDBC URL of the source database",
 }
 _PARSERS = {dt.date: dt.date.fromisoformat, dt.datetime: dt.datetime.fromisoformat}
 
@@ -34,14 +39,19 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
+def _kind(parameter: inspect.Parameter) -> type:
+    """A parameter's type, without the `None` of an optional one."""
+    is_optional = typing.get_origin(parameter.annotation) in (types.UnionType, typing.Union)
+    return typing.get_args(parameter.annotation)[0] if is_optional else parameter.annotation
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = parameter.annotation
+    kind = _kind(parameter)
     if kind is Pace:
         command.add_argument("--every", help="keep running, with a batch every e.g. '5 seconds'")
         command.add_argument("--max-files", type=int, help="files per source in one batch")
+        command.add_argument("--lateness", help="bound append-only jobs' state, e.g. '7 days'")
         return
-    if isinstance(kind, types.UnionType):
-        kind = typing.get_args(kind)[0]
     option = {"help": _HELP.get(parameter.name, "default: %(default)s")}
     if parameter.default is parameter.empty:
         option |= {"required": True, "help": _HELP.get(parameter.name)}
@@ -84,9 +94,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
     def argument(parameter: inspect.Parameter):
         if parameter.annotation is Pace:
-            return Pace(options.every, options.max_files)
+            return Pace(options.every, options.max_files, options.lateness)
         value = getattr(options, parameter.name)
-        return dict(value) if typing.get_origin(parameter.annotation) is Mapping else value
+        return dict(value) if value and typing.get_origin(_kind(parameter)) is Mapping else value
 
     result = options.job(spark, **{p.name: argument(p) for p in _parameters(options.job)})
     return publish(result, options.output) if options.output else result

@@ -22,6 +22,9 @@ from stockflow.session import new_folder
 from stockflow.sinks.keyed_table import VERSION, KeyedTable
 from stockflow.sources.masters import read_export
 
+# How many requests may be under way at a time; one per core by default.
+LANES_SETTING = "spark.stockflow.deliveryLanes"
+
 # A change is named by its pair and the version of the alert table that made it.
 CHANGE = ["alert_version", *PAIR]
 _SENT = struct(
@@ -62,9 +65,9 @@ def delivery_errors(outcomes: DataFrame) -> DataFrame:
 class Outbox:
     """Delivers alert changes and stores `<path>/outcomes` and, for failures, `<path>/errors`."""
 
-    def __init__(self, spark: SparkSession, path: str, courier: Courier, lanes: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, courier: Courier):
         self._courier = courier
-        self._lanes = lanes or spark.sparkContext.defaultParallelism
+        self._lanes = int(spark.conf.get(LANES_SETTING, str(spark.sparkContext.defaultParallelism)))
         # Both tables are only ever looked up by a range of versions, which needs no buckets.
         self.outcomes = KeyedTable(spark, f"{path}/outcomes", OUTCOMES, CHANGE, buckets=1)
         self.errors = KeyedTable(spark, f"{path}/errors", OUTCOMES, CHANGE, buckets=1)
@@ -85,11 +88,7 @@ class Outbox:
 
 
 def run_deliver_alerts(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    endpoint: str | None = None,
-    lanes: int | None = None,
+    spark: SparkSession, source: str, target: str | None = None, endpoint: str | None = None
 ) -> DataFrame:
     """Post each low-stock alert to purchasing and return how each delivery ended.
 
@@ -97,7 +96,7 @@ def run_deliver_alerts(
     `endpoint`, the run is a rehearsal against a stand-in that fails some requests on purpose.
     """
     target = target or new_folder(spark, "deliveries")
-    outbox = Outbox(spark, target, courier_for(endpoint, FlakyReceiver()), lanes)
+    outbox = Outbox(spark, target, courier_for(endpoint, FlakyReceiver()))
     alerts = KeyedTable(spark, f"{target}/alerts", ALERTS, PAIR)
     alerts.replace(low_stock_alerts(on_hand(*read_export(spark, source))))
 

@@ -10,18 +10,19 @@ from stockflow.session import materialize_counted
 from stockflow.sources.tables import read_table
 
 FEATURES = ("log_lines", "log_size", "log_bins")
-# Clustering starts again from the next seed if a cluster ends up empty.
-SEEDS = (1, 2, 3)
+# Clustering starts again, with a more thorough choice of starting points, if it finds too few.
+ATTEMPTS = (1, 2, 3)
 
 
 def _centres(products: DataFrame, segments: int) -> list[list[float]]:
     """The centres of the clusters that have members, from slow movers to fast ones."""
     points = products.select(as_vector([F.col(name) for name in FEATURES]))
-    for seed in SEEDS:
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points)
+    for attempt in ATTEMPTS:
+        kmeans = KMeans(k=segments, seed=attempt, initSteps=2 * attempt, maxIter=50, tol=0.005)
+        model = kmeans.fit(points)
         sizes = model.summary.clusterSizes
         centres = [c.tolist() for c, size in zip(model.clusterCenters(), sizes) if size]
-        if len(centres) == len(model.clusterCenters()):
+        if len(centres) == segments:
             break
     return sorted(centres)
 

@@ -198,7 +198,7 @@ def run_daily_stock(
     """Store the closing balances of a period, replacing its rows and keeping all other days."""
     days = daily_stock(*read_export(spark, source), start, end)
     target = target or new_folder(spark, "daily_stock")
-    table = KeyedTable(spark, target, days.schema, ["stock_date", *PAIR])
+    table = KeyedTable(spark, target, days.schema, ["stock_date", *PAIR], buckets=1)
     in_period = (F.col("stock_date") >= start) & (F.col("stock_date") < end)
     table.replace(days, within=in_period)
     return table.read().where(in_period)

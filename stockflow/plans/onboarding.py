@@ -100,7 +100,8 @@ def run_default_bins(
     The result describes the source tables as they were given. A rerun adds nothing twice.
     """
     masters = read_masters(spark, source)
-    bins = KeyedTable(spark, target or new_folder(spark, "bins"), ROWS["locations"], ["id"])
+    target = target or new_folder(spark, "bins")
+    bins = KeyedTable(spark, target, ROWS["locations"], ["id"], buckets=1)
     bins.upsert(masters.locations, version=0)
     add_default_bins(masters.warehouses, bins, now or utc_now())
     return default_bins(masters.warehouses, masters.locations)

@@ -168,7 +168,7 @@ def run_load_movements(
     """
     target = target or new_folder(spark, "loaded_ledger")
     movements, masters = read_export(spark, source)
-    ledger = KeyedTable(spark, f"{target}/ledger", LOADED_LEDGER, ["id"])
+    ledger = KeyedTable(spark, f"{target}/ledger", LOADED_LEDGER, ["id"], buckets=1)
     ledger.upsert(movements.withColumn("line_id", F.lit(None)), version=0)
 
     proposed = read_table(spark, source, "proposed_movements")

@@ -2,11 +2,13 @@
 
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockflow.functions.movements import MOVEMENT_TYPES
 from stockflow.plans.stock import ALERTS, STOCK
-from stockflow.records.fields import MILLIS, Field, fields_of
+from stockflow.records.fields import MILLIS, Field, fields_of, parse_schema
 from stockflow.rules import OPTIONAL
 from stockflow.schemas import CHANGE_METADATA, PAIR, ROWS, TOPIC_PREFIX, struct, topic_name
 
@@ -50,3 +52,16 @@ DOCUMENTED = {
     "products": fields_of(ROWS["products"], OPTIONAL, MILLIS),
     "locations": fields_of(ROWS["locations"], OPTIONAL, MILLIS),
 }
+
+
+def as_registered(topic: Topic, registry: DataFrame, prefix: str = TOPIC_PREFIX) -> Topic:
+    """A topic under `prefix`, with the newest schemas and their ids from a registry."""
+    name = prefix + topic.name.removeprefix(TOPIC_PREFIX)
+
+    def newest(subject: str) -> tuple[int, list[Field]]:
+        entry = registry.where(F.col("subject") == subject).orderBy(F.desc("version_no")).first()
+        if entry is None:
+            raise LookupError(f"the registry has no subject {subject}")
+        return entry.schema_id, parse_schema(entry.schema_json)
+
+    return Topic(name, *newest(f"{name}-key"), *newest(f"{name}-value"))

@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.session import glob
+
 _MARKER = "_SUCCESS"
 _VERSIONS = re.compile(r".*/v(\d+)-(\d+)-[0-9a-f]+")
 
@@ -24,13 +26,6 @@ class Folder(NamedTuple):
     partitions: tuple[str, ...]
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().toString() for match in matches or []]
-
-
 def complete_folders(spark: SparkSession, root: str, name: str = "v*") -> list[Folder]:
     """The complete folders under `root`, oldest first."""
     contents = defaultdict(set)

@@ -27,7 +27,7 @@ MERGE_WIDTH = 8
 
 def bucket_of(keys: Sequence[Column | str], buckets: int) -> Column:
     """The number, from 0, of the bucket that a key belongs to."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int") if buckets > 1 else F.lit(0)
 
 
 def distribute_by_key(

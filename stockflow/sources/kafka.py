@@ -1,6 +1,6 @@
-"""Raw messages to and from Kafka. Needs Spark's Kafka connector on the class path."""
+"""Raw messages from Kafka. Needs Spark's Kafka connector on the class path."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +11,24 @@ from stockflow.functions.times import from_epoch_micros
 # Offsets count per partition. This many positions per offset keep those of a topic apart.
 MAX_PARTITIONS = 65_536
 
+BATCH_MESSAGES_PER_CORE = 2_000_000
 
-def read_topics(spark: SparkSession, servers: str, topics: Sequence[str], **options) -> DataFrame:
-    """Stream topics from their start, in the shape of `topic_records`."""
-    settings = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join(topics),
+
+def read_topics(
+    spark: SparkSession, options: Mapping[str, str], topics: Sequence[str]
+) -> DataFrame:
+    """Stream topics from their start, in the shape of `topic_records`.
+
+    `options` are those of Spark's Kafka source, such as `kafka.bootstrap.servers`.
+    """
+    defaults = {
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism,
+        # Decoding is then not limited to one task per partition.
+        "minPartitions": spark.sparkContext.defaultParallelism,
     }
-    return from_kafka_rows(spark.readStream.format("kafka").options(**settings | options).load())
+    reader = spark.readStream.format("kafka").options(**{**defaults, **options})
+    return from_kafka_rows(reader.option("subscribe", ",".join(topics)).load())
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -35,10 +44,3 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
         to_base64(F.col("key")).alias("key_b64"),
         to_base64(F.col("value")).alias("value_b64"),
     )
-
-
-def to_kafka_rows(records: DataFrame) -> DataFrame:
-    """Encoded records in the shape that Spark's Kafka sink takes. Tombstones stay null."""
-    return records.select(
-        "topic", F.unbase64("key_b64").alias("key"), F.unbase64("value_b64").alias("value")
-    )

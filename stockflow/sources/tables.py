@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from stockflow.schemas import CHANGE_TABLES, TABLES
+from stockflow.session import glob
 
 # Bounds a micro-batch, so that a large backlog is worked off in steps that survive a stop.
 BATCH_BYTES_PER_CORE = 1024**3
@@ -53,6 +54,8 @@ def read_stream(
     """A table as a `file_stream`."""
     # Only a path that is a pattern may name a single file as well as a folder.
     pattern = f"{source}/{{{table}.parquet}}"
+    if not glob(spark, pattern):
+        raise FileNotFoundError(f"{source} has no table {table}")
     return file_stream(spark, TABLES[table], max_files, whole).parquet(pattern)
 
 

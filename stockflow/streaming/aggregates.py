@@ -34,7 +34,7 @@ def _skus(masters: Masters) -> DataFrame:
 
 
 def stream_on_hand(changes: DataFrame, masters: Masters) -> View:
-    """Running stock per pair. It has no watermark, because no movement is too late to count."""
+    """Running stock per pair. Its totals never leave the state."""
 
     def scope(changed: DataFrame) -> tuple[DataFrame, DataFrame]:
         skus = _skus(masters).join(changed, "product_id", "left_semi").select("sku").distinct()
@@ -49,18 +49,18 @@ def stream_on_hand(changes: DataFrame, masters: Masters) -> View:
     )
 
 
-def _shipments(changes: DataFrame, lateness: str | None = None) -> DataFrame:
-    return new_movements(changes.where(of_type("out")), [*BIN_KEY, "qty", "rowtime"], lateness)
+def _shipments(changes: DataFrame) -> DataFrame:
+    return new_movements(changes.where(of_type("out")), [*BIN_KEY, "qty", "rowtime"])
 
 
-def _shipments_per_pane(changes: DataFrame, minutes: int, lateness: str | None) -> DataFrame:
+def _shipments_per_pane(changes: DataFrame, minutes: int) -> DataFrame:
     """Running shipments per bin and tumbling pane, whose start is their `time`."""
-    if lateness is None:
-        time, start = "rowtime", F.col("window.start")
-    else:
+    if EVENT_TIME in changes.columns:
         time, start = EVENT_TIME, from_epoch_micros(F.unix_micros("window.start"))
+    else:
+        time, start = "rowtime", F.col("window.start")
     return (
-        _shipments(changes, lateness)
+        _shipments(changes)
         .groupBy(windows_of(time, minutes), *BIN_KEY)
         .agg(F.sum(units_out()).alias("qty_shipped"), F.count("*").alias("movement_count"))
         .withColumn("time", start)
@@ -69,17 +69,12 @@ def _shipments_per_pane(changes: DataFrame, minutes: int, lateness: str | None)
 
 
 def stream_velocity(
-    changes: DataFrame,
-    masters: Masters,
-    size_minutes: int = 60,
-    slide_minutes: int | None = None,
-    lateness: str | None = None,
+    changes: DataFrame, masters: Masters, size_minutes: int = 60, slide_minutes: int | None = None
 ) -> View:
     """Running shipments per window of publishing time and pair.
 
     Sliding windows share the panes that they are made of, so a movement enters the state only once.
-    A late row revises its own windows. With a `lateness`, panes further back than that are closed
-    and leave the state.
+    A late row revises its own windows. Panes behind a watermark are closed and leave the state.
     """
     pane_minutes = math.gcd(size_minutes, slide_minutes or size_minutes)
     pane = F.lit(dt.timedelta(minutes=pane_minutes))
@@ -95,7 +90,7 @@ def stream_velocity(
         return needed, windows.select(F.col("window.start").alias("window_start"), "sku")
 
     return View(
-        facts=_shipments_per_pane(changes, pane_minutes, lateness),
+        facts=_shipments_per_pane(changes, pane_minutes),
         fact_key=["time", *BIN_KEY],
         build=lambda panes: velocity(panes, masters, size_minutes, slide_minutes),
         key=["window_start", *PAIR],
@@ -193,7 +188,7 @@ def run_stream_on_hand(
 ) -> DataFrame:
     """Maintain stock per site and SKU from new movements, in a keyed table for dashboards."""
     job = StreamJob(spark, source, target, progress, pace)
-    stock = stream_on_hand(job.read("movement_changes"), read_masters(spark, source))
+    stock = stream_on_hand(job.movements(), read_masters(spark, source))
     return job.maintain("stock", stock, buckets)
 
 
@@ -205,12 +200,11 @@ def run_stream_velocity(
     pace: Pace = CATCH_UP,
     size_minutes: int = 60,
     slide_minutes: int | None = None,
-    lateness: str | None = None,
 ) -> DataFrame:
     """Maintain the units shipped per hour, site and SKU as movements arrive."""
     job = StreamJob(spark, source, target, progress, pace)
-    changes, masters = job.read("movement_changes"), read_masters(spark, source)
-    windows = stream_velocity(changes, masters, size_minutes, slide_minutes, lateness)
+    masters = read_masters(spark, source)
+    windows = stream_velocity(job.movements(), masters, size_minutes, slide_minutes)
     return job.maintain("velocity", windows)
 
 
@@ -220,11 +214,10 @@ def run_stream_sliding_velocity(
     target: str | None = None,
     progress: str | None = None,
     pace: Pace = CATCH_UP,
-    lateness: str | None = None,
 ) -> DataFrame:
     """Maintain rolling 24-hour shipments per site and SKU, in steps of six hours."""
-    size, slide = 24 * 60, 6 * 60
-    return run_stream_velocity(spark, source, target, progress, pace, size, slide, lateness)
+    windows = {"size_minutes": 24 * 60, "slide_minutes": 6 * 60}
+    return run_stream_velocity(spark, source, target, progress, pace, **windows)
 
 
 def run_stream_top_movers(
@@ -237,7 +230,7 @@ def run_stream_top_movers(
 ) -> DataFrame:
     """Maintain each site's fastest-shipping SKUs per day."""
     job = StreamJob(spark, source, target, progress, pace)
-    ranking = stream_top_movers(job.read("movement_changes"), read_masters(spark, source), count)
+    ranking = stream_top_movers(job.movements(), read_masters(spark, source), count)
     return job.maintain("top_movers", ranking)
 
 
@@ -251,5 +244,5 @@ def run_stream_operator_sessions(
 ) -> DataFrame:
     """Maintain each operator's working sessions. A late posting may join two of them."""
     job = StreamJob(spark, source, target, progress, pace)
-    sessions = stream_operator_sessions(job.read("movement_changes"), gap_minutes)
+    sessions = stream_operator_sessions(job.movements(), gap_minutes)
     return job.maintain("sessions", sessions)

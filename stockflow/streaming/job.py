@@ -1,5 +1,6 @@
 """What all streaming jobs share: their folders, their pace, and sinks that tolerate a replay."""
 
+import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from stockflow.session import cached, is_local, new_folder
-from stockflow.sinks.folders import glob
-from stockflow.sinks.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from stockflow.session import cached, glob, is_local, new_folder
+from stockflow.sinks.keyed_table import KeyedTable
 from stockflow.sources.tables import read_stream
+from stockflow.streaming.repeats import with_watermark
 
 # State outgrows the heap, so it goes to RocksDB unless the session says otherwise.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -30,10 +31,14 @@ class Pace:
 
     `every` is a trigger interval such as '5 seconds'. Without it the stream stops once it has
     caught up. `max_files` limits the files per source in a micro-batch.
+
+    By default no row is too late, so jobs on the append-only stream remember every position. A
+    `lateness` such as '30 days' bounds their state, and drops movements published further back.
     """
 
     every: str | None = None
     max_files: int | None = None
+    lateness: str | None = None
 
 
 CATCH_UP = Pace()
@@ -85,6 +90,11 @@ class StreamJob:
         """A source table as a stream."""
         return read_stream(self.spark, self.source, table, self.pace.max_files)
 
+    def movements(self) -> DataFrame:
+        """The stream of movement changes, with a watermark if the job has a lateness."""
+        changes = self.read("movement_changes")
+        return with_watermark(changes, self.pace.lateness) if self.pace.lateness else changes
+
     def has_committed(self, name: str) -> bool:
         """Whether the query of this name has ever finished a micro-batch."""
         return self._last_batch(name, "commits") >= 0
@@ -117,7 +127,7 @@ class StreamJob:
         self.wait()
         return self.spark.read.schema(schema).parquet(f"{self.target}/{name}").select(schema.names)
 
-    def maintain(self, name: str, view: View, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    def maintain(self, name: str, view: View, buckets: int = 1) -> DataFrame:
         """Keep the table `<target>/<name>` equal to a view of all facts so far; return its rows."""
         path = f"{self.target}/{name}"
         facts = KeyedTable(self.spark, f"{path}_facts", view.facts.schema, view.fact_key, buckets=1)
@@ -153,8 +163,8 @@ class StreamJob:
             query.stop()
 
     def _last_batch(self, name: str, log: str) -> int:
-        entries = glob(self.spark, f"{self.progress}/{name}/{log}/[0-9]*")
-        return max((int(entry.rpartition("/")[2]) for entry in entries), default=-1)
+        entries = map(posixpath.basename, glob(self.spark, f"{self.progress}/{name}/{log}/*"))
+        return max((int(entry) for entry in entries if entry.isdigit()), default=-1)
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         """Start a query. When only catching up, finish it, so that the next one sees its output."""

@@ -13,12 +13,20 @@ from stockflow.operators.changelog import is_new_row
 EVENT_TIME = "event_time"
 
 
-def once_per(stream: DataFrame, position: str, lateness: str | None = None) -> DataFrame:
+def with_watermark(changes: DataFrame, lateness: str) -> DataFrame:
+    """Add `rowtime` as `event_time`, with a watermark. That needs a timestamp with a zone."""
+    timed = changes.withColumn(EVENT_TIME, F.timestamp_micros(epoch_micros("rowtime")))
+    return timed.withWatermark(EVENT_TIME, lateness)
+
+
+def _watermarked(stream: DataFrame) -> list[str]:
+    return [EVENT_TIME] if EVENT_TIME in stream.columns else []
+
+
+def once_per(stream: DataFrame, position: str) -> DataFrame:
     """Let each value of the integer column `position` through once, across restarts.
 
-    By default no row is too late, at the price of remembering every position. A `lateness` such as
-    '7 days' bounds that state: `rowtime` becomes the watermarked column `event_time`, and rows that
-    arrive further behind it are dropped.
+    On a stream `with_watermark`, positions are forgotten once the watermark has passed them.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,18 +36,13 @@ def once_per(stream: DataFrame, position: str, lateness: str | None = None) -> D
     # Unlike a batch, a stream does not deduplicate before its shuffle. Without this step, a record
     # that is redelivered in a loop would send all its copies to one task.
     thinned = stream.mapInArrow(thin, stream.schema)
-    if lateness is None:
-        return thinned.dropDuplicates([position])
-    timed = thinned.withColumn(EVENT_TIME, F.timestamp_micros(epoch_micros("rowtime")))
-    return timed.withWatermark(EVENT_TIME, lateness).dropDuplicates([position, EVENT_TIME])
+    return thinned.dropDuplicates([position, *_watermarked(stream)])
 
 
-def new_movements(
-    changes: DataFrame, columns: Sequence[str], lateness: str | None = None
-) -> DataFrame:
+def new_movements(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The append-only view of a movement stream: its snapshot rows and inserts, each once.
 
-    Only `__seq` and `columns` are kept. Filter first, as that keeps the state small.
+    It keeps `__seq`, `columns` and any watermark. Filter first, as that keeps the state small.
     """
-    rows = changes.where(is_new_row()).select("__seq", *columns)
-    return once_per(rows, "__seq", lateness)
+    rows = changes.where(is_new_row()).select("__seq", *columns, *_watermarked(changes))
+    return once_per(rows, "__seq")

@@ -107,8 +107,7 @@ def run_stream_discrepancies(
 ) -> DataFrame:
     """Collect large count corrections as they arrive, with site and product."""
     job = StreamJob(spark, source, target, progress, pace)
-    masters = read_masters(spark, source)
-    found = stream_discrepancies(job.read("movement_changes"), masters, threshold)
+    found = stream_discrepancies(job.movements(), read_masters(spark, source), threshold)
     return job.maintain("discrepancies", found)
 
 
@@ -122,7 +121,7 @@ def run_stream_late_movements(
 ) -> DataFrame:
     """Collect the movements that were published long after they happened."""
     job = StreamJob(spark, source, target, progress, pace)
-    found = late_movements(job.read("movement_changes"), grace_minutes)
+    found = late_movements(job.movements(), grace_minutes)
     job.append("late_movements", found)
     return job.appended("late_movements", found.schema)
 
@@ -138,7 +137,7 @@ def run_stream_transfer_arrivals(
     """Pair transfer dispatches with the receipts of the next week, whichever arrives first."""
     job = StreamJob(spark, source, target, progress, pace)
     arrivals = View(
-        facts=transfer_legs(job.read("movement_changes")),
+        facts=transfer_legs(job.movements()),
         fact_key=[*TRANSFER_LINE, "__seq"],
         build=lambda legs: transfer_arrivals(legs, within_hours),
         key=[*TRANSFER_LINE, "dispatch_seq", "last_seq"],

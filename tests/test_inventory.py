@@ -10,7 +10,6 @@ from stockflow.cdc.inventory import Inventory
 from stockflow.cdc.replica import Replica
 from stockflow.cdc.snapshot import Handover
 from stockflow.delivery.http import Courier
-from stockflow.delivery.outbox import Outbox
 from stockflow.plans.stock import bin_totals
 from stockflow.schemas import BIN_KEY, CHANGE_TABLES
 from stockflow.sinks.keyed_table import KeyedTable
@@ -136,7 +135,7 @@ def test_a_commit_in_the_database_reaches_purchasing_while_the_service_runs(spar
         inventory = maintain_inventory(job, follow_topics(spark, job.target))
         # The address and the token are made up for the test.
         courier = Courier("https://purchasing.invalid", "made-up-token", receiver)
-        follow_alerts(job, inventory.alerts, Outbox(spark, f"{job.target}/delivery", courier))
+        follow_alerts(job, inventory.alerts, courier)
         assert len(wait_for_alerts(3)) == 3
         shipment = envelope(1, "c", after=movement(10, BELT, "JKT", "out", -350))
         add_rows(source, "change_envelopes", [shipment])

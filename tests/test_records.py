@@ -21,12 +21,11 @@ from stockflow.records.encoding import (
     run_encode_stock_records,
 )
 from stockflow.records.fields import MILLIS, Field, parse_schema
-from stockflow.schemas import CHANGE_TABLES, PAIR, TABLES, topic_name
+from stockflow.schemas import CHANGE_TABLES, PAIR, topic_name
 from stockflow.sinks.keyed_table import KeyedTable
 from stockflow.sinks.reports import read_report
-from stockflow.sources.kafka import from_kafka_rows, to_kafka_rows
 from stockflow.sources.tables import inline_table
-from stockflow.streaming.inventory import QUARANTINE, run_alerts_from_records
+from stockflow.streaming.messages import QUARANTINE, run_alerts_from_records
 from tests import plain_avro
 from tests.support import add_rows, query, rows_of, stored_table, write_source
 
@@ -211,25 +210,3 @@ def test_alerts_follow_raw_messages_across_a_restart(spark, source, tmp_path):
     quarantine = KeyedTable(spark, f"{target}/quarantine", QUARANTINE, ["topic", "msg_offset"])
     failures = [(*key, status, raw) for key, (status, *_, raw) in opened.items() if status != "ok"]
     assert rows_of(quarantine.read()) == sorted(failures)
-
-
-def test_kafka_rows_keep_their_bytes_and_order(spark):
-    moment = dt.datetime(2025, 3, 9, 2, 30, tzinfo=dt.UTC)
-    rows = spark.createDataFrame(
-        [
-            (b"k", bytes(range(200)), "t", 1, 7, moment),
-            (b"k", None, "t", 1, 8, moment),
-            (b"j", b"", "t", 0, 7, moment),
-        ],
-        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
-    )
-    records = from_kafka_rows(rows).orderBy("msg_offset")
-    assert records.dtypes == inline_table(spark, "topic_records", []).dtypes
-    assert records.columns == TABLES["topic_records"].names
-    assert records.select(F.count_distinct("msg_offset")).first()[0] == 3
-    assert records.first().rowtime == moment.replace(tzinfo=None)
-    assert to_kafka_rows(records).collect() == [
-        ("t", b"j", b""),
-        ("t", b"k", bytes(range(200))),
-        ("t", b"k", None),
-    ]

@@ -53,11 +53,11 @@ def reconcile_ledger(changes: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def run_reconcile_stock(spark: SparkSession, source: str) -> DataFrame:
-    """List every pair whose streamed stock has not converged to the batch answer."""
+    """Show where the feeds and the export lead to different stock. No rows is good news."""
     return reconcile_stock(read_changes(spark, source), *read_export(spark, source))
 
 
 def run_reconcile_ledger(spark: SparkSession, source: str) -> DataFrame:
-    """List the movements on which the change stream and the source ledger disagree."""
+    """Trace a difference in stock back to the movements that the feed lost or garbled."""
     changes = read_table(spark, source, "movement_changes")
     return reconcile_ledger(changes, read_table(spark, source, "stock_movements"))

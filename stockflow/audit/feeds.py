@@ -115,15 +115,15 @@ def feed_outages(
 
 
 def run_profile_changes(spark: SparkSession, source: str) -> DataFrame:
-    """Count snapshot rows, inserts, updates and deletes per topic."""
+    """Summarise what each topic carries, and how much of it came more than once."""
     return profile_changes(read_changes(spark, source))
 
 
 def run_approx_capture_lag(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate daily percentiles of the delay from database commit to topic."""
+    """Measure, day by day, how long a commit takes to reach its topic."""
     return approx_capture_lag(read_changes(spark, source))
 
 
 def run_feed_outages(spark: SparkSession, source: str, silence_minutes: int = 60) -> DataFrame:
-    """Find silences in the movement feed and tell quiet hours from outages."""
+    """Report when the movement feed stood still, and whether work piled up meanwhile."""
     return feed_outages(read_table(spark, source, "movement_changes"), silence_minutes)

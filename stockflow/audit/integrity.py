@@ -89,5 +89,5 @@ def run_audit_contract(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_audit_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Find duplicate business keys and dangling ids in the streamed tables."""
+    """Check that the replayed tables still keep the database's unique and foreign keys."""
     return audit_keys(read_changes(spark, source))

@@ -110,12 +110,12 @@ def audit_round_trip(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def run_audit_frames(spark: SparkSession, source: str) -> DataFrame:
-    """Check the wire frame of every raw message."""
+    """Look at the header of each raw message, as a first check when decoding fails."""
     return audit_frames(read_table(spark, source, "topic_records"))
 
 
 def run_audit_schema_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Check that every schema id in use is registered and that each expected subject exists."""
+    """Compare the topics with the registry, to find messages that nobody can decode."""
     return audit_schema_coverage(
         read_table(spark, source, "topic_records"),
         read_table(spark, source, "schema_registry"),
@@ -130,7 +130,7 @@ def run_audit_message_keys(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_audit_round_trip(spark: SparkSession, source: str) -> DataFrame:
-    """Check that every source row survives its documented record contract."""
+    """Find source rows that their documented Avro schemas would refuse or alter."""
     return union_all(
         audit_round_trip(read_table(spark, source, table), fields).select(
             F.lit(table).alias("table_name"), "*"

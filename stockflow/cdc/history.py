@@ -238,35 +238,35 @@ def alert_changelog(
 
 
 def run_product_history(spark: SparkSession, source: str) -> DataFrame:
-    """Product versions with their validity, for looking up past SKUs and reorder points."""
+    """Build a slowly changing product dimension from the product changes."""
     return product_history(read_table(spark, source, "product_changes"))
 
 
 def run_product_as_of(spark: SparkSession, source: str) -> DataFrame:
-    """Each movement with the product version in force when it was published."""
+    """Label new movements with the SKU, unit and reorder point of their own time."""
     changes = read_changes(spark, source)
     return product_as_of(changes["stock_movements"], changes["products"])
 
 
 def run_ledger_retractions(spark: SparkSession, source: str) -> DataFrame:
-    """Ledger changes as signed additions and retractions."""
+    """Restate corrections and deletes as signed quantities, for consumers that can only add."""
     return ledger_retractions(read_table(spark, source, "movement_changes"))
 
 
 def run_change_trail(spark: SparkSession, source: str) -> DataFrame:
-    """Audit trail of which field changed from what to what."""
+    """List every edit to a source row, field by field, for auditors."""
     return change_trail(read_changes(spark, source))
 
 
 def run_stock_as_of(
     spark: SparkSession, source: str, cutoffs: Sequence[dt.date] = MONTH_ENDS
 ) -> DataFrame:
-    """Stock as it was known at past month ends."""
+    """Reproduce the stock figures that were reported at past month ends."""
     return stock_as_of(read_changes(spark, source), cutoffs)
 
 
 def run_alert_changelog(spark: SparkSession, source: str) -> DataFrame:
-    """Rebuild the history of the alert topic."""
+    """Replay the feeds to see every message that the alert topic should have carried."""
     changes = read_changes(spark, source)
     locations = read_table(spark, source, "locations")
     return alert_changelog(changes["stock_movements"], changes["products"], locations)

@@ -86,7 +86,7 @@ def merge_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
 def run_merge_ledger_changes(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Merge the change log into a stored copy of the exported ledger.
+    """Catch a stored copy of the exported ledger up with the change log.
 
     The copy is `<target>/ledger`. Envelopes without a usable image go to `<target>/set_aside`.
     Merging the same log again changes no row.

@@ -52,6 +52,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--max-files", type=int, help="files per source in one batch")
         command.add_argument("--lateness", help="bound append-only jobs' state, e.g. '7 days'")
         return
+    flag = "--" + parameter.name.replace("_", "-")
+    if kind is bool:
+        command.add_argument(flag, action="store_true")
+        return
     option = {"help": _HELP.get(parameter.name, "default: %(default)s")}
     if parameter.default is parameter.empty:
         option |= {"required": True, "help": _HELP.get(parameter.name)}
@@ -63,7 +67,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif typing.get_origin(kind) is Sequence:
         kind = typing.get_args(kind)[0]
         option["nargs"] = "+"
-    flag = "--" + parameter.name.replace("_", "-")
     command.add_argument(flag, type=_PARSERS.get(kind, kind), **option)
 
 

@@ -72,28 +72,40 @@ class Outbox:
         self.outcomes = KeyedTable(spark, f"{path}/outcomes", OUTCOMES, CHANGE, buckets=1)
         self.errors = KeyedTable(spark, f"{path}/errors", OUTCOMES, CHANGE, buckets=1)
 
-    def deliver(self, entries: DataFrame) -> None:
-        """Send the upserts among entries of an alert changelog, unless they are settled already."""
+    def deliver(self, entries: DataFrame, retry_failed: bool = False) -> None:
+        """Send the upserts among entries of an alert changelog, unless they are settled already.
+
+        With `retry_failed`, those that were given up on are sent again, as after an outage.
+        """
         upserts = (
             entries.where(~F.col(TOMBSTONE))
             .withColumns({"alert_version": F.col(VERSION), "payload": alert_json()})
             .select(_SENT.names)
             .distinct()
         )
-        pending = upserts.join(self.outcomes.lookup(upserts.select(CHANGE)), CHANGE, "left_anti")
+        settled = self.outcomes.lookup(upserts.select(CHANGE))
+        if retry_failed:
+            settled = settled.where("delivered")
+        pending = upserts.join(settled, CHANGE, "left_anti")
         self.outcomes.upsert(deliver_alerts(pending, self._courier, self._lanes))
         # Errors come from the stored outcomes, so a stop between the two writes loses none.
         for version in range(self.errors.version + 1, self.outcomes.version + 1):
-            self.errors.upsert(delivery_errors(self.outcomes.changelog(version, version)), version)
+            outcomes = self.outcomes.changelog(version, version).select(OUTCOMES.names)
+            self.errors.replace(delivery_errors(outcomes), version, outcomes.select(CHANGE))
 
 
 def run_deliver_alerts(
-    spark: SparkSession, source: str, target: str | None = None, endpoint: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    endpoint: str | None = None,
+    retry_failed: bool = False,
 ) -> DataFrame:
-    """Post each low-stock alert to purchasing and return how each delivery ended.
+    """Notify purchasing of the standing alerts over HTTP, and return how each request ended.
 
-    A rerun on the same target sends only alerts that are new or have changed. Without an
-    `endpoint`, the run is a rehearsal against a stand-in that fails some requests on purpose.
+    A rerun on the same target sends only alerts that are new or have changed, and failed ones if
+    `retry_failed`. Without an `endpoint`, the run is a rehearsal against a stand-in that fails some
+    requests on purpose. A rehearsal settles alerts too, so it needs a target of its own.
     """
     target = target or new_folder(spark, "deliveries")
     outbox = Outbox(spark, target, courier_for(endpoint, FlakyReceiver()))
@@ -101,7 +113,7 @@ def run_deliver_alerts(
     alerts.replace(low_stock_alerts(on_hand(*read_export(spark, source))))
 
     standing = alerts.live_entries()
-    outbox.deliver(standing)
+    outbox.deliver(standing, retry_failed)
     changes = standing.select(F.col(VERSION).alias("alert_version"), *PAIR)
     settled = outbox.outcomes.read().join(changes, CHANGE, "left_semi")
     return settled.drop("alert_version", "payload")

@@ -84,5 +84,5 @@ def suspicious_adjustments(
 def run_suspicious_adjustments(
     spark: SparkSession, source: str, min_score: float = 2.0
 ) -> DataFrame:
-    """Rank count corrections by how unusual they are for their product, site and operator."""
+    """Score count corrections against what is usual, to decide which to look at first."""
     return suspicious_adjustments(*read_export(spark, source), min_score)

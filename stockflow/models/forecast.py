@@ -74,5 +74,5 @@ def demand_forecast(
 def run_demand_forecast(
     spark: SparkSession, source: str, cutoff: dt.date = MODEL_CUTOFF, days: int = 14
 ) -> DataFrame:
-    """Forecast the next two weeks of shipments per site and SKU, for sizing reorders."""
+    """Predict each pair's shipments of the next two weeks from its recent ones."""
     return demand_forecast(*read_export(spark, source), cutoff, days)

@@ -86,5 +86,5 @@ def stockout_risk(
 def run_stockout_risk(
     spark: SparkSession, source: str, cutoff: dt.date = MODEL_CUTOFF, days: int = 14
 ) -> DataFrame:
-    """Learn which stocked SKUs will run out at a site within two weeks."""
+    """Predict which pairs will run dry within two weeks, while there is time to order."""
     return stockout_risk(*read_export(spark, source), cutoff, days)

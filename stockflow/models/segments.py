@@ -54,5 +54,5 @@ def demand_segments(movements: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def run_demand_segments(spark: SparkSession, source: str, segments: int = 5) -> DataFrame:
-    """Cluster products by their shipping pattern."""
+    """Sort products into a few shipping patterns, from slow movers to fast ones."""
     return demand_segments(read_table(spark, source, "stock_movements"), segments)

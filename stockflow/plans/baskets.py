@@ -66,12 +66,12 @@ def product_families(
 def run_co_shipped_products(
     spark: SparkSession, source: str, min_orders: int = MIN_SHARED_ORDERS
 ) -> DataFrame:
-    """Products that ship on the same customer orders, to stock and shelve them together."""
+    """Find pairs of products that are picked together and should be shelved together."""
     return co_shipped_products(read_table(spark, source, "stock_movements"), min_orders)
 
 
 def run_product_families(
     spark: SparkSession, source: str, min_orders: int = MIN_SHARED_ORDERS
 ) -> DataFrame:
-    """Families of products that are ordered together, directly or through other products."""
+    """Chain co-ordered products into families, which can share a zone of the warehouse."""
     return product_families(read_table(spark, source, "stock_movements"), min_orders)

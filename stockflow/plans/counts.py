@@ -103,17 +103,17 @@ def shrinkage(
 def run_discrepancy_watch(
     spark: SparkSession, source: str, threshold: int = LARGE_ADJUSTMENT
 ) -> DataFrame:
-    """All large count corrections in the ledger."""
+    """List the counts at which shelf and books were far apart, for follow-up."""
     return discrepancy_watch(*read_export(spark, source), threshold)
 
 
 def run_discrepancy_context(
     spark: SparkSession, source: str, threshold: int = LARGE_ADJUSTMENT
 ) -> DataFrame:
-    """Large count corrections with the book balance and activity needed to investigate them."""
+    """Tell an investigator what the books held, and how busy the bin was, before a count."""
     return discrepancy_context(read_table(spark, source, "stock_movements"), threshold)
 
 
 def run_shrinkage(spark: SparkSession, source: str, threshold: int = LARGE_ADJUSTMENT) -> DataFrame:
-    """Monthly stock lost and found at counts per site."""
+    """Compare sites by how much they lose at counts per unit shipped, month by month."""
     return shrinkage(*read_export(spark, source), threshold)

@@ -128,17 +128,17 @@ def intermittent_demand(
 
 
 def run_abc_classes(spark: SparkSession, source: str) -> DataFrame:
-    """Rank each site's SKUs by units shipped and class them A, B or C."""
+    """Tell the few SKUs that carry a site's volume from the many that do not."""
     return abc_classes(*read_export(spark, source))
 
 
 def run_demand_spikes(spark: SparkSession, source: str, factor: int = 4) -> DataFrame:
-    """Days on which a site shipped far more of a SKU than usual."""
+    """Find unusually heavy shipping days, which should not be planned on as normal."""
     return demand_spikes(*read_export(spark, source), factor)
 
 
 def run_intermittent_demand(
     spark: SparkSession, source: str, since: dt.date = LEDGER_OPENED
 ) -> DataFrame:
-    """A smoothed daily demand rate that suits parts which ship only now and then."""
+    """Estimate daily demand in a way that the empty days of slow movers do not distort."""
     return intermittent_demand(*read_export(spark, source), since)

@@ -81,19 +81,19 @@ def approx_frequent_products(
 
 
 def run_approx_active_products(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how many different products and documents each site handles per week."""
+    """Estimate the breadth of each site's weekly work, in products and documents."""
     movements, masters = read_export(spark, source)
     return approx_active_products(movements, masters.locations)
 
 
 def run_approx_shipment_sizes(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate typical and extreme shipment sizes per product."""
+    """Estimate how large each product's shipments run, for choosing pack sizes."""
     return approx_shipment_sizes(read_table(spark, source, "stock_movements"))
 
 
 def run_approx_frequent_products(
     spark: SparkSession, source: str, min_share: float = 0.002
 ) -> DataFrame:
-    """Find the products that dominate each site's picking work."""
+    """Name the most picked products of each site, which belong near the packing bench."""
     movements, masters = read_export(spark, source)
     return approx_frequent_products(movements, masters.locations, min_share)

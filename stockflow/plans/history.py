@@ -174,17 +174,17 @@ def inventory_turnover(
 
 
 def run_stock_card(spark: SparkSession, source: str) -> DataFrame:
-    """The running balance after every movement, per site and SKU."""
+    """Lay out each pair's account line by line, to explain how its stock came about."""
     return stock_card(*read_export(spark, source))
 
 
 def run_alert_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """The movements at which a SKU crossed its reorder point at a site."""
+    """Find the moments at which alerts began and ended, rather than the ones that stand."""
     return alert_transitions(*read_export(spark, source))
 
 
 def run_stockout_episodes(spark: SparkSession, source: str) -> DataFrame:
-    """Every period in which a SKU was out of stock at a site."""
+    """Measure how long and how deep each stockout was, those between two reports included."""
     return stockout_episodes(*read_export(spark, source))
 
 
@@ -205,12 +205,12 @@ def run_daily_stock(
 
 
 def run_stock_age(spark: SparkSession, source: str, as_of: dt.date = EXPORT_DATE) -> DataFrame:
-    """Which receipts make up today's stock, and how old they are."""
+    """Date the stock on the shelves by its receipts, to find what is growing old."""
     return stock_age(*read_export(spark, source), as_of)
 
 
 def run_inventory_turnover(
     spark: SparkSession, source: str, as_of: dt.date = EXPORT_DATE, days: int = 91
 ) -> DataFrame:
-    """Turnover and availability per site and SKU over the last quarter."""
+    """Relate last quarter's shipments to the stock that was held for them."""
     return inventory_turnover(*read_export(spark, source), days_before(as_of, days), as_of)

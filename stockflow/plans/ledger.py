@@ -101,21 +101,21 @@ def duplicate_postings(movements: DataFrame, within_seconds: int = 60) -> DataFr
 
 
 def run_recent_movements(spark: SparkSession, source: str, count: int = 20) -> DataFrame:
-    """The newest movements of the ledger."""
+    """Show the latest postings, as a quick check that the ledger is being fed."""
     return recent_movements(read_table(spark, source, "stock_movements"), count)
 
 
 def run_enrich_movements(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the ledger with bin, site and product details attached."""
+    """Publish a readable ledger, with codes and names for ids, to drill down into."""
     details = enrich_movements(*read_export(spark, source))
     return publish(details, target or new_folder(spark, "movement_details"))
 
 
 def run_outbound_velocity(spark: SparkSession, source: str, size_minutes: int = 60) -> DataFrame:
-    """Units shipped per hour, site and SKU, by the time at which each movement happened."""
+    """Compute the hourly shipping pace of the past, from the export."""
     return outbound_velocity(*read_export(spark, source), size_minutes)
 
 
 def run_duplicate_postings(spark: SparkSession, source: str, within_seconds: int = 60) -> DataFrame:
-    """Movements that look posted twice and would distort stock."""
+    """Spot double entries, which make the books drift from the shelves."""
     return duplicate_postings(read_table(spark, source, "stock_movements"), within_seconds)

@@ -95,7 +95,7 @@ def propose_opening_stock(movements: DataFrame, masters: Masters) -> DataFrame:
 def run_default_bins(
     spark: SparkSession, source: str, target: str | None = None, now: dt.datetime | None = None
 ) -> DataFrame:
-    """Give every site its default bin in a stored copy of the bins.
+    """Make sure that every site has a bin to receive into, in a stored copy of the bins.
 
     The result describes the source tables as they were given. A rerun adds nothing twice.
     """
@@ -108,5 +108,5 @@ def run_default_bins(
 
 
 def run_propose_opening_stock(spark: SparkSession, source: str) -> DataFrame:
-    """Propose a first receipt wherever a watched product never moved at a site."""
+    """Suggest opening stock for watched products that a site has never carried."""
     return propose_opening_stock(*read_export(spark, source))

@@ -140,7 +140,7 @@ def append_movements(
 
 
 def run_resolve_movements(spark: SparkSession, source: str) -> DataFrame:
-    """The product and bin of each proposed line, and why a line cannot be posted."""
+    """Check planners' draft lines against the master data before anything is posted."""
     proposed = read_table(spark, source, "proposed_movements")
     return resolve_movements(proposed, read_masters(spark, source)).select(
         "line_id", "plan_id", "product_id", "location_id", "qty", "status"
@@ -148,13 +148,13 @@ def run_resolve_movements(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_what_if_alerts(spark: SparkSession, source: str) -> DataFrame:
-    """Dry run: the alerts that would stand if all proposed movements were posted."""
+    """Preview the alert list with every draft line applied. Nothing is stored."""
     proposed = read_table(spark, source, "proposed_movements")
     return what_if_alerts(*read_export(spark, source), proposed)
 
 
 def run_plan_impact(spark: SparkSession, source: str) -> DataFrame:
-    """Dry run of every draft plan on its own."""
+    """Preview each draft plan alone, to see which one causes or cures an alert."""
     return plan_impact(*read_export(spark, source), read_table(spark, source, "proposed_movements"))
 
 

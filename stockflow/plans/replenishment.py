@@ -136,7 +136,7 @@ def dead_stock(
 def run_reorder_plan(
     spark: SparkSession, source: str, as_of: dt.date = EXPORT_DATE, cover_days: int = 14
 ) -> DataFrame:
-    """Size reorders from stock on hand and recent shipments."""
+    """Suggest how much to buy, so that stock lasts and does not just clear its alert."""
     return reorder_plan(*read_export(spark, source), as_of, cover_days)
 
 
@@ -147,18 +147,18 @@ def run_reorder_point_review(
     days: int = 91,
     lead_days: int = 7,
 ) -> DataFrame:
-    """Compare each product's reorder point with the one that its demand at each site calls for."""
+    """Show where one reorder point for all sites is too high or too low for a site."""
     start = days_before(as_of, days)
     return reorder_point_review(*read_export(spark, source), start, as_of, lead_days)
 
 
 def run_rebalance_stock(spark: SparkSession, source: str) -> DataFrame:
-    """Cover shortfalls from other sites' surplus before buying."""
+    """Suggest transfers between sites that would save a purchase."""
     return rebalance_stock(on_hand(*read_export(spark, source)))
 
 
 def run_dead_stock(
     spark: SparkSession, source: str, as_of: dt.date = EXPORT_DATE, idle_days: int = 60
 ) -> DataFrame:
-    """Stock that no longer ships at its site."""
+    """Find stock that sits idle, and whether another site could use it."""
     return dead_stock(*read_export(spark, source), as_of, idle_days)

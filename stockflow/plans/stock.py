@@ -143,23 +143,23 @@ def stock_dashboard(stock: DataFrame) -> DataFrame:
 
 
 def run_on_hand(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the stock report: stock on hand per site and SKU."""
+    """Publish the stock report, which is also the yardstick for the streams."""
     stock = on_hand(*read_export(spark, source))
     return publish(stock_report(stock), target or new_folder(spark, "stock_report"))
 
 
 def run_low_stock_alerts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the alert report: what must be reordered now, where, and how urgently."""
+    """Publish the buyers' work list: every low pair with its shortfall and grade."""
     alerts = low_stock_alerts(on_hand(*read_export(spark, source)))
     return publish(alert_report(alerts), target or new_folder(spark, "alert_report"))
 
 
 def run_bin_balances(spark: SparkSession, source: str) -> DataFrame:
-    """Stock per bin and product, with the negative bins that site totals hide."""
+    """Break stock down to bins, to catch booking errors that cancel out within a site."""
     movements, masters = read_export(spark, source)
     return bin_balances(movements, masters.locations)
 
 
 def run_stock_dashboard(spark: SparkSession, source: str) -> DataFrame:
-    """Stock health by site and grade, with subtotals and a network total."""
+    """Count healthy and low pairs at every level from one site to the whole network."""
     return stock_dashboard(on_hand(*read_export(spark, source)))

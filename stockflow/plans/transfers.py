@@ -76,11 +76,11 @@ def supply_paths(movements: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def run_transfer_matching(spark: SparkSession, source: str) -> DataFrame:
-    """Match dispatches to receipts, to find stock that is in transit, short or over."""
+    """Settle each transfer line, to find what is still on the road or went missing."""
     return transfer_matching(read_table(spark, source, "stock_movements"))
 
 
 def run_supply_paths(spark: SparkSession, source: str) -> DataFrame:
-    """How many transfers separate each site from a site that buys the product."""
+    """Map which sites depend on which buyer for a product, and through how many hands."""
     movements, masters = read_export(spark, source)
     return supply_paths(movements, masters.locations)

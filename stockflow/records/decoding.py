@@ -64,7 +64,7 @@ def decode_records(records: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def run_decode_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Decode every distinct raw message, and set the failures aside with their raw value.
+    """Make raw messages queryable as typed rows, and quarantine those that cannot be read.
 
     One pass writes both: `outcome=decoded` and `outcome=quarantined` each hold a table per topic.
     """

@@ -59,7 +59,7 @@ def _publish_by_key(records: DataFrame, target: str, buckets: int) -> DataFrame:
 def run_encode_change_records(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Publish the four flat change topics as framed Avro, one folder per topic."""
+    """Write flat changes in the topics' wire format, one folder per topic."""
     records = encode_change_records(read_changes(spark, source))
     return publish(records, target or new_folder(spark, "change_records"), ["topic"])
 
@@ -67,7 +67,7 @@ def run_encode_change_records(
 def run_encode_alert_records(
     spark: SparkSession, source: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Publish the alert table as framed Avro, one folder per bucket of keys."""
+    """Write alerts and tombstones in the wire format, one folder per bucket of keys."""
     records = encode_alert_records(on_hand(*read_export(spark, source)))
     return _publish_by_key(records, target or new_folder(spark, "alert_records"), buckets)
 
@@ -75,6 +75,6 @@ def run_encode_alert_records(
 def run_encode_stock_records(
     spark: SparkSession, source: str, target: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Publish the stock table as framed Avro, one folder per bucket of keys."""
+    """Write the stock table in the wire format, one folder per bucket of keys."""
     records = encode_records(on_hand(*read_export(spark, source)), STOCK_TOPIC, PAIR)
     return _publish_by_key(records, target or new_folder(spark, "stock_records"), buckets)

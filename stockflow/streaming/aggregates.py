@@ -186,7 +186,7 @@ def run_stream_on_hand(
     pace: Pace = CATCH_UP,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Maintain stock per site and SKU from new movements, in a keyed table for dashboards."""
+    """Add new movements to a stock table, so that dashboards need not sum the ledger."""
     job = StreamJob(spark, source, target, progress, pace)
     stock = stream_on_hand(job.movements(), read_masters(spark, source))
     return job.maintain("stock", stock, buckets)
@@ -201,7 +201,7 @@ def run_stream_velocity(
     size_minutes: int = 60,
     slide_minutes: int | None = None,
 ) -> DataFrame:
-    """Maintain the units shipped per hour, site and SKU as movements arrive."""
+    """Show how fast each pair is shipping right now, hour by hour."""
     job = StreamJob(spark, source, target, progress, pace)
     masters = read_masters(spark, source)
     windows = stream_velocity(job.movements(), masters, size_minutes, slide_minutes)
@@ -215,7 +215,7 @@ def run_stream_sliding_velocity(
     progress: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Maintain rolling 24-hour shipments per site and SKU, in steps of six hours."""
+    """Show the shipping pace over the last day, moved on every six hours."""
     windows = {"size_minutes": 24 * 60, "slide_minutes": 6 * 60}
     return run_stream_velocity(spark, source, target, progress, pace, **windows)
 
@@ -228,7 +228,7 @@ def run_stream_top_movers(
     pace: Pace = CATCH_UP,
     count: int = 10,
 ) -> DataFrame:
-    """Maintain each site's fastest-shipping SKUs per day."""
+    """Keep a daily leaderboard of SKUs for each site."""
     job = StreamJob(spark, source, target, progress, pace)
     ranking = stream_top_movers(job.movements(), read_masters(spark, source), count)
     return job.maintain("top_movers", ranking)
@@ -242,7 +242,7 @@ def run_stream_operator_sessions(
     pace: Pace = CATCH_UP,
     gap_minutes: int = 30,
 ) -> DataFrame:
-    """Maintain each operator's working sessions. A late posting may join two of them."""
+    """Follow when operators are at work. A late posting may join two of their sessions."""
     job = StreamJob(spark, source, target, progress, pace)
     sessions = stream_operator_sessions(job.movements(), gap_minutes)
     return job.maintain("sessions", sessions)

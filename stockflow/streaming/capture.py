@@ -102,7 +102,7 @@ def run_capture_changes(
     exported_at: dt.datetime = EXPORT_TIME,
     snapshot: str | None = None,
 ) -> DataFrame:
-    """Publish the export as a snapshot and then follow the change log, one folder per topic.
+    """Turn the export and the change log into flat topics, one folder per table.
 
     `snapshot` names the target of a live database snapshot, to start from that instead.
     """

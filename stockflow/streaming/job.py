@@ -170,6 +170,7 @@ class StreamJob:
         """Start a query. When only catching up, finish it, so that the next one sees its output."""
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.progress}/{name}").trigger(**trigger)
+        writer = writer.queryName(f"{self.target}/{name}")
         settings = dict(_STATE_SETTINGS)
         if is_local(self.spark):
             # State is never coalesced, so one machine would keep 200 stores for each operator.

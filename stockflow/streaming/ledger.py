@@ -29,7 +29,7 @@ def run_current_movements(
     progress: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Maintain a replica of the ledger: the last change per id wins and deleted rows vanish."""
+    """Mirror the ledger from its changes, so that it can be queried away from the database."""
     job = StreamJob(spark, source, target, progress, pace)
     ledger = Replica(spark, f"{job.target}/ledger", "stock_movements")
     changes = job.read("movement_changes").select(ledger.table.schema.names)
@@ -46,7 +46,7 @@ def run_stream_recent(
     pace: Pace = CATCH_UP,
     count: int = 20,
 ) -> DataFrame:
-    """Maintain the list of the newest movements, which shows that changes are flowing."""
+    """Keep a short list of the latest movements, as a sign of life of the feed."""
     job = StreamJob(spark, source, target, progress, pace)
     ledger = Replica(spark, f"{job.target}/ledger", "stock_movements", RECENT_COLUMNS)
     changes = job.read("movement_changes").select(ledger.table.schema.names)

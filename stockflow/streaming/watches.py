@@ -105,7 +105,7 @@ def run_stream_discrepancies(
     pace: Pace = CATCH_UP,
     threshold: int = LARGE_ADJUSTMENT,
 ) -> DataFrame:
-    """Collect large count corrections as they arrive, with site and product."""
+    """Collect large count corrections while the people who counted are still on site."""
     job = StreamJob(spark, source, target, progress, pace)
     found = stream_discrepancies(job.movements(), read_masters(spark, source), threshold)
     return job.maintain("discrepancies", found)
@@ -119,7 +119,7 @@ def run_stream_late_movements(
     pace: Pace = CATCH_UP,
     grace_minutes: int = 10,
 ) -> DataFrame:
-    """Collect the movements that were published long after they happened."""
+    """Collect movements that reached the feed late, and tell backdating from feed delays."""
     job = StreamJob(spark, source, target, progress, pace)
     found = late_movements(job.movements(), grace_minutes)
     job.append("late_movements", found)
@@ -134,7 +134,7 @@ def run_stream_transfer_arrivals(
     pace: Pace = CATCH_UP,
     within_hours: int = 168,
 ) -> DataFrame:
-    """Pair transfer dispatches with the receipts of the next week, whichever arrives first."""
+    """Watch whether what one site sends turns up at another within a week."""
     job = StreamJob(spark, source, target, progress, pace)
     arrivals = View(
         facts=transfer_legs(job.movements()),

@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType
 
 from stockflow.delivery.http import Courier
 from stockflow.delivery.payloads import alert_json
-from stockflow.delivery.receivers import FlakyReceiver, courier_for
+from stockflow.delivery.receivers import REHEARSAL_URL, FlakyReceiver, courier_for
 from stockflow.operators.changelog import TOMBSTONE
 from stockflow.plans.stock import ALERTS, low_stock_alerts, on_hand
 from stockflow.schemas import INT, LONG, PAIR, TEXT, struct
@@ -63,9 +63,14 @@ def delivery_errors(outcomes: DataFrame) -> DataFrame:
 
 
 class Outbox:
-    """Delivers alert changes and stores `<path>/outcomes` and, for failures, `<path>/errors`."""
+    """Delivers alert changes, and keeps the tables `outcomes` and `errors` in `<target>/delivery`.
 
-    def __init__(self, spark: SparkSession, path: str, courier: Courier):
+    A rehearsal keeps them in `<target>/rehearsal`, so that it never settles an alert for real.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, courier: Courier):
+        self.name = "rehearsal" if courier.base_url == REHEARSAL_URL else "delivery"
+        path = f"{target}/{self.name}"
         self._courier = courier
         self._lanes = int(spark.conf.get(LANES_SETTING, str(spark.sparkContext.defaultParallelism)))
         # Both tables are only ever looked up by a range of versions, which needs no buckets.
@@ -105,7 +110,7 @@ def run_deliver_alerts(
 
     A rerun on the same target sends only alerts that are new or have changed, and failed ones if
     `retry_failed`. Without an `endpoint`, the run is a rehearsal against a stand-in that fails some
-    requests on purpose. A rehearsal settles alerts too, so it needs a target of its own.
+    requests on purpose.
     """
     target = target or new_folder(spark, "deliveries")
     outbox = Outbox(spark, target, courier_for(endpoint, FlakyReceiver()))

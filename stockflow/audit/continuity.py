@@ -25,10 +25,10 @@ def _content(prefix: str) -> Column:
 
 
 def audit_log_gaps(export: Mapping[str, DataFrame], envelopes: DataFrame) -> DataFrame:
-    """The envelopes that contradict the state before them, which points to a lost change.
+    """Each usable envelope, and whether it fits the state before it. If not, a change was lost.
 
-    The `gap` is an insert of a row that 'exists', an update or delete of one that is 'absent', or
-    one whose old image is 'unseen': not what the export or the previous envelope left behind.
+    Its `status` is 'ok', or marks an insert of a row that 'exists', a change to one that is
+    'absent', or an 'unseen' old image: not what the export or the previous envelope left behind.
     """
     log = rewrite_deletes(usable_envelopes(envelopes, SOURCE_TABLES)).select(
         F.col("source.table").alias("table_name"),
@@ -44,16 +44,14 @@ def audit_log_gaps(export: Mapping[str, DataFrame], envelopes: DataFrame) -> Dat
         union_all([log.distinct(), start.join(log.select(ROW).distinct(), ROW, "left_semi")])
     )
     prior, needs_row = F.col("prior.state"), F.col("op").isin("u", "d")
-    gap = (
+    status = (
         F.when((F.col("op") == "c") & prior.isNotNull(), "exists")
         .when(needs_row & prior.isNull(), "absent")
         .when(needs_row & (F.col("claimed") != prior), "unseen")
+        .otherwise("ok")
     )
-    return (
-        running(states, ROW, ["lsn"], prior=previous(F.struct("state")))
-        .select(*ROW, "lsn", "op", gap.alias("gap"))
-        .where(F.col("gap").isNotNull())
-    )
+    steps = running(states, ROW, ["lsn"], prior=previous(F.struct("state")))
+    return steps.where(F.col("lsn").isNotNull()).select(*ROW, "lsn", "op", status.alias("status"))
 
 
 def run_audit_log_gaps(spark: SparkSession, source: str) -> DataFrame:

@@ -19,6 +19,6 @@ WITH history AS (
 SELECT table_name, id, lsn, op,
        CASE WHEN op = 'c' AND existed THEN 'exists'
             WHEN op IN ('u', 'd') AND NOT existed THEN 'absent'
-            WHEN op IN ('u', 'd') AND differs THEN 'unseen' END AS gap
+            WHEN op IN ('u', 'd') AND differs THEN 'unseen'
+            ELSE 'ok' END AS status
 FROM steps
-WHERE gap IS NOT NULL

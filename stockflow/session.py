@@ -1,4 +1,4 @@
-"""The Spark session, and the shared folder in which jobs keep their intermediate tables."""
+"""The Spark session, and the ways in which jobs hold on to intermediate results."""
 
 import functools
 import tempfile
@@ -20,16 +20,29 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.sql.session.timeZone": "UTC",
         # Split a hot join key even where that costs a later aggregate its own shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Let small cached results shrink to few partitions, as uncached ones do.
-        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # A micro-batch of the inventory has more stages than the default cache can hold.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Spark renders the whole plan for its listeners after every stage.
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.enabled": "false",
     }
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Fill in those of `settings` that the session leaves unset, for the length of a block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on one machine."""
     return spark.sparkContext.master.startswith("local")
@@ -84,8 +97,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
+    # Let a small result shrink to few partitions, as it would if it were not cached.
+    shrink = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, shrink):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

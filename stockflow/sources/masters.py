@@ -46,8 +46,8 @@ class Masters:
         splits hot keys adaptively.
         """
         for table in ("locations", "warehouses", "products"):
-            details = [F.col(name).alias(alias) for name, alias in DETAILS[table].items()]
-            master = getattr(self, table).select(*within, *details)
+            details = [f"{name} AS {alias}" for name, alias in DETAILS[table].items()]
+            master = getattr(self, table).selectExpr(*within, *details)
             rows = rows.join(master, [*within, DETAILS[table]["id"]])
         return rows.where(F.col("warehouse_code").isNotNull() & F.col("sku").isNotNull())
 

@@ -43,6 +43,7 @@ def captured_log(envelopes: DataFrame, tables: Sequence[str], prefix: str) -> Da
     whole = F.to_json(F.struct(*envelopes.columns), precise_times)
     return unwrap_envelope(
         routed.withColumn("topic", topic),
+        tables,
         envelope_fault().alias("fault"),
         F.when(is_faulty, whole).alias("envelope"),
     )

@@ -1,15 +1,14 @@
 """What all streaming jobs share: their folders, their pace, and sinks that tolerate a replay."""
 
 import posixpath
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from stockflow.session import cached, glob, is_local, new_folder
+from stockflow.session import cached, default_settings, glob, is_local, new_folder
 from stockflow.sinks.keyed_table import KeyedTable
 from stockflow.sources.tables import read_stream
 from stockflow.streaming.repeats import with_watermark
@@ -175,7 +174,8 @@ class StreamJob:
         if is_local(self.spark):
             # State is never coalesced, so one machine would keep 200 stores for each operator.
             settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
-        with _default_settings(self.spark, settings):
+        # A query keeps the settings that it was started with.
+        with default_settings(self.spark, settings):
             self._queries.append(writer.start())
         if not self.pace.every:
             self._queries[-1].awaitTermination()
@@ -191,16 +191,3 @@ def upsert_sink(table: KeyedTable) -> Callable[[DataFrame, int], None]:
         table.upsert(batch, version)
 
     return store
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query keeps those that it was started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

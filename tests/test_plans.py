@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from stockflow.cdc.envelopes import table_changes
 from stockflow.plans.stock import on_hand
 from stockflow.sources.masters import read_export
+from stockflow.sources.tables import read_table
 from tests.support import JOBS, plan_of
 
 
@@ -47,6 +49,11 @@ def test_filters_reach_the_scan(spark, small, job, pushed):
     assert pushed in ledger_scan(plan_of(JOBS[job](spark, small)))
 
 
+def test_unwrapping_reads_only_the_fields_that_are_used(spark, small):
+    changes = table_changes(read_table(spark, small, "change_envelopes"), "stock_movements")
+    assert "after:struct<id:bigint,qty:int>" in plan_of(changes.select("qty"))
+
+
 def test_the_newest_movements_need_no_full_sort(spark, small):
     plan = plan_of(JOBS["recent_movements"](spark, small))
     assert "TakeOrderedAndProject" in plan

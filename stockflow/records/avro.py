@@ -83,6 +83,7 @@ def _decode_mixed_rows(layouts: pa.Array, payloads: pa.Array, row_type: pa.Struc
 def _decode_rows(fields: Sequence[Field], payloads: pa.Array, row_type: pa.StructType) -> pa.Array:
     decoded, is_valid = binary.decode(fields, payloads)
     if "sku" in decoded:
+        # Early product schemas had no reorder point.
         decoded.setdefault("min_stock", pa.repeat(DEFAULT_MIN_STOCK, len(payloads)))
     columns = []
     for target in row_type:
@@ -94,9 +95,9 @@ def _decode_rows(fields: Sequence[Field], payloads: pa.Array, row_type: pa.Struc
 
 def _converted(values: pa.Array, target: pa.DataType) -> pa.Array:
     """Values in their column's type, with nulls for those that it cannot hold."""
-    if values.type == target or pa.types.is_string(target):
-        return values.cast(target)
-    if pa.types.is_string(values.type):
+    if values.type == target:
+        return values
+    if values.type in (pa.string(), pa.large_binary()):
         return pa.nulls(len(values), target)
     numbers = values.cast(pa.int64())
     narrowed = numbers.cast(target, safe=False)

@@ -8,10 +8,13 @@ from pyspark.sql.types import StructType
 
 MILLIS, MICROS = "timestamp-millis", "timestamp-micros"
 KINDS = ("int", "long", "string", "enum", MILLIS, MICROS)
+# No table has a column of these kinds. They are read as plain bytes, of this size if it is fixed,
+# so that a new column in the database does not make its whole topic unreadable.
+OPAQUE_KINDS = {"boolean": 1, "float": 4, "double": 8, "bytes": None}
 
 
 class Field(NamedTuple):
-    """A field of one of the `KINDS`. In a union with null, `null_branch` is the null's place."""
+    """A field of a record. In a union with null, `null_branch` is the null's place."""
 
     name: str
     kind: str
@@ -29,7 +32,7 @@ def fields_of(schema: StructType, optional: Collection[str], time: str = MICROS)
 
 
 def parse_schema(schema_json: str) -> list[Field]:
-    """The fields of an Avro schema. Raises `ValueError` unless it is a flat record of `KINDS`."""
+    """The fields of an Avro schema. Raises `ValueError` unless it is a flat record."""
     try:
         return [_field(field["name"], field["type"]) for field in json.loads(schema_json)["fields"]]
     except (KeyError, TypeError) as error:
@@ -44,7 +47,7 @@ def _field(name: str, declared: str | list | dict) -> Field:
     value = values[0] if isinstance(values[0], dict) else {"type": values[0]}
     logical = str(value.get("logicalType")).removeprefix("local-")
     kind = logical if value["type"] == "long" and logical in (MILLIS, MICROS) else value["type"]
-    if kind not in KINDS:
+    if kind not in (*KINDS, *OPAQUE_KINDS):
         raise ValueError(f"field {name} has the unsupported type {kind}")
     null_branch = branches.index("null") if "null" in branches else None
     return Field(name, kind, null_branch, tuple(value.get("symbols", ())))

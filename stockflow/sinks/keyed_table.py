@@ -14,6 +14,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from stockflow.operators.changelog import TOMBSTONE, changes_between, latest
 from stockflow.schemas import LONG, struct
+from stockflow.session import materialize
 from stockflow.sinks.folders import Folder, complete_folders, write_folder
 
 DEFAULT_BUCKETS = 6
@@ -133,11 +134,12 @@ class KeyedTable:
         return self._live(latest(entries, self.keys, VERSION) if folders[1:] else entries)
 
     def search(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """Like `lookup`, by any columns. This scans the table twice, but shuffles only matches."""
-        entries = self._scan(self._cover(version))
-        ever_matched = entries.join(wanted, wanted.columns, "left_semi").select(self.keys)
-        winners = latest(entries.join(ever_matched, self.keys, "left_semi"), self.keys, VERSION)
-        return self._live(winners).join(wanted, wanted.columns, "left_semi")
+        """Like `lookup`, by any columns. This costs a scan of those columns and of the keys."""
+        # Stored, both sets have true sizes, so Spark can broadcast them and not shuffle the table.
+        wanted = materialize(wanted)
+        ever_matched = self._scan(self._cover(version)).join(wanted, wanted.columns, "left_semi")
+        rows = self.lookup(materialize(ever_matched.select(self.keys).distinct()), version)
+        return rows.join(wanted, wanted.columns, "left_semi")
 
     def changelog(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The upserts and tombstones of the versions from `first` to `last`."""

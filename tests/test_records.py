@@ -121,6 +121,15 @@ def test_schemas_of_other_shapes_never_stop_decoding(spark):
     ]
 
 
+def test_new_columns_of_other_types_are_stepped_over(spark):
+    kinds = {"fragile": "boolean", "weight": "double", "price": "bytes", "id": "long"}
+    schema = plain_avro.declare([Field(name, kind) for name, kind in kinds.items()])
+    payload = b"\x01" + bytes(8) + b"\x04\xff\xfe" + plain_avro.varint(7)
+    records = messages(spark, plain_avro.framed(1, payload), plain_avro.framed(1, payload[:5]))
+    decoded = decode_records(records, registry(spark, {1: schema}))
+    assert rows_of(decoded, "status", "id") == [("bad_payload", None), ("ok", 7)]
+
+
 def test_a_key_must_decode_and_name_the_row_in_its_value(spark):
     seven, eight = (plain_avro.framed(1, plain_avro.varint(number)) for number in (7, 8))
     parts = [(seven, seven), (eight, eight), (seven, eight), (seven, None), ("?", seven)]

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import translate
@@ -161,7 +161,7 @@ def _states_at(changes: DataFrame, columns: Sequence[str], cutoffs: Sequence[dt.
     """The live rows of a table per `cutoff`, from one shuffle however many cutoffs there are."""
     row = F.when(~is_delete(), F.struct(*columns))
 
-    def state_at(cutoff: dt.date):
+    def state_at(cutoff: dt.date) -> Column:
         known_position = F.when(F.col("rowtime") < instant(cutoff), F.col("__seq"))
         return F.struct(instant(cutoff).alias("cutoff"), F.max_by(row, known_position).alias("row"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.movements import of_type, units_out
 from stockflow.models.panel import as_vector
-from stockflow.session import materialize_counted
+from stockflow.session import materialize
 from stockflow.sources.tables import read_table
 
 FEATURES = ("log_lines", "log_size", "log_bins")
@@ -32,7 +32,7 @@ def demand_segments(movements: DataFrame, segments: int = 5) -> DataFrame:
 
     The features are logarithms, so distances compare ratios and need no further scaling.
     """
-    products, count = materialize_counted(
+    products = materialize(
         movements.where(of_type("out") & (F.col("qty") < 0))
         .groupBy("product_id")
         .agg(
@@ -41,7 +41,7 @@ def demand_segments(movements: DataFrame, segments: int = 5) -> DataFrame:
             F.log(F.count_distinct("location_id")).alias("log_bins"),
         )
     )
-    if not count:
+    if products.isEmpty():
         return products.withColumn("segment", F.lit(0))
     distances = [
         F.struct(

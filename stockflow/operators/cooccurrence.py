@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.operators.joins import splittable
-from stockflow.session import materialize, materialize_counted
+from stockflow.session import materialize
 
 # Up to this size a group is cheaper to pair than to look up. It also sizes the blocks in which
 # what remains of a larger group is paired.
@@ -27,7 +27,7 @@ class Groups:
     def __init__(self, members: DataFrame, small_group: int = SMALL_GROUP):
         self._small_group = small_group
         sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-        self._large, self._any_large = materialize_counted(sizes.where(F.col("size") > small_group))
+        self._large = materialize(sizes.where(F.col("size") > small_group))
         self._in_large = materialize(members.join(self._large, "group").distinct())
         self._small = materialize(
             members.join(self._large, "group", "left_anti")
@@ -48,7 +48,7 @@ class Groups:
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """The pairs `item_a < item_b` with their number of `shared` groups, if that is enough."""
         found = _pairs_in_arrays(self._small)
-        if not self._any_large:
+        if self._large.isEmpty():
             return _counted(found).where(F.col("shared") >= min_shared)
         withheld = materialize(_largest_groups(self._in_large, min_shared - 1))
         is_withheld = F.coalesce(F.array_contains("withheld", F.col("group")), F.lit(False))

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.changelog import union_all
 from stockflow.operators.joins import splittable
-from stockflow.session import materialize, materialize_counted
+from stockflow.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,17 +18,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour with the lowest hash, which leaves a constant share of the nodes at most. A long chain
     thus takes logarithmically many steps, and a hub only ever meets aggregates and equi-joins.
     """
-    edges, remaining = materialize_counted(edges.select("a", "b"))
+    edges = materialize(edges.select("a", "b"))
     labels = edges.select(F.col("a").alias("node"), F.col("a").alias("label")).limit(0)
     merges = []
-    while remaining:
+    while not edges.isEmpty():
         merge = materialize(_lowest_hash_nearby(edges, seed=len(merges)))
         merges.append(merge)
         for end in "ab":
             edges = edges.join(merge.toDF(end, f"new_{end}"), end)
         ends = ("new_a", "new_b")
         contracted = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        edges, remaining = materialize_counted(contracted.where("a < b").distinct())
+        edges = materialize(contracted.where("a < b").distinct())
 
     for merge in reversed(merges):
         onward = merge.join(labels.toDF("merged_into", "label"), "merged_into", "left")
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_hash_nearby(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(node):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     preferred = F.when(draw("a") <= draw("b"), F.col("a")).otherwise(F.col("b"))
@@ -68,6 +68,6 @@ def nearest_origins(origins: DataFrame, ties: DataFrame, within: Sequence[str])
         layers.append(frontier.withColumn("hops", F.lit(hops)))
         entered = senders.join(frontier, node).groupBy(hub).agg(nearest)
         reached = receivers.join(entered, hub).groupBy(node).agg(nearest)
-        frontier, found = materialize_counted(reached.join(union_all(layers), node, "left_anti"))
-        if not found:
+        frontier = materialize(reached.join(union_all(layers), node, "left_anti"))
+        if frontier.isEmpty():
             return union_all(layers)

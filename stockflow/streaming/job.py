@@ -96,7 +96,7 @@ class StreamJob:
 
     def has_committed(self, name: str) -> bool:
         """Whether the query of this name has ever finished a micro-batch."""
-        return self._last_batch(name, "commits") >= 0
+        return self._last_batch(f"{self.progress}/{name}/commits") >= 0
 
     def each_batch(
         self,
@@ -107,18 +107,17 @@ class StreamJob:
     ) -> None:
         """Pass every micro-batch and its number to `handle`, which must tolerate a replay.
 
-        `versioned` is a table whose versions are those numbers. If it does not fit the progress,
-        the job refuses to start, as batches would be missing or be mistaken for replays.
+        `versioned` is a table whose versions are those numbers, to check that it fits the progress.
         """
         if versioned:
-            finished, begun = self._last_batch(name, "commits"), self._last_batch(name, "offsets")
-            if not finished <= versioned.version <= begun:
-                raise ValueError(f"{versioned.path} was not written with progress {self.progress}")
+            self._check_progress(name, versioned.path, versioned.version)
         self._start(name, stream.writeStream.outputMode("update").foreachBatch(handle))
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Start appending a stream to the Parquet folder `<target>/<name>`, exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", f"{self.target}/{name}")
+        path = f"{self.target}/{name}"
+        self._check_progress(name, path, self._last_batch(f"{path}/_spark_metadata"))
+        writer = rows.writeStream.format("parquet").option("path", path)
         self._start(name, writer.partitionBy(*partition_by))
 
     def appended(self, name: str, schema: StructType) -> DataFrame:
@@ -161,9 +160,17 @@ class StreamJob:
         for query in self._queries:
             query.stop()
 
-    def _last_batch(self, name: str, log: str) -> int:
-        entries = map(posixpath.basename, glob(self.spark, f"{self.progress}/{name}/{log}/*"))
-        return max((int(entry) for entry in entries if entry.isdigit()), default=-1)
+    def _last_batch(self, log: str) -> int:
+        """The highest batch number in one of Spark's log folders, or -1."""
+        names = (PurePosixPath(entry).stem for entry in glob(self.spark, f"{log}/*"))
+        return max((int(name) for name in names if name.isdigit()), default=-1)
+
+    def _check_progress(self, name: str, path: str, last_written: int) -> None:
+        """Refuse output from other progress: batches would be missing or be taken for replays."""
+        finished = self._last_batch(f"{self.progress}/{name}/commits")
+        begun = self._last_batch(f"{self.progress}/{name}/offsets")
+        if not finished <= last_written <= begun:
+            raise ValueError(f"{path} was not written with progress {self.progress}")
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         """Start a query. When only catching up, finish it, so that the next one sees its output."""

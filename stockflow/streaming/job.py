@@ -1,8 +1,8 @@
 """What all streaming jobs share: their folders, their pace, and sinks that tolerate a replay."""
 
-import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery

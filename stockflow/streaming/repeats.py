@@ -36,7 +36,11 @@ def once_per(stream: DataFrame, position: str) -> DataFrame:
     # Unlike a batch, a stream does not deduplicate before its shuffle. Without this step, a record
     # that is redelivered in a loop would send all its copies to one task.
     thinned = stream.mapInArrow(thin, stream.schema)
-    return thinned.dropDuplicates([position, *_watermarked(stream)])
+    # The state store sorts keys by their bytes. In big-endian form, rising positions land at its
+    # end instead of all over it, which is much cheaper.
+    in_order = F.unhex(F.lpad(F.hex(position), 16, "0"))
+    key = ["_position", *_watermarked(stream)]
+    return thinned.withColumn("_position", in_order).dropDuplicates(key).drop("_position")
 
 
 def new_movements(changes: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -70,11 +70,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, type=_PARSERS.get(kind, kind), **option)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="stockflow", description="Inventory analytics on Spark.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of `jobs`, by default for the inventory jobs."""
+    parser = argparse.ArgumentParser(prog="stockflow", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="name", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -105,9 +105,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return publish(result, options.output) if options.output else result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
     """Run one job from the command line."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     result = run(build_session(f"stockflow {options.name}", dict(options.conf)), options)
     if not options.output:
         result.show(truncate=40)

@@ -2,17 +2,17 @@
 
 import importlib
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 JOB_PACKAGES = ("plans", "cdc", "records", "audit", "delivery", "streaming", "models")
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs in the order of their names. Each takes a session and a source folder first."""
     jobs = {}
-    for name in JOB_PACKAGES:
+    for name in packages:
         package = importlib.import_module(f"stockflow.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = vars(importlib.import_module(found.name))

@@ -1,41 +1,71 @@
 """Graph searches as repeated joins. Each step is stored, so the plans do not grow."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.changelog import union_all
 from stockflow.operators.joins import splittable
-from stockflow.session import materialize
+from stockflow.session import materialize, scratch
 
+# As many edges take 16 MB, which any task can hold.
+TASK_EDGES = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Each `node` on an edge (`a`, `b`) with its `component`: the lowest node that it can reach.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node merges into the
     neighbour with the lowest hash, which leaves a constant share of the nodes at most. A long chain
     thus takes logarithmically many steps, and a hub only ever meets aggregates and equi-joins.
+    Once no more than `task_edges` edges are left, a task finishes them. Nodes are integers.
     """
-    edges = materialize(edges.select("a", "b"))
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("label")).limit(0)
-    merges = []
-    while not edges.isEmpty():
-        merge = materialize(_lowest_hash_nearby(edges, seed=len(merges)))
-        merges.append(merge)
-        for end in "ab":
-            edges = edges.join(merge.toDF(end, f"new_{end}"), end)
-        ends = ("new_a", "new_b")
-        contracted = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        edges = materialize(contracted.where("a < b").distinct())
-
-    for merge in reversed(merges):
-        onward = merge.join(labels.toDF("merged_into", "label"), "merged_into", "left")
-        labels = onward.select("node", F.coalesce("label", "merged_into").alias("label"))
-    labels = materialize(labels)
-    lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return labels.join(splittable(lowest), "label").select("node", "component")
+    with scratch(edges.sparkSession) as store:
+        edges = store(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))
+        merges = []
+        while edges.count() > task_edges:
+            merge = store(_lowest_hash_nearby(edges, seed=len(merges)))
+            merges.append(merge)
+            for end in "ab":
+                edges = edges.join(merge.toDF(end, f"new_{end}"), end)
+            ends = ("new_a", "new_b")
+            contracted = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+            edges = store(contracted.where("a < b").distinct())
+
+        labels = edges.coalesce(1).mapInArrow(_label_remainder, "node long, label long")
+        if not merges:
+            return materialize(labels.toDF("node", "component"))
+        for merge in reversed(merges):
+            onward = merge.join(labels.toDF("merged_into", "label"), "merged_into", "left")
+            labels = onward.select("node", F.coalesce("label", "merged_into").alias("label"))
+        labels = store(labels)
+        lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
+        return materialize(labels.join(splittable(lowest), "label").select("node", "component"))
+
+
+def lowest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of edges that fit in memory, and for each the lowest node that it can reach."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, further := root[root]):
+            root = further
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return nodes, nodes[root]
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        edges = pa.Table.from_batches(held)
+        labelled = lowest_reachable(edges["a"].to_numpy(), edges["b"].to_numpy())
+        yield pa.record_batch(list(labelled), names=["node", "label"])
 
 
 def _lowest_hash_nearby(edges: DataFrame, seed: int) -> DataFrame:

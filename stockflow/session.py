@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Master and resources are left to `spark-submit`."""
@@ -67,23 +69,41 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/stockflow/{purpose}-{uuid.uuid4().hex}"
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as that file system wants it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().toString() for match in matches or []]
+    files, path = _located(spark, pattern)
+    return [match.getPath().toString() for match in files.globStatus(path) or []]
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and it gives the optimizer
-    true sizes to choose joins by.
+    true sizes to choose joins by. The files stay: use `scratch` for what no result depends on.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "intermediate")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession, "intermediate"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` whose tables lie in a new folder, which is removed at the end of a block."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files, path = _located(spark, folder)
+        files.delete(path, True)
 
 
 @contextmanager

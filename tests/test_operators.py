@@ -105,13 +105,14 @@ def test_giant_groups_count_without_being_paired(spark):
     assert rows_of(groups.frequent_pairs(3)) == [(1, 2, 3)]
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("task_edges", [0, 200, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, task_edges):
     chain = random.Random(1).sample(range(1500), 1500)
     edges = [*itertools.pairwise(chain), *((5000, n) for n in range(4000, 4200))]
     edges += [(-1, -2), (-2, -3), (-3, -1)]
     expected = [(n, 0) for n in chain] + [(n, 4000) for n in [*range(4000, 4200), 5000]]
     expected += [(n, -3) for n in (-1, -2, -3)]
-    components = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    components = connected_components(spark.createDataFrame(edges, "a long, b long"), task_edges)
     assert rows_of(components) == sorted(expected)
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stockflow.llm.words import bounds_of, run_starts, scramble, split_words, spread, windows
+from stockflow.llm.words import bounds_of, is_new_value, scramble, split_words, spread, windows
 
 # Each gives a band two values, its minimum and its maximum.
 PERMUTATIONS_PER_BAND = 3
@@ -27,7 +27,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     shingles = windows(hashes, bounds_of(lengths + padding), width)
     bounds = bounds_of(np.bincount(shingles.rows, minlength=len(texts)))
     in_order = (np.sort(shingles.hashes[start:stop]) for start, stop in pairwise(bounds))
-    return [values[run_starts(values)] for values in in_order]
+    return [values[is_new_value(values)] for values in in_order]
 
 
 def bands_needed(similarity: float, miss_rate: float) -> int:
@@ -70,12 +70,12 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
     owners, _ = spread(sizes)
     shingles = np.concatenate(sets)
     order = np.argsort(shingles, kind="stable")
-    is_new = run_starts(shingles[order])
+    is_new = is_new_value(shingles[order])
     is_shared = ~(is_new & np.roll(is_new, -1))
     owners, columns = owners[order][is_shared], np.cumsum(is_new[is_shared]) - 1
 
     overlap = np.zeros((len(sets), len(sets)), np.int64)
-    slabs = [*np.flatnonzero(run_starts(columns // _SLAB)), len(columns)]
+    slabs = [*np.flatnonzero(is_new_value(columns // _SLAB)), len(columns)]
     for start, stop in pairwise(slabs):
         holds = np.zeros((len(sets), columns[stop - 1] % _SLAB + 1), np.float32)
         holds[owners[start:stop], columns[start:stop] % _SLAB] = 1

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.corpus import BLANKS, one_row_per_id, read_corpus, text_or_empty, workspace
 from stockflow.llm.packets import pack, unpack
-from stockflow.llm.words import bounds_of, chunks, run_starts, scramble, split_words, windows
+from stockflow.llm.words import bounds_of, chunks, is_new_value, scramble, split_words, windows
 from stockflow.session import materialize
 
 WINDOW_WORDS = 13
@@ -119,8 +119,8 @@ def _edge_packets(docs: pa.RecordBatch, k: int, buckets: int) -> pa.RecordBatch:
     hashes = words.hashes()
     edges, rows, positions = windows(hashes, words.bounds, k)
     steps = np.argsort(edges, kind="stable")
-    steps = steps[run_starts(edges[steps]) | run_starts(rows[steps])]
-    is_first = run_starts(edges[steps])
+    steps = steps[is_new_value(edges[steps]) | is_new_value(rows[steps])]
+    is_first = is_new_value(edges[steps])
     edge_number = np.cumsum(is_first)
     is_hot = np.bincount(edge_number)[edge_number] > _HOT_WALKS
     plain = steps[is_first | ~is_hot]
@@ -158,7 +158,7 @@ def _shared_steps(packets: pa.Table) -> pa.Table:
     ids, shared = ids[order], shared[order]
     positions = unpack(packets["positions"], counts)[shared].astype(np.int32)
 
-    is_source = run_starts(edges[shared])
+    is_source = is_new_value(edges[shared])
     source = np.flatnonzero(is_source)[np.cumsum(is_source) - 1]
     # A walk that follows the source keeps its distance from it, and so its part of the colour.
     colours = np.zeros(len(ids), np.uint64)
@@ -235,7 +235,7 @@ def _cut(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
         rows, starts = steps.rows[repeats], steps.positions[repeats]
 
         spans = [[] for _ in texts]
-        opens = run_starts(rows) | (np.diff(starts, prepend=0) > k)
+        opens = is_new_value(rows) | (np.diff(starts, prepend=0) > k)
         for row, start, last in zip(rows[opens], starts[opens], starts[np.roll(opens, -1)]):
             spans[row].append((int(start), int(last) + k))
         remaining = [_without(text, cuts) if cuts else text for text, cuts in zip(texts, spans)]

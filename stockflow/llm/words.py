@@ -41,7 +41,7 @@ class Windows(NamedTuple):
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Ranges of rows that hold about `limit` bytes each. A text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    starts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // limit))
+    starts = np.flatnonzero(is_new_value(bounds_of(sizes)[:-1] // limit))
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
 
 
@@ -84,7 +84,7 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, (np.arange(len(runs)) - bounds_of(counts)[runs]).astype(np.int32)
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
+def is_new_value(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)
     starts[1:] = values[1:] != values[:-1]

@@ -144,13 +144,7 @@ def _propagate(
         wishes = store(_wishes(nodes, is_open, number))
         if wishes.where("wish IS NOT NULL").isEmpty():
             break
-        refused = _best_refused(wishes, [capacity - load for load in loads])
-        bar = constant_array([refused.get(shard, -1) for shard in shards], "int")
-        is_admitted = F.col("priority") > F.get(bar, "wish")
-        moved = F.when(is_admitted, F.col("wish")).otherwise(F.col("shard"))
-        nodes = wishes.select("node", "size", "groups", moved.alias("shard"))
-        sizes = dict(nodes.groupBy("shard").agg(F.sum("size")).collect())
-        loads = [sizes.get(shard, 0) for shard in shards]
+        nodes, loads, refused = _admit(wishes, [max(capacity, load) for load in loads])
         full_at = [loads[shard] if shard in refused else full_at[shard] for shard in shards]
     return nodes, loads
 
@@ -199,12 +193,30 @@ def _wishes(nodes: DataFrame, is_open: Column, number: int) -> DataFrame:
     )
 
 
-def _best_refused(wishes: DataFrame, rooms: Sequence[int]) -> dict[int, int]:
-    """For each shard that is asked for more than its room, the highest priority that it refuses."""
-    asked = wishes.dropna(subset="wish").groupBy("wish", "priority").agg(F.sum("size").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("wish").orderBy(F.desc("priority")))
-    judged = asked.withColumn("is_refused", so_far > F.get(constant_array(rooms, "long"), "wish"))
-    return dict(judged.where("is_refused").groupBy("wish").agg(F.max("priority")).collect())
+def _admit(wishes: DataFrame, quotas: Sequence[int]) -> tuple[DataFrame, list[int], set[int]]:
+    """The nodes after all moves that the quotas allow, the new loads, and the shards that refused.
+
+    All wishes are granted at first, so that full shards can trade. A shard above its quota then
+    sends back its least gainful arrivals, which may in turn overfill the shards they came from.
+    """
+    shards = range(len(quotas))
+    bars: dict[int, int] = {}
+    while True:
+        bar = F.get(constant_array([bars.get(shard, -1) for shard in shards], "int"), "wish")
+        is_admitted = F.col("priority") > bar
+        moved = F.when(is_admitted, F.col("wish")).otherwise(F.col("shard"))
+        nodes = wishes.select("node", "size", "groups", moved.alias("shard"))
+        sizes = dict(nodes.groupBy("shard").agg(F.sum("size")).collect())
+        loads = [sizes.get(shard, 0) for shard in shards]
+        excess = [load - quota for load, quota in zip(loads, quotas)]
+        if max(excess) <= 0:
+            return nodes, loads, set(bars)
+        arrivals = wishes.where(is_admitted).groupBy("wish", "priority").sum("size")
+        sent_back = F.sum("sum(size)").over(Window.partitionBy("wish").orderBy("priority"))
+        is_enough = sent_back >= F.get(constant_array(excess, "long"), "wish")
+        enough = arrivals.withColumn("is_enough", is_enough).where("is_enough")
+        lowest = enough.groupBy("wish").agg(F.min("priority")).collect()
+        bars |= {shard: priority for shard, priority in lowest if excess[shard] > 0}
 
 
 def _with_slots(nodes: DataFrame, store: Store) -> DataFrame:

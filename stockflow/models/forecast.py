@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,30 +14,26 @@ from stockflow.schemas import BIN_KEY, PAIR
 from stockflow.session import materialize
 from stockflow.sources.masters import Masters, read_export
 
-MIN_EXAMPLES = 30
+FEATURES = ("previous_qty", "mean_qty", "pace_qty", "pace_lines")
+# Until the data say otherwise, the forecast is the recent mean.
+PRIOR_WEIGHTS = (0.0, 1.0, 0.0, 0.0)
+PRIOR_STRENGTH = 100.0
 
 
 def _features() -> list[Column]:
-    """Units shipped in the last period and on average, and the average number of lines."""
-    return [panel.in_period("shipped", 1), panel.recent_mean("shipped"), panel.recent_mean("lines")]
+    return [F.col(name).cast("double") for name in FEATURES]
 
 
 def _fit(examples: DataFrame) -> Sequence[float]:
-    """Least squares in one pass. With too little to learn from, the recent mean is the forecast."""
+    """Ridge regression towards the prior weights, from sums that one pass gathers."""
     # The variance of demand grows with its level. Unweighted, a few bestsellers would set the fit.
-    weight = 1 / (F.greatest(panel.recent_mean("shipped"), F.lit(0)) + 1)
-    examples = examples.where(panel.recent_mean("lines") > 0).select(
-        panel.as_vector(_features()),
-        F.greatest(panel.in_period("shipped"), F.lit(0)).alias("label"),
-        weight.alias("weight"),
-    )
-    count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if count < MIN_EXAMPLES or lowest == highest:
-        return (0.0, 1.0, 0.0)
-    regression = LinearRegression(
-        weightCol="weight", fitIntercept=False, regParam=0.01, solver="normal"
-    )
-    return regression.fit(examples).coefficients
+    weight = 1 / (F.greatest("mean_qty", F.lit(0)) + 1)
+    columns = [*_features(), F.greatest("actual_qty", F.lit(0))]
+    products = [F.sum(weight * row * column) for row in _features() for column in columns]
+    sums = np.reshape(examples.agg(*products).first(), (len(FEATURES), -1)).astype(float)
+    sums = np.nan_to_num(sums)
+    pull = PRIOR_STRENGTH * np.eye(len(FEATURES))
+    return np.linalg.lstsq(sums[:, :-1] + pull, sums[:, -1] + pull @ PRIOR_WEIGHTS)[0]
 
 
 def demand_forecast(
@@ -54,20 +50,22 @@ def demand_forecast(
         .agg(F.sum(units_out()).alias("shipped"), F.count("*").alias("lines"))
     )
     pairs = materialize(
-        masters.attach(bins)
-        .groupBy(PAIR)
-        .agg(*[panel.by_period(F.sum, F.col(name)).alias(name) for name in ("shipped", "lines")])
-    )
-    forecast = panel.linear_score(_features(), _fit(panel.for_training(pairs)))
-    return (
-        panel.for_scoring(pairs)
-        .where(panel.total_before("lines") > 0)
+        panel.with_quiet_periods(masters.attach(bins), ["shipped", "lines"])
         .select(
             *PAIR,
-            panel.in_period("shipped", 1).alias("previous_qty"),
-            panel.in_period("shipped").alias("actual_qty"),
-            F.greatest(forecast, F.lit(0.0)).alias("forecast_qty"),
+            "period",
+            panel.total_before("shipped", 1).alias("previous_qty"),
+            F.col("shipped").alias("actual_qty"),
+            panel.recent_mean("shipped").alias("mean_qty"),
+            panel.mean_since_start("shipped").alias("pace_qty"),
+            panel.mean_since_start("lines").alias("pace_lines"),
+            (panel.total_before("lines") > 0).alias("had_shipped"),
         )
+        .where("had_shipped")
+    )
+    forecast = panel.linear_score(_features(), _fit(panel.for_training(pairs)))
+    return panel.for_scoring(pairs).select(
+        *PAIR, "previous_qty", "actual_qty", F.greatest(forecast, F.lit(0.0)).alias("forecast_qty")
     )
 
 

@@ -1,65 +1,80 @@
 """Training data for predictions about the period that starts at a cutoff.
 
 Time is cut into periods of equal length, numbered backwards: 0 starts at the cutoff and 1 ends at
-it. A model learns by predicting periods 1, 2 and 3, each from the periods before it, and is then
+it. A model learns by predicting every period of the ledger from those before it, and is then
 applied to period 0. Nothing from the cutoff on can therefore reach a prediction.
 """
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockflow.functions.times import day_of, floor_div
+from stockflow.schemas import PAIR
 
+# How many periods lead up to a prediction as its features.
 HISTORY_PERIODS = 4
-TRAINING_PERIODS = 3
-# This period takes in everything older, and undated movements too.
-OLDEST_PERIOD = TRAINING_PERIODS + HISTORY_PERIODS + 1
+# The period of undated movements, which is older than any date.
+UNDATED = 2**30
 
 
 def period_of(cutoff: dt.date, days: int) -> Column:
     """The number of a movement's period; negative after period 0."""
     number = -floor_div(F.datediff(day_of("created_at"), F.lit(cutoff)), days)
-    return F.least(number, F.lit(OLDEST_PERIOD))
+    return F.coalesce(number, F.lit(UNDATED))
 
 
-def by_period(aggregate: Callable[[Column], Column], value: Column) -> Column:
-    """An array with the aggregate of `value` in each `period` from 0 to the oldest, or else 0."""
-    return F.array(
-        [
-            F.coalesce(aggregate(F.when(F.col("period") == period, value)), F.lit(0))
-            for period in range(OLDEST_PERIOD + 1)
-        ]
+def with_quiet_periods(active: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Rows per pair and `period`, and zeros for period 0 and for the quiet ones that follow them.
+
+    A quiet stretch is listed until the history is all zeros. Its other rows would be the same.
+    """
+    period = F.col("period")
+    following = F.sequence(F.greatest(period - HISTORY_PERIODS - 1, F.lit(0)), period)
+    listed = F.when(period == UNDATED, F.array(period)).otherwise(following)
+    own = [F.sum(F.when(F.col("listed") == period, F.col(name)).otherwise(0)) for name in series]
+    return (
+        active.where(period >= 0)
+        .withColumn("listed", F.explode(F.array_union(listed, F.array(F.lit(0)))))
+        .groupBy(*PAIR, "listed")
+        .agg(*own)
+        .toDF(*PAIR, "period", *series)
     )
 
 
-def in_period(series: str, back: int = 0) -> Column:
-    """The value of a `by_period` array in the `predicted` period, or `back` periods before it."""
-    return F.get(series, F.col("predicted") + back)
+def _earlier(periods: int | None) -> WindowSpec:
+    """So many of a pair's periods before the row's own, or all. A pair has one row per period."""
+    oldest_first = Window.partitionBy(PAIR).orderBy(F.desc("period"))
+    return oldest_first.rangeBetween(-periods if periods else Window.unboundedPreceding, -1)
+
+
+def total_before(series: str, periods: int | None = None) -> Column:
+    """The sum of a series over so many periods before the row's own, or over all of them."""
+    return F.coalesce(F.sum(series).over(_earlier(periods)), F.lit(0))
 
 
 def recent_mean(series: str) -> Column:
-    """The mean of a `by_period` array over the periods that lead up to the `predicted` one."""
-    return sum(in_period(series, back) for back in range(1, HISTORY_PERIODS + 1)) / HISTORY_PERIODS
+    """The mean of a series over the periods that lead up to the row's own."""
+    return total_before(series, HISTORY_PERIODS) / HISTORY_PERIODS
 
 
-def total_before(series: str) -> Column:
-    """The sum of a `by_period` array over all time before the `predicted` period."""
-    earlier = (in_period(series, back) for back in range(1, OLDEST_PERIOD + 1))
-    return sum(F.coalesce(value, F.lit(0)) for value in earlier)
+def mean_since_start(series: str) -> Column:
+    """The same without the periods before the pair's first, which a young ledger has many of."""
+    age = F.max("period").over(_earlier(None)) - F.col("period")
+    return total_before(series, HISTORY_PERIODS) / F.least(age, F.lit(HISTORY_PERIODS))
 
 
 def for_training(panel: DataFrame) -> DataFrame:
-    """Each row once per period whose outcome was known at the cutoff."""
-    return panel.withColumn("predicted", F.explode(F.lit(list(range(1, TRAINING_PERIODS + 1)))))
+    """The rows of all periods whose outcome was known at the cutoff."""
+    return panel.where(F.col("period").between(1, UNDATED - 1))
 
 
 def for_scoring(panel: DataFrame) -> DataFrame:
-    """Each row for the period that starts at the cutoff."""
-    return panel.withColumn("predicted", F.lit(0))
+    """The rows of the period that starts at the cutoff."""
+    return panel.where(F.col("period") == 0)
 
 
 def as_vector(features: Sequence[Column]) -> Column:

@@ -15,12 +15,14 @@ from stockflow.schemas import PAIR
 from stockflow.session import cached, materialize
 from stockflow.sources.masters import Masters, read_export
 
-MIN_EXAMPLES_PER_OUTCOME = 5
+_ACTIVITY = ("shipped", "lines", "receipts", "stockouts")
 
 
-def _pair_panel(movements: DataFrame, masters: Masters, cutoff: dt.date, days: int) -> DataFrame:
+def _stocked(movements: DataFrame, masters: Masters, cutoff: dt.date, days: int) -> DataFrame:
+    """The pairs that had stock when a period began, their recent past, and whether it ran out."""
     lines = masters.attach(movements.where(happened_before(cutoff + dt.timedelta(days=days))))
     lines = lines.select(*PAIR, *IN_ORDER, "qty", "min_stock", of_type("out").alias("is_shipment"))
+    lines = materialize(lines.withColumn("period", panel.period_of(cutoff, days)))
     series = {
         "net": (F.sum, F.col("qty")),
         "shipped": (F.sum, F.when(F.col("is_shipment") & (F.col("qty") < 0), units_out())),
@@ -28,44 +30,42 @@ def _pair_panel(movements: DataFrame, masters: Masters, cutoff: dt.date, days: i
         "receipts": (F.sum, (F.col("qty") > 0).cast("int")),
         "stockouts": (F.max, (F.col("balance") <= 0).cast("int")),
     }
-    return (
+    active = (
         running(lines, PAIR, IN_ORDER, balance=total(F.col("qty")))
-        .withColumn("period", panel.period_of(cutoff, days))
-        .groupBy(PAIR)
-        .agg(
-            F.max(F.when(F.col("period") > 0, F.col("min_stock"))).alias("min_stock"),
-            *[panel.by_period(*measure).alias(name) for name, measure in series.items()],
-        )
+        .groupBy(*PAIR, "period")
+        .agg(*[aggregate(value).alias(name) for name, (aggregate, value) in series.items()])
     )
-
-
-def _stocked(rows: DataFrame) -> DataFrame:
-    """The pairs that had stock when the predicted period began, and whether it ran out."""
-    return rows.withColumns(
-        {"on_hand": panel.total_before("net"), "ran_out": panel.in_period("stockouts") > 0}
-    ).where(F.col("on_hand") > 0)
+    periods = panel.with_quiet_periods(active, list(series)).select(
+        *PAIR,
+        "period",
+        panel.total_before("net").alias("on_hand"),
+        (F.col("stockouts") > 0).alias("ran_out"),
+        *[panel.mean_since_start(name).alias(name) for name in _ACTIVITY],
+    )
+    points = lines.where("period > 0").groupBy(PAIR).agg(F.max("min_stock").alias("min_stock"))
+    return periods.where(F.col("on_hand") > 0).join(points, PAIR)
 
 
 def _features() -> list[Column]:
-    demand = panel.recent_mean("shipped")
     return [
-        demand / (demand + F.col("on_hand")),
+        F.col("shipped") / (F.col("shipped") + F.col("on_hand")),
         F.log("on_hand"),
-        F.log1p(demand),
-        F.log1p(panel.recent_mean("lines")),
-        F.log1p(panel.recent_mean("receipts")),
+        *map(F.log1p, ("shipped", "lines", "receipts")),
         F.log1p(F.greatest("min_stock", F.lit(0))),
-        panel.recent_mean("stockouts"),
+        F.col("stockouts"),
     ]
 
 
 def _fit(stocked: DataFrame) -> Column:
-    """The risk by logistic regression, or the smoothed base rate if an outcome is too rare."""
-    label = F.col("ran_out").cast("int").alias("label")
-    with cached(stocked.select(panel.as_vector(_features()), label)) as examples:
-        count, ran_out = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if min(ran_out, count - ran_out) < MIN_EXAMPLES_PER_OUTCOME:
-            return F.lit((ran_out + 1) / (count + 2))
+    """The risk by regularised logistic regression.
+
+    One featureless example of either outcome acts as a prior, which keeps the fit finite even if
+    the ledger has never shown one of them.
+    """
+    featureless = panel.as_vector([F.lit(0) for _ in _features()])
+    prior = stocked.sparkSession.range(0, 2, 1, 1).select(featureless, "id")
+    label = F.col("ran_out").cast("long").alias("label")
+    with cached(stocked.select(panel.as_vector(_features()), label).union(prior)) as examples:
         model = GeneralizedLinearRegression(family="binomial", regParam=0.001).fit(examples)
     return 1 / (1 + F.exp(-panel.linear_score(_features(), model.coefficients, model.intercept)))
 
@@ -77,10 +77,9 @@ def stockout_risk(
 
     `ran_out` is what the ledger shows for those days. It is never used for learning.
     """
-    pairs = materialize(_pair_panel(movements, masters, cutoff, days))
-    risk = _fit(_stocked(panel.for_training(pairs)))
-    scored = _stocked(panel.for_scoring(pairs))
-    return scored.select(*PAIR, "on_hand", "ran_out", risk.alias("risk"))
+    pairs = materialize(_stocked(movements, masters, cutoff, days))
+    risk = _fit(panel.for_training(pairs))
+    return panel.for_scoring(pairs).select(*PAIR, "on_hand", "ran_out", risk.alias("risk"))
 
 
 def run_stockout_risk(

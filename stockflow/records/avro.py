@@ -12,18 +12,45 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from stockflow.records import binary
-from stockflow.records.fields import Field, parse_schema
+from stockflow.records.fields import MICROS, MILLIS, Field, parse_schema
 from stockflow.rules import DEFAULT_MIN_STOCK
 
+# The kinds of field that can hold a column of each type.
+_FITTING_KINDS = {
+    "int": ("int", "long"),
+    "bigint": ("int", "long"),
+    "string": ("string", "enum"),
+    "timestamp_ntz": (MILLIS, MICROS, "long"),
+}
 
-def encode_record(fields: Sequence[Field]) -> Column:
-    """The columns named by `fields` as a binary record; null where one `is_unencodable`."""
+
+def encode_record(fields: Sequence[Field], values: Sequence[Column] = ()) -> Column:
+    """`values`, or the columns named by `fields`, as a record; null where one `is_unencodable`."""
 
     @F.arrow_udf("binary")
     def to_avro(*columns: pa.Array) -> pa.Array:
         return binary.encode(fields, columns)
 
-    return to_avro(*[field.name for field in fields])
+    return to_avro(*values or [field.name for field in fields])
+
+
+def encode_fitting_record(fields: Sequence[Field], columns: StructType) -> Column:
+    """A row with these `columns` as a record of any schema; null where it does not fit.
+
+    A field without a column is null. A row does not fit if a field cannot hold its value.
+    """
+    values, misfits = [], F.lit(False)
+    for field in fields:
+        value = F.lit(None).cast("string")
+        if field.name in columns.names:
+            column = F.col(field.name)
+            if field.kind not in _FITTING_KINDS[columns[field.name].dataType.simpleString()]:
+                misfits |= column.isNotNull()
+            else:
+                value = column.try_cast("int") if field.kind == "int" else column
+                misfits |= column.isNotNull() & value.isNull()
+        values.append(value)
+    return F.when(~misfits, encode_record(fields, values))
 
 
 def is_unencodable(field: Field) -> Column:
@@ -50,6 +77,10 @@ def _layout(fields: Sequence[Field]) -> str:
     return json.dumps(fields, separators=(",", ":"))
 
 
+def _fields(layout: list) -> tuple[Field, ...]:
+    return tuple(Field(*plain, _fields(members)) for *plain, members in layout)
+
+
 def decode_record(payload: Column, layout: Column | Sequence[Field], row: StructType) -> Column:
     """A binary record as a struct of type `row`; null if it is not valid under its layout.
 
@@ -75,7 +106,7 @@ def _decode_mixed_rows(layouts: pa.Array, payloads: pa.Array, row_type: pa.Struc
     codes = coded.indices.fill_null(-1).to_numpy()
     groups = [pa.nulls(layouts.null_count, row_type)]
     for code, layout in enumerate(coded.dictionary.to_pylist()):
-        fields = [Field(*field) for field in json.loads(layout)]
+        fields = _fields(json.loads(layout))
         groups.append(_decode_rows(fields, payloads.filter(codes == code), row_type))
     return pa.concat_arrays(groups).take(np.argsort(np.argsort(codes, kind="stable")))
 

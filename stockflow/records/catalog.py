@@ -54,14 +54,22 @@ DOCUMENTED = {
 }
 
 
-def as_registered(topic: Topic, registry: DataFrame, prefix: str = TOPIC_PREFIX) -> Topic:
-    """A topic under `prefix`, with the newest schemas and their ids from a registry."""
-    name = prefix + topic.name.removeprefix(TOPIC_PREFIX)
+def registered_topic(name: str, registry: DataFrame) -> Topic:
+    """A topic with the newest schemas that a registry has for it, and their ids.
+
+    Raises `LookupError` if a schema is missing, and `ValueError` if it is not a record.
+    """
 
-    def newest(subject: str) -> tuple[int, list[Field]]:
-        entry = registry.where(F.col("subject") == subject).orderBy(F.desc("version_no")).first()
+    def newest(*subjects: str) -> tuple[int, list[Field]]:
+        entries = registry.where(F.col("subject").isin(*subjects))
+        entry = entries.orderBy(F.desc("version_no"), F.desc("schema_id")).first()
         if entry is None:
-            raise LookupError(f"the registry has no subject {subject}")
+            raise LookupError(f"the registry has no subject {subjects[0]}")
         return entry.schema_id, parse_schema(entry.schema_json)
 
-    return Topic(name, *newest(f"{name}-key"), *newest(f"{name}-value"))
+    return Topic(name, *newest(f"{name}-key"), *newest(f"{name}-value", f"{name}.Value"))
+
+
+def as_registered(topic: Topic, registry: DataFrame, prefix: str = TOPIC_PREFIX) -> Topic:
+    """One of the library's topics under `prefix`, as a registry has it."""
+    return registered_topic(prefix + topic.name.removeprefix(TOPIC_PREFIX), registry)

@@ -1,5 +1,7 @@
 """Turning raw messages into typed rows, each under the schema version that its frame names."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,11 +53,12 @@ def decode_frames(
     )
 
 
-def decode_records(records: DataFrame, registry: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, registry: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every message with its status, and its fields if that is 'ok' or else its `raw_value`."""
     return decode_frames(records, "value_b64", record_layouts(registry), DECODED_ROW).select(
         "topic",
         "msg_offset",
+        *keep,
         "status",
         "schema_id",
         "row.*",

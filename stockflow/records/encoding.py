@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.frames import frame, to_base64
 from stockflow.functions.grading import needs_reorder
-from stockflow.operators.changelog import TOMBSTONE, union_all
+from stockflow.operators.changelog import TOMBSTONE, is_delete, union_all
 from stockflow.plans.stock import graded, on_hand
-from stockflow.records.avro import encode_record
+from stockflow.records.avro import encode_fitting_record, encode_record
 from stockflow.records.catalog import ALERT_TOPIC, CHANGE_TOPICS, STOCK_TOPIC, Topic
 from stockflow.schemas import PAIR
 from stockflow.session import new_folder
@@ -37,6 +37,29 @@ def encode_records(rows: DataFrame, topic: Topic, keep: Sequence[str] = ()) -> D
     )
 
 
+def encode_fitting_records(rows: DataFrame, topic: Topic) -> DataFrame:
+    """Add `key_b64` and `value_b64` to flat changes. Either is null where its schema does not fit.
+
+    A delete may carry only its id. Its required fields are then 0 or empty, or it would be lost.
+    """
+    blanks = {"int": 0, "bigint": 0, "string": ""}
+    required = {field.name for field in topic.value if field.null_branch is None}
+    rows = rows.withColumns(
+        {
+            name: F.coalesce(name, F.when(is_delete(), blanks[kind]))
+            for name, kind in rows.dtypes
+            if name in required and kind in blanks
+        }
+    )
+    parts = {"key_b64": (topic.key_id, topic.key), "value_b64": (topic.value_id, topic.value)}
+    return rows.withColumns(
+        {
+            name: to_base64(frame(schema_id, encode_fitting_record(fields, rows.schema)))
+            for name, (schema_id, fields) in parts.items()
+        }
+    )
+
+
 def encode_change_records(changes: Mapping[str, DataFrame]) -> DataFrame:
     """Each distinct flat change as a record of its topic. A delete is a record like any other."""
     return union_all(

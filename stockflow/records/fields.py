@@ -1,4 +1,4 @@
-"""The fields of a flat Avro record, read from its schema or derived from a table's columns."""
+"""The fields of an Avro record, read from its schema or derived from a table's columns."""
 
 import json
 from collections.abc import Collection
@@ -14,12 +14,18 @@ OPAQUE_KINDS = {"boolean": 1, "float": 4, "double": 8, "bytes": None}
 
 
 class Field(NamedTuple):
-    """A field of a record. In a union with null, `null_branch` is the null's place."""
+    """A field of a record. In a union of one type with null, `null_branch` is the null's place.
+
+    A 'fixed' has its `size`. The `members` are the branches of any other 'union', the fields of a
+    'record', the item of an 'array', or the key and the value of a 'map'.
+    """
 
     name: str
     kind: str
     null_branch: int | None = None
     symbols: tuple[str, ...] = ()
+    size: int = 0
+    members: tuple["Field", ...] = ()
 
 
 def fields_of(schema: StructType, optional: Collection[str], time: str = MICROS) -> list[Field]:
@@ -32,22 +38,40 @@ def fields_of(schema: StructType, optional: Collection[str], time: str = MICROS)
 
 
 def parse_schema(schema_json: str) -> list[Field]:
-    """The fields of an Avro schema. Raises `ValueError` unless it is a flat record."""
+    """The fields of an Avro record. Raises `ValueError` for other or recursive schemas."""
     try:
-        return [_field(field["name"], field["type"]) for field in json.loads(schema_json)["fields"]]
-    except (KeyError, TypeError) as error:
-        raise ValueError("not an Avro record schema") from error
-
-
-def _field(name: str, declared: str | list | dict) -> Field:
-    branches = declared if isinstance(declared, list) else [declared]
-    values = [branch for branch in branches if branch != "null"]
-    if len(values) != 1:
-        raise ValueError(f"field {name} must have exactly one type besides null")
-    value = values[0] if isinstance(values[0], dict) else {"type": values[0]}
-    logical = str(value.get("logicalType")).removeprefix("local-")
-    kind = logical if value["type"] == "long" and logical in (MILLIS, MICROS) else value["type"]
-    if kind not in (*KINDS, *OPAQUE_KINDS):
-        raise ValueError(f"field {name} has the unsupported type {kind}")
-    null_branch = branches.index("null") if "null" in branches else None
-    return Field(name, kind, null_branch, tuple(value.get("symbols", ())))
+        named: dict[str, Field] = {}
+        return [_field(f["name"], f["type"], named) for f in json.loads(schema_json)["fields"]]
+    except (KeyError, TypeError, AttributeError) as error:
+        raise ValueError("not an Avro record schema without recursion") from error
+
+
+def _field(name: str, declared: str | list | dict, named: dict[str, Field]) -> Field:
+    """A field of a declared type. `named` gathers the types that later fields may refer to."""
+    if isinstance(declared, list):
+        branches = tuple(_field(name, branch, named) for branch in declared)
+        kinds = [branch.kind for branch in branches]
+        if len(kinds) == 2 and "null" in kinds:
+            return branches[1 - kinds.index("null")]._replace(null_branch=kinds.index("null"))
+        return Field(name, "union", members=branches)
+    declared = declared if isinstance(declared, dict) else {"type": declared}
+    kind, logical = declared["type"], str(declared.get("logicalType")).removeprefix("local-")
+    if kind == "long" and logical in (MILLIS, MICROS):
+        return Field(name, logical)
+    if kind not in (*KINDS, *OPAQUE_KINDS, "null", "fixed", "record", "array", "map"):
+        return named[kind.rpartition(".")[2]]._replace(name=name)
+    members = {
+        "record": [member["type"] for member in declared.get("fields", ())],
+        "array": [declared.get("items")],
+        "map": ["string", declared.get("values")],
+    }
+    field = Field(
+        name,
+        kind,
+        symbols=tuple(declared.get("symbols", ())),
+        size=max(int(declared["size"]), 0) if kind == "fixed" else 0,
+        members=tuple(_field(name, member, named) for member in members.get(kind, ())),
+    )
+    if "name" in declared:
+        named[declared["name"].rpartition(".")[2]] = field
+    return field

@@ -98,8 +98,8 @@ def test_schemas_parse_to_their_fields(fields):
         "not json",
         '"string"',
         '{"fields": [{"name": "a"}]}',
-        '{"fields": [{"name": "a", "type": ["int", "string"]}]}',
-        '{"fields": [{"name": "a", "type": {"type": "array", "items": "int"}}]}',
+        '{"fields": [{"name": "a", "type": {"type": "array"}}]}',
+        '{"name": "Chain", "fields": [{"name": "next", "type": ["null", "Chain"]}]}',
     ],
 )
 def test_other_schemas_are_refused(text):

@@ -121,6 +121,29 @@ def test_schemas_of_other_shapes_never_stop_decoding(spark):
     ]
 
 
+def test_nested_fields_and_wide_unions_are_stepped_over(spark):
+    point = {"type": "record", "name": "a.Point", "fields": [{"name": "x", "type": "int"}]}
+    # Each type with some of its encoded values. The second array has a block with a size in bytes.
+    shapes = [
+        ({"type": "array", "items": "string"}, ["00", "04 0261 0262 02 00 00", "01 04 0261 00"]),
+        ({"type": "fixed", "name": "Code", "size": 3}, ["ffffff"]),
+        (["null", "string", "double"], ["00", "02 0261", "04 0000000000000000"]),
+        ({"type": "map", "values": ["null", "long"]}, ["04 0261 00 0262 02 8001 00"]),
+        ([point, {"type": "array", "items": "Point"}], ["00 02", "02 04 02 04 00"]),
+        ({"type": "array", "items": "null"}, ["feffffff0f 00"]),
+    ]
+    last = {"name": "id", "type": ["null", "int", "long"]}
+    schemas, payloads = {}, []
+    for number, (kind, values) in enumerate(shapes):
+        schemas[number] = {"fields": [{"name": "new", "type": kind}, last]}
+        payloads += [(number, bytes.fromhex(value)) for value in values]
+    whole = [plain_avro.framed(n, payload + b"\x04\x0e") for n, payload in payloads]
+    cut_off = [plain_avro.framed(n, payload[:-1]) for n, payload in payloads]
+    decoded = decode_records(messages(spark, *whole, *cut_off), registry(spark, schemas))
+    expected = [("bad_payload", None)] * len(cut_off) + [("ok", 7)] * len(whole)
+    assert rows_of(decoded, "status", "id") == expected
+
+
 def test_new_columns_of_other_types_are_stepped_over(spark):
     kinds = {"fragile": "boolean", "weight": "double", "price": "bytes", "id": "long"}
     schema = plain_avro.declare([Field(name, kind) for name, kind in kinds.items()])

@@ -1,6 +1,9 @@
-"""Joins of rows with a hot key to an aggregate by that same key."""
+"""Preparing the sides of a join so that a hot key does not end up in one task."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+TILE_PAIRS = 1_000_000
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:
@@ -10,3 +13,29 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     the other side. Spreading the aggregate, which is the small side, gives that ability back.
     """
     return aggregate.hint("rebalance")
+
+
+def in_tiles(
+    left: DataFrame, right: DataFrame, keys: list[str], left_id: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `tile` to both sides of a join on `keys` whose result may far outgrow them.
+
+    Spark splits a hot key by its input, which can be small here. So the left rows of a key with
+    more than `TILE_PAIRS` pairs are hashed into tiles, and its right rows are copied to each. Every
+    left row still meets all its partners in one place, as an outer join needs.
+    """
+    sides = [rows.groupBy(keys).agg(F.count("*")) for rows in (left, right)]
+    sizes = sides[0].join(sides[1], keys).toDF(*keys, "lefts", "rights")
+    tiles = F.least("lefts", F.ceil(F.col("lefts") * (F.col("rights") / TILE_PAIRS)))
+    hot = splittable(sizes.select(*keys, tiles.alias("tiles")).where("tiles > 1"))
+    count = F.coalesce("tiles", F.lit(1))
+    own, every = F.pmod(F.xxhash64(left_id), count), F.explode(F.sequence(F.lit(0), count - 1))
+    # A stated number of partitions keeps Spark from merging the small tiles again.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tuple(
+        rows.join(hot, keys, "left")
+        .withColumn("tile", tile)
+        .drop("tiles")
+        .repartition(tasks, *keys, "tile")
+        for rows, tile in ((left, own), (right, every))
+    )

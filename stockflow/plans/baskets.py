@@ -7,14 +7,27 @@ from stockflow.functions.movements import CUSTOMER_ORDER, of_type, on_document
 from stockflow.operators.cooccurrence import Groups
 from stockflow.operators.graphs import connected_components
 from stockflow.operators.joins import splittable
+from stockflow.session import materialize
 from stockflow.sources.tables import read_table
 
 MIN_SHARED_ORDERS = 3
 
 
-def _customer_orders(movements: DataFrame) -> Groups:
+def _order_lines(movements: DataFrame) -> DataFrame:
     lines = movements.where(of_type("out") & on_document(CUSTOMER_ORDER))
-    return Groups(lines.select("reference_no", "product_id").toDF("group", "item"))
+    return lines.select("reference_no", "product_id").toDF("group", "item")
+
+
+def _twins(lines: DataFrame, min_orders: int) -> DataFrame:
+    """Each `item` with the lowest one that is on just the same orders, as its `twin`.
+
+    A set of orders is known by two sums of hashes. Items on too few orders to link stay apart.
+    """
+    sums = [F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)]
+    apart = F.when(F.count("*") < min_orders, F.min("item"))
+    items = lines.distinct().groupBy("item").agg(F.struct(*sums, apart).alias("orders"))
+    lowest = items.groupBy("orders").agg(F.min("item").alias("twin"))
+    return items.join(splittable(lowest), "orders").select("item", "twin")
 
 
 def _product_pairs(orders: Groups, min_orders: int) -> DataFrame:
@@ -31,7 +44,7 @@ def co_shipped_products(movements: DataFrame, min_orders: int = MIN_SHARED_ORDER
 
     `lift` says how many times more often they meet than they would by chance.
     """
-    orders = _customer_orders(movements)
+    orders = Groups(_order_lines(movements))
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     lift = F.col("orders_both") * float(orders.count()) / by_chance
     return _product_pairs(orders, min_orders).withColumn("lift", lift)
@@ -44,23 +57,22 @@ def product_families(
 
     Two products are linked if they share `min_orders` orders and these make up `min_percent` of the
     orders that hold either. A family is named after its lowest product id.
+
+    Products that are always ordered together have the same links, so one stands for them all. An
+    order that is repeated with thousands of lines thus forms no pairs among them.
     """
-    orders = _customer_orders(movements)
+    lines = _order_lines(movements)
+    twins = materialize(_twins(lines, min_orders))
+    orders = Groups(lines.join(twins.where("item > twin"), "item", "left_anti"))
     either = F.col("orders_a") + F.col("orders_b") - F.col("orders_both")
     is_link = F.col("orders_both") * 100 >= either * min_percent
     links = _product_pairs(orders, min_orders).where(is_link).select("product_a", "product_b")
-    members = connected_components(links.toDF("a", "b")).toDF("product_id", "family_id")
-    sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    return (
-        orders.item_counts()
-        .select(F.col("item").alias("product_id"))
-        .join(members.join(splittable(sizes), "family_id"), "product_id", "left")
-        .select(
-            "product_id",
-            F.coalesce("family_id", "product_id").alias("family_id"),
-            F.coalesce("family_size", F.lit(1)).alias("family_size"),
-        )
+    families = connected_components(links.toDF("a", "b")).toDF("twin", "family_id")
+    members = twins.join(families, "twin", "left").select(
+        F.col("item").alias("product_id"), F.coalesce("family_id", "twin").alias("family_id")
     )
+    sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
+    return members.join(splittable(sizes), "family_id").select(*members.columns, "family_size")
 
 
 def run_co_shipped_products(

@@ -15,7 +15,7 @@ from stockflow.operators.running import Measure, Ordering, overall_peak, previou
 from stockflow.periods import EXPORT_DATE, LEDGER_OPENED, days_before
 from stockflow.plans.stock import bin_totals
 from stockflow.schemas import PAIR
-from stockflow.session import new_folder
+from stockflow.session import materialize, new_folder
 from stockflow.sinks.keyed_table import KeyedTable
 from stockflow.sources.masters import Masters, read_export
 
@@ -23,7 +23,8 @@ IN_ORDER = ["created_at", "id"]
 
 
 def _lines(movements: DataFrame, masters: Masters, *details: str) -> DataFrame:
-    return masters.attach(movements).select(*PAIR, *IN_ORDER, "qty", *details)
+    """The joined rows, stored, since an ordering reads them for its sample and its carries too."""
+    return materialize(masters.attach(movements).select(*PAIR, *IN_ORDER, "qty", *details))
 
 
 def _card(lines: DataFrame, ordering: Ordering, **more: Measure) -> DataFrame:

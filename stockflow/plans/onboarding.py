@@ -97,7 +97,8 @@ def run_default_bins(
 ) -> DataFrame:
     """Make sure that every site has a bin to receive into, in a stored copy of the bins.
 
-    The result describes the source tables as they were given. A rerun adds nothing twice.
+    The result describes the source tables as they were given. A rerun adds nothing twice. The
+    exported bins are copied only by the first run, so a new export needs a new target.
     """
     masters = read_masters(spark, source)
     target = target or new_folder(spark, "bins")

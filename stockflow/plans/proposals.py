@@ -164,7 +164,8 @@ def run_load_movements(
     """Post the proposed lines to a stored copy of the ledger, then report its graded stock.
 
     The copy is `<target>/ledger`, and faulty lines go to `<target>/rejected` with their status. A
-    rerun posts nothing twice.
+    rerun posts nothing twice. The export is copied only by the first run, so a new export needs a
+    new target.
     """
     target = target or new_folder(spark, "loaded_ledger")
     movements, masters = read_export(spark, source)

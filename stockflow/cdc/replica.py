@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockflow.cdc.envelopes import table_changes, unusable_envelopes
-from stockflow.operators.changelog import is_delete, latest
+from stockflow.operators.changelog import changes_between, is_delete, latest
 from stockflow.schemas import LONG, ROWS, TEXT, struct
 from stockflow.session import cached, new_folder
 from stockflow.sinks.keyed_table import KeyedTable
@@ -34,31 +34,39 @@ class Replica:
         schema = struct(StructType([ROWS[table][name] for name in self.columns]), _POSITION)
         id_run = F.shiftright("id", ID_RUN_BITS)
         self.table = KeyedTable(spark, path, schema, ["id"], REPLICA_BUCKETS, [id_run])
+        self._retracted: dict[int, DataFrame] = {}
 
     def seed(self, rows: DataFrame) -> None:
         """Start from exported rows, which have no position, unless the replica has begun."""
         self.table.upsert(rows.withColumns({name: F.lit(None) for name in _POSITION.names}), 0)
 
-    def apply(self, changes: DataFrame, version: int | None = None) -> None:
-        """Store those of the flat changes that are later than what the replica has."""
+    def apply(self, changes: DataFrame | None, version: int | None = None) -> None:
+        """Store those of the flat changes, if any, that are later than what the replica has."""
         version = self.table.version + 1 if version is None else version
+        if changes is None or version <= self.table.version or version and changes.isEmpty():
+            self.table.upsert(self.table.read(-1), version)
+            return
         winners = latest(changes.select(self.table.schema.names))
-        if version == 0 or version <= self.table.version:
+        if version == 0:
             self.table.upsert(winners, version)
             return
         with cached(winners):
-            stored = self.table.lookup(winners.select("id"))
-            known = winners.join(stored.select("id", F.col("__seq").alias("stored")), "id", "left")
-            is_later = F.col("stored").isNull() | (F.col("__seq") > F.col("stored"))
-            self.table.upsert(known.where(is_later), version)
+            self.table.upsert(self.later_than_stored(winners), version)
+
+    def later_than_stored(self, changes: DataFrame, version: int | None = None) -> DataFrame:
+        """The changes above the position that their id has here, now or as of `version`."""
+        stored = self.table.lookup(changes.select("id"), version)
+        known = changes.join(stored.select("id", F.col("__seq").alias("stored")), "id", "left")
+        is_later = F.col("stored").isNull() | (F.col("__seq") > F.col("stored"))
+        return known.where(is_later).drop("stored")
 
     def live(self, version: int | None = None) -> DataFrame:
         """The rows that exist, now or as of `version`, each with the `__seq` that wrote it."""
         return self._existing(self.table.read(version))
 
-    def search(self, wanted: DataFrame, version: int) -> DataFrame:
-        """The rows that exist as of `version` and match a row of `wanted`."""
-        return self._existing(self.table.search(wanted, version))
+    def lookup(self, ids: DataFrame, version: int) -> DataFrame:
+        """The rows that exist as of `version` and whose id is in the one column of `ids`."""
+        return self._existing(self.table.lookup(ids.toDF("id"), version))
 
     def changed_ids(self, version: int) -> DataFrame:
         """The ids that `version` inserted, updated or deleted."""
@@ -70,12 +78,47 @@ class Replica:
 
     def retracted(self, version: int) -> DataFrame:
         """The rows that `version` deleted, and the old state of those that it updated."""
-        return self._existing(self.table.lookup(self.changed_ids(version), version - 1))
+        if not self.table.has_changes(version):
+            return self.live(-1)
+        if version not in self._retracted:
+            self._retracted = {version: self.lookup(self.changed_ids(version), version - 1)}
+        return self._retracted[version]
 
     def _existing(self, rows: DataFrame) -> DataFrame:
         return rows.where(~is_delete()).select(*self.columns, "__seq")
 
 
+class ReplicaIndex:
+    """The `table` at `path` that holds a replica's rows sorted `by` other columns than their id.
+
+    It has the id and all other columns, or just `columns`, of the rows that meet `where` and have
+    no null in `by`.
+    """
+
+    def __init__(
+        self,
+        replica: Replica,
+        path: str,
+        by: Sequence[str],
+        columns: Sequence[str] = (),
+        where: Column | None = None,
+    ):
+        self._replica = replica
+        self._where = F.lit(True) if where is None else where
+        keys = [*by, "id"]
+        fields = [replica.table.schema[name] for name in [*keys, *(columns or replica.columns)]]
+        self.table = KeyedTable(replica.table.spark, path, StructType(fields), keys, buckets=1)
+
+    def follow(self, version: int) -> None:
+        """Store what a version of the replica changed, under the same version."""
+        keys, names = self.table.keys, self.table.schema.names
+        old, new = (
+            rows.where(self._where).dropna(subset=keys).select(names)
+            for rows in (self._replica.retracted(version), self._replica.added(version))
+        )
+        self.table.upsert(changes_between(old, new, keys), version)
+
+
 def merge_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """`rows` after the flat changes have inserted, replaced and deleted by id."""
     winners = latest(changes.select(*rows.columns, *_POSITION.names))
@@ -89,7 +132,8 @@ def run_merge_ledger_changes(
     """Catch a stored copy of the exported ledger up with the change log.
 
     The copy is `<target>/ledger`. Envelopes without a usable image go to `<target>/set_aside`.
-    Merging the same log again changes no row.
+    Merging the same log again changes no row. The export is copied only by the first run, so a new
+    export needs a new target.
     """
     target = target or new_folder(spark, "merged_ledger")
     envelopes = read_table(spark, source, "change_envelopes")

@@ -22,6 +22,7 @@ _HELP = {
     "buckets": "number of buckets that keys are spread over; default: %(default)s",
     "snapshot": "target of snapshot_live_database to start from, instead of the export",
     "kafka": "options of Spark's Kafka connector, such as kafka.bootstrap.servers=HOST:PORT",
+    "registry": "folder that holds the table schema_registry; the source by default",
     "url": "JDBC URL of the source database",
 }
 _PARSERS = {dt.date: dt.date.fromisoformat, dt.datetime: dt.datetime.fromisoformat}
@@ -50,7 +51,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is Pace:
         command.add_argument("--every", help="keep running, with a batch every e.g. '5 seconds'")
         command.add_argument("--max-files", type=int, help="files per source in one batch")
-        command.add_argument("--lateness", help="bound append-only jobs' state, e.g. '7 days'")
         return
     flag = "--" + parameter.name.replace("_", "-")
     if kind is bool:
@@ -97,7 +97,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
     def argument(parameter: inspect.Parameter):
         if parameter.annotation is Pace:
-            return Pace(options.every, options.max_files, options.lateness)
+            return Pace(options.every, options.max_files)
         value = getattr(options, parameter.name)
         return dict(value) if value and typing.get_origin(_kind(parameter)) is Mapping else value
 

@@ -1,65 +1,94 @@
 """Sending stored alert changes from the executors, and keeping a record of how each one ended.
 
-Delivery is at least once: a task that is lost after sending sends again. Every request therefore
-carries an idempotency key that names the change.
+Changes are sent in short rounds, and each round's outcomes are stored before the next begins. That
+includes the retries that are not due yet, so no task has to sleep through them. Delivery is at
+least once: a stop or a lost task repeats the round under way. Every request therefore carries an
+idempotency key that names the change.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BooleanType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, DoubleType
 
-from stockflow.delivery.http import Courier
+from stockflow.delivery.http import Courier, Parcel
 from stockflow.delivery.payloads import alert_json
 from stockflow.delivery.receivers import REHEARSAL_URL, FlakyReceiver, courier_for
 from stockflow.operators.changelog import TOMBSTONE
 from stockflow.plans.stock import ALERTS, low_stock_alerts, on_hand
 from stockflow.schemas import INT, LONG, PAIR, TEXT, struct
-from stockflow.session import new_folder
+from stockflow.session import cached, new_folder, scratch
+from stockflow.sinks.folders import claim
 from stockflow.sinks.keyed_table import VERSION, KeyedTable
 from stockflow.sources.masters import read_export
 
 # How many requests may be under way at a time; one per core by default.
 LANES_SETTING = "spark.stockflow.deliveryLanes"
 
-# A change is named by its pair and the version of the alert table that made it.
-CHANGE = ["alert_version", *PAIR]
+# A change is named by its pair, the version that stored it, and its position in the log. Where a
+# version has one change per pair at most, its own number serves as the position.
+CHANGE = ["alert_version", "position", *PAIR]
 _SENT = struct(
-    alert_version=LONG, warehouse_code=TEXT, sku=TEXT, shortfall=LONG, severity=TEXT, payload=TEXT
+    struct(alert_version=LONG, position=LONG, warehouse_code=TEXT, sku=TEXT),
+    shortfall=LONG,
+    severity=TEXT,
+    payload=TEXT,
 )
-_OUTCOME = struct(attempts=INT, last_status=INT, delivered=BooleanType(), error=TEXT)
-OUTCOMES = struct(_SENT, _OUTCOME)
+_SETTLED = struct(_SENT, attempts=INT, last_status=INT, delivered=BooleanType(), error=TEXT)
+SETTLED_COLUMNS = _SETTLED.names
+OUTCOMES = struct(_SETTLED, retry_at=DoubleType())
 
+_POLL_SECONDS = 0.5
 
-def deliver_alerts(payloads: DataFrame, courier: Courier, lanes: int) -> DataFrame:
-    """Post every payload and return it with its outcome. Each action on the result sends again.
 
-    At most `lanes` requests are under way at a time. A pair keeps to one lane, in version order.
+def deliver_alerts(pending: DataFrame, courier: Courier, lanes: int) -> DataFrame:
+    """Send one round, and return the changes that were tried. Each action on them sends again.
+
+    `pending` changes have their `attempts` so far and any `retry_at`. At most `lanes` requests are
+    under way at a time. A pair keeps to one lane, where its changes go in order.
     """
-    outcome_type = to_arrow_type(_OUTCOME)
+    schema = to_arrow_schema(OUTCOMES)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bodies, keys = batch["payload"].to_pylist(), batch["idempotency_key"].to_pylist()
-            outcomes = pa.array(list(map(courier.send, bodies, keys)), outcome_type)
-            columns = [*batch.select(_SENT.names).columns, *outcomes.flatten()]
-            yield pa.record_batch(columns, names=OUTCOMES.names)
+    def parcel(row: dict) -> Parcel:
+        pair = tuple(row[name] for name in PAIR)
+        return Parcel(pair, row["payload"], row["key"], row["attempts"] or 0, row["retry_at"])
 
-    idempotency_key = F.sha2(F.concat_ws(":", "alert_version", "payload"), 256)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = (row for batch in batches for row in batch.to_pylist())
+        rows = list(islice(waiting, courier.round_alerts))
+        for _ in batches:
+            pass
+        outcomes = courier.send_round(list(map(parcel, rows)))
+        tried = [rows[number] | outcome._asdict() for number, outcome in outcomes.items()]
+        yield pa.RecordBatch.from_pylist(tried, schema)
+
+    # Pairs that are not held back come first, and each one's first change before anyone's second.
+    of_pair = Window.partitionBy(*PAIR)
+    held_until = F.max("retry_at").over(of_pair)
+    urgency = {
+        "due": F.greatest(held_until, F.lit(courier.transport.now())),
+        "turn": F.row_number().over(of_pair.orderBy(*CHANGE)),
+    }
     return (
-        payloads.repartition(lanes, *PAIR)
-        .sortWithinPartitions(*CHANGE)
-        .select(*_SENT.names, idempotency_key.alias("idempotency_key"))
+        pending.repartition(lanes, *PAIR)
+        .withColumns(urgency | {"key": F.sha2(F.concat_ws(":", "position", "payload"), 256)})
+        .sortWithinPartitions(*urgency, *CHANGE)
         .mapInArrow(send, OUTCOMES)
     )
 
 
 def delivery_errors(outcomes: DataFrame) -> DataFrame:
     """The alerts that were given up on, with their error and the body to send again."""
-    return outcomes.where(~F.col("delivered"))
+    return outcomes.where(~F.col("delivered") & F.col("retry_at").isNull())
+
+
+def _named(entries: DataFrame) -> DataFrame:
+    position = "position" if "position" in entries.columns else VERSION
+    return entries.withColumns({"alert_version": F.col(VERSION), "position": F.col(position)})
 
 
 class Outbox:
@@ -71,32 +100,74 @@ class Outbox:
     def __init__(self, spark: SparkSession, target: str, courier: Courier):
         self.name = "rehearsal" if courier.base_url == REHEARSAL_URL else "delivery"
         path = f"{target}/{self.name}"
+        self._spark = spark
         self._courier = courier
         self._lanes = int(spark.conf.get(LANES_SETTING, str(spark.sparkContext.defaultParallelism)))
-        # Both tables are only ever looked up by a range of versions, which needs no buckets.
+        # The tables are only ever looked up by a range of versions, which needs no buckets.
         self.outcomes = KeyedTable(spark, f"{path}/outcomes", OUTCOMES, CHANGE, buckets=1)
         self.errors = KeyedTable(spark, f"{path}/errors", OUTCOMES, CHANGE, buckets=1)
-
-    def deliver(self, entries: DataFrame, retry_failed: bool = False) -> None:
+        self._backlog = KeyedTable(spark, f"{path}/backlog", _SENT, CHANGE, buckets=1)
+
+    def deliver(
+        self,
+        entries: DataFrame,
+        retry_failed: bool = False,
+        has_news: Callable[[], bool] = lambda: False,
+    ) -> None:
         """Send the upserts among entries of an alert changelog, unless they are settled already.
 
-        With `retry_failed`, those that were given up on are sent again, as after an outage.
+        With `retry_failed`, those that were given up on start over, as after an outage. As soon as
+        there is news, what is still unsettled is put aside for the next call, which brings them.
         """
-        upserts = (
-            entries.where(~F.col(TOMBSTONE))
-            .withColumns({"alert_version": F.col(VERSION), "payload": alert_json()})
-            .select(_SENT.names)
-            .distinct()
-        )
-        settled = self.outcomes.lookup(upserts.select(CHANGE))
-        if retry_failed:
-            settled = settled.where("delivered")
-        pending = upserts.join(settled, CHANGE, "left_anti")
-        self.outcomes.upsert(deliver_alerts(pending, self._courier, self._lanes))
-        # Errors come from the stored outcomes, so a stop between the two writes loses none.
+        upserts = _named(entries.where(~F.col(TOMBSTONE))).withColumn("payload", alert_json())
+        with cached(upserts.select(_SENT.names).union(self._backlog.read()).distinct()) as changes:
+            self._record_errors()
+            if retry_failed:
+                failed = self.errors.lookup(changes.select(CHANGE))
+                due_again = {"attempts": F.lit(0), "retry_at": F.lit(0)}
+                self.outcomes.upsert(failed.withColumns(due_again))
+            pending, due = self._pending(changes)
+            while due is not None and self._wait_until(due, has_news):
+                with scratch(self._spark) as store:
+                    self.outcomes.upsert(store(deliver_alerts(pending, self._courier, self._lanes)))
+                self._record_errors()
+                pending, due = self._pending(changes)
+                if has_news():
+                    break
+            if due is not None or not self._backlog.read().isEmpty():
+                self._backlog.replace(pending.select(_SENT.names))
+
+    def resend_failed(self, changelog: DataFrame) -> None:
+        """Send what the `errors` table holds again, unless a later change has replaced it."""
+        self._record_errors()
+        failed = self.errors.read().select(CHANGE)
+        oldest = failed.agg(F.min("alert_version")).first()[0]
+        since = _named(changelog.where(F.col(VERSION) >= oldest)).join(failed, PAIR, "left_semi")
+        last = since.groupBy(PAIR).agg(F.max_by(F.struct("*"), F.struct(*CHANGE)).alias("entry"))
+        self.deliver(last.select("entry.*").join(failed, CHANGE, "left_semi"), retry_failed=True)
+
+    def _pending(self, changes: DataFrame) -> tuple[DataFrame, float | None]:
+        """The unsettled changes, and the time from which the first can be sent, if there is any."""
+        known = self.outcomes.lookup(changes.select(CHANGE)).select(*CHANGE, "attempts", "retry_at")
+        pending = changes.join(known, CHANGE, "left").where("attempts IS NULL OR retry_at >= 0")
+        pairs = pending.groupBy(PAIR).agg(F.coalesce(F.max("retry_at"), F.lit(0)).alias("due"))
+        return pending, pairs.agg(F.min("due")).first()[0]
+
+    def _wait_until(self, due: float, has_news: Callable[[], bool]) -> bool:
+        """Wait for a time, and say whether it came before any news."""
+        clock = self._courier.transport
+        while clock.now() < due:
+            if has_news():
+                return False
+            clock.wait(_POLL_SECONDS)
+        return True
+
+    def _record_errors(self) -> None:
+        """Errors come from the stored outcomes, so a stop between the two writes loses none."""
         for version in range(self.errors.version + 1, self.outcomes.version + 1):
             outcomes = self.outcomes.changelog(version, version).select(OUTCOMES.names)
-            self.errors.replace(delivery_errors(outcomes), version, outcomes.select(CHANGE))
+            settled = outcomes.where(F.col("retry_at").isNull()).select(CHANGE)
+            self.errors.replace(delivery_errors(outcomes), version, settled)
 
 
 def run_deliver_alerts(
@@ -108,17 +179,17 @@ def run_deliver_alerts(
 ) -> DataFrame:
     """Notify purchasing of the standing alerts over HTTP, and return how each request ended.
 
-    A rerun on the same target sends only alerts that are new or have changed, and failed ones if
-    `retry_failed`. Without an `endpoint`, the run is a rehearsal against a stand-in that fails some
-    requests on purpose.
+    A rerun on the same target sends only alerts that are new, changed or left over from a stop, and
+    failed ones if `retry_failed`. A stream's target is refused. Without an `endpoint`, the run is a
+    rehearsal against a stand-in that fails some requests on purpose.
     """
     target = target or new_folder(spark, "deliveries")
+    claim(spark, target, "deliver_alerts")
     outbox = Outbox(spark, target, courier_for(endpoint, FlakyReceiver()))
     alerts = KeyedTable(spark, f"{target}/alerts", ALERTS, PAIR)
     alerts.replace(low_stock_alerts(on_hand(*read_export(spark, source))))
 
     standing = alerts.live_entries()
     outbox.deliver(standing, retry_failed)
-    changes = standing.select(F.col(VERSION).alias("alert_version"), *PAIR)
-    settled = outbox.outcomes.read().join(changes, CHANGE, "left_semi")
-    return settled.drop("alert_version", "payload")
+    settled = outbox.outcomes.read().join(_named(standing), CHANGE, "left_semi")
+    return settled.select(SETTLED_COLUMNS).drop("alert_version", "position", "payload")

@@ -21,6 +21,7 @@ def struct(*parts: StructType, **columns: DataType) -> StructType:
 
 # Stock and alerts are kept per site and SKU, which this library calls a pair.
 PAIR = ["warehouse_code", "sku"]
+BY_SKU = ["sku", "warehouse_code"]
 # The finest balance is that of one product in one bin. It does not depend on master data.
 BIN_KEY = ["product_id", "location_id"]
 

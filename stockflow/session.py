@@ -81,6 +81,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in files.globStatus(path) or []]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    files, path = _located(spark, folder)
+    files.mkdirs(path)
+
+
+def rename(spark: SparkSession, folder: str, new_name: str) -> None:
+    """Give a folder another path, at which there must be nothing yet."""
+    (files, old), (_, new) = _located(spark, folder), _located(spark, new_name)
+    if files.exists(new) or not files.rename(old, new):
+        raise OSError(f"cannot rename {folder} to {new_name}")
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

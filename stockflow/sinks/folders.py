@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.session import glob
+from stockflow.session import glob, make_folder
 
 _MARKER = "_SUCCESS"
 _VERSIONS = re.compile(r".*/v(\d+)-(\d+)-[0-9a-f]+")
@@ -40,11 +40,22 @@ def complete_folders(spark: SparkSession, root: str, name: str = "v*") -> list[F
 
 
 def write_folder(
-    rows: DataFrame, root: str, first: int, last: int, partition_by: Sequence[str] = ()
+    rows: DataFrame, root: str, first: int, last: int, partition_by: Sequence[str] = (), **options
 ) -> Folder:
-    """Write `rows` to a new folder under `root`."""
+    """Write `rows` to a new folder under `root`, with any `options` of the Parquet writer."""
     name = f"v{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(f"{root}/{name}")
+    writer.options(**options).partitionBy(*partition_by).parquet(f"{root}/{name}")
     (folder,) = complete_folders(rows.sparkSession, root, name)
     return folder
+
+
+def claim(spark: SparkSession, target: str, owner: str) -> None:
+    """Mark a target as belonging to one kind of job, and refuse one that belongs to another.
+
+    Two kinds of job number their versions differently, and would take each other's for their own.
+    """
+    for mark in glob(spark, f"{target}/_owner-*"):
+        if (other := mark.rpartition("/_owner-")[2]) != owner:
+            raise ValueError(f"{target} is the target of another kind of job: {other}")
+    make_folder(spark, f"{target}/_owner-{owner}")

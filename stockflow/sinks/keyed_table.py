@@ -6,16 +6,17 @@
 Writing a version that exists does nothing, which makes a replayed micro-batch harmless.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from stockflow.operators.changelog import TOMBSTONE, changes_between, latest
+from stockflow.operators.changelog import TOMBSTONE, changes_between, latest, union_all
 from stockflow.schemas import LONG, struct
-from stockflow.session import materialize
 from stockflow.sinks.folders import Folder, complete_folders, write_folder
+from stockflow.sinks.key_ranges import key_ranges
 
 DEFAULT_BUCKETS = 6
 VERSION = "version"
@@ -25,6 +26,9 @@ BUCKET = "bucket"
 # row is rewritten only a logarithmic number of times.
 MERGE_WIDTH = 8
 
+# Parquet skips pages by their statistics, so looking up a key costs about this many rows.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 128}
+
 
 def bucket_of(keys: Sequence[Column | str], buckets: int) -> Column:
     """The number, from 0, of the bucket that a key belongs to."""
@@ -45,6 +49,9 @@ class KeyedTable:
     Keys are never null and come first. A key always lies in the same one of `buckets` buckets,
     chosen by the hash of `bucket_by`, which defaults to all key columns. Folders name the number of
     buckets that they were written with, so a handle with another number still finds every key.
+
+    Rows are sorted by their keys, taken in the order of `order_by` if that is given. `start_merge`
+    runs the merges that fall due: at once, unless it is replaced.
     """
 
     def __init__(
@@ -55,6 +62,7 @@ class KeyedTable:
         keys: Sequence[str],
         buckets: int = DEFAULT_BUCKETS,
         bucket_by: Sequence[Column | str] = (),
+        order_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -62,6 +70,8 @@ class KeyedTable:
         self.schema = struct(StructType([schema[key] for key in keys]), schema)
         self._log_schema = struct(self.schema, **{TOMBSTONE: BooleanType(), VERSION: LONG})
         self._bucket = bucket_of(bucket_by or keys, buckets)
+        self._order = list(order_by or keys)
+        self.start_merge: Callable[[Callable[[], None]], None] = lambda merge: merge()
         self._bucket_name = f"{BUCKET}_of_{buckets}"
         self._folders = complete_folders(spark, f"{path}/{{changes,merged}}")
 
@@ -82,7 +92,8 @@ class KeyedTable:
             tombstone = F.col(TOMBSTONE) if TOMBSTONE in changes.columns else F.lit(False)
             entries = changes.withColumns({TOMBSTONE: tombstone, VERSION: F.lit(version)})
             self._write(entries, "changes", version, version)
-        self._merge_if_due()
+        if (self.version + 1) % MERGE_WIDTH == 0:
+            self.start_merge(partial(self._merge, self.version))
         return version
 
     def replace(
@@ -111,35 +122,35 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The live rows that match a row of `wanted`, now or as of `version`.
 
-        `wanted` holds some of the key columns and is evaluated twice. Only row groups within the
-        range of its first column are read and, if it holds whole keys, only their buckets.
+        `wanted` holds some of the key columns, and is evaluated several times if it has many rows.
+        Only the pages that may hold them are read and, if it has whole keys, only their buckets.
         """
         folders = [folder for folder in self._cover(version) if folder.partitions]
         if not folders:
             return self.read(-1)
         # A key's hash depends on its type.
         wanted = wanted.to(StructType([self.schema[name] for name in wanted.columns]))
-        leading = wanted.columns[0]
         has_whole_keys = set(wanted.columns) == set(self.keys)
-        low, high, buckets = wanted.agg(
-            F.min(leading).cast("string"),
-            F.max(leading).cast("string"),
-            F.collect_set(self._bucket) if has_whole_keys else F.lit(None),
-        ).first()
-        if low is None:
+        bucket = self._bucket if has_whole_keys else F.lit(None).cast("int")
+        ranges = key_ranges(wanted, bucket)
+        if not ranges.conditions:
             return self.read(-1)
-        bounds = (F.lit(bound).cast(self.schema[leading].dataType) for bound in (low, high))
-        entries = self._scan(folders, buckets).where(F.col(leading).between(*bounds))
-        entries = entries.join(wanted, wanted.columns, "left_semi")
+        entries = union_all(
+            self._scan(folders, number).where(condition & bucket.eqNullSafe(number))
+            for number, condition in ranges.conditions.items()
+        )
+        if not ranges.are_exact:
+            entries = entries.join(wanted, wanted.columns, "left_semi")
         return self._live(latest(entries, self.keys, VERSION) if folders[1:] else entries)
 
-    def search(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """Like `lookup`, by any columns. This costs a scan of those columns and of the keys."""
-        # Stored, both sets have true sizes, so Spark can broadcast them and not shuffle the table.
-        wanted = materialize(wanted)
-        ever_matched = self._scan(self._cover(version)).join(wanted, wanted.columns, "left_semi")
-        rows = self.lookup(materialize(ever_matched.select(self.keys).distinct()), version)
-        return rows.join(wanted, wanted.columns, "left_semi")
+    def has_changes(self, version: int) -> bool:
+        """Whether a version stored any upsert or tombstone."""
+        return any(f.partitions for f in self._folders if f.first == f.last == version)
+
+    def last_change(self) -> int:
+        """The newest version that stored anything, or -1."""
+        changes = (f.last for f in self._folders if f.first == f.last and f.partitions)
+        return max(changes, default=-1)
 
     def changelog(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The upserts and tombstones of the versions from `first` to `last`."""
@@ -171,16 +182,16 @@ class KeyedTable:
             raise FileNotFoundError(f"{self.path} lacks version {limit}")
         return cover
 
-    def _scan(self, folders: list[Folder], buckets: list[int] | None = None) -> DataFrame:
-        """All entries of `folders`, or of some buckets in them, in one scan."""
-        if buckets is None:
+    def _scan(self, folders: list[Folder], bucket: int | None = None) -> DataFrame:
+        """All entries of `folders`, or of one bucket in them, in one scan."""
+        if bucket is None:
             paths = [folder.path for folder in folders if folder.partitions]
         else:
             paths = [
-                f"{folder.path}/{name}={bucket}"
+                f"{folder.path}/{name}={number}"
                 for folder in folders
-                for name, bucket in (partition.split("=") for partition in folder.partitions)
-                if name != self._bucket_name or int(bucket) in buckets
+                for name, number in (partition.split("=") for partition in folder.partitions)
+                if name != self._bucket_name or int(number) == bucket
             ]
         if paths:
             reader = self.spark.read.schema(self._log_schema)
@@ -204,13 +215,17 @@ class KeyedTable:
         columns = [F.col(field.name).cast(field.dataType) for field in self._log_schema]
         bucket = self._bucket_name
         rows = entries.select(columns).withColumn(bucket, self._bucket)
-        rows = rows.sortWithinPartitions(bucket, *self.keys)
-        self._folders.append(write_folder(rows, f"{self.path}/{area}", first, last, [bucket]))
-
-    def _merge_if_due(self) -> None:
-        versions, span = self.version + 1, 1
+        if first == 0 or first < last:
+            # A large folder is sorted across its files too, so that a key is in just one of them.
+            rows = rows.repartitionByRange(bucket, *self._order)
+        rows = rows.sortWithinPartitions(bucket, *self._order)
+        root = f"{self.path}/{area}"
+        self._folders.append(write_folder(rows, root, first, last, [bucket], **_SMALL_PAGES))
+
+    def _merge(self, last: int) -> None:
+        versions, span = last + 1, 1
         while versions % (span * MERGE_WIDTH) == 0:
             span *= MERGE_WIDTH
-        folders = [folder for folder in self._cover(None) if folder.first >= versions - span]
+        folders = [folder for folder in self._cover(last) if folder.first >= versions - span]
         if len(folders) > 1:
-            self._write(self._net(folders), "merged", folders[0].first, self.version)
+            self._write(self._net(folders), "merged", folders[0].first, last)

@@ -17,7 +17,8 @@ BATCH_BYTES_PER_CORE = 1024**3
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """A table as it is now."""
-    return spark.read.schema(TABLES[table]).parquet(f"{source}/{table}.parquet")
+    schema = TABLES[table]
+    return spark.read.schema(schema).parquet(f"{source}/{table}.parquet").selectExpr(*schema.names)
 
 
 def write_table(rows: DataFrame, source: str, table: str) -> None:
@@ -52,11 +53,14 @@ def read_stream(
     spark: SparkSession, source: str, table: str, max_files: int | None = None, whole: bool = False
 ) -> DataFrame:
     """A table as a `file_stream`."""
-    # Only a path that is a pattern may name a single file as well as a folder.
-    pattern = f"{source}/{{{table}.parquet}}"
-    if not glob(spark, pattern):
+    path = f"{source}/{table}.parquet"
+    if not glob(spark, path):
         raise FileNotFoundError(f"{source} has no table {table}")
-    return file_stream(spark, TABLES[table], max_files, whole).parquet(pattern)
+    if not glob(spark, f"{path}/*"):
+        # Only a path that is a pattern may name a single file.
+        path = f"{source}/{{{table}.parquet}}"
+    schema = TABLES[table]
+    return file_stream(spark, schema, max_files, whole).parquet(path).select(schema.names)
 
 
 def inline_table(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Running totals over the append-only movement stream.
 
-Spark's state store sums movements by their ids, and the exported master tables are joined to those
-sums. A join inside the stream would send all rows of a hot product to one task.
+Movements are summed by the ids of their bin and product, and the exported master tables are joined
+to those sums. A join inside the stream would send all rows of a hot product to one task.
 
 Updates and deletes of movements are ignored here. `stockflow.streaming.inventory` follows them.
 """
@@ -9,24 +9,19 @@ Updates and deletes of movements are ignored here. `stockflow.streaming.inventor
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.movements import of_type, sum_where, units_out
-from stockflow.functions.times import (
-    MICROS_PER_MINUTE,
-    day_of,
-    epoch_micros,
-    floor_div,
-    from_epoch_micros,
-)
+from stockflow.functions.movements import of_type, units_out
+from stockflow.functions.times import MICROS_PER_MINUTE, day_of, epoch_micros, floor_div
 from stockflow.plans.ledger import velocity, windows_of
-from stockflow.plans.stock import bin_totals, stock_balance
-from stockflow.schemas import BIN_KEY, PAIR
+from stockflow.plans.stock import stock_balance
+from stockflow.schemas import BIN_KEY, BY_SKU, PAIR
 from stockflow.sinks.keyed_table import DEFAULT_BUCKETS
 from stockflow.sources.masters import Masters, read_masters
-from stockflow.streaming.job import CATCH_UP, Pace, StreamJob, View, whole_groups
-from stockflow.streaming.repeats import EVENT_TIME, new_movements
+from stockflow.streaming.facts import Facts
+from stockflow.streaming.job import CATCH_UP, Lookup, Pace, StreamJob, View
+from stockflow.streaming.repeats import new_movements
 
 
 def _skus(masters: Masters) -> DataFrame:
@@ -34,38 +29,37 @@ def _skus(masters: Masters) -> DataFrame:
 
 
 def stream_on_hand(changes: DataFrame, masters: Masters) -> View:
-    """Running stock per pair. Its totals never leave the state."""
+    """Running stock per pair."""
 
-    def scope(changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def scope(changed: DataFrame, _: Lookup) -> tuple[DataFrame, DataFrame]:
         skus = _skus(masters).join(changed, "product_id", "left_semi").select("sku").distinct()
         return _skus(masters).join(skus, "sku").select("product_id"), skus
 
+    rows = new_movements(changes, *BIN_KEY, F.col("qty").cast("long"), "created_at")
     return View(
-        facts=bin_totals(new_movements(changes, [*BIN_KEY, "qty", "created_at"])),
-        fact_key=BIN_KEY,
+        facts=Facts(rows, BIN_KEY, {"qty": F.sum, "created_at": F.max}),
         build=lambda totals: stock_balance(masters.attach(totals)),
         key=PAIR,
         scope=scope,
+        order_by=BY_SKU,
     )
 
 
-def _shipments(changes: DataFrame) -> DataFrame:
-    return new_movements(changes.where(of_type("out")), [*BIN_KEY, "qty", "rowtime"])
+def _one_movement() -> Column:
+    return F.lit(1).cast("long").alias("movement_count")
 
 
-def _shipments_per_pane(changes: DataFrame, minutes: int) -> DataFrame:
-    """Running shipments per bin and tumbling pane, whose start is their `time`."""
-    if EVENT_TIME in changes.columns:
-        time, start = EVENT_TIME, from_epoch_micros(F.unix_micros("window.start"))
-    else:
-        time, start = "rowtime", F.col("window.start")
-    return (
-        _shipments(changes)
-        .groupBy(windows_of(time, minutes), *BIN_KEY)
-        .agg(F.sum(units_out()).alias("qty_shipped"), F.count("*").alias("movement_count"))
-        .withColumn("time", start)
-        .drop("window")
+def _shipments_per(changes: DataFrame, name: str, period: Column) -> Facts:
+    shipped = units_out().alias("qty_shipped")
+    rows = new_movements(
+        changes.where(of_type("out")), period.alias(name), *BIN_KEY, shipped, _one_movement()
     )
+    return Facts(rows, [name, *BIN_KEY], {"qty_shipped": F.sum, "movement_count": F.sum})
+
+
+def shipments_per_pane(changes: DataFrame, minutes: int) -> Facts:
+    """Shipments per bin and tumbling pane of publishing time, whose start is their `time`."""
+    return _shipments_per(changes, "time", windows_of("rowtime", minutes)["start"])
 
 
 def stream_velocity(
@@ -73,13 +67,13 @@ def stream_velocity(
 ) -> View:
     """Running shipments per window of publishing time and pair.
 
-    Sliding windows share the panes that they are made of, so a movement enters the state only once.
-    A late row revises its own windows. Panes behind a watermark are closed and leave the state.
+    Sliding windows share the panes that they are made of, so a movement is stored only once. A
+    late row revises its own windows.
     """
     pane_minutes = math.gcd(size_minutes, slide_minutes or size_minutes)
     pane = F.lit(dt.timedelta(minutes=pane_minutes))
 
-    def scope(changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def scope(changed: DataFrame, _: Lookup) -> tuple[DataFrame, DataFrame]:
         windows = (
             changed.join(_skus(masters), "product_id")
             .select(windows_of("time", size_minutes, slide_minutes), "sku")
@@ -90,11 +84,11 @@ def stream_velocity(
         return needed, windows.select(F.col("window.start").alias("window_start"), "sku")
 
     return View(
-        facts=_shipments_per_pane(changes, pane_minutes),
-        fact_key=["time", *BIN_KEY],
+        facts=shipments_per_pane(changes, pane_minutes),
         build=lambda panes: velocity(panes, masters, size_minutes, slide_minutes),
         key=["window_start", *PAIR],
         scope=scope,
+        order_by=["window_start", *BY_SKU],
     )
 
 
@@ -115,32 +109,42 @@ def top_movers(shipments: DataFrame, masters: Masters, count: int) -> DataFrame:
 
 
 def stream_top_movers(changes: DataFrame, masters: Masters, count: int = 10) -> View:
-    """The ranking of each day of publishing time. A late row revises its own day."""
-    per_day = _shipments(changes).groupBy(day_of("rowtime").alias("ship_date"), *BIN_KEY)
+    """The ranking of each day of publishing time. A late row revises its own day and site."""
+    sites = masters.warehouses.selectExpr("id AS warehouse_id", "code AS warehouse_code")
+    bins = masters.locations.selectExpr("id AS location_id", "warehouse_id")
+    bins = bins.join(sites, "warehouse_id")
+
+    def scope(changed: DataFrame, _: Lookup) -> tuple[DataFrame, DataFrame]:
+        lists = changed.join(bins, "location_id").select("ship_date", "warehouse_code").distinct()
+        return lists.join(bins, "warehouse_code").select("ship_date", "location_id"), lists
+
+    per_day = _shipments_per(changes, "ship_date", day_of("rowtime"))
     return View(
-        facts=per_day.agg(F.sum(units_out()).alias("qty_shipped")),
-        fact_key=["ship_date", *BIN_KEY],
+        facts=per_day._replace(key=["ship_date", "location_id", "product_id"]),
         build=lambda shipments: top_movers(shipments, masters, count),
         key=["ship_date", "warehouse_code", "site_rank"],
-        scope=whole_groups("ship_date"),
+        scope=scope,
     )
 
 
-def operator_activity(changes: DataFrame, gap_minutes: int) -> DataFrame:
-    """Running totals per operator and slot of time. A slot is too short to hold a session break."""
-    dated = changes.where(F.col("created_at").isNotNull())
-    slot = floor_div(epoch_micros("created_at"), gap_minutes * MICROS_PER_MINUTE)
-    return (
-        new_movements(dated, ["user_id", "created_at", "type", "qty"])
-        .groupBy("user_id", slot.alias("slot"))
-        .agg(
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-            F.count("*").alias("movement_count"),
-            sum_where(of_type("out"), units_out()).alias("qty_shipped"),
-            F.count_if(of_type("adjust")).alias("adjustments"),
-        )
+def _slot(time: str, gap_minutes: int) -> Column:
+    return floor_div(epoch_micros(time), gap_minutes * MICROS_PER_MINUTE)
+
+
+def operator_activity(changes: DataFrame, gap_minutes: int) -> Facts:
+    """Totals per operator and slot of time. A slot is too short to hold a session break."""
+    rows = new_movements(
+        changes.where(F.col("created_at").isNotNull()),
+        "user_id",
+        _slot("created_at", gap_minutes).alias("slot"),
+        F.col("created_at").alias("first_at"),
+        F.col("created_at").alias("last_at"),
+        _one_movement(),
+        F.when(of_type("out"), units_out()).otherwise(0).alias("qty_shipped"),
+        of_type("adjust").cast("long").alias("adjustments"),
     )
+    sums = dict.fromkeys(["movement_count", "qty_shipped", "adjustments"], F.sum)
+    return Facts(rows, ["user_id", "slot"], {"first_at": F.min, "last_at": F.max, **sums})
 
 
 def operator_sessions(activity: DataFrame, gap_minutes: int) -> DataFrame:
@@ -168,13 +172,27 @@ def stream_operator_sessions(changes: DataFrame, gap_minutes: int = 30) -> View:
     """Sessions that are visible while they last and that any late posting can still extend.
 
     Spark's session windows offer that only by writing out all sessions with every micro-batch.
+    Here a batch rebuilds just the sessions that reach into or border on a slot that it changed.
     """
+
+    def scope(changed: DataFrame, stored: Lookup) -> tuple[DataFrame, DataFrame]:
+        first, last = _slot("first_at", gap_minutes), _slot("last_at", gap_minutes)
+        slots = changed.select("user_id", "slot")
+        nearby = (
+            stored(slots.select("user_id").distinct())
+            .withColumn("slot", F.explode(F.sequence(first - 1, last + 1)))
+            .join(slots, slots.columns, "left_semi")
+            .select("user_id", "first_at", "last_at")
+            .distinct()
+        )
+        needed = slots.union(nearby.select("user_id", F.explode(F.sequence(first, last))))
+        return needed, nearby.drop("last_at").union(changed.select("user_id", "first_at"))
+
     return View(
         facts=operator_activity(changes, gap_minutes),
-        fact_key=["user_id", "slot"],
         build=lambda activity: operator_sessions(activity, gap_minutes),
         key=["user_id", "first_at"],
-        scope=whole_groups("user_id"),
+        scope=scope,
     )
 
 
@@ -188,7 +206,7 @@ def run_stream_on_hand(
 ) -> DataFrame:
     """Add new movements to a stock table, so that dashboards need not sum the ledger."""
     job = StreamJob(spark, source, target, progress, pace)
-    stock = stream_on_hand(job.movements(), read_masters(spark, source))
+    stock = stream_on_hand(job.read("movement_changes"), read_masters(spark, source))
     return job.maintain("stock", stock, buckets)
 
 
@@ -204,7 +222,7 @@ def run_stream_velocity(
     """Show how fast each pair is shipping right now, hour by hour."""
     job = StreamJob(spark, source, target, progress, pace)
     masters = read_masters(spark, source)
-    windows = stream_velocity(job.movements(), masters, size_minutes, slide_minutes)
+    windows = stream_velocity(job.read("movement_changes"), masters, size_minutes, slide_minutes)
     return job.maintain("velocity", windows)
 
 
@@ -230,7 +248,7 @@ def run_stream_top_movers(
 ) -> DataFrame:
     """Keep a daily leaderboard of SKUs for each site."""
     job = StreamJob(spark, source, target, progress, pace)
-    ranking = stream_top_movers(job.movements(), read_masters(spark, source), count)
+    ranking = stream_top_movers(job.read("movement_changes"), read_masters(spark, source), count)
     return job.maintain("top_movers", ranking)
 
 
@@ -244,5 +262,5 @@ def run_stream_operator_sessions(
 ) -> DataFrame:
     """Follow when operators are at work. A late posting may join two of their sessions."""
     job = StreamJob(spark, source, target, progress, pace)
-    sessions = stream_operator_sessions(job.movements(), gap_minutes)
+    sessions = stream_operator_sessions(job.read("movement_changes"), gap_minutes)
     return job.maintain("sessions", sessions)

@@ -1,11 +1,10 @@
-"""Publishing one flat change topic per captured table: its snapshot, then its log."""
+"""Publishing one topic per captured table, flat or framed: its snapshot, then its log."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stockflow.cdc.envelopes import (
     FEED,
@@ -17,13 +16,24 @@ from stockflow.cdc.envelopes import (
     unwrap_envelope,
 )
 from stockflow.cdc.snapshot import Handover, read_handover
+from stockflow.functions.times import from_epoch_millis, instant
+from stockflow.operators.changelog import union_all
+from stockflow.operators.numbering import numbered
 from stockflow.periods import EXPORT_TIME
-from stockflow.schemas import SOURCE_TABLES, TOPIC_PREFIX
-from stockflow.sources.tables import file_stream, read_stream
+from stockflow.records.catalog import registered_topic
+from stockflow.records.encoding import encode_fitting_records
+from stockflow.schemas import LONG, SOURCE_TABLES, TABLES, TEXT, TOPIC_PREFIX, struct, topic_name
+from stockflow.session import scratch
+from stockflow.sinks.batch_log import BatchLog
+from stockflow.sources.tables import read_stream, read_table
 from stockflow.streaming.job import CATCH_UP, Pace, StreamJob
-from stockflow.streaming.repeats import once_per
+from stockflow.streaming.repeats import SeenPositions
 
-TOPICS = "topics"
+_CAPTURED = struct(FEED, fault=TEXT, envelope=TEXT)
+_RECORDS = struct(TABLES["topic_records"], lsn=LONG, id=LONG)
+_LOWEST_POSITION = -(2**63)
+# The start of the year 10000, in epoch milliseconds.
+_END_OF_CALENDAR = 253_402_300_800_000
 
 
 def dead_letter_topic(prefix: str) -> str:
@@ -32,57 +42,134 @@ def dead_letter_topic(prefix: str) -> str:
 
 
 def captured_log(envelopes: DataFrame, tables: Sequence[str], prefix: str) -> DataFrame:
-    """A stream of envelopes as flat changes by topic, each position once.
+    """Envelopes as flat changes by topic, each with its `lsn`.
 
     An unusable envelope goes to the dead letter topic with its `fault`, and whole as JSON.
     """
-    routed = once_per(route_tables(envelopes, tables, prefix), "lsn")
     is_faulty = envelope_fault().isNotNull()
     topic = F.when(is_faulty, dead_letter_topic(prefix)).otherwise(F.col("topic"))
     precise_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     whole = F.to_json(F.struct(*envelopes.columns), precise_times)
     return unwrap_envelope(
-        routed.withColumn("topic", topic),
+        route_tables(envelopes, tables, prefix).withColumn("topic", topic),
         tables,
+        F.col("lsn"),
         envelope_fault().alias("fault"),
         F.when(is_faulty, whole).alias("envelope"),
     )
 
 
-def capture_changes(
+def _capture(
     job: StreamJob,
     handover: Handover,
-    tables: Sequence[str] = SOURCE_TABLES,
-    prefix: str = TOPIC_PREFIX,
+    tables: Sequence[str],
+    prefix: str,
+    publish: Callable[[DataFrame, int], None],
+    outputs: Sequence[BatchLog],
 ) -> None:
-    """Start publishing a snapshot, and the job's change log after it, to `<target>/topics`.
+    """Start passing batches of changes to `publish`, each log position once.
 
-    The whole snapshot is committed together with the first micro-batch of the log. A restart never
-    takes another, even if the export has been replaced since.
+    The first batch holds the whole snapshot too. A restart never takes another, even if the export
+    has been replaced since.
     """
     envelopes = job.read("change_envelopes")
     if handover.position is not None:
         envelopes = envelopes.where(F.col("lsn") > handover.position)
-    is_first_run = F.lit(not job.has_committed(TOPICS))
+    seen = SeenPositions(job.spark, f"{job.target}/log_positions")
 
     def snapshot(table: str) -> DataFrame:
-        rows = read_stream(job.spark, handover.export, table, whole=True).where(is_first_run)
+        rows = read_table(job.spark, handover.export, table)
         return initial_snapshot(rows, table, handover.taken_at, prefix)
 
-    feed = change_feed(map(snapshot, sorted(set(tables))), captured_log(envelopes, tables, prefix))
-    job.append(TOPICS, feed, partition_by=["topic"])
+    def handle(batch: DataFrame, version: int) -> None:
+        snapshots = map(snapshot, sorted(set(tables))) if version == 0 else ()
+        with seen.first_arrivals(batch, version) as fresh:
+            publish(change_feed(snapshots, fresh), version)
+
+    # The export adds no rows here, but its files start the first batch even if the log has none.
+    starter = read_stream(job.spark, handover.export, tables[0], whole=True).select("id")
+    stream = union_all([captured_log(envelopes, tables, prefix), starter.where(F.lit(False))])
+    job.each_batch("capture", stream, handle, [seen.table, *outputs])
+
+
+def flat_topics(spark: SparkSession, target: str) -> BatchLog:
+    """The flat topics that a capture job publishes under `target`."""
+    return BatchLog(spark, f"{target}/topics", _CAPTURED, ["topic"])
+
+
+def capture_changes(
+    job: StreamJob,
+    handover: Handover,
+    tables: Sequence[str] = SOURCE_TABLES,
+    prefix: str = TOPIC_PREFIX,
+) -> None:
+    """Start publishing a snapshot, and the job's change log after it, to `<target>/topics`."""
+    topics = flat_topics(job.spark, job.target)
+    _capture(job, handover, tables, prefix, topics.append, [topics])
 
 
 def follow_topics(spark: SparkSession, target: str, max_files: int | None = None) -> DataFrame:
-    """The topics that a capture job publishes under `target`, as one stream.
+    """The flat topics under `target` as one stream.
 
     Snapshot rows get the lowest possible position, to precede even a log that starts below zero.
     """
-    # A partition column must come last, in case the stream starts before there is a partition.
-    schema = StructType(sorted(FEED, key=lambda field: field.name == "topic"))
-    topics = file_stream(spark, schema, max_files).parquet(f"{target}/{TOPICS}")
     is_snapshot = (F.col("__op") == "r") & (F.col("__seq") == SNAPSHOT_SEQ)
-    return topics.withColumn("__seq", F.when(is_snapshot, -(2**63)).otherwise(F.col("__seq")))
+    position = F.when(is_snapshot, _LOWEST_POSITION).otherwise(F.col("__seq"))
+    return flat_topics(spark, target).follow(max_files).withColumn("__seq", position)
+
+
+def capture_to_records(
+    job: StreamJob,
+    handover: Handover,
+    registry: str,
+    tables: Sequence[str] = SOURCE_TABLES,
+    prefix: str = TOPIC_PREFIX,
+) -> BatchLog:
+    """Start publishing the same as framed messages, under a `registry` folder's newest schemas.
+
+    The target becomes a source folder with the tables `topic_records` and `schema_registry`. A
+    message's offset is its log position, and the snapshot is numbered up from the lowest one. Its
+    time is that of its commit or, without a valid one, of the snapshot. What yields no message goes
+    to `<target>/set_aside` with its `fault`.
+    """
+    spark = job.spark
+    records = BatchLog(spark, f"{job.target}/topic_records.parquet", _RECORDS, ["topic"])
+    set_aside = BatchLog(spark, f"{job.target}/set_aside", _CAPTURED)
+    schemas = BatchLog(spark, f"{job.target}/schema_registry.parquet", TABLES["schema_registry"])
+    millis = F.col("__source_ts_ms")
+    committed = F.when(millis.between(0, _END_OF_CALENDAR), from_epoch_millis(millis))
+
+    def framed(feed: DataFrame, registered: DataFrame, name: str) -> DataFrame:
+        rows = feed.where(F.col("topic") == name)
+        try:
+            encoded = encode_fitting_records(rows, registered_topic(name, registered))
+        except (LookupError, ValueError):
+            return rows.withColumn("fault", F.lit("no_schema"))
+        misfits = F.col("key_b64").isNull() | F.col("value_b64").isNull()
+        return encoded.withColumn("fault", F.when(misfits, "unencodable"))
+
+    def publish(feed: DataFrame, version: int) -> None:
+        registered = read_table(spark, registry, "schema_registry")
+        if not (new := registered.join(schemas.read(), "schema_id", "left_anti")).isEmpty():
+            schemas.append(new, schemas.version + 1)
+        topics = [framed(feed, registered, topic_name(table, prefix)) for table in set(tables)]
+        with scratch(spark) as store:
+            rows = union_all([*topics, feed.dropna(subset="fault")])
+            rows = store(rows.to(struct(_CAPTURED, _RECORDS)))
+            set_aside.append(rows.dropna(subset="fault"), version)
+            messages = rows.where(F.col("fault").isNull())
+            logged = messages.dropna(subset="lsn").withColumn("msg_offset", F.col("lsn"))
+            exported, _ = numbered(
+                messages.where(F.col("lsn").isNull()).withColumn("row", F.struct("topic", "id")),
+                "row",
+                "msg_offset",
+                start=_LOWEST_POSITION,
+            )
+            rowtime = F.coalesce(committed, instant(handover.taken_at))
+            records.append(union_all([logged, exported]).withColumn("rowtime", rowtime), version)
+
+    _capture(job, handover, tables, prefix, publish, [records, set_aside])
+    return records
 
 
 def starting_point(job: StreamJob, exported_at: dt.datetime, snapshot: str | None) -> Handover:
@@ -109,4 +196,26 @@ def run_capture_changes(
     """
     job = StreamJob(spark, source, target, progress, pace)
     capture_changes(job, starting_point(job, exported_at, snapshot), tables, prefix)
-    return job.appended(TOPICS, FEED).where(F.col("topic") != dead_letter_topic(prefix))
+    job.wait()
+    published = flat_topics(spark, job.target).read().select(FEED.names)
+    return published.where(F.col("topic") != dead_letter_topic(prefix))
+
+
+def run_capture_to_records(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    progress: str | None = None,
+    pace: Pace = CATCH_UP,
+    tables: Sequence[str] = SOURCE_TABLES,
+    prefix: str = TOPIC_PREFIX,
+    registry: str | None = None,
+    exported_at: dt.datetime = EXPORT_TIME,
+    snapshot: str | None = None,
+) -> DataFrame:
+    """Turn the export and the change log into framed topics, for the raw-message jobs to read."""
+    job = StreamJob(spark, source, target, progress, pace)
+    handover = starting_point(job, exported_at, snapshot)
+    records = capture_to_records(job, handover, registry or source, tables, prefix)
+    job.wait()
+    return records.read().select("topic", "lsn", "id", "msg_offset", "key_b64", "value_b64")

@@ -1,27 +1,19 @@
 """What all streaming jobs share: their folders, their pace, and sinks that tolerate a replay."""
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.session import cached, default_settings, glob, is_local, new_folder
+from stockflow.sinks.batch_log import BatchLog
+from stockflow.sinks.folders import claim
 from stockflow.sinks.keyed_table import KeyedTable
 from stockflow.sources.tables import read_stream
-from stockflow.streaming.repeats import with_watermark
-
-# State outgrows the heap, so it goes to RocksDB unless the session says otherwise.
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+from stockflow.streaming.facts import Facts, StoredFacts
 
 
 @dataclass(frozen=True)
@@ -29,43 +21,40 @@ class Pace:
     """How a stream runs.
 
     `every` is a trigger interval such as '5 seconds'. Without it the stream stops once it has
-    caught up. `max_files` limits the files per source in a micro-batch.
-
-    By default no row is too late, so jobs on the append-only stream remember every position. A
-    `lateness` such as '30 days' bounds their state, and drops movements published further back.
+    caught up. `max_files` limits the files per source in a micro-batch. No row is ever too late.
     """
 
     every: str | None = None
     max_files: int | None = None
-    lateness: str | None = None
 
 
 CATCH_UP = Pace()
 
-Scope = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+Lookup = Callable[[DataFrame], DataFrame]
+Scope = Callable[[DataFrame, Lookup], tuple[DataFrame, DataFrame]]
 
 
 @dataclass(frozen=True)
 class View:
-    """A result that is built in two steps: first by a streaming query, then by a batch one.
+    """A result that is built in two steps: facts that a stream adds up, then a batch query.
 
-    `facts` is a stream of rows, each of which replaces the last with the same `fact_key`. `build`
-    turns facts into results with a unique `key`. It can do what a stream cannot: rank, take rows
-    back, and split the hot keys of its joins. `scope` keeps it incremental. Given changed facts, it
-    returns key columns of the facts that are needed again and of the results that are affected.
+    `build` turns facts into results with a unique `key`. It can do what a stream cannot: rank, take
+    rows back, and split the hot keys of its joins. `scope` keeps it incremental. Given changed
+    facts and a lookup of the results so far, it returns key columns of the facts that are needed
+    again and of the results that are affected. Both keys should begin with those columns.
     """
 
-    facts: DataFrame
-    fact_key: Sequence[str]
+    facts: Facts
     build: Callable[[DataFrame], DataFrame]
     key: Sequence[str]
     scope: Scope
+    order_by: Sequence[str] = ()
 
 
 def whole_groups(*group: str) -> Scope:
     """The scope of a view that builds each group's results from that group's facts alone."""
 
-    def scope(changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def scope(changed: DataFrame, _: Lookup) -> tuple[DataFrame, DataFrame]:
         touched = changed.select(*group).distinct()
         return touched, touched
 
@@ -84,117 +73,100 @@ class StreamJob:
         self.progress = progress or f"{self.target}/progress"
         self.pace = pace
         self._queries: list[StreamingQuery] = []
+        self._upkeep = ThreadPoolExecutor(1)
+        self._merges: list[Future] = []
+        claim(spark, self.target, "stream")
 
-    def read(self, table: str) -> DataFrame:
-        """A source table as a stream."""
-        return read_stream(self.spark, self.source, table, self.pace.max_files)
-
-    def movements(self) -> DataFrame:
-        """The stream of movement changes, with a watermark if the job has a lateness."""
-        changes = self.read("movement_changes")
-        return with_watermark(changes, self.pace.lateness) if self.pace.lateness else changes
-
-    def has_committed(self, name: str) -> bool:
-        """Whether the query of this name has ever finished a micro-batch."""
-        return self._last_batch(f"{self.progress}/{name}/commits") >= 0
+    def read(self, table: str, whole: bool = False) -> DataFrame:
+        """A source table as a stream. With `whole`, only the pace's `max_files` limits a batch."""
+        max_files = self.pace.max_files
+        return read_stream(self.spark, self.source, table, max_files, whole and not max_files)
 
     def each_batch(
         self,
         name: str,
         stream: DataFrame,
         handle: Callable[[DataFrame, int], None],
-        versioned: KeyedTable | None = None,
+        tables: Sequence[KeyedTable | BatchLog] = (),
     ) -> None:
         """Pass every micro-batch and its number to `handle`, which must tolerate a replay.
 
-        `versioned` is a table whose versions are those numbers, to check that it fits the progress.
+        `tables` are all those whose versions are these numbers. Each must fit the progress. Their
+        merges run beside the stream, so that no batch has to wait for one.
         """
-        if versioned:
-            self._check_progress(name, versioned.path, versioned.version)
-        self._start(name, stream.writeStream.outputMode("update").foreachBatch(handle))
-
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Start appending a stream to the Parquet folder `<target>/<name>`, exactly once."""
-        path = f"{self.target}/{name}"
-        self._check_progress(name, path, self._last_batch(f"{path}/_spark_metadata"))
-        writer = rows.writeStream.format("parquet").option("path", path)
-        self._start(name, writer.partitionBy(*partition_by))
-
-    def appended(self, name: str, schema: StructType) -> DataFrame:
-        """Wait for the job, then return all rows that were ever appended under `name`."""
-        self.wait()
-        return self.spark.read.schema(schema).parquet(f"{self.target}/{name}").select(schema.names)
+        for table in tables:
+            self._check_progress(name, table)
+            if isinstance(table, KeyedTable):
+                table.start_merge = self._start_merge
+        trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(handle).queryName(f"{self.target}/{name}")
+        writer = writer.option("checkpointLocation", f"{self.progress}/{name}").trigger(**trigger)
+        # A query keeps the settings that it was started with. One machine needs no 200 partitions.
+        cores = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+        with default_settings(self.spark, cores if is_local(self.spark) else {}):
+            self._queries.append(writer.start())
+        # When only catching up, a query finishes first, so that the next one sees its output.
+        if not self.pace.every:
+            self._await(self._queries[-1:])
 
     def maintain(self, name: str, view: View, buckets: int = 1) -> DataFrame:
         """Keep the table `<target>/<name>` equal to a view of all facts so far; return its rows."""
         path = f"{self.target}/{name}"
-        facts = KeyedTable(self.spark, f"{path}_facts", view.facts.schema, view.fact_key, buckets=1)
-        shape = view.build(facts.read(-1))
-        results = KeyedTable(self.spark, path, shape.schema, view.key, buckets)
+        stored = StoredFacts(self.spark, path, view.facts)
+        facts, shape = stored.table, view.build(stored.table.read(-1))
+        results = KeyedTable(
+            self.spark, path, shape.schema, view.key, buckets, order_by=view.order_by
+        )
 
         def handle(batch: DataFrame, version: int) -> None:
-            upsert_sink(facts)(batch, version)
+            stored.add(batch, version)
             if version == 0:
                 results.upsert(view.build(facts.read(version)), version)
                 return
-            needed, affected = view.scope(facts.changelog(version, version))
+            needed, affected = view.scope(
+                facts.changelog(version, version), lambda keys: results.lookup(keys, version - 1)
+            )
             with cached(needed), cached(affected):
                 rebuilt = view.build(facts.lookup(needed, version))
                 rebuilt = rebuilt.join(affected, affected.columns, "left_semi")
                 results.replace(rebuilt, version, within=affected)
 
-        self.each_batch(name, view.facts, handle, facts)
+        self.each_batch(name, view.facts.rows, handle, [*stored.tables, results])
         self.wait()
         return results.read().select(shape.columns)
 
     def wait(self) -> None:
-        """Block until a query ends, then stop the others. A query's failure is raised."""
+        """Block until a query ends, then stop the others. A failure is raised."""
+        self._await(self._queries)
+
+    def stop(self) -> None:
+        """Stop all queries, and let merges end. A batch under way is replayed at the next start."""
+        for query in self._queries:
+            query.stop()
+        while self._merges:
+            self._merges.pop().result()
+
+    def _await(self, queries: list[StreamingQuery]) -> None:
         try:
-            while not any(query.awaitTermination(1) for query in self._queries):
+            while not any(query.awaitTermination(1) for query in queries):
                 pass
         finally:
             self.stop()
 
-    def stop(self) -> None:
-        """Stop all queries. A micro-batch that is under way is replayed at the next start."""
-        for query in self._queries:
-            query.stop()
+    def _start_merge(self, merge: Callable[[], None]) -> None:
+        """Queue a merge. The failure of an earlier one fails the batch."""
+        while self._merges and self._merges[0].done():
+            self._merges.pop(0).result()
+        self._merges.append(self._upkeep.submit(merge))
 
     def _last_batch(self, log: str) -> int:
         """The highest batch number in one of Spark's log folders, or -1."""
         names = (PurePosixPath(entry).stem for entry in glob(self.spark, f"{log}/*"))
         return max((int(name) for name in names if name.isdigit()), default=-1)
 
-    def _check_progress(self, name: str, path: str, last_written: int) -> None:
+    def _check_progress(self, name: str, table: KeyedTable | BatchLog) -> None:
         """Refuse output from other progress: batches would be missing or be taken for replays."""
         finished = self._last_batch(f"{self.progress}/{name}/commits")
         begun = self._last_batch(f"{self.progress}/{name}/offsets")
-        if not finished <= last_written <= begun:
-            raise ValueError(f"{path} was not written with progress {self.progress}")
-
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
-        """Start a query. When only catching up, finish it, so that the next one sees its output."""
-        trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.progress}/{name}").trigger(**trigger)
-        writer = writer.queryName(f"{self.target}/{name}")
-        settings = dict(_STATE_SETTINGS)
-        if is_local(self.spark):
-            # State is never coalesced, so one machine would keep 200 stores for each operator.
-            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
-        # A query keeps the settings that it was started with.
-        with default_settings(self.spark, settings):
-            self._queries.append(writer.start())
-        if not self.pace.every:
-            self._queries[-1].awaitTermination()
-
-
-def upsert_sink(table: KeyedTable) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function that stores each micro-batch as the version of its number."""
-
-    def store(batch: DataFrame, version: int) -> None:
-        if version <= table.version:
-            # The rows of a replay are stored already, but state only advances if they are computed.
-            batch.write.format("noop").mode("append").save()
-        table.upsert(batch, version)
-
-    return store
+        if not finished <= table.version <= begun:
+            raise ValueError(f"{table.path} was not written with progress {self.progress}")

@@ -1,25 +1,63 @@
 """The ledger as its change stream describes it, with every correction and delete applied."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.cdc.replica import Replica
 from stockflow.plans.ledger import RECENT_COLUMNS, recent_movements
 from stockflow.sinks.keyed_table import KeyedTable
 from stockflow.streaming.job import CATCH_UP, Pace, StreamJob
 
+_SEARCH_DAYS = (1, 32)
+
+
+class RecentMovements:
+    """The table at `path` of the `count` newest movements of a ledger replica."""
+
+    def __init__(self, ledger: Replica, path: str, count: int = 20):
+        self._ledger = ledger
+        self._count = count
+        row = ledger.live(-1).select(RECENT_COLUMNS).schema
+        self._listed = KeyedTable(ledger.table.spark, path, row, ["id"], buckets=1)
+        self.tables = [self._listed]
+
+    def update(self, movement_changes: DataFrame, version: int) -> None:
+        """Take in a batch, which the ledger has applied already."""
+        self._listed.replace(recent_movements(self._candidates(version), self._count), version)
+
+    def read(self) -> DataFrame:
+        """The stored rows, newest first."""
+        return recent_movements(self._listed.read(), self._count)
+
+    def _candidates(self, version: int) -> DataFrame:
+        """Rows among which the newest must be.
 
-def update_recent(listed: KeyedTable, ledger: Replica, version: int, count: int) -> None:
-    """Bring the list of the newest movements up to a version of the ledger.
+        Changed rows only have to compete with the list. The ledger is searched only if more rows
+        leave the list than enter it, and then in the days just before the list first.
+        """
+        before = self._listed.read(version - 1)
+        unchanged = before.join(self._ledger.changed_ids(version), "id", "left_anti")
+        known = unchanged.unionByName(self._ledger.added(version).select(RECENT_COLUMNS))
+        rank = F.struct("created_at", "id")
+        lowest = F.min(rank)
+        size, time, last_id = before.agg(
+            F.count("*"), lowest["created_at"].cast("string"), lowest["id"]
+        ).first()
+        oldest = F.lit(time).cast("timestamp_ntz")
+        bar = F.struct(oldest.alias("created_at"), F.lit(last_id).cast("long").alias("id"))
+        if size < self._count or self._is_enough(known.where(rank >= bar)):
+            return known
+        ledger = self._ledger.live(version)
+        for days in _SEARCH_DAYS:
+            recent = ledger.where(F.col("created_at") >= oldest - dt.timedelta(days=days))
+            if self._is_enough(recent):
+                return recent
+        return ledger
 
-    Changed rows only have to compete with the list. The whole ledger is searched only when a listed
-    movement changes, since its successor can then be anywhere.
-    """
-    before = listed.read(version - 1)
-    if before.join(ledger.changed_ids(version), "id").isEmpty():
-        candidates = before.unionByName(ledger.added(version).select(RECENT_COLUMNS))
-    else:
-        candidates = ledger.live(version)
-    listed.replace(recent_movements(candidates, count), version)
+    def _is_enough(self, rows: DataFrame) -> bool:
+        return rows.limit(self._count).count() == self._count
 
 
 def run_current_movements(
@@ -33,7 +71,7 @@ def run_current_movements(
     job = StreamJob(spark, source, target, progress, pace)
     ledger = Replica(spark, f"{job.target}/ledger", "stock_movements")
     changes = job.read("movement_changes").select(ledger.table.schema.names)
-    job.each_batch("ledger", changes, ledger.apply, ledger.table)
+    job.each_batch("ledger", changes, ledger.apply, [ledger.table])
     job.wait()
     return ledger.live().withColumnRenamed("__seq", "seq")
 
@@ -50,13 +88,12 @@ def run_stream_recent(
     job = StreamJob(spark, source, target, progress, pace)
     ledger = Replica(spark, f"{job.target}/ledger", "stock_movements", RECENT_COLUMNS)
     changes = job.read("movement_changes").select(ledger.table.schema.names)
-    row = changes.select(RECENT_COLUMNS).schema
-    listed = KeyedTable(spark, f"{job.target}/recent", row, ["id"], buckets=1)
+    recent = RecentMovements(ledger, f"{job.target}/recent", count)
 
     def handle(batch: DataFrame, version: int) -> None:
         ledger.apply(batch, version)
-        update_recent(listed, ledger, version, count)
+        recent.update(batch, version)
 
-    job.each_batch("recent", changes, handle, ledger.table)
+    job.each_batch("recent", changes, handle, [ledger.table, *recent.tables])
     job.wait()
-    return recent_movements(listed.read(), count)
+    return recent.read()

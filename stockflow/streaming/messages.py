@@ -1,6 +1,6 @@
 """The inventory between two sets of topics: framed changes come in, stock and alerts go out."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,37 +17,46 @@ from stockflow.sinks.kafka import write_topics
 from stockflow.sinks.keyed_table import DEFAULT_BUCKETS, VERSION, KeyedTable
 from stockflow.sources.kafka import read_topics
 from stockflow.sources.tables import read_table
-from stockflow.streaming.inventory import FEED_COLUMNS, follow_alerts, split_by_table
+from stockflow.streaming.inventory import follow_alerts, split_by_table
 from stockflow.streaming.job import CATCH_UP, Pace, StreamJob
 
 MESSAGE = ["topic", "msg_offset"]
 QUARANTINE = struct(topic=TEXT, msg_offset=LONG, reason=TEXT, raw_value=TEXT)
 
 
-def maintain_inventory_from_records(
-    job: StreamJob, records: DataFrame, buckets: int = DEFAULT_BUCKETS, prefix: str = TOPIC_PREFIX
-) -> Inventory:
-    """Start applying raw messages to the inventory. Unusable ones go to `<target>/quarantine`.
+def read_records(job: StreamJob, kafka: Mapping[str, str] | None, prefix: str) -> DataFrame:
+    """The raw messages of the four change topics in a `kafka` cluster, or else in the source."""
+    if kafka:
+        return read_topics(job.spark, kafka, [topic_name(name, prefix) for name in SOURCE_TABLES])
+    return job.read("topic_records")
+
+
+def follow_records(
+    job: StreamJob,
+    records: DataFrame,
+    apply: Callable[[Mapping[str, DataFrame], int], None],
+    tables: Sequence[KeyedTable],
+    registry: str | None = None,
+    prefix: str = TOPIC_PREFIX,
+) -> None:
+    """Start decoding raw messages into the flat changes that `apply` stores in `tables`.
 
-    The registry is read again for every batch, so a new schema version needs no restart.
+    Unusable messages go to `<target>/quarantine`. The schemas in the `registry` folder, by default
+    the source, are read again for every batch, so a new version needs no restart.
     """
-    inventory = Inventory(job.spark, job.target, buckets)
     quarantine = KeyedTable(job.spark, f"{job.target}/quarantine", QUARANTINE, MESSAGE, buckets=1)
     fault = F.when(F.col("status") != "ok", F.col("status")).when(F.col("id").isNull(), "no_id")
 
     def handle(batch: DataFrame, version: int) -> None:
-        decoded = (
-            decode_records(batch, read_table(job.spark, job.source, "schema_registry"))
-            .withColumns({"__seq": F.col("msg_offset"), "reason": fault})
-            .select(*FEED_COLUMNS, "msg_offset", "reason", "raw_value")
-        )
-        with cached(decoded):
+        schemas = read_table(job.spark, registry or job.source, "schema_registry")
+        decoded = decode_records(batch, schemas, keep=["rowtime"])
+        with cached(decoded.withColumns({"__seq": F.col("msg_offset"), "reason": fault})) as rows:
             is_usable = F.col("reason").isNull()
-            quarantine.upsert(decoded.where(~is_usable).dropDuplicates(MESSAGE), version)
-            inventory.apply(split_by_table(decoded.where(is_usable), prefix), version)
+            quarantine.upsert(rows.where(~is_usable).dropDuplicates(MESSAGE), version)
+            apply(split_by_table(rows.where(is_usable), prefix), version)
 
-    job.each_batch("inventory", records.select(*MESSAGE, "value_b64"), handle, quarantine)
-    return inventory
+    messages = records.select(*MESSAGE, "rowtime", "value_b64")
+    job.each_batch("records", messages, handle, [quarantine, *tables])
 
 
 def mirror_to_topic(
@@ -74,6 +83,8 @@ def run_alerts_from_records(
     buckets: int = DEFAULT_BUCKETS,
     prefix: str = TOPIC_PREFIX,
     kafka: Mapping[str, str] | None = None,
+    registry: str | None = None,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Keep stock and alerts current from raw framed messages, and return the alerts.
 
@@ -81,16 +92,14 @@ def run_alerts_from_records(
     folder, and stock and alerts are sent back to it. Given an `endpoint`, alerts are delivered.
     """
     job = StreamJob(spark, source, target, progress, pace)
+    inventory = Inventory(spark, job.target, buckets)
+    records = read_records(job, kafka, prefix)
+    follow_records(job, records, inventory.apply, inventory.tables, registry, prefix)
     if kafka:
-        records = read_topics(spark, kafka, [topic_name(table, prefix) for table in SOURCE_TABLES])
-    else:
-        records = job.read("topic_records")
-    inventory = maintain_inventory_from_records(job, records, buckets, prefix)
-    if kafka:
-        registry = read_table(spark, source, "schema_registry")
+        schemas = read_table(spark, registry or source, "schema_registry")
         for table, topic in ((inventory.stock, STOCK_TOPIC), (inventory.alerts, ALERT_TOPIC)):
-            mirror_to_topic(job, table, as_registered(topic, registry, prefix), kafka)
+            mirror_to_topic(job, table, as_registered(topic, schemas, prefix), kafka)
     if endpoint:
-        follow_alerts(job, inventory.alerts, courier_for(endpoint))
+        follow_alerts(job, inventory.alerts, courier_for(endpoint), retry_failed)
     job.wait()
     return inventory.alerts.read().select(*PAIR, "on_hand", "min_stock", "severity")

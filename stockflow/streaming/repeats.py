@@ -1,52 +1,40 @@
-"""Dropping the repeats that an at-least-once feed delivers."""
+"""Dropping the repeats that an at-least-once feed delivers, however late they come."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from stockflow.functions.times import epoch_micros
 from stockflow.operators.changelog import is_new_row
+from stockflow.schemas import LONG, struct
+from stockflow.session import cached
+from stockflow.sinks.keyed_table import KeyedTable
 
-EVENT_TIME = "event_time"
+POSITION = "__seq"
 
 
-def with_watermark(changes: DataFrame, lateness: str) -> DataFrame:
-    """Add `rowtime` as `event_time`, with a watermark. That needs a timestamp with a zone."""
-    timed = changes.withColumn(EVENT_TIME, F.timestamp_micros(epoch_micros("rowtime")))
-    return timed.withWatermark(EVENT_TIME, lateness)
+class SeenPositions:
+    """The log positions that a stream has let through, in a table that is sorted by them.
 
-
-def _watermarked(stream: DataFrame) -> list[str]:
-    return [EVENT_TIME] if EVENT_TIME in stream.columns else []
-
-
-def once_per(stream: DataFrame, position: str) -> DataFrame:
-    """Let each value of the integer column `position` through once, across restarts.
-
-    On a stream `with_watermark`, positions are forgotten once the watermark has passed them.
+    A batch reads only the stretches that its own positions fall in, and executors hold no state.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[position].to_numpy(), return_index=True)[1])
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, struct(**{POSITION: LONG}), [POSITION], buckets=1)
 
-    # Unlike a batch, a stream does not deduplicate before its shuffle. Without this step, a record
-    # that is redelivered in a loop would send all its copies to one task.
-    thinned = stream.mapInArrow(thin, stream.schema)
-    # The state store sorts keys by their bytes. In big-endian form, rising positions land at its
-    # end instead of all over it, which is much cheaper.
-    in_order = F.unhex(F.lpad(F.hex(position), 16, "0"))
-    key = ["_position", *_watermarked(stream)]
-    return thinned.withColumn("_position", in_order).dropDuplicates(key).drop("_position")
+    @contextmanager
+    def first_arrivals(self, batch: DataFrame, version: int) -> Iterator[DataFrame]:
+        """One row of `batch` per position that no earlier version had, also on a replay.
 
+        Repeats are reduced before the shuffle, so a record that comes in a loop overloads no task.
+        """
+        with cached(batch.dropDuplicates([POSITION])) as distinct:
+            seen = self.table.lookup(distinct.select(POSITION), version - 1)
+            fresh = distinct.join(seen, POSITION, "left_anti")
+            self.table.upsert(fresh, version)
+            yield fresh
 
-def new_movements(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The append-only view of a movement stream: its snapshot rows and inserts, each once.
 
-    It keeps `__seq`, `columns` and any watermark. Filter first, as that keeps the state small.
-    """
-    rows = changes.where(is_new_row()).select("__seq", *columns, *_watermarked(changes))
-    return once_per(rows, "__seq")
+def new_movements(changes: DataFrame, *columns: Column | str) -> DataFrame:
+    """The append-only view of movement changes: `__seq` and `columns` of snapshots and inserts."""
+    return changes.where(is_new_row()).select(POSITION, *columns)

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.movements import LARGE_ADJUSTMENT, is_large_adjustment, of_type, units_out
 from stockflow.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_micros, floor_div
+from stockflow.operators.joins import in_tiles
 from stockflow.plans.counts import discrepancy_watch
 from stockflow.plans.transfers import is_transfer_leg
 from stockflow.schemas import BIN_KEY
+from stockflow.sinks.batch_log import BATCH, BatchLog
 from stockflow.sources.masters import Masters, read_masters
+from stockflow.streaming.facts import Facts
 from stockflow.streaming.job import CATCH_UP, Pace, StreamJob, View, whole_groups
-from stockflow.streaming.repeats import new_movements
+from stockflow.streaming.repeats import POSITION, SeenPositions, new_movements
 
 TRANSFER_LINE = ["reference_no", "product_id"]
 
@@ -20,10 +23,9 @@ def stream_discrepancies(
 ) -> View:
     """Each large count correction once. Later changes to the movement do not revise it."""
     columns = ["id", *BIN_KEY, "type", "qty", "reference_no", "note", "created_at"]
-    corrections = new_movements(changes.where(is_large_adjustment(threshold)), columns)
+    corrections = new_movements(changes.where(is_large_adjustment(threshold)), *columns)
     return View(
-        facts=corrections.withColumnRenamed("__seq", "seq"),
-        fact_key=["seq"],
+        facts=Facts(corrections.withColumnRenamed("__seq", "seq"), ["seq"]),
         build=lambda found: discrepancy_watch(found, masters, threshold, keep=["seq"]),
         key=["seq"],
         scope=whole_groups("seq"),
@@ -42,7 +44,7 @@ def late_movements(changes: DataFrame, grace_minutes: int = 10) -> DataFrame:
         .when(F.col("__source_ts_ms") > floor_div(deadline, 1000), "backdated")
         .otherwise("feed")
     )
-    return new_movements(late, ["id", "user_id", "created_at", "rowtime", "__source_ts_ms"]).select(
+    return late.select(
         F.col("__seq").alias("seq"),
         F.col("id").alias("movement_id"),
         "user_id",
@@ -52,16 +54,17 @@ def late_movements(changes: DataFrame, grace_minutes: int = 10) -> DataFrame:
 
 
 def transfer_legs(changes: DataFrame) -> DataFrame:
-    """The dated dispatches and receipts of transfers, each once."""
+    """The dated dispatches and receipts of transfers."""
     legs = changes.where(is_transfer_leg() & F.col("created_at").isNotNull())
-    return new_movements(legs, [*TRANSFER_LINE, "type", "qty", "created_at"])
+    return new_movements(legs, *TRANSFER_LINE, "type", "qty", "created_at")
 
 
 def transfer_arrivals(legs: DataFrame, within_hours: int) -> DataFrame:
     """Each dispatch with every receipt that follows it in time, or with nulls if none does.
 
     The join is on slots as long as the time allowed, so a document that is used for years only ever
-    compares neighbouring ones. `last_seq` is a key that is never null: the row's later leg.
+    compares neighbouring ones. A crowded slot is shared between tasks. `last_seq` is a key that is
+    never null: the row's later leg.
     """
     allowed = within_hours * MICROS_PER_HOUR
     slot = floor_div(epoch_micros("created_at"), allowed)
@@ -79,7 +82,9 @@ def transfer_arrivals(legs: DataFrame, within_hours: int) -> DataFrame:
         F.col("created_at").alias("received_at"),
         F.col("qty").cast("long").alias("qty_received"),
     )
-    matches = [F.col(f"sent.{key}") == F.col(f"received.{key}") for key in (*TRANSFER_LINE, "slot")]
+    keys = [*TRANSFER_LINE, "slot"]
+    dispatches, receipts = in_tiles(dispatches, receipts, keys, "dispatch_seq")
+    matches = [F.col(f"sent.{key}") == F.col(f"received.{key}") for key in (*keys, "tile")]
     matches.append((epoch_micros("received_at") - epoch_micros("sent_at")).between(0, allowed))
     return (
         dispatches.alias("sent")
@@ -107,7 +112,8 @@ def run_stream_discrepancies(
 ) -> DataFrame:
     """Collect large count corrections while the people who counted are still on site."""
     job = StreamJob(spark, source, target, progress, pace)
-    found = stream_discrepancies(job.movements(), read_masters(spark, source), threshold)
+    masters = read_masters(spark, source)
+    found = stream_discrepancies(job.read("movement_changes"), masters, threshold)
     return job.maintain("discrepancies", found)
 
 
@@ -121,9 +127,17 @@ def run_stream_late_movements(
 ) -> DataFrame:
     """Collect movements that reached the feed late, and tell backdating from feed delays."""
     job = StreamJob(spark, source, target, progress, pace)
-    found = late_movements(job.movements(), grace_minutes)
-    job.append("late_movements", found)
-    return job.appended("late_movements", found.schema)
+    found = late_movements(job.read("movement_changes"), grace_minutes)
+    seen = SeenPositions(spark, f"{job.target}/late_positions")
+    report = BatchLog(spark, f"{job.target}/late_movements", found.schema)
+
+    def handle(batch: DataFrame, version: int) -> None:
+        with seen.first_arrivals(batch.withColumn(POSITION, F.col("seq")), version) as fresh:
+            report.append(fresh, version)
+
+    job.each_batch("late_movements", found, handle, [seen.table, report])
+    job.wait()
+    return report.read().drop(BATCH)
 
 
 def run_stream_transfer_arrivals(
@@ -137,8 +151,7 @@ def run_stream_transfer_arrivals(
     """Watch whether what one site sends turns up at another within a week."""
     job = StreamJob(spark, source, target, progress, pace)
     arrivals = View(
-        facts=transfer_legs(job.movements()),
-        fact_key=[*TRANSFER_LINE, "__seq"],
+        facts=Facts(transfer_legs(job.read("movement_changes")), [*TRANSFER_LINE, "__seq"]),
         build=lambda legs: transfer_arrivals(legs, within_hours),
         key=[*TRANSFER_LINE, "dispatch_seq", "last_seq"],
         scope=whole_groups(*TRANSFER_LINE),

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from stockflow.operators.running import MIN_SLICE_SETTING
 from stockflow.session import SHARED_FOLDER_SETTING
 from tests.awkward import Awkward
-from tests.support import write_source
+from tests.support import JOBS, rows_of, write_source
+from tests.workshop import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -69,6 +70,17 @@ def source(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def worked(spark, tmp_path_factory):
+    """The rows of a job on the worked example, with some of its tables added or replaced."""
+
+    def run(job: str, **tables) -> list[tuple]:
+        source = write_source(tmp_path_factory.mktemp(job), TABLES | tables)
+        return rows_of(JOBS[job](spark, source))
+
+    return run
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -3,13 +3,14 @@
 import math
 import random
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockflow.expected import expected_sql, stated_jobs
@@ -100,3 +101,21 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """A function that tells how many input rows tasks read within the block."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        return context.dagScheduler().nextStageId()
+
+    def count() -> int:
+        context.listenerBus().waitUntilEmpty()
+        known = filter(spark.sparkContext.statusTracker().getStageInfo, range(*ends))
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+    ends = [next_stage()]
+    yield count
+    ends.append(next_stage())

@@ -3,27 +3,26 @@
 import itertools
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockflow.cdc.balances import REVISABLE_TOTALS, TIMES_KEPT, revise_bin_totals
 from stockflow.cdc.inventory import Inventory
-from stockflow.cdc.replica import Replica
+from stockflow.cdc.replica import Replica, ReplicaIndex
 from stockflow.cdc.snapshot import Handover
 from stockflow.delivery.http import Courier
-from stockflow.plans.stock import bin_totals
+from stockflow.delivery.outbox import Outbox, run_deliver_alerts
+from stockflow.delivery.receivers import FlakyReceiver, courier_for
+from stockflow.plans.stock import bin_totals, on_hand
 from stockflow.schemas import BIN_KEY, CHANGE_TABLES
 from stockflow.sinks.keyed_table import KeyedTable
-from stockflow.sources.tables import inline_table
+from stockflow.sources.tables import inline_table, read_changes
 from stockflow.streaming.capture import capture_changes, follow_topics
-from stockflow.streaming.inventory import (
-    follow_alerts,
-    maintain_inventory,
-    run_stream_alert_delivery,
-)
+from stockflow.streaming.inventory import follow_alerts, maintain_inventory, run_stream_inventory
 from stockflow.streaming.job import Pace, StreamJob
 from tests.receivers import RecordingReceiver
-from tests.support import add_rows, rows_of, write_source
-from tests.workshop import BELT, FILTER, TABLES, at, change, envelope, movement
+from tests.support import add_rows, assert_matches_sql, rows_of, rows_read, write_source
+from tests.workshop import BELT, FILTER, OIL, TABLES, at, change, envelope, movement
 
 SNAPSHOT = {table: [change(row, row["id"], "r") for row in rows] for table, rows in TABLES.items()}
 SHIPMENT = change(movement(10, BELT, "JKT", "out", -350), 101)
@@ -81,8 +80,6 @@ def test_each_kind_of_change_revises_exactly_its_rows(spark, tmp_path):
         alert_changes = rows_of(inventory.alerts.changelog(version), "warehouse_code", "severity")
         assert (dict(stock_changes), dict(alert_changes)) == (stock, alerts), version
 
-    crossings = [rows_of(inventory.transitions(n), "sku", "transition") for n in (1, 2, 3)]
-    assert crossings == [[(BELT, "raised")], [(FILTER, "cleared")], []]
     after_delete = inventory.stock.read(4).where(F.col("warehouse_code") == "SFF")
     assert after_delete.first().last_movement_at == at(11, 20)
 
@@ -90,6 +87,7 @@ def test_each_kind_of_change_revises_exactly_its_rows(spark, tmp_path):
 def test_bin_totals_survive_losing_more_times_than_they_keep(spark, tmp_path):
     ledger = Replica(spark, f"{tmp_path}/ledger", "stock_movements")
     totals = KeyedTable(spark, f"{tmp_path}/totals", REVISABLE_TOTALS, BIN_KEY)
+    times = ReplicaIndex(ledger, f"{tmp_path}/times", BIN_KEY, ["created_at"])
     rows = {n: movement(n, BELT, "JKT", "in", n) for n in range(1, TIMES_KEPT + 6)}
     newest = max(rows)
     batches = [
@@ -103,15 +101,17 @@ def test_bin_totals_survive_losing_more_times_than_they_keep(spark, tmp_path):
     for version, batch in enumerate(batches):
         changes = [change(row, next(positions), op) for row, op in batch]
         ledger.apply(inline_table(spark, "movement_changes", changes))
-        revise_bin_totals(totals, ledger, version)
+        times.follow(version)
+        revise_bin_totals(totals, ledger, times.table, version)
         assert rows_of(totals.read().drop("times")) == rows_of(bin_totals(ledger.live()))
 
 
 def test_delivery_resumes_and_skips_recoveries(spark, tmp_path):
     source, target = change_source(tmp_path / "source"), str(tmp_path / "target")
-    run_stream_alert_delivery(spark, source, target)
+    run_stream_inventory(spark, source, target)
     add_rows(source, "movement_changes", [SHIPMENT, RESTOCK])
-    sent = run_stream_alert_delivery(spark, source, target)
+    run_stream_inventory(spark, source, target)
+    sent = Outbox(spark, target, courier_for(None)).outcomes.read()
     assert rows_of(sent, "alert_version", "warehouse_code", "delivered") == [
         (0, "BPN", True),
         (0, "KDI", True),
@@ -120,6 +120,57 @@ def test_delivery_resumes_and_skips_recoveries(spark, tmp_path):
     ]
 
 
+def test_a_batch_reads_a_small_share_of_the_stored_rows(spark, large, tmp_path):
+    inventory = Inventory(spark, str(tmp_path))
+    inventory.apply(read_changes(spark, large), 0)
+    ledger = inventory.ledger.live(0).drop("__seq")
+    stored = ledger.count()
+    scattered = ledger.orderBy(F.xxhash64("id")).limit(20).toArrow().to_pylist()
+    inserts = [change(row | {"id": 10**7 + n}, 2**60 + n) for n, row in enumerate(scattered)]
+    newest = ledger.orderBy(F.desc("created_at")).first()
+    delete = change(KEY_ONLY | {"id": newest.id}, 2**61, "d")
+
+    for version, (batch, share) in enumerate([(inserts, 0.06), ([delete], 0.02)], start=1):
+        changes = {"stock_movements": inline_table(spark, "movement_changes", batch)}
+        with rows_read(spark) as read:
+            inventory.apply(changes, version)
+        assert read() < share * stored
+    expected = on_hand(inventory.ledger.live(), inventory.masters.at(2))
+    assert rows_of(inventory.stock.read()) == rows_of(expected)
+
+
+def test_a_resend_skips_replaced_alerts_and_loses_no_later_ones(spark, tmp_path, monkeypatch):
+    source, target = change_source(tmp_path / "source"), str(tmp_path / "target")
+    # Both lead to a shortfall that ends in 7, which the flaky receiver always fails.
+    shipments = [movement(20, OIL, "KDI", "out", -2), movement(21, FILTER, "SFF", "out", -2)]
+    add_rows(source, "movement_changes", [change(row, row["id"]) for row in shipments])
+    with monkeypatch.context() as patch:
+        flaky = courier_for(None, FlakyReceiver())
+        patch.setattr("stockflow.streaming.inventory.courier_for", lambda _: flaky)
+        run_stream_inventory(spark, source, target)
+        add_rows(source, "movement_changes", [change(movement(22, FILTER, "SFF", "in", 99), 22)])
+        run_stream_inventory(spark, source, target)
+
+    with pytest.raises(ValueError, match="another kind of job"):
+        run_deliver_alerts(spark, source, target, retry_failed=True)
+    run_stream_inventory(spark, source, target, retry_failed=True)
+    assert rows_of(Outbox(spark, target, flaky).errors.read(), "warehouse_code") == [("SFF",)]
+
+    add_rows(source, "movement_changes", [SHIPMENT])
+    assert_matches_sql(run_stream_inventory(spark, source, target), "stream_inventory", source)
+    sent = Outbox(spark, target, flaky).outcomes.read().where("delivered")
+    assert rows_of(sent, "warehouse_code") == [("BPN",), ("JKT",), ("KDI",)]
+
+
+def test_any_table_that_is_ahead_of_the_progress_is_an_error(spark, tmp_path):
+    source, target = change_source(tmp_path / "source"), str(tmp_path / "target")
+    run_stream_inventory(spark, source, target)
+    for table in reversed(Inventory(spark, target).tables):
+        table.upsert(table.read(-1))
+        with pytest.raises(ValueError, match=f"{table.path} was not written with progress"):
+            run_stream_inventory(spark, source, target)
+
+
 def test_a_commit_in_the_database_reaches_purchasing_while_the_service_runs(spark, tmp_path):
     source, receiver = write_source(tmp_path / "source", TABLES), RecordingReceiver(tmp_path / "in")
     job = StreamJob(spark, source, str(tmp_path / "target"), None, Pace(every="200 milliseconds"))

@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stockflow.schemas import LONG, TEXT, struct
-from stockflow.session import materialize, shared_folder
+from stockflow.session import materialize, scratch, shared_folder
+from stockflow.sinks.batch_log import BatchLog
 from stockflow.sinks.keyed_table import KeyedTable
 from stockflow.sinks.reports import publish, read_report
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, rows_read
 
 SCHEMA = struct(value=TEXT, id=LONG)
 
@@ -76,7 +77,6 @@ def test_replace_stores_only_differences_within_its_scope(spark, open_table):
         (2, None, True),
     ]
     assert rows_of(table.read()) == [(0, "old"), (1, "new"), (3, "old")]
-    assert rows_of(table.search(fresh.select("value").limit(1)), "id") == [(0,), (3,)]
 
 
 def test_each_key_stays_in_one_of_six_buckets(spark, open_table):
@@ -95,7 +95,7 @@ def test_a_lookup_opens_only_its_bucket_and_range(spark, open_table, settings):
     table.upsert(spark.range(200).withColumn("value", F.lit("a")))
     found = table.lookup(spark.range(7, 8))
     assert rows_of(found) == [(7, "a")]
-    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,7)" in plan_of(found)
+    assert "EqualTo(id,7)" in plan_of(found)
     assert len({Path(file).parent for file in found.inputFiles()}) == 1
 
 
@@ -108,6 +108,43 @@ def test_a_lookup_finds_its_keys_whatever_their_type_or_the_bucket_count(spark,
         assert rows_of(handle.lookup(wanted)) == [(7, "a")]
 
 
+@pytest.mark.parametrize("new_ids", [10, 2000])
+def test_a_lookup_of_new_ids_and_some_old_ones_skips_what_lies_between(spark, tmp_path, new_ids):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], buckets=1)
+    table.upsert(spark.range(200_000).repartition(4).withColumn("value", F.lit("a")))
+    wanted = spark.range(200_000 - new_ids, 200_000).union(spark.range(5, 150_000, 50_000))
+    with rows_read(spark) as read:
+        assert table.lookup(wanted).count() == new_ids + 3
+    assert read() < 5 * new_ids + 1000
+
+
+def test_a_lookup_takes_any_text_as_a_key(spark, tmp_path):
+    keys = ["", "it's", "back\\", "\U0001f600", "a OR b", *map(str, range(100))]
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["value"])
+    table.upsert(entries(spark, *[(1, key, False) for key in keys]))
+    for wanted in (keys[:5], keys[:90]):
+        rows = entries(spark, *[(1, key, False) for key in [*wanted, None]])
+        assert rows_of(table.lookup(rows.select("value"))) == [(key, 1) for key in sorted(wanted)]
+
+
+def test_a_log_takes_each_batch_once_and_never_a_failed_one(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), SCHEMA, ["value"])
+    assert log.read().isEmpty()
+    log.append(entries(spark, (1, "first", False)), 0)
+    log.append(entries(spark, (1, "replay", False)), 0)
+    with pytest.raises(PySparkException):
+        log.append(spark.range(3).selectExpr("1 div (id - 2) AS id", "'failed' AS value"), 1)
+    log.append(entries(spark, (2, "second", False)), 1)
+    assert rows_of(log.read()) == [("first", 1, 0), ("second", 2, 1)]
+
+
+def test_scratch_tables_go_at_the_end_of_their_block(spark):
+    with scratch(spark) as store:
+        files = [Path(file.removeprefix("file:")) for file in store(spark.range(3)).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_report_is_replaced_only_by_a_complete_edition(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not the job's file")
     target = str(tmp_path)

@@ -14,15 +14,16 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.corpus import one_row_per_id, read_corpus, workspace
 from stockflow.llm.shingles import band_keys, bands_needed, shingle_sets, similar_pairs
 from stockflow.llm.tiles import deal_tiles
-from stockflow.llm.words import chunks
+from stockflow.llm.words import chunks, spread
 from stockflow.operators.graphs import connected_components, lowest_reachable
 from stockflow.operators.joins import splittable
 from stockflow.session import Store, materialize
@@ -34,6 +35,7 @@ BLOCK_DOCUMENTS = 256
 
 # A document with more shingles takes the room of several in a block.
 _USUAL_SHINGLES = 2048
+_RANKED_SHINGLES = 500_000
 _UNCONNECTED = ""
 
 DUPLICATE_GROUPS_SQL = r"""
@@ -155,13 +157,21 @@ def _groups(docs: DataFrame, comparison: _Comparison, miss_rate: float) -> DataF
         )
 
 
+def _with_sets(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The ids and the shingle sets of documents, a chunk at a time."""
+    for batch in batches:
+        for rows in chunks(batch["text"]):
+            yield batch["doc_id"][rows].to_numpy(), shingle_sets(batch["text"][rows], width)
+
+
 def _sketches(docs: DataFrame, width: int, bands: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            sets = shingle_sets(chunk["text"], width)
+        for ids, sets in _with_sets(batches, width):
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"],
+                    "doc_id": ids,
                     "n_shingles": [len(shingles) for shingles in sets],
                     "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
                     "bands": list(band_keys(sets, bands)),
@@ -213,7 +223,7 @@ def _remaining_edges(
     # If this is the rarest shingle that two sets share, they share no more than are `left` from it.
     least_union = F.col("n_shingles") + F.greatest(F.expr("smallest - left"), F.lit(0))
     can_link = 100 * F.col("left") >= comparison.percent * least_union
-    stars = _stars(store(_rarest_shingles(texts, comparison, store)), can_link)
+    stars = _stars(store(_rarest_shingles(texts, comparison)), can_link)
     members = store(
         stars.withColumn("weight", comparison.weight()).join(
             components.toDF("doc_id", "component"), "doc_id", "left"
@@ -234,29 +244,37 @@ def _remaining_edges(
     return comparison.forests(deal_tiles(members, "doc_id", must_meet, store).join(texts, "doc_id"))
 
 
-def _rarest_shingles(texts: DataFrame, comparison: _Comparison, store: Store) -> DataFrame:
-    """As `key`, each shingle that could be the rarest one a document shares with a similar one."""
+def _commonest_shingles(texts: DataFrame, width: int) -> pd.Index:
+    """The `_RANKED_SHINGLES` shingles that most of the texts have, the commonest last."""
 
-    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            sets = shingle_sets(chunk["text"], comparison.width)
-            sizes = np.array([len(shingles) for shingles in sets])
-            yield pa.record_batch(
-                {
-                    "doc_id": np.repeat(chunk["doc_id"].to_numpy(), sizes),
-                    "n_shingles": np.repeat(sizes, sizes),
-                    "key": np.concatenate(sets).view(np.int64),
-                }
-            )
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _with_sets(batches, width):
+            keys, counts = np.unique(np.concatenate(sets), return_counts=True)
+            yield pa.record_batch({"key": keys.view(np.int64), "count": counts})
 
-    shingles = store(texts.mapInArrow(unfold, "doc_id long, n_shingles long, key long"))
-    shared = shingles.groupBy("key").count().where("count > 1")
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "key")
-    return (
-        shingles.join(splittable(shared), "key")
-        .withColumn("left", F.row_number().over(commonest_first).cast("long"))
-        .where(100 * F.col("left") >= comparison.percent * F.col("n_shingles"))
-    )
+    counts = texts.mapInArrow(tally, "key long, count long").groupBy("key").sum("count")
+    commonest = counts.where(F.col("sum(count)") > 1).orderBy(F.desc("sum(count)"), "key")
+    return pd.Index(commonest.limit(_RANKED_SHINGLES).toArrow()["key"].to_numpy()[::-1])
+
+
+def _rarest_shingles(texts: DataFrame, comparison: _Comparison) -> DataFrame:
+    """As `key`, each shingle that could be the first one a document shares with a similar one.
+
+    Any order of the shingles is exact. Putting the common ones last keeps the buckets small.
+    """
+    ranking = texts.sparkSession.sparkContext.broadcast(_commonest_shingles(texts, comparison.width))
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in _with_sets(batches, comparison.width):
+            sizes = np.array([len(shingles) for shingles in sets])
+            rows, places = spread(sizes)
+            keys = np.concatenate(sets).view(np.int64)
+            keys = keys[np.lexsort((ranking.value.get_indexer(keys), rows))]
+            left = sizes[rows] - places
+            entries = {"doc_id": ids[rows], "n_shingles": sizes[rows], "key": keys, "left": left}
+            yield pa.record_batch(entries).filter(100 * left >= comparison.percent * sizes[rows])
+
+    return texts.mapInArrow(prefixes, "doc_id long, n_shingles long, key long, left long")
 
 
 def run_minhash_dedup(spark: SparkSession, source: str, similarity_percent: int = 85) -> DataFrame:

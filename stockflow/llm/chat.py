@@ -29,6 +29,8 @@ HISTORY_TURNS = 2
 SEGMENT_TURNS = 256
 
 _ROWS_AT_ONCE = 256
+# Sort keys are sampled and broadcast, so they hold only the start of a text and its digest.
+_TIE_CHARS = 40
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _WINDOWS = pa.schema(
     {
@@ -74,7 +76,7 @@ def format_windows(
     history: int = HISTORY_TURNS,
     segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
-    """Cut conversations (`conv_id`, `turn`, `role`, `text`) into windows of at most `budget` tokens.
+    """Cut conversations (`conv_id`, `turn`, `role`, `text`) into windows within a token `budget`.
 
     Each turn is new in exactly one window, and a window ends on an answer where it can. It opens
     with `n_repeated` turns of context: the system turn in force, and as many of the last `history`
@@ -87,7 +89,7 @@ def format_windows(
     `segment_turns`, each of which starts a new window.
 
     A null text or role is empty. Turns without a number come last. Turns with the same number all
-    stay, repeated rows included, and are ordered by role and the MD5 of their text. Rows without an
+    stay, repeated rows included, and are ordered by role, the start of their text, and its MD5. Rows without an
     id are one conversation. Other columns are ignored. An empty table gives no rows.
     """
     if not 0 <= history <= segment_turns:
@@ -175,13 +177,14 @@ def _segments(turns: DataFrame, history: int, size: int) -> DataFrame:
 
     The first of them also tells the text of the last `system` turn before it.
     """
+    text = text_or_empty()
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
-        text_or_empty().alias("text"),
-        F.md5(text_or_empty()).alias("tie"),
+        text.alias("text"),
+        F.struct(F.left(text, F.lit(_TIE_CHARS)), F.md5(text)).alias("tie"),
     )
     ordered = running(
         rows,

@@ -26,7 +26,7 @@ def plain_digests(rows) -> set[tuple]:
 
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
-        tie = hashlib.md5((text or "").encode()).hexdigest()
+        tie = (text or "")[:40], hashlib.md5((text or "").encode()).hexdigest()
         conversations[conv_id].append((turn is None, turn or 0, role or "", tie, text or ""))
     digests = set()
     for conv_id, turns in conversations.items():

@@ -92,6 +92,39 @@ def embedding_duplicates(
     )
 
 
+def measured_recall(
+    vectors: DataFrame, duplicates: DataFrame, min_cosine: float = MIN_COSINE, every: int = 50
+) -> float:
+    """The share of true links that `duplicates` has, for the ids that are divisible by `every`.
+
+    Those are compared with all vectors by brute force, in tiles. Without true links it is 1.
+    """
+
+    def count_links(tile: pa.Table) -> pa.Table:
+        queries, others = tile.filter(tile["kind"]), tile.filter(pc.invert(tile["kind"]))
+        units, ids = normalized(_matrix(others["embedding"])), others["vec_id"].to_numpy()
+        counts = []
+        for slab in queries.combine_chunks().to_batches(_SLAB):
+            is_close = normalized(_matrix(slab["embedding"])) @ units.T >= min_cosine
+            counts.append((is_close & (slab["vec_id"].to_numpy()[:, None] != ids)).sum())
+        return pa.table({"n_links": counts})
+
+    is_query = F.col("vec_id") % every == 0
+    named = one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id", "embedding")
+    sides = named.where(_is_usable(F.col("embedding"))).select(
+        "*",
+        F.size("embedding").alias("group"),
+        F.explode(F.array_distinct(F.array(is_query, F.lit(False)))).alias("kind"),
+        F.lit(1 / BLOCK_VECTORS).alias("weight"),
+    )
+    with workspace(vectors.sparkSession) as store:
+        tiles = deal_tiles(sides, "vec_id", lambda one, other: one != other, store)
+        counts = tiles.groupBy("tile").applyInArrow(count_links, "n_links long")
+        true_links = counts.agg(F.sum("n_links")).first()[0]
+    found = duplicates.where(is_query).agg(F.sum("n_links")).first()[0]
+    return found / true_links if true_links else 1.0
+
+
 def _is_usable(vector: Column) -> Column:
     # Spark orders NaN above infinity, and a null component makes the whole test null.
     is_finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
@@ -114,7 +147,7 @@ def _fit(vectors: DataFrame, count: int, cosine: float, recall: float, max_sampl
 
 
 def _indexed(vectors: DataFrame, shared: Broadcast) -> DataFrame:
-    """Add each vector's `lists`, its `code` in the first of them, that code's `error`, and `anchor`."""
+    """Add each vector's `lists`, its `code` in the first, that code's `error`, and its `anchor`."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = Index(*shared.value)

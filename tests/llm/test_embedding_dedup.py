@@ -5,7 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from stockflow.llm.embedding_dedup import embedding_duplicates, run_embedding_dedup
+from stockflow.llm.embedding_dedup import (
+    embedding_duplicates,
+    measured_recall,
+    run_embedding_dedup,
+)
 from stockflow.llm.quantizer import fit_index, normalized
 from tests.llm.support import components, frame, with_clashing_columns
 from tests.support import rows_of, stored_table
@@ -52,6 +56,16 @@ def test_a_crowd_and_its_fringe_are_counted_exactly(spark, block_vectors):
     assert found == plain_duplicates(vectors)
 
 
+def test_recall_is_measured_against_brute_force(spark):
+    random = np.random.default_rng(4)
+    units = normalized(random.normal(size=(1000, 32)))
+    pairs = np.concatenate([units, turned(units, 0.91, random)])
+    vectors = frame(spark, enumerate(pairs.tolist()), VECTORS)
+    hasty = embedding_duplicates(vectors, recall=0.1)
+    found = sum(links for (links,) in rows_of(hasty.where("vec_id % 50 = 0"), "n_links"))
+    assert measured_recall(vectors, hasty) == found / 40 < 1
+
+
 def test_codes_rule_out_most_pairs_and_never_a_close_one():
     units = normalized(np.random.default_rng(3).normal(size=(2000, 64)))
     index = fit_index(units, 20, 0.9, 0.99, crowd=100)

@@ -54,7 +54,9 @@ def audit_log_gaps(export: Mapping[str, DataFrame], envelopes: DataFrame) -> Dat
     return steps.where(F.col("lsn").isNotNull()).select(*ROW, "lsn", "op", status.alias("status"))
 
 
-def run_audit_log_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Find the places at which the change log has lost a change."""
+def run_audit_log_gaps(
+    spark: SparkSession, source: str, log: str = "change_envelopes"
+) -> DataFrame:
+    """Find the places at which the change log has lost a change. `log` names its table."""
     export = {table: read_table(spark, source, table) for table in SOURCE_TABLES}
-    return audit_log_gaps(export, read_table(spark, source, "change_envelopes"))
+    return audit_log_gaps(export, read_table(spark, source, log, like="change_envelopes"))

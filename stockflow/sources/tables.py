@@ -15,10 +15,11 @@ from stockflow.session import glob
 BATCH_BYTES_PER_CORE = 1024**3
 
 
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """A table as it is now."""
-    schema = TABLES[table]
-    return spark.read.schema(schema).parquet(f"{source}/{table}.parquet").selectExpr(*schema.names)
+def read_table(spark: SparkSession, source: str, table: str, like: str | None = None) -> DataFrame:
+    """A table as it is now. One that has no declared schema is read `like` another."""
+    schema = TABLES[like or table]
+    rows = spark.read.schema(schema).parquet(f"{source}/{table}.parquet")
+    return rows.selectExpr(*schema.names)
 
 
 def write_table(rows: DataFrame, source: str, table: str) -> None:

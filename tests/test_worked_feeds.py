@@ -4,6 +4,7 @@ import datetime as dt
 
 from stockflow.schemas import CHANGE_TABLES
 from tests.plain_avro import EPOCH, framed
+from tests.support import JOBS
 from tests.workshop import BELT, FILTER, OIL, TABLES, at, change, envelope, movement
 
 SITE, BIN, PRODUCT = TABLES["warehouses"][0], TABLES["locations"][0], TABLES["products"][1]
@@ -115,6 +116,32 @@ def test_audit_schema_coverage(worked):
     ]
 
 
+def test_audit_log_gaps(worked):
+    renamed = PRODUCT | {"name": "Renamed"}
+    log = [
+        envelope(1, "c", after=belt(1, 1)),
+        envelope(2, "d", before={"id": 1}),
+        envelope(3, "u", before={"id": 1}, after=belt(1, 2)),
+        envelope(4, "u", "products", before=renamed, after=renamed),
+        envelope(5, "d", "products", before=renamed),
+    ]
+    assert worked("audit_log_gaps", change_envelopes=log * 2) == [
+        ("products", 2, 4, "u", "unseen"),
+        ("products", 2, 5, "d", "ok"),
+        ("stock_movements", 1, 1, "c", "exists"),
+        ("stock_movements", 1, 2, "d", "ok"),
+        ("stock_movements", 1, 3, "u", "absent"),
+    ]
+
+
+def test_a_lossy_log_shows_more_gaps_than_the_whole_one(spark, large):
+    whole, lossy = (
+        JOBS["audit_log_gaps"](spark, large, log).where("status <> 'ok'").count()
+        for log in ("change_envelopes", "lossy_envelopes")
+    )
+    assert lossy > whole
+
+
 def test_reconcile_stock(worked):
     agreeing, oil = movement(1, FILTER, "JKT", "in", 1), movement(2, OIL, "JKT", "in", 2)
     exported = [agreeing, oil, belt(3, 3), movement(4, BELT, "BPN", "in", 4)]

@@ -82,15 +82,16 @@ def format_windows(
     with `n_repeated` turns of context: the system turn in force, and as many of the last `history`
     turns as fit. The loss mask covers the text of new assistant turns and nothing else.
 
-    A window has its `conv_id`, the place of its `first_turn` from 0, its `text` and `token_ids`, and
-    the mask as `loss_spans` in code points and as `token_loss_spans`. Markers have the ids that
+    A window has its `conv_id`, the place of its `first_turn` from 0, its `text` and `token_ids`,
+    and the mask as `loss_spans` in code points and as `token_loss_spans`. Markers have the ids that
     follow the vocabulary. A turn is never cut: if it does not fit even with the system turn alone,
     its window is `over_budget`. A long conversation is shared between tasks in segments of
     `segment_turns`, each of which starts a new window.
 
     A null text or role is empty. Turns without a number come last. Turns with the same number all
-    stay, repeated rows included, and are ordered by role, the start of their text, and its MD5. Rows without an
-    id are one conversation. Other columns are ignored. An empty table gives no rows.
+    stay, repeated rows included, and are ordered by role, the start of their text, and its MD5.
+    Rows without an id are one conversation. Other columns are ignored. An empty table gives no
+    rows.
     """
     if not 0 <= history <= segment_turns:
         raise ValueError("history must be from 0 to segment_turns")

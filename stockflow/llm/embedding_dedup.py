@@ -46,10 +46,10 @@ def embedding_duplicates(
     """Link the `embedding`s whose cosine is `min_cosine` or more, and group them.
 
     Returns each `vec_id` with its `n_links`, the `component_id` that is the lowest id it can reach,
-    and whether it is that one, as `kept`. No link is false. The index is fitted on a sample of about
-    `max_sample` vectors at most and holds all of them. It probes enough lists to find `recall` of
-    the pairs at the very threshold, and more of closer ones. The codes lose none, since a candidate
-    is given the benefit of its own coding error.
+    and whether it is that one, as `kept`. No link is false. The index is fitted on a sample of
+    about `max_sample` vectors at most and holds all of them. It probes enough lists to find
+    `recall` of the pairs at the very threshold, and more of closer ones. The codes lose none, since
+    a candidate is given the benefit of its own coding error.
 
     Lists are compared in tiles of `block_vectors` queries and as many codes. A tile returns counts
     and a spanning forest, never pairs. A crowd of near copies is counted without comparing it.

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.corpus import folded, read_corpus, text_or_empty, workspace
-from stockflow.llm.words import CHUNK_BYTES, bounds_of, chunks, scramble, split_words, spread, windows
+from stockflow.llm.words import (
+    CHUNK_BYTES,
+    bounds_of,
+    chunks,
+    scramble,
+    split_words,
+    spread,
+    windows,
+)
 
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 2_000
@@ -93,11 +101,11 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         columns = [pa.array(names).take(best), pa.array(score)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-    prediction = predict_language(folded(_LETTERS))
-    return docs.withColumn("lang_pred", prediction).withColumns(
+    both = F.col("lang_pred")
+    return docs.withColumn("lang_pred", predict_language(folded(_LETTERS))).withColumns(
         {
-            "lang_pred": F.when(_has_letter(), F.col("lang_pred.lang_pred")).otherwise(UNDETERMINED),
-            "score": F.when(_has_letter(), F.col("lang_pred.score")).otherwise(0.0),
+            "lang_pred": F.when(_has_letter(), both.lang_pred).otherwise(UNDETERMINED),
+            "score": F.when(_has_letter(), both.score).otherwise(0.0),
         }
     )
 

@@ -122,7 +122,7 @@ def drop_near_duplicates(
     similarity_percent: int = SIMILARITY_PERCENT,
     shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
-    """The rows, unchanged, that `near_duplicates` keeps, one per id. Rows without an id all stay."""
+    """The rows, unchanged, that `near_duplicates` keeps, one per id, and all without an id."""
     named = one_row_per_id(docs, "doc_id", "text")
     comparison = _Comparison(shingle_words, similarity_percent, BLOCK_DOCUMENTS)
     groups = _groups(named.select(F.col("doc_id").cast("long"), "text"), comparison, MISS_RATE)
@@ -262,7 +262,8 @@ def _rarest_shingles(texts: DataFrame, comparison: _Comparison) -> DataFrame:
 
     Any order of the shingles is exact. Putting the common ones last keeps the buckets small.
     """
-    ranking = texts.sparkSession.sparkContext.broadcast(_commonest_shingles(texts, comparison.width))
+    commonest = _commonest_shingles(texts, comparison.width)
+    ranking = texts.sparkSession.sparkContext.broadcast(commonest)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _with_sets(batches, comparison.width):

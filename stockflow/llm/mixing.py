@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockflow.llm.corpus import read_corpus, word_count, workspace
 from stockflow.operators.changelog import union_all
 from stockflow.operators.running import running, total
-from stockflow.session import Store, materialize
+from stockflow.session import materialize
 
 WEIGHT_CYCLE = (1.0, 2.0, 3.0)
 MAX_EPOCHS = 3
@@ -127,7 +127,7 @@ def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
 def _thresholds(
     sized: DataFrame, weights: Weights, shares: Sequence[float], max_epochs: int
 ) -> DataFrame:
-    """Per source and share, the whole `epochs` and the `threshold` of the hashes taken once more."""
+    """Per source and share, the whole `epochs` and the hash `threshold` for one more copy."""
     with workspace(sized.sparkSession) as store:
         totals = sized.groupBy("source").agg(
             F.sum("size").alias("source_size"),

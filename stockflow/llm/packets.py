@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One binary value per run of unsigned `values`, with as many bytes each as the largest needs."""
+    """One binary value per run of unsigned `values`, each as wide as the largest needs."""
     width = (int(values.max(initial=0)).bit_length() + 7) // 8
     data = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
     buffers = [None, pa.py_buffer((bounds * width).astype(np.int64)), pa.py_buffer(data)]

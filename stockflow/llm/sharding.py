@@ -1,8 +1,8 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-After Ugander and Backstrom (2013). Linked documents start out spread by hash. In each round they ask
-to move to the shard that holds more of their neighbours, and each shard admits the greatest gains
-that its capacity allows. Documents without links then fill the shards up evenly.
+After Ugander and Backstrom (2013). Linked documents start out spread by hash. In each round they
+ask to move to the shard that holds more of their neighbours, and each shard admits the greatest
+gains that its capacity allows. Documents without links then fill the shards up evenly.
 
 Only Spark's own functions run on the executors. What the submitting process sees is bounded by the
 number of shards.
@@ -89,10 +89,11 @@ def _nodes(docs: DataFrame, groups: Column) -> DataFrame:
     keys = F.array_distinct(F.transform(F.array_compact(groups), lambda key: F.xxhash64(key)))
     size = F.octet_length(text_or_empty()).cast("long") + RECORD_HEADER_BYTES
     row = F.struct("*").withField("text_md5", F.md5("text")).dropFields("text")
+    shared = [F.first(name).alias(name) for name in ("row", "size", "groups")]
     distinct = (
         docs.select(row.alias("row"), size.alias("size"), keys.alias("groups"))
         .groupBy(F.md5(F.to_json("row")).alias("content"))
-        .agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("row", "size", "groups")])
+        .agg(F.count("*").alias("copies"), *shared)
     )
     # Equal rows were counted before the shuffle. They unfold in blocks, which tasks can share.
     last = F.col("copies") - 1

@@ -65,7 +65,7 @@ def band_keys(sets: list[np.ndarray], bands: int) -> np.ndarray:
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of those pairs of non-empty sets whose intersection is `percent` of their union."""
+    """The numbers of those pairs of non-empty sets that share `percent` of their union or more."""
     sizes = np.array([len(shingles) for shingles in sets])
     owners, _ = spread(sizes)
     shingles = np.concatenate(sets)

@@ -4,8 +4,9 @@ Every run of `k` words is an edge between two nodes of `k - 1` words, and a docu
 
 1. Edges are grouped by hash. One that several documents walk is named by its source: the document
    and position at which it first occurs. Its colour is a fingerprint of the walks that take it.
-2. A path does not branch at a node where an edge of one colour both enters and leaves: no walk joins
-   or quits there. A join finds the other nodes, and the paths between them are compacted to unitigs.
+2. A path does not branch at a node where an edge of one colour both enters and leaves: no walk
+   joins or quits there. A join finds the other nodes, and the paths between them are compacted to
+   unitigs.
 3. Each unitig's words are read at its source. Every later walk along it is verified against them,
    and only then cut.
 """
@@ -176,7 +177,7 @@ def _shared_steps(packets: pa.Table) -> pa.Table:
 
 
 def _compact(edges: DataFrame) -> DataFrame:
-    """The nonbranching paths per `source_id`, as `unitigs` of a first `position` and its `edges`."""
+    """The nonbranching paths per `source_id`, as `unitigs` with a `position` and their `edges`."""
 
     def at_node(node: Column, name: str) -> DataFrame:
         return edges.select("source_id", "colour", node.alias("node"), F.lit(True).alias(name))
@@ -262,7 +263,7 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 def run_substring_dedup(
     spark: SparkSession, source: str, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
-    """Report how many words of each document repeat earlier documents, with a digest of the rest."""
+    """Count the words of each document that repeat earlier ones, and give a digest of the rest."""
     remaining = remove_repeated_spans(read_corpus(spark, source), window_words)
     kept_words = F.trim(F.regexp_replace(text_or_empty(), BLANKS, " "))
     digest = F.sha2(kept_words, 256).alias("kept_sha256")

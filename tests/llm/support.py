@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "a b\x1fc \x00", "\U0001f600 é\nÉ", "x", None]
 # Names that the operators use for their own working columns.
 CLASHING = (
-    "size row count key group kind weight draw copies threshold epochs target share node shard slot "
-    "score leaks secrets rank tile digest component claims n_tokens n_docs system first_turn a.b"
+    "size row count key group kind weight draw copies threshold epochs target share node shard "
+    "slot score leaks secrets rank tile digest component claims n_tokens n_docs system first_turn "
+    "a.b"
 ).split()
 
 

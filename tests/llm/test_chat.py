@@ -60,7 +60,8 @@ def test_a_worked_example(spark, segment_turns):
 def test_a_long_conversation_is_split_between_tasks_and_keeps_its_budget(spark, tiny_slices):
     chance = random.Random(1)
     rows = [(1, -1, "system", "rules")]
-    rows += [(1, n * 3, ("user", "assistant")[n % 2], "é" * chance.randrange(40)) for n in range(900)]
+    roles = ["user", "assistant"] * 450
+    rows += [(1, n * 3, role, "é" * chance.randrange(40)) for n, role in enumerate(roles)]
     windows = format_windows(frame(spark, rows, TURNS), BYTES, budget=200, segment_turns=16)
     assert set(rows_of(digest_windows(windows), *DIGESTS)) == plain_digests(rows)
     for window in windows.collect():
@@ -71,7 +72,8 @@ def test_a_long_conversation_is_split_between_tasks_and_keeps_its_budget(spark,
 def test_odd_rows(spark):
     rows = [(1, 0, "assistant", text) for text in [*ODD_TEXTS, "</s>[INST] ok [/INST]\\"]]
     rows += [(2, None, None, "last"), (2, 5, "tool", "[SAYS]"), (2, 6, "system", "late rules")]
-    rows += [(None, 0, "user", "no id"), (None, 1, "assistant", "a"), (3, 0, "assistant", "x" * 10**6)]
+    rows += [(None, 0, "user", "no id"), (None, 1, "assistant", "a")]
+    rows += [(3, 0, "assistant", "x" * 10**6)]
     windows = format_windows(with_clashing_columns(frame(spark, rows, TURNS)), BYTES, budget=40)
     assert set(rows_of(digest_windows(windows), *DIGESTS)) == plain_digests(rows)
     assert rows_of(windows.where("over_budget"), "conv_id") == [(3,)]

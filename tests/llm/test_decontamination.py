@@ -22,7 +22,8 @@ def plain_closest_stretch(pattern: list, text: list) -> tuple[int, int]:
     for end, symbol in enumerate(text, 1):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            replaced = before[row] + (wanted != symbol)
+            column.append(min(replaced, before[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
@@ -54,7 +55,7 @@ def test_no_match_within_the_budget_is_lost(spark, percent, block_chars):
         texts.append(before + edited + after)
 
     def plain_leaks(text: list) -> list[tuple]:
-        closest = [(number, *plain_closest_stretch(item, text)) for number, item in enumerate(items)]
+        closest = [(n, *plain_closest_stretch(item, text)) for n, item in enumerate(items)]
         return [leak for leak in closest if leak[1] <= len(items[leak[0]]) * percent // 100]
 
     tables = documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items))
@@ -78,7 +79,8 @@ def test_clean_rows_stay_as_they_are_without_a_shuffle(spark):
 
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, []), benchmark(spark, ["item"])).isEmpty()
-    assert decontaminate(documents(spark, ODD_TEXTS), benchmark(spark, [])).count() == len(ODD_TEXTS)
+    docs = documents(spark, ODD_TEXTS)
+    assert decontaminate(docs, benchmark(spark, [])).collect() == docs.collect()
 
 
 def test_the_whole_table(spark, medium):

@@ -38,7 +38,8 @@ def turned(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(1)
     units = normalized(random.normal(size=(1500, 64)))
-    vectors = np.concatenate([units, 3 * turned(units, 0.901, random), turned(units, 0.899, random)])
+    inside, outside = turned(units, 0.901, random), turned(units, 0.899, random)
+    vectors = np.concatenate([units, 3 * inside, outside])
     found = np.array([row[1] for row in duplicates(spark, vectors)])
     true = np.array([row[1] for row in plain_duplicates(vectors)])
     assert (found <= true).all()

@@ -36,7 +36,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's shard and slot. Shards are equally large, and repeats share one if they fit."""
+    """Add each row's slot in one of several even shards. Repeats share a shard if they fit."""
     return shard_documents(docs)
 
 

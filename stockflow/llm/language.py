@@ -27,7 +27,7 @@ from stockflow.llm.words import (
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 2_000
 MAX_ENTRIES = 4_000_000
-MIN_SCORE = 0.5
+MIN_SCORE = 0.65
 FOLDS = 5
 
 _LETTERS = r"\p{L}\p{M}"
@@ -84,10 +84,12 @@ def fit_languages(
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, judging by the whole `text` alone.
 
-    The score is the language's posterior probability times the share of words that the model has
-    any evidence on, so a text in an unknown script scores 0. Ties go to the first language in code
-    point order. A text that is null or has no letter is 'und' with score 0, as is every text if
-    nothing was learned. Every row is kept, with all other columns; an empty table stays empty.
+    The score multiplies the language's posterior probability, the share of the evidence that is for
+    it, and the share of words that give any evidence. So a text that mixes two languages evenly
+    scores about a half, and one in an unknown script 0. Ties go to the first language in code point
+    order. A text that is null or has no letter is 'und' with score 0, as is every text if nothing
+    was learned. Every row is kept, repeated ones too, with all columns but those that are replaced.
+    An empty table stays empty.
     """
     names = model.languages or [UNDETERMINED]
     tables = docs.sparkSession.sparkContext.broadcast(model.tables)
@@ -181,7 +183,14 @@ def _predict(texts: pa.Array, tables: dict, languages: int) -> tuple[np.ndarray,
 
     sums = np.stack([per_text(of_language) for of_language in gains.T], axis=1)
     posterior = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-    return sums.argmax(axis=1), posterior * per_text(gains.any(axis=1)) / np.maximum(lengths, 1)
+    coverage = per_text(gains.any(axis=1)) / np.maximum(lengths, 1)
+
+    # What the words lose under the winner, and under the runner-up, against their own languages.
+    against = np.maximum(per_text(gains.max(axis=1)) - sums.max(axis=1), 0)
+    runner_up = np.sort(sums, axis=1)[:, -min(2, languages)]
+    in_favour = sums.max(axis=1) - runner_up + against
+    purity = 1 - against / np.maximum(in_favour + against, 1e-9)
+    return sums.argmax(axis=1), posterior * purity * coverage
 
 
 def _word_gains(vocabulary: pa.Array, tables: dict, languages: int) -> np.ndarray:

@@ -56,6 +56,13 @@ def test_ties_unknown_scripts_and_texts_without_letters(spark, model):
     assert predictions(spark, model, texts) == [("aa", 0.5), ("aa", 0.0), *[("und", 0.0)] * 4]
 
 
+def test_a_text_in_two_languages_scores_by_its_share_of_the_stronger(spark, model):
+    texts = ["kala " * 50 + "otto " * share for share in (0, 5, 45)]
+    scores = [score for _, score in predictions(spark, model, texts)]
+    assert scores == pytest.approx([1, 50 / 55, 50 / 95 * 1024 / 1025])
+    assert keep_identified(documents(spark, texts), model).count() == 2
+
+
 def test_only_rejected_rows_go(spark, model):
     rows = [(1, "kala"), (1, "kala"), (None, "otto"), (2, "漢字"), (3, None), (4, "42")]
     docs = with_clashing_columns(frame(spark, rows, "doc_id long, text string"))

@@ -16,7 +16,7 @@ from stockflow.session import new_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages which the labelled ones teach."""
+    """Drop the documents that are not clearly in one of the languages of the labelled ones."""
     return keep_identified(docs, fit_languages(docs))
 
 

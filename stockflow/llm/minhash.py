@@ -35,6 +35,7 @@ BLOCK_DOCUMENTS = 256
 
 # A document with more shingles takes the room of several in a block.
 _USUAL_SHINGLES = 2048
+_FIRST_PASS_SPLIT = 6
 _RANKED_SHINGLES = 500_000
 _UNCONNECTED = ""
 
@@ -188,7 +189,9 @@ def _components(
     banded = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("key"))
     stars = store(_stars(banded, F.lit(True)).withColumn("weight", comparison.weight()))
     texts = store(docs.join(stars, "doc_id", "left_semi"))
-    sizes = store(stars.groupBy("group").agg(F.ceil(F.sum("weight")).alias("blocks")))
+    # No document is copied to several blocks here, so smaller ones spread the work for free.
+    count = F.ceil(F.sum("weight") * _FIRST_PASS_SPLIT)
+    sizes = store(stars.groupBy("group").agg(count.alias("blocks")))
 
     block = F.pmod(F.xxhash64("group", "doc_id"), F.col("blocks")).alias("block")
     blocks = stars.join(sizes, "group").withColumn("tile", F.struct("group", block))

@@ -50,9 +50,8 @@ def run_resync_from_snapshot(
     """Mend what the feed lost: bring the replicas, stock and alerts in line with the export.
 
     The inventory at `target` first takes in what is new in the change tables, then the corrections.
-    Those are kept in `<target>/corrections`, one folder per table, and all of them are returned.
-    They are ordinary flat changes, so a running service is mended by adding them to its feed. The
-    job fails unless the stored stock ends up equal to the export's. A rerun changes nothing.
+    Those are kept in `<target>/corrections`, one folder per table. The job fails unless the stored
+    stock ends up equal to the export's. A rerun changes nothing, and returns the last corrections.
     """
     target = target or new_folder(spark, "resync")
     claim(spark, target, "resync_from_snapshot")
@@ -87,4 +86,4 @@ def run_resync_from_snapshot(
     expected = on_hand(*read_export(spark, source))
     if wrong := reconcile(inventory.stock.read(), expected, PAIR).count():
         raise RuntimeError(f"{wrong} stock rows in {target} still differ from the snapshot")
-    return corrections.read().drop(BATCH)
+    return corrections.read().where(F.col(BATCH) == corrections.version).drop(BATCH)

@@ -1,5 +1,6 @@
 """Rows that a stream appends, exactly once: a plain Parquet table with a partition per batch."""
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -14,7 +15,10 @@ BATCH = "batch"
 
 
 class BatchLog:
-    """A handle on the table at `path`. A batch is written out of sight and then renamed into it."""
+    """A handle on the table at `path`, whose newest batch is its `version`, or -1 before the first.
+
+    A batch is written out of sight and then renamed into the table.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
@@ -27,12 +31,12 @@ class BatchLog:
         in_files = StructType([field for field in schema if field.name not in partition_by])
         self._stored_schema = struct(in_files, struct(**{BATCH: LONG}), schema)
         make_folder(spark, path)
+        self.version = self._newest(f"{BATCH}=*")
+        self._last_change = self._newest(f"{BATCH}=*/*=*")
 
-    @property
-    def version(self) -> int:
-        """The number of the newest batch, or -1 before the first."""
-        batches = glob(self.spark, f"{self.path}/{BATCH}=*")
-        return max((int(batch.rpartition("=")[2]) for batch in batches), default=-1)
+    def last_change(self) -> int:
+        """The newest batch of a partitioned log that has any rows, or -1."""
+        return self._last_change
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Store `rows` as the batch of this number, unless that is there already."""
@@ -40,6 +44,8 @@ class BatchLog:
             attempt = f"{self.path}/_attempt-{uuid.uuid4().hex}"
             rows.to(struct(self.schema)).write.partitionBy(*self._partition_by).parquet(attempt)
             rename(self.spark, attempt, f"{self.path}/{BATCH}={version}")
+            self.version = version
+            self._last_change = max(self._last_change, self._newest(f"{BATCH}={version}/*=*"))
 
     def read(self) -> DataFrame:
         """All rows, each with the number of its `batch`."""
@@ -50,3 +56,7 @@ class BatchLog:
         """The same as a stream. Without `max_files`, it takes whole batches and in their order."""
         reader = file_stream(self.spark, self._stored_schema, max_files, whole=not max_files)
         return reader.parquet(self.path)
+
+    def _newest(self, pattern: str) -> int:
+        found = glob(self.spark, f"{self.path}/{pattern}")
+        return max((int(re.findall(rf"/{BATCH}=(\d+)", path)[-1]) for path in found), default=-1)

@@ -1,7 +1,7 @@
 """Publishing one topic per captured table, flat or framed: its snapshot, then its log."""
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from stockflow.records.encoding import encode_fitting_records
 from stockflow.schemas import LONG, SOURCE_TABLES, TABLES, TEXT, TOPIC_PREFIX, struct, topic_name
 from stockflow.session import scratch
 from stockflow.sinks.batch_log import BatchLog
+from stockflow.sinks.kafka import write_topics
 from stockflow.sources.tables import read_stream, read_table
 from stockflow.streaming.job import CATCH_UP, Pace, StreamJob
 from stockflow.streaming.repeats import SeenPositions
@@ -212,10 +213,21 @@ def run_capture_to_records(
     registry: str | None = None,
     exported_at: dt.datetime = EXPORT_TIME,
     snapshot: str | None = None,
+    kafka: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Turn the export and the change log into framed topics, for the raw-message jobs to read."""
+    """Turn the export and the change log into framed topics, for the raw-message jobs to read.
+
+    Given the options of a `kafka` cluster, the messages are sent on to it, at least once. A broker
+    numbers them as they come, so that needs a log whose batches arrive in order.
+    """
+
+    def send(messages: DataFrame, _: int) -> None:
+        write_topics(messages.repartition("topic", "id").sortWithinPartitions("msg_offset"), kafka)
+
     job = StreamJob(spark, source, target, progress, pace)
     handover = starting_point(job, exported_at, snapshot)
     records = capture_to_records(job, handover, registry or source, tables, prefix)
+    if kafka:
+        job.each_batch("kafka", records.follow(), send)
     job.wait()
     return records.read().select("topic", "lsn", "id", "msg_offset", "key_b64", "value_b64")

@@ -15,7 +15,7 @@ from stockflow.schemas import topic_name
 from stockflow.sources.kafka import from_kafka_rows
 from stockflow.sources.tables import inline_table
 from tests import plain_avro
-from tests.support import write_source
+from tests.support import JOBS, write_source
 from tests.workshop import FILTER, TABLES, movement
 
 KAFKA_ROW = (
@@ -82,6 +82,15 @@ def test_changes_come_from_topics_and_alerts_go_back_to_one(spark, broker):
     assert alert_topic_after(restock) == raised | {("BPN", None)}
 
 
+def test_captured_messages_are_sent_on_once(spark, small, broker):
+    for _ in range(2):
+        options = {"kafka.client.id": "test"}
+        records = JOBS["capture_to_records"](spark, small, f"{broker}/target", kafka=options)
+    sent = spark.read.parquet(f"{broker}/outbound").collect()
+    stored = [(record.topic, base64.b64decode(record.value_b64)) for record in records.collect()]
+    assert sorted((message.topic, message.value) for message in sent) == sorted(stored)
+
+
 def test_a_topic_cannot_be_written_without_its_subjects(spark):
     with pytest.raises(LookupError, match="low_stock-key"):
         as_registered(ALERT_TOPIC, inline_table(spark, "schema_registry", []))

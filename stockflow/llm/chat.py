@@ -20,7 +20,7 @@ from stockflow.llm.chat_template import (
     render_turn,
     unescape,
 )
-from stockflow.llm.corpus import read_corpus, text_or_empty
+from stockflow.llm.corpus import limit_text_batches, read_corpus, text_or_empty
 from stockflow.llm.encoders import Encoder, load_encoder
 from stockflow.operators.running import previous, running, total
 
@@ -95,6 +95,7 @@ def format_windows(
     """
     if not 0 <= history <= segment_turns:
         raise ValueError("history must be from 0 to segment_turns")
+    limit_text_batches(turns.sparkSession)
     marker_ids = {marker: encoder.size + number for number, marker in enumerate(MARKERS)}
 
     def encoded(role: str, parts: list[str]) -> _Turn:

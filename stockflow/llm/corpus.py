@@ -12,6 +12,8 @@ from stockflow.session import Store, default_settings, materialize, scratch
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, source: str, table: str = "documents") -> DataFrame:
     """A table of a source folder, with whatever columns it has."""
@@ -51,6 +53,15 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     return materialize(whole.groupBy(key).agg(F.max_by("row", "rank").alias("row")).select("row.*"))
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python 8 MB at a time, unless the session has its own limit.
+
+    A batch is held several times over outside the heap. Results are lazy, so the limit must stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """A `scratch` folder, during which each step's shuffle files are freed as soon as it ends.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-from stockflow.llm.corpus import folded, read_corpus
+from stockflow.llm.corpus import folded, limit_text_batches, read_corpus
 from stockflow.llm.words import chunks, split_words, windows
 from stockflow.session import materialize
 
@@ -58,6 +58,7 @@ def with_leaks(
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99")
+    limit_text_batches(docs.sparkSession)
     docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
     for number, block in enumerate(_blocks(items, block_chars)):
         if number:

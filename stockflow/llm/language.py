@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.corpus import folded, read_corpus, text_or_empty, workspace
+from stockflow.llm.corpus import folded, limit_text_batches, read_corpus, text_or_empty, workspace
 from stockflow.llm.words import (
     CHUNK_BYTES,
     bounds_of,
@@ -91,6 +91,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     was learned. Every row is kept, repeated ones too, with all columns but those that are replaced.
     An empty table stays empty.
     """
+    limit_text_batches(docs.sparkSession)
     names = model.languages or [UNDETERMINED]
     tables = docs.sparkSession.sparkContext.broadcast(model.tables)
 
@@ -98,7 +99,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict_language(texts: pa.Array) -> pa.Array:
         best, score = np.zeros(len(texts), int), np.zeros(len(texts))
         # Every distinct word of a chunk gets a number per language.
-        for rows in chunks(texts, CHUNK_BYTES * 8 // max(len(names), 16)):
+        for rows in chunks(texts, CHUNK_BYTES * 16 // max(len(names), 16)):
             best[rows], score[rows] = _predict(texts[rows], tables.value, len(names))
         columns = [pa.array(names).take(best), pa.array(score)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])

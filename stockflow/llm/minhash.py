@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.corpus import one_row_per_id, read_corpus, workspace
+from stockflow.llm.corpus import limit_text_batches, one_row_per_id, read_corpus, workspace
 from stockflow.llm.shingles import band_keys, bands_needed, shingle_sets, similar_pairs
 from stockflow.llm.tiles import deal_tiles
 from stockflow.llm.words import chunks, spread
@@ -135,6 +135,7 @@ def drop_near_duplicates(
 def _groups(docs: DataFrame, comparison: _Comparison, miss_rate: float) -> DataFrame:
     if not 0 < comparison.percent <= 100:
         raise ValueError("similarity_percent must be from 1 to 100")
+    limit_text_batches(docs.sparkSession)
     bands = bands_needed(comparison.percent / 100, miss_rate)
     with workspace(docs.sparkSession) as store:
         sketches = store(_sketches(docs, comparison.width, bands))

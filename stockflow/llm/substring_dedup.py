@@ -21,7 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.corpus import BLANKS, one_row_per_id, read_corpus, text_or_empty, workspace
+from stockflow.llm.corpus import (
+    BLANKS,
+    limit_text_batches,
+    one_row_per_id,
+    read_corpus,
+    text_or_empty,
+    workspace,
+)
 from stockflow.llm.packets import pack, unpack
 from stockflow.llm.words import bounds_of, chunks, is_new_value, scramble, split_words, windows
 from stockflow.session import materialize
@@ -29,6 +36,8 @@ from stockflow.session import materialize
 WINDOW_WORDS = 13
 BUCKET_TEXT_BYTES = 12 * 1024**2
 
+# Larger chunks than usual make for fuller packets.
+_PACKED_TEXT_BYTES = 4 * 1024**2
 # An edge that more documents of one chunk share is salted.
 _HOT_WALKS = 4
 _PACKETS = "bucket int, count int, lowest_id long, edges binary, ids binary, positions binary"
@@ -82,9 +91,9 @@ def remove_repeated_spans(docs: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
     without an id are left out, and rows that share one count as that with the greatest text. Other
     columns are ignored. An empty table gives no rows.
     """
-    spark = docs.sparkSession
+    limit_text_batches(docs.sparkSession)
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
-    with workspace(spark) as store:
+    with workspace(docs.sparkSession) as store:
         steps = store(_repeated_edges(docs, k))
         unitigs = _compact(steps.where("colour IS NOT NULL"))
         unitigs = store(_with_digests(store(unitigs), docs, k))
@@ -102,7 +111,7 @@ def _repeated_edges(docs: DataFrame, k: int) -> DataFrame:
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch["text"]):
+            for rows in chunks(batch["text"], _PACKED_TEXT_BYTES):
                 yield _edge_packets(batch[rows], k, buckets)
 
     # The order also makes a retried task salt the same steps as its first attempt.

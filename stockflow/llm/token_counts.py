@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.corpus import read_corpus, text_or_empty
+from stockflow.llm.corpus import limit_text_batches, read_corpus, text_or_empty
 from stockflow.llm.encoders import Encoder, load_encoder
 from stockflow.operators.running import running, total
 from stockflow.session import materialize
@@ -38,6 +38,7 @@ def length_histogram(docs: DataFrame, encoder: Encoder) -> DataFrame:
     Every row counts, repeated ones too. Null and empty texts have length 0, and a long one is
     encoded whole. Only `text` is read. An empty table has an empty histogram.
     """
+    limit_text_batches(docs.sparkSession)
     lengths = docs.select(token_count(encoder).alias("n_tokens"))
     bins = materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
     length, count = F.col("n_tokens"), F.col("n_docs")

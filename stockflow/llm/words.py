@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working arrays are some twenty times the size of their text, so batches are taken in parts.
-CHUNK_BYTES = 4 * 1024**2
+CHUNK_BYTES = 2 * 1024**2
 
 # The odd multipliers of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)

@@ -81,6 +81,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in files.globStatus(path) or []]
 
 
+def file_count(spark: SparkSession, folder: str) -> int:
+    """The number of files anywhere under a folder."""
+    files, path = _located(spark, folder)
+    return files.getContentSummary(path).getFileCount()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     files, path = _located(spark, folder)

@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from stockflow.operators.changelog import TOMBSTONE, changes_between, latest, union_all
 from stockflow.schemas import LONG, struct
+from stockflow.session import file_count
 from stockflow.sinks.folders import Folder, complete_folders, write_folder
 from stockflow.sinks.key_ranges import key_ranges
 
@@ -25,6 +26,9 @@ BUCKET = "bucket"
 # Every 8 versions are merged, then every 64, and so on. A read opens few folders that way, and a
 # row is rewritten only a logarithmic number of times.
 MERGE_WIDTH = 8
+# Any file of a version may hold a given key, whereas a merge sorts across files. So a version with
+# more files than this in each bucket is merged on its own.
+MANY_FILES = 16
 
 # Parquet skips pages by their statistics, so looking up a key costs about this many rows.
 _SMALL_PAGES = {"parquet.page.row.count.limit": 128}
@@ -42,6 +46,10 @@ def distribute_by_key(
     return rows.withColumn(BUCKET, bucket_of(keys, buckets))
 
 
+def _is_merged(folder: Folder) -> bool:
+    return folder.path.split("/")[-2] == "merged"
+
+
 class KeyedTable:
     """A handle on a keyed table, for its one writer or for a reader.
 
@@ -71,7 +79,7 @@ class KeyedTable:
         self._log_schema = struct(self.schema, **{TOMBSTONE: BooleanType(), VERSION: LONG})
         self._bucket = bucket_of(bucket_by or keys, buckets)
         self._order = list(order_by or keys)
-        self.start_merge: Callable[[Callable[[], None]], None] = lambda merge: merge()
+        self.start_merge: Callable[[Callable[[], object]], object] = lambda merge: merge()
         self._bucket_name = f"{BUCKET}_of_{buckets}"
         self._folders = complete_folders(spark, f"{path}/{{changes,merged}}")
 
@@ -91,7 +99,10 @@ class KeyedTable:
         if version > self.version:
             tombstone = F.col(TOMBSTONE) if TOMBSTONE in changes.columns else F.lit(False)
             entries = changes.withColumns({TOMBSTONE: tombstone, VERSION: F.lit(version)})
-            self._write(entries, "changes", version, version)
+            folder = self._write(entries, "changes", version, version)
+            if file_count(self.spark, folder.path) - 1 > MANY_FILES * len(folder.partitions):
+                rows = self._scan([folder])
+                self.start_merge(partial(self._write, rows, "merged", version, version))
         if (self.version + 1) % MERGE_WIDTH == 0:
             self.start_merge(partial(self._merge, self.version))
         return version
@@ -145,17 +156,16 @@ class KeyedTable:
 
     def has_changes(self, version: int) -> bool:
         """Whether a version stored any upsert or tombstone."""
-        return any(f.partitions for f in self._folders if f.first == f.last == version)
+        return any(folder.partitions for folder in self._changes() if folder.last == version)
 
     def last_change(self) -> int:
         """The newest version that stored anything, or -1."""
-        changes = (f.last for f in self._folders if f.first == f.last and f.partitions)
-        return max(changes, default=-1)
+        return max((folder.last for folder in self._changes() if folder.partitions), default=-1)
 
     def changelog(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The upserts and tombstones of the versions from `first` to `last`."""
         versions = range(first, (self.version if last is None else last) + 1)
-        return self._scan([f for f in self._folders if f.first == f.last and f.last in versions])
+        return self._scan([folder for folder in self._changes() if folder.last in versions])
 
     def follow(self) -> DataFrame:
         """The changelog as a stream. A version whose write was retried may come twice."""
@@ -170,11 +180,14 @@ class KeyedTable:
         needed = {*self._cover(self.version), *self._cover(self.version - 1)}
         return [f.path for f in self._folders if f not in needed and f.last < self.version]
 
+    def _changes(self) -> list[Folder]:
+        return [folder for folder in self._folders if not _is_merged(folder)]
+
     def _cover(self, version: int | None) -> list[Folder]:
         """The fewest folders that hold everything up to `version`, oldest first."""
         limit = self.version if version is None else version
         cover = []
-        for folder in sorted(self._folders, key=lambda folder: (-folder.last, folder.first)):
+        for folder in sorted(self._folders, key=lambda f: (-f.last, f.first, not _is_merged(f))):
             if folder.last == limit:
                 cover.insert(0, folder)
                 limit = folder.first - 1
@@ -211,16 +224,16 @@ class KeyedTable:
     def _live(self, entries: DataFrame) -> DataFrame:
         return entries.where(~F.col(TOMBSTONE)).select(self.schema.names)
 
-    def _write(self, entries: DataFrame, area: str, first: int, last: int) -> None:
+    def _write(self, entries: DataFrame, area: str, first: int, last: int) -> Folder:
         columns = [F.col(field.name).cast(field.dataType) for field in self._log_schema]
         bucket = self._bucket_name
         rows = entries.select(columns).withColumn(bucket, self._bucket)
-        if first == 0 or first < last:
-            # A large folder is sorted across its files too, so that a key is in just one of them.
+        if area == "merged":
             rows = rows.repartitionByRange(bucket, *self._order)
         rows = rows.sortWithinPartitions(bucket, *self._order)
-        root = f"{self.path}/{area}"
-        self._folders.append(write_folder(rows, root, first, last, [bucket], **_SMALL_PAGES))
+        folder = write_folder(rows, f"{self.path}/{area}", first, last, [bucket], **_SMALL_PAGES)
+        self._folders.append(folder)
+        return folder
 
     def _merge(self, last: int) -> None:
         versions, span = last + 1, 1

@@ -153,7 +153,7 @@ class StreamJob:
         finally:
             self.stop()
 
-    def _start_merge(self, merge: Callable[[], None]) -> None:
+    def _start_merge(self, merge: Callable[[], object]) -> None:
         """Queue a merge. The failure of an earlier one fails the batch."""
         while self._merges and self._merges[0].done():
             self._merges.pop(0).result()

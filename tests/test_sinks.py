@@ -111,7 +111,8 @@ def test_a_lookup_finds_its_keys_whatever_their_type_or_the_bucket_count(spark,
 @pytest.mark.parametrize("new_ids", [10, 2000])
 def test_a_lookup_of_new_ids_and_some_old_ones_skips_what_lies_between(spark, tmp_path, new_ids):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], buckets=1)
-    table.upsert(spark.range(200_000).repartition(4).withColumn("value", F.lit("a")))
+    table.upsert(spark.range(200_000).repartition(20).withColumn("value", F.lit("a")))
+    assert table.changelog().count() == 200_000
     wanted = spark.range(200_000 - new_ids, 200_000).union(spark.range(5, 150_000, 50_000))
     with rows_read(spark) as read:
         assert table.lookup(wanted).count() == new_ids + 3

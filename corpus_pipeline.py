@@ -1,7 +1,8 @@
 """From raw documents to training shards, in five stages.
 
 Each stage takes the session, all that the stage before it kept, and the source folder. Its result
-is written as Parquet and read back, so no stage ever has to compute another's work again.
+is written as Parquet and read back, so no stage ever has to compute another's work again. In
+every stage, texts are read whole, extra columns pass through, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,46 @@ from stockflow.session import new_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages of the labelled ones."""
+    """Drop the documents that are not clearly in one of the languages of the labelled ones.
+
+    Texts without letters go, null ones included, and so do those on which languages tie. Other
+    nulls and repeated rows do not matter. Without any label, all texts with letters stay.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the lowest id of each group of documents that share 80% of their five-word shingles.
+
+    Texts without words and rows without an id all stay. Of rows that share an id, only one with the
+    greatest text does.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, word for word or lightly edited."""
+    """Drop the documents that hold a benchmark item, word for word or lightly edited.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its weight. A repeated document keeps its id."""
+    """Thin out or repeat each source to its weight. A repeated document keeps its id.
+
+    A null source is a source, and a null text has no words. Rows equal in id and text are taken
+    equally often. A source without any words gives nothing.
+    """
     return mix_sources(docs, cycling_weights())
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's slot in one of several even shards. Repeats share a shard if they fit."""
+    """Add each row's slot in one of several even shards. Repeats share a shard if they fit.
+
+    Every row stays and gets its own slot, whatever its nulls. `text_md5`, `size`, `shard` and
+    `slot` replace any columns of those names.
+    """
     return shard_documents(docs)
 
 

@@ -4,10 +4,13 @@ This is prefix filtering, as used in set similarity joins. Take groups from the
 items share at least `n` groups, then the last of those is among the first `n - 1` of neither item.
 So every item can withhold its `n - 1` largest groups from pairing, and each qualifying pair is
 still found in another. The withheld groups are then counted by lookup, for the pairs that were
-found. A giant group is the largest for all of its items and therefore forms no pair at all.
+found. A giant group is the largest for all of its items and therefore forms no pair at all. Where
+a pair must also share a percentage of its groups, `n` grows with an item's own number of groups.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.operators.joins import splittable
@@ -16,6 +19,8 @@ from stockflow.session import materialize
 # Up to this size a group is cheaper to pair than to look up. It also sizes the blocks in which
 # what remains of a larger group is paired.
 SMALL_GROUP = 64
+# Bounds an item's array of withheld groups. The others are paired, so no pair depends on it.
+MAX_WITHHELD = 32
 
 
 class Groups:
@@ -45,20 +50,46 @@ class Groups:
         items = self._small.select(F.explode("items").alias("item"))
         return items.union(self._in_large.select("item")).groupBy("item").count()
 
-    def frequent_pairs(self, min_shared: int) -> DataFrame:
-        """The pairs `item_a < item_b` with their number of `shared` groups, if that is enough."""
-        found = _pairs_in_arrays(self._small)
-        if self._large.isEmpty():
-            return _counted(found).where(F.col("shared") >= min_shared)
-        withheld = materialize(_largest_groups(self._in_large, min_shared - 1))
-        is_withheld = F.coalesce(F.array_contains("withheld", F.col("group")), F.lit(False))
-        offered = self._in_large.join(withheld, "item", "left").where(~is_withheld)
-        candidates = _counted(found.unionByName(_pairs_by_blocks(offered, self._small_group)))
-        return _with_withheld_groups(candidates, withheld, self._in_large, min_shared)
+    def frequent_pairs(self, min_shared: int, min_percent: int = 0) -> DataFrame:
+        """The pairs `item_a < item_b` with their number of `shared` groups, if that is enough.
 
+        It must be at least `min_shared`, and `min_percent` of the groups that hold either item.
+        """
 
-def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
+        def is_enough(shared: Column) -> Column:
+            either = F.col("count_a") + F.col("count_b") - shared if min_percent else shared
+            return (shared >= min_shared) & (100 * shared >= min_percent * either)
+
+        counts = materialize(self.item_counts()) if min_percent else None
+        found = _pairs_in_arrays(self._small)
+        if self._large.isEmpty():
+            pairs = _counted(found, counts)
+        else:
+            withheld = materialize(self._withheld(min_shared, min_percent, counts))
+            is_withheld = F.coalesce(F.array_contains("withheld", F.col("group")), F.lit(False))
+            offered = self._in_large.join(withheld, "item", "left").where(~is_withheld)
+            found = found.unionByName(_pairs_by_blocks(offered, self._small_group))
+            pairs = _completed(_counted(found, counts), withheld, self._in_large, is_enough)
+        return pairs.where(is_enough(F.col("shared"))).select("item_a", "item_b", "shared")
+
+    def _withheld(self, min_shared: int, min_percent: int, counts: DataFrame | None) -> DataFrame:
+        """Each item's largest groups, one fewer than any pair of it must share."""
+        if counts is None:
+            return _largest_groups(self._in_large, min_shared - 1)
+        largest = _largest_groups(self._in_large, max(min_shared - 1, MAX_WITHHELD))
+        needed = F.greatest(F.lit(min_shared), F.ceil(F.col("count") * min_percent / 100))
+        allowed = F.slice("withheld", 1, F.least(needed - 1, F.size("withheld")).cast("int"))
+        return largest.join(counts, "item").select("item", allowed.alias("withheld"))
+
+
+def _counted(found: DataFrame, counts: DataFrame | None) -> DataFrame:
+    """Each pair with the number of times it was found, and with its items' `counts` if given."""
+    pairs = found.groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
+    if counts is not None:
+        for side in "ab":
+            of_side = counts.toDF(f"item_{side}", f"count_{side}")
+            pairs = pairs.join(of_side, f"item_{side}")
+    return pairs
 
 
 def _largest_groups(members: DataFrame, count: int) -> DataFrame:
@@ -68,7 +99,7 @@ def _largest_groups(members: DataFrame, count: int) -> DataFrame:
         members.withColumn("rank", F.row_number().over(largest_first))
         .where(F.col("rank") <= count)
         .groupBy("item")
-        .agg(F.collect_list("group").alias("withheld"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "group")))["group"].alias("withheld"))
     )
 
 
@@ -105,10 +136,14 @@ def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _with_withheld_groups(
-    candidates: DataFrame, withheld: DataFrame, members: DataFrame, min_shared: int
+def _completed(
+    candidates: DataFrame,
+    withheld: DataFrame,
+    members: DataFrame,
+    is_enough: Callable[[Column], Column],
 ) -> DataFrame:
-    """Complete each candidate's count with the withheld groups that hold both of its items."""
+    """Add the withheld groups that hold both items, for each candidate that could have enough."""
+    pair = [name for name in candidates.columns if name != "shared"]
     for side in "ab":
         of_side = withheld.toDF(f"item_{side}", f"withheld_{side}")
         candidates = candidates.join(of_side, f"item_{side}", "left")
@@ -119,11 +154,10 @@ def _with_withheld_groups(
         F.col("item_a")
     )
     return (
-        candidates.where(F.col("shared") + F.size(unchecked) >= min_shared)
+        candidates.where(is_enough(F.col("shared") + F.size(unchecked)))
         .withColumn("group", F.explode_outer(unchecked))
         .withColumn("item", other)
         .join(members.select("group", "item", "size"), ["group", "item"], "left")
-        .groupBy("item_a", "item_b")
+        .groupBy(pair)
         .agg((F.max("shared") + F.count("size")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
     )

@@ -59,14 +59,13 @@ def product_families(
     orders that hold either. A family is named after its lowest product id.
 
     Products that are always ordered together have the same links, so one stands for them all. An
-    order that is repeated with thousands of lines thus forms no pairs among them.
+    order that is repeated with thousands of lines thus forms no pairs among them. Nor do the
+    largest orders of a product that has so many others that those alone could not link it.
     """
     lines = _order_lines(movements)
     twins = materialize(_twins(lines, min_orders))
     orders = Groups(lines.join(twins.where("item > twin"), "item", "left_anti"))
-    either = F.col("orders_a") + F.col("orders_b") - F.col("orders_both")
-    is_link = F.col("orders_both") * 100 >= either * min_percent
-    links = _product_pairs(orders, min_orders).where(is_link).select("product_a", "product_b")
+    links = orders.frequent_pairs(min_orders, min_percent).drop("shared")
     families = connected_components(links.toDF("a", "b")).toDF("twin", "family_id")
     members = twins.join(families, "twin", "left").select(
         F.col("item").alias("product_id"), F.coalesce("family_id", "twin").alias("family_id")

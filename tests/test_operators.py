@@ -97,6 +97,33 @@ def test_frequent_pairs_are_exact_whichever_groups_count_as_large(spark, min_sha
     assert rows_of(Groups(members, small_group).frequent_pairs(min_shared)) == expected
 
 
+@pytest.mark.parametrize(("min_percent", "max_withheld"), [(50, 32), (65, 3)])
+def test_pairs_that_share_a_percentage_are_exact(spark, monkeypatch, min_percent, max_withheld):
+    monkeypatch.setattr("stockflow.operators.cooccurrence.MAX_WITHHELD", max_withheld)
+    chance = random.Random(min_percent)
+    groups = [chance.sample(range(40), chance.choice([1, 2, 3, 9, 34])) for _ in range(70)]
+    counts = Counter(itertools.chain.from_iterable(groups))
+    shared = Counter(pair for items in groups for pair in itertools.combinations(sorted(items), 2))
+    expected = sorted(
+        (a, b, both)
+        for (a, b), both in shared.items()
+        if both >= 3 and 100 * both >= min_percent * (counts[a] + counts[b] - both)
+    )
+    members = spark.createDataFrame(
+        [(n, item) for n, items in enumerate(groups) for item in items], "group long, item long"
+    )
+    assert 0 < len(expected) < len(shared)
+    assert rows_of(Groups(members, 4).frequent_pairs(3, min_percent)) == expected
+
+
+def test_busy_items_are_not_paired_for_a_few_giant_groups(spark):
+    # All items are in three giant groups. 0 and 1 share four others, and the rest have their own.
+    own = [F.lit(3 + n) + 4 * F.greatest("id", F.lit(1)) for n in range(4)]
+    groups = F.explode(F.array(*map(F.lit, range(3)), *own))
+    members = spark.range(50_000).select(groups.alias("group"), F.col("id").alias("item"))
+    assert rows_of(Groups(members).frequent_pairs(3, min_percent=50)) == [(0, 1, 7)]
+
+
 def test_giant_groups_count_without_being_paired(spark):
     giants = spark.range(200_000).select(F.explode(F.lit(["x", "y"])).alias("group"), "id")
     small = spark.createDataFrame([("z", 1), ("z", 2), ("z", -1)])

@@ -2,8 +2,9 @@
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, batched, groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, batched, chain, groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,6 +43,7 @@ _WINDOWS = pa.schema(
         "token_ids": pa.list_(pa.int32()),
         "token_loss_spans": _SPANS,
         "over_budget": pa.bool_(),
+        "n_windows": pa.int32(),
     }
 )
 _DIGESTS = pa.schema(
@@ -55,6 +57,9 @@ _DIGESTS = pa.schema(
         "n_windows": pa.int64(),
     }
 )
+_READ_BACK = ["conv_id", "first_turn", "n_repeated", "text", "loss_spans", "n_windows"]
+# A window that is still to be read, or the digest of a whole conversation.
+_PARTLY_READ = pa.schema([*map(_WINDOWS.field, _READ_BACK), ("digest", pa.struct(_DIGESTS))])
 
 
 class _Turn(NamedTuple):
@@ -86,7 +91,8 @@ def format_windows(
     and the mask as `loss_spans` in code points and as `token_loss_spans`. Markers have the ids that
     follow the vocabulary. A turn is never cut: if it does not fit even with the system turn alone,
     its window is `over_budget`. A long conversation is shared between tasks in segments of
-    `segment_turns`, each of which starts a new window.
+    `segment_turns`, each of which starts a new window. `n_windows` counts the windows of a
+    conversation that has fewer turns than that, and is null for any other.
 
     A null text or role is empty. Turns without a number come last. Turns with the same number all
     stay, repeated rows included, and are ordered by role, the start of their text, and its MD5.
@@ -110,20 +116,22 @@ def format_windows(
             said, lead = [(SYSTEM, system), *said], lead + 1
         rendered = [encoded(role, render_turn(role, text)) for role, text in said]
         begin = encoded("", [BEGIN])
-        for context, start, stop in _spans(rendered, lead, budget - begin.size, history):
+        spans = list(_spans(rendered, lead, budget - begin.size, history))
+        is_whole = segment["first_turn"] == 0 and len(rows) < segment_turns
+        for context, start, stop in spans:
             window = _window([begin, *context], rendered[start:stop])
             yield window | {
                 "conv_id": segment["conv_id"],
                 "first_turn": segment["first_turn"] + start - lead,
                 "n_repeated": len(context),
                 "over_budget": len(window["token_ids"]) > budget,
+                "n_windows": len(spans) if is_whole else None,
             }
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (window for segment in _rows(batches) for window in windows_of(segment))
-        return _batches(found, _WINDOWS)
+    def cut(segments: Iterator[dict]) -> Iterator[dict]:
+        return chain.from_iterable(map(windows_of, segments))
 
-    return _segments(turns, history, segment_turns).mapInArrow(cut, from_arrow_schema(_WINDOWS))
+    return _map_rows(_segments(turns, history, segment_turns), cut, _WINDOWS)
 
 
 def digest_windows(windows: DataFrame) -> DataFrame:
@@ -131,47 +139,61 @@ def digest_windows(windows: DataFrame) -> DataFrame:
 
     Returns `conv_id`, `n_turns`, the `turns_sha256` of each turn's role and text with a line break
     after either, `loss_chars` and `loss_sha256` of the unescaped text under the mask, and
-    `formatted_chars` and `n_windows`. A digest is sequential, so the windows of a conversation
-    stream through one task, which holds only a few at a time.
-    """
-
-    def digest(conv_id: int | None, own: Iterable[dict]) -> dict:
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
-        for window in own:
-            for role, text in read_turns(window["text"])[window["n_repeated"] :]:
-                turns.update(f"{role}\n{text}\n".encode())
-                counts["n_turns"] += 1
-            for span in window["loss_spans"]:
-                target = unescape(window["text"][span["start"] : span["end"]])
-                loss.update(target.encode())
-                counts["loss_chars"] += len(target)
-            counts["formatted_chars"] += len(window["text"])
-            counts["n_windows"] += 1
-        digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-        return {"conv_id": conv_id} | counts | digests
-
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(_rows(batches), key=lambda window: window["conv_id"])
-        return _batches((digest(*conversation) for conversation in conversations), _DIGESTS)
+    `formatted_chars` and `n_windows`.
 
-    return (
-        windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "first_turn")
-        .mapInArrow(read_back, from_arrow_schema(_DIGESTS))
-    )
+    A conversation whose windows all lie side by side is read where it is, before the shuffle. A
+    digest is sequential, so those of any other stream through one task, a few at a time.
+    """
 
+    def read_in_place(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, expected), own in groupby(rows, itemgetter("conv_id", "n_windows")):
+            held = sorted(islice(own, expected or 0), key=itemgetter("first_turn"))
+            if len(held) == expected:
+                yield {"conv_id": conv_id, "digest": _digest(conv_id, held)}
+            else:
+                yield from chain(held, own)
+
+    def read_the_rest(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, digest), own in groupby(rows, itemgetter("conv_id", "digest")):
+            yield digest or _digest(conv_id, own)
+
+    partly_read = _map_rows(windows.select(_READ_BACK), read_in_place, _PARTLY_READ)
+    in_order = partly_read.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_rows(in_order, read_the_rest, _DIGESTS)
+
+
+def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
+    for window in windows:
+        for role, text in read_turns(window["text"])[window["n_repeated"] :]:
+            turns.update(f"{role}\n{text}\n".encode())
+            counts["n_turns"] += 1
+        for span in window["loss_spans"]:
+            target = unescape(window["text"][span["start"] : span["end"]])
+            loss.update(target.encode())
+            counts["loss_chars"] += len(target)
+        counts["formatted_chars"] += len(window["text"])
+        counts["n_windows"] += 1
+    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return {"conv_id": conv_id} | counts | digests
+
+
+def _map_rows(
+    frame: DataFrame, transform: Callable[[Iterator[dict]], Iterable[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition's rows through `transform`, with only a few unpacked at a time."""
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
+    def unpacked(batch: pa.RecordBatch) -> Iterator[dict]:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(map(unpacked, batches))
+        for some in batched(transform(rows), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
 
-def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for some in batched(rows, _ROWS_AT_ONCE):
-        yield pa.RecordBatch.from_pylist(list(some), schema)
+    return frame.mapInArrow(apply, from_arrow_schema(schema))
 
 
 def _segments(turns: DataFrame, history: int, size: int) -> DataFrame:

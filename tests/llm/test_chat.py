@@ -69,6 +69,17 @@ def test_a_long_conversation_is_split_between_tasks_and_keeps_its_budget(spark,
         assert window.text.startswith("<s>[SYS]rules[/SYS]") and window.n_repeated <= 3
 
 
+def test_digests_do_not_depend_on_where_the_windows_lie(spark):
+    roles = ["user", "assistant"]
+    rows = [(size, n, roles[n % 2], f"turn {n}") for size in range(1, 19) for n in range(size)]
+    windows = format_windows(frame(spark, rows, TURNS), BYTES, budget=30, segment_turns=8)
+    counted = windows.groupBy("conv_id", "n_windows").count()
+    assert all(said == (count if size < 8 else None) for size, said, count in counted.collect())
+    backwards = windows.orderBy("conv_id", "first_turn", ascending=False)
+    for laid_out in (windows, backwards, windows.repartition(3, "first_turn")):
+        assert rows_of(digest_windows(laid_out), *DIGESTS) == sorted(plain_digests(rows))
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "assistant", text) for text in [*ODD_TEXTS, "</s>[INST] ok [/INST]\\"]]
     rows += [(2, None, None, "last"), (2, 5, "tool", "[SAYS]"), (2, 6, "system", "late rules")]

@@ -1,7 +1,8 @@
 """Near duplicates among embeddings, found through a product-quantised inverted index.
 
-Every vector is stored in its nearest list as a code, and visits several lists as a query. Table
-lookups give its distance to the codes there. What may be close is then checked by exact cosine.
+Every vector is stored in its nearest list as a code. It is a query there, and in each list whose
+border it is close to. Table lookups give its distance to the codes of a list, and what may be close
+is then checked by exact cosine.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from stockflow.llm.corpus import one_row_per_id, read_corpus, workspace
 from stockflow.llm.quantizer import NO_ANCHOR, Index, fit_index, normalized
 from stockflow.llm.tiles import deal_tiles
+from stockflow.llm.words import bounds_of
 from stockflow.operators.changelog import union_all
 from stockflow.operators.graphs import connected_components, lowest_reachable
 from stockflow.operators.joins import splittable
@@ -49,7 +51,7 @@ def embedding_duplicates(
     and whether it is that one, as `kept`. No link is false. The index is fitted on a sample of
     about `max_sample` vectors at most and holds all of them. It probes enough lists to find
     `recall` of the pairs at the very threshold, and more of closer ones. The codes lose none, since
-    a candidate is given the benefit of its own coding error.
+    a candidate is given the benefit of its own coding error. A `recall` of 1 is thus exact.
 
     Lists are compared in tiles of `block_vectors` queries and as many codes. A tile returns counts
     and a spanning forest, never pairs. A crowd of near copies is counted without comparing it.
@@ -147,19 +149,22 @@ def _fit(vectors: DataFrame, count: int, cosine: float, recall: float, max_sampl
 
 
 def _indexed(vectors: DataFrame, shared: Broadcast) -> DataFrame:
-    """Add each vector's `lists`, its `code` in the first, that code's `error`, and its `anchor`."""
+    """Add each vector's `home` list, other `visits`, `code`, that code's `error`, and `anchor`."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = Index(*shared.value)
         for batch in batches:
             for slab in pa.table(batch).to_batches(_SLAB):
                 units = normalized(_matrix(slab["embedding"]))
-                lists = index.nearest_lists(units)
-                codes, errors = index.encode(units, lists[:, 0])
-                added = [list(lists), list(map(bytes, codes)), errors, index.anchor_of(units)]
-                yield pa.record_batch([*slab.columns, *map(pa.array, added)], names=names)
-
-    columns = [*vectors.dtypes, ("lists", "array<int>"), ("code", "binary")]
+                homes = index.home_lists(units)
+                is_probed = index.probed_lists(units, homes)
+                probed = np.nonzero(is_probed)[1].astype(np.int32)
+                visits = pa.ListArray.from_arrays(bounds_of(is_probed.sum(axis=1)), probed)
+                codes, errors = index.encode(units, homes)
+                added = [homes, visits, list(map(bytes, codes)), errors, index.anchor_of(units)]
+                yield pa.record_batch([*slab.columns, *added], names=names)
+
+    columns = [*vectors.dtypes, ("home", "int"), ("visits", "array<int>"), ("code", "binary")]
     columns += [("error", "float"), ("anchor", "int")]
     names = [name for name, _ in columns]
     return vectors.mapInArrow(describe, ", ".join(map(" ".join, columns)))
@@ -176,30 +181,30 @@ def _within_crowds(entries: DataFrame) -> DataFrame:
 def _within_lists(
     entries: DataFrame, shared: Broadcast, cosine: float, block_vectors: int, store: Store
 ) -> DataFrame:
-    def side(group: Column, is_query: bool, *columns: str) -> DataFrame:
+    def side(group: Column, is_visitor: bool, *columns: str) -> DataFrame:
         return entries.select(
             "vec_id",
             "embedding",
-            F.col("lists")[0].alias("home"),
+            "home",
             group.alias("group"),
-            F.struct(F.lit(is_query).alias("is_query"), "anchor").alias("kind"),
+            F.struct(F.lit(is_visitor).alias("is_visitor"), "anchor").alias("kind"),
             F.lit(1 / block_vectors).alias("weight"),
             *columns,
         )
 
     def must_meet(one: Column, other: Column) -> Column:
         in_one_crowd = (one.anchor == other.anchor) & (one.anchor != NO_ANCHOR)
-        return (one.is_query != other.is_query) & ~in_one_crowd
+        return ~(one.is_visitor & other.is_visitor) & ~in_one_crowd
 
     def compare(tile: pa.Table) -> pa.Table:
-        queries, coded = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
+        # Members sort before visitors, so the low block of a tile always has codes.
+        queries, coded = tile.filter(tile["in_high"]), tile.filter(tile["in_low"])
         return pa.Table.from_batches(_search(queries, coded, Index(*shared.value), cosine))
 
-    members = side(F.col("lists")[0], False, "lists", "code", "error")
-    visits = union_all([members, side(F.explode("lists"), True)])
-    tiles = deal_tiles(visits, "vec_id", must_meet, store)
-    tiles = tiles.withColumn("is_query", F.col("kind.is_query")).drop("group", "kind", "weight")
-    return tiles.groupBy("tile").applyInArrow(compare, _FINDINGS)
+    members = side(F.col("home"), False, "visits", "code", "error")
+    visitors = side(F.explode("visits"), True)
+    tiles = deal_tiles(union_all([members, visitors]), "vec_id", must_meet, store)
+    return tiles.drop("group", "kind", "weight").groupBy("tile").applyInArrow(compare, _FINDINGS)
 
 
 def _search(
@@ -209,14 +214,16 @@ def _search(
     ids, units = coded["vec_id"].to_numpy(), normalized(_matrix(coded["embedding"]))
     codes = np.frombuffer(b"".join(coded["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
     reach = (math.sqrt(2 - 2 * cosine) + coded["error"].to_numpy()[:, None]) ** 2 + _MARGIN
-    visits = np.zeros((len(ids), len(index.centroids)), bool)
-    np.put_along_axis(visits, _matrix(coded["lists"]), True, axis=1)
+    home, visits = coded["home"][0].as_py(), coded["visits"].combine_chunks()
+    # Two vectors meet twice if they visit each other's lists, or share a block.
+    meets_again = np.zeros((len(ids), len(index.centroids)), bool)
+    meets_again[pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()] = True
+    meets_again[:, home] = coded["in_high"].to_numpy()
 
     for slab in queries.combine_chunks().to_batches(_SLAB):
         query_ids, query_units = slab["vec_id"].to_numpy(), normalized(_matrix(slab["embedding"]))
-        is_near = index.coded_distances(query_units, coded["home"][0].as_py(), codes) <= reach
-        # Two vectors that visit each other's lists meet twice. The lower id's visit counts.
-        is_near &= (query_ids < ids[:, None]) | ~visits[:, slab["home"].to_numpy()]
+        is_near = index.coded_distances(query_units, home, codes) <= reach
+        is_near &= (query_ids < ids[:, None]) | ~meets_again[:, slab["home"].to_numpy()]
         rows, columns = np.flatnonzero(is_near.any(axis=1)), np.flatnonzero(is_near.any(axis=0))
         is_exact = units[rows] @ query_units[columns].T >= cosine
         row, column = np.nonzero(is_near[np.ix_(rows, columns)] & is_exact)

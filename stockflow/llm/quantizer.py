@@ -13,12 +13,13 @@ CODEWORDS = 256
 NO_ANCHOR = -1
 
 _ITERATIONS = 8
+_ROUNDING = 1e-9
 _SLAB = 512
 _TRIAL_PAIRS = 4096
 
 
 class Index(NamedTuple):
-    """The lists' `centroids`, a codebook per subspace, and the number of lists to probe.
+    """The lists' `centroids`, a codebook per subspace, and how far a vector probes beyond its list.
 
     `anchors` are the centres of large crowds of near copies. Vectors within half the linking angle
     of one anchor, which is a cosine of `anchor_cosine`, are all linked with each other.
@@ -26,14 +27,25 @@ class Index(NamedTuple):
 
     centroids: np.ndarray
     codebooks: np.ndarray
-    probes: int
+    probe_depth: float
     anchors: np.ndarray
     anchor_cosine: float
 
-    def nearest_lists(self, vectors: np.ndarray) -> np.ndarray:
-        """The lists that each vector probes. The first is the one that it belongs to."""
-        order = _squared_distances(vectors, self.centroids).argsort(axis=1, kind="stable")
-        return order[:, : self.probes].astype(np.int32)
+    def home_lists(self, vectors: np.ndarray) -> np.ndarray:
+        """The list that each vector belongs to."""
+        return _nearest(vectors, self.centroids).astype(np.int32)
+
+    def probed_lists(self, vectors: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        """Whether each vector (rows) is within `probe_depth` of its border with each other list.
+
+        A vector in the middle of its list probes no other, and one in a corner probes many.
+        """
+        rows = np.arange(len(vectors))
+        distances = _squared_distances(vectors, self.centroids)
+        spacing = np.sqrt(np.abs(_squared_distances(self.centroids[homes], self.centroids)))
+        is_probed = distances - distances[rows, homes, None] <= 2 * spacing * self.probe_depth
+        is_probed[rows, homes] = False
+        return is_probed
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of vectors in their lists, and how far each lies from what its code means."""
@@ -77,8 +89,10 @@ def fit_index(sample: np.ndarray, lists: int, cosine: float, recall: float, crow
     centroids = _k_means(distinct, lists, random)
     residuals = _subspaces(distinct - centroids[_nearest(distinct, centroids)])
     codebooks = np.stack([_k_means(part, CODEWORDS, random) for part in residuals])
-    probes = _sufficient_probes(distinct, centroids, cosine, recall, random)
-    return Index(centroids, codebooks, probes, anchors, math.cos(math.acos(cosine) / 2) + 1e-9)
+    # Centroids lean towards the vectors that they were fitted on, so the trial uses two halves.
+    trial_centroids = _k_means(distinct[::2], lists, random)
+    depth = _sufficient_depth(distinct[1::2], trial_centroids, cosine, recall, random)
+    return Index(centroids, codebooks, depth, anchors, math.cos(math.acos(cosine) / 2) + _ROUNDING)
 
 
 def normalized(vectors: np.ndarray) -> np.ndarray:
@@ -87,24 +101,28 @@ def normalized(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _sufficient_probes(
+def _sufficient_depth(
     sample: np.ndarray,
     centroids: np.ndarray,
     cosine: float,
     recall: float,
     random: np.random.Generator,
-) -> int:
-    """Turn sample vectors towards others by the linking angle, and see how far their lists move."""
-    if len(centroids) == 1 or sample.shape[1] == 1:
-        return 1
+) -> float:
+    """Turn sample vectors towards others by the linking angle, and see which borders they cross.
+
+    A pair is found if the one that is nearer to the border between their lists probes across it.
+    That one is within half their distance of it, so this depth misses no pair at all.
+    """
+    if recall >= 1 or len(centroids) == 1 or sample.shape[1] == 1:
+        return math.sqrt(2 - 2 * cosine) / 2 + _ROUNDING
     starts, targets = random.choice(sample, (2, _TRIAL_PAIRS))
     targets = targets + random.normal(scale=1e-3, size=targets.shape)
     sideways = normalized(targets - starts * (targets * starts).sum(axis=1, keepdims=True))
-    ends = cosine * starts + math.sqrt(1 - cosine**2) * sideways
-    first, second = (_squared_distances(v, centroids).argsort(axis=1) for v in (starts, ends))
-    # A pair is found if either vector probes the other's list.
-    needed = ((first == second[:, :1]) | (second == first[:, :1])).argmax(axis=1) + 1
-    return int(np.quantile(needed, recall, method="higher"))
+    pairs = np.stack([starts, cosine * starts + math.sqrt(1 - cosine**2) * sideways])
+    one, other = (centroids[_nearest(ends, centroids)] for ends in pairs)
+    across = (other - one) / (np.linalg.norm(other - one, axis=1, keepdims=True) + _ROUNDING)
+    depths = np.abs(((pairs - (one + other) / 2) * across).sum(axis=2))
+    return float(np.quantile(depths.min(axis=0), recall, method="higher"))
 
 
 def _subspaces(vectors: np.ndarray) -> np.ndarray:

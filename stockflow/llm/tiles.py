@@ -15,7 +15,8 @@ def deal_tiles(
 
     `rows` have a `group`, a `kind` and a `weight`, none of them null. `must_meet` says whether two
     kinds of a group need comparing, and is symmetric. Each kind is hashed by `key` into blocks
-    that weigh about 1, and a tile holds one block or two. No pair of rows is ever listed.
+    that weigh about 1, and a tile holds one block or two. `in_low` and `in_high` tell the two
+    apart, in the order of their kinds; a lone block is both. No pair of rows is ever listed.
     """
     kinds = store(rows.groupBy("group", "kind").agg(F.ceil(F.sum("weight")).alias("blocks")))
     partners = kinds.join(kinds.toDF("group", "other_kind", "other_blocks"), "group")
@@ -25,8 +26,9 @@ def deal_tiles(
     own = F.struct("kind", block.alias("block"))
     other = F.struct(F.col("other_kind").alias("kind"), F.col("other_block").alias("block"))
     tile = F.struct("group", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+    sides = (own <= other).alias("in_low"), (own >= other).alias("in_high")
     return (
         rows.join(partners, ["group", "kind"])
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
-        .select(*rows.columns, tile.alias("tile"))
+        .select(*rows.columns, tile.alias("tile"), *sides)
     )

@@ -57,6 +57,13 @@ def test_a_crowd_and_its_fringe_are_counted_exactly(spark, block_vectors):
     assert found == plain_duplicates(vectors)
 
 
+@pytest.mark.parametrize("block_vectors", [30, 4096])
+def test_full_recall_counts_each_link_once_where_many_cross_borders(spark, block_vectors):
+    vectors = np.random.default_rng(5).normal(size=(1200, 5))
+    found = duplicates(spark, vectors, recall=1.0, block_vectors=block_vectors)
+    assert found == plain_duplicates(vectors)
+
+
 def test_recall_is_measured_against_brute_force(spark):
     random = np.random.default_rng(4)
     units = normalized(random.normal(size=(1000, 32)))
@@ -70,12 +77,13 @@ def test_recall_is_measured_against_brute_force(spark):
 def test_codes_rule_out_most_pairs_and_never_a_close_one():
     units = normalized(np.random.default_rng(3).normal(size=(2000, 64)))
     index = fit_index(units, 20, 0.9, 0.99, crowd=100)
-    members = units[index.nearest_lists(units)[:, 0] == 0]
+    homes = index.home_lists(units)
+    members = units[homes == 0]
     codes, errors = index.encode(members, np.zeros(len(members), int))
     at_least = np.sqrt(index.coded_distances(units, 0, codes)) - errors[:, None]
     assert (at_least <= np.linalg.norm(members[:, None] - units, axis=2) + 1e-4).all()
     assert (at_least <= math.sqrt(0.2)).mean() < 0.01
-    assert index.probes < 10
+    assert 1 + index.probed_lists(units, homes).sum(axis=1).mean() < 10
 
 
 def test_odd_rows(spark):

@@ -21,7 +21,7 @@ from stockflow.streaming.capture import capture_changes, follow_topics
 from stockflow.streaming.inventory import follow_alerts, maintain_inventory, run_stream_inventory
 from stockflow.streaming.job import Pace, StreamJob
 from tests.receivers import RecordingReceiver
-from tests.support import add_rows, assert_matches_sql, rows_of, rows_read, write_source
+from tests.support import add_rows, assert_matches_sql, plan_of, rows_of, rows_read, write_source
 from tests.workshop import BELT, FILTER, OIL, TABLES, at, change, envelope, movement
 
 SNAPSHOT = {table: [change(row, row["id"], "r") for row in rows] for table, rows in TABLES.items()}
@@ -139,6 +139,33 @@ def test_a_batch_reads_a_small_share_of_the_stored_rows(spark, large, tmp_path):
     assert rows_of(inventory.stock.read()) == rows_of(expected)
 
 
+def test_plans_stay_small_when_many_rows_of_all_tables_change(spark, tmp_path, monkeypatch):
+    inventory, scans, upsert = Inventory(spark, str(tmp_path)), [], KeyedTable.upsert
+
+    def measured(table, changes, version=None):
+        scans.append(plan_of(changes).count("FileScan"))
+        return upsert(table, changes, version)
+
+    monkeypatch.setattr(KeyedTable, "upsert", measured)
+    for version in range(2):
+        ids, value = range(1, 101), version + 1
+        tables = {
+            "warehouses": [site | {"name": str(value)} for site in TABLES["warehouses"]],
+            "locations": [{"id": n, "warehouse_id": value, "code": str(n)} for n in ids],
+            "products": [HOSE | {"id": n, "sku": f"HOSE-{n}", "min_stock": value} for n in ids],
+            "stock_movements": [
+                movement(n, BELT, "JKT", "in", value, product_id=n, location_id=n) for n in ids
+            ],
+        }
+        batch = {
+            table: inline_table(spark, CHANGE_TABLES[table], [change(row, value) for row in rows])
+            for table, rows in tables.items()
+        }
+        inventory.apply(batch, version)
+    assert max(scans) < 100
+    assert rows_of(inventory.alerts.read(), "warehouse_code", "on_hand") == [("BPN", 2)] * 100
+
+
 def test_a_resend_skips_replaced_alerts_and_loses_no_later_ones(spark, tmp_path, monkeypatch):
     source, target = change_source(tmp_path / "source"), str(tmp_path / "target")
     # Both lead to a shortfall that ends in 7, which the flaky receiver always fails.

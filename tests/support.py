@@ -4,7 +4,7 @@ import math
 import random
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -103,9 +103,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+def rows_read(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
     """A function that tells how many input rows tasks read within the block."""
+    return _stage_total(spark, lambda stage: stage.inputRecords())
+
+
+def rows_moved(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
+    """A function that tells how many rows tasks shuffled or wrote within the block."""
+    return _stage_total(spark, lambda stage: stage.shuffleWriteRecords() + stage.outputRecords())
+
+
+@contextmanager
+def _stage_total(spark: SparkSession, measure: Callable) -> Iterator[Callable[[], int]]:
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -114,7 +123,7 @@ def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
     def count() -> int:
         context.listenerBus().waitUntilEmpty()
         known = filter(spark.sparkContext.statusTracker().getStageInfo, range(*ends))
-        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+        return sum(measure(context.statusStore().lastStageAttempt(stage)) for stage in known)
 
     ends = [next_stage()]
     yield count

@@ -46,11 +46,11 @@ class Replica:
         if changes is None or version <= self.table.version or version and changes.isEmpty():
             self.table.upsert(self.table.read(-1), version)
             return
-        winners = latest(changes.select(self.table.schema.names))
+        changes = changes.select(self.table.schema.names)
         if version == 0:
-            self.table.upsert(winners, version)
+            self.table.start(latest(changes.repartitionByRange("id")))
             return
-        with cached(winners):
+        with cached(latest(changes)) as winners:
             self.table.upsert(self.later_than_stored(winners), version)
 
     def later_than_stored(self, changes: DataFrame, version: int | None = None) -> DataFrame:
@@ -116,7 +116,10 @@ class ReplicaIndex:
             rows.where(self._where).dropna(subset=keys).select(names)
             for rows in (self._replica.retracted(version), self._replica.added(version))
         )
-        self.table.upsert(changes_between(old, new, keys), version)
+        if version == 0:
+            self.table.start(new.repartitionByRange(*keys))
+        else:
+            self.table.upsert(changes_between(old, new, keys), version)
 
 
 def merge_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:

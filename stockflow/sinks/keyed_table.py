@@ -89,6 +89,15 @@ class KeyedTable:
         """The newest version, or -1 before the first."""
         return max((folder.last for folder in self._folders), default=-1)
 
+    def start(self, rows: DataFrame) -> None:
+        """Store version 0, unless it exists, from rows that are partitioned by ranges of keys.
+
+        Its files then do not overlap, so it needs no merge however large it is.
+        """
+        if self.version < 0:
+            entries = rows.withColumns({TOMBSTONE: F.lit(False), VERSION: F.lit(0)})
+            self._write(entries, "changes", 0, 0)
+
     def upsert(self, changes: DataFrame, version: int | None = None) -> int:
         """Store `changes`, at most one per key, as `version` or else as the next one.
 

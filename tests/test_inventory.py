@@ -166,6 +166,22 @@ def test_plans_stay_small_when_many_rows_of_all_tables_change(spark, tmp_path, m
     assert rows_of(inventory.alerts.read(), "warehouse_code", "on_hand") == [("BPN", 2)] * 100
 
 
+def test_a_large_first_batch_is_written_once_and_sorted_across_files(spark, tmp_path, settings):
+    settings("spark.sql.shuffle.partitions", 20)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ledger = Replica(spark, f"{tmp_path}/ledger", "stock_movements")
+    times = ReplicaIndex(ledger, f"{tmp_path}/times", BIN_KEY, ["created_at"])
+    changes = [change(movement(n % 200, BELT, "JKT", "in", n), n) for n in range(400)]
+    ledger.apply(inline_table(spark, "movement_changes", changes))
+    times.follow(0)
+    assert not list(tmp_path.glob("*/merged"))
+    assert rows_of(ledger.live(), "id", "qty") == [(n, n + 200) for n in range(200)]
+    for table in (ledger.table, times.table):
+        by_file = table.read().withColumn("file", F.input_file_name()).groupBy("file")
+        ranges = rows_of(by_file.agg(F.min("id"), F.max("id")).drop("file"))
+        assert [n for low, high in ranges for n in range(low, high + 1)] == list(range(200))
+
+
 def test_a_resend_skips_replaced_alerts_and_loses_no_later_ones(spark, tmp_path, monkeypatch):
     source, target = change_source(tmp_path / "source"), str(tmp_path / "target")
     # Both lead to a shortfall that ends in 7, which the flaky receiver always fails.

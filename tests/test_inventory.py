@@ -139,6 +139,30 @@ def test_a_batch_reads_a_small_share_of_the_stored_rows(spark, large, tmp_path):
     assert rows_of(inventory.stock.read()) == rows_of(expected)
 
 
+def test_scattered_corrections_read_the_ledger_once(spark, tmp_path):
+    ledger = [movement(n, BELT, "JKT", "in", 1) for n in range(20_000)]
+    inventory = Inventory(spark, str(tmp_path))
+
+    def batch(tables: dict) -> dict:
+        return {t: inline_table(spark, CHANGE_TABLES[t], rows) for t, rows in tables.items()}
+
+    inventory.apply(batch(SNAPSHOT | {"stock_movements": [change(row, 5) for row in ledger]}), 0)
+    corrections = [change(row, 6, "u", qty=3) for row in ledger[::100]]
+    # Made up for the test: a late change, a repeat, a null position, a null bin and a null id.
+    odd = [
+        change(ledger[1], 4, "u", qty=99),
+        corrections[0],
+        change(ledger[2], None, "u", qty=99),
+        change(ledger[3], 6, "u", location_id=None),
+        change(ledger[4], 6, id=None, qty=8),
+    ]
+    with rows_read(spark) as read:
+        inventory.apply(batch({"stock_movements": corrections + odd}), 1)
+    assert rows_of(inventory.stock.read(), "on_hand") == [(20_000 + 200 * 2 - 1 + 8,)]
+    assert inventory.ledger.retracted(1).count() == 201
+    assert read() < 1.5 * len(ledger)
+
+
 def test_plans_stay_small_when_many_rows_of_all_tables_change(spark, tmp_path, monkeypatch):
     inventory, scans, upsert = Inventory(spark, str(tmp_path)), [], KeyedTable.upsert
 

stream_sliding_velocity: make windows after the last shuffle

Symptom: Tasks of stream_sliding_velocity held every window in memory, which leads to spill as the input grows.
Evidence: 1.5 million panes became 5.1 million windows before the shuffle, and the hash aggregates on either side of it took up to 193 and 151 MB in a task.
Fix: Shuffle the panes and make windows from running totals per site and SKU, writing the first batch in ranges whose number grows with the stored panes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1196 -> 776 s, shuffle 3.12 -> 1.44 GB, spill 0.81 -> 0.00 GB, read 3.26 -> 1.85 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 772 -> 369 MB; at 6 GB of input CPU 6681 -> 4077 s, shuffle 21.87 -> 12.54 GB, spill 6.64 -> 0.95 GB, read 23.85 -> 15.06 GB, longest task 81 -> 16 s, peak JVM execution memory of a task 1648 -> 977 MB; with hot keys, at 1 GB of input CPU 930 -> 721 s, shuffle 2.86 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.79 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 772 -> 302 MB.

@@ -1,12 +1,20 @@
 """Views of the ledger itself: its newest rows, its details, its pace and its double postings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.movements import of_type, units_out
-from stockflow.functions.times import MICROS_PER_SECOND, epoch_micros
+from stockflow.functions.times import (
+    MICROS_PER_MINUTE,
+    MICROS_PER_SECOND,
+    epoch_micros,
+    floor_div,
+    from_epoch_micros,
+)
 from stockflow.operators.running import previous, running
-from stockflow.schemas import BIN_KEY, PAIR
+from stockflow.schemas import BIN_KEY, BY_SKU, PAIR
 from stockflow.session import new_folder
 from stockflow.sinks.reports import publish
 from stockflow.sources.masters import Masters, read_export
@@ -45,9 +53,21 @@ def windows_of(time: str, size_minutes: int, slide_minutes: int | None = None) -
 
 
 def velocity(
-    shipments: DataFrame, masters: Masters, size_minutes: int, slide_minutes: int | None = None
+    shipments: DataFrame,
+    masters: Masters,
+    size_minutes: int,
+    slide_minutes: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """The `qty_shipped` and `movement_count` of bins, summed per window of `time` and pair."""
+    """The `qty_shipped` and `movement_count` of bins, summed per window of `time` and pair.
+
+    Windows that overlap are made from tumbling panes after the last shuffle. Given a number of
+    `tasks`, they come partitioned into that many ranges of SKUs and sites.
+    """
+    if 0 < (slide_minutes or 0) < size_minutes:
+        panes = velocity(shipments, masters, math.gcd(size_minutes, slide_minutes))
+        panes = panes.repartitionByRange(tasks, *BY_SKU) if tasks else panes
+        return _sliding_sums(panes, size_minutes, slide_minutes)
     measures = ["qty_shipped", "movement_count"]
     return (
         masters.attach(shipments)
@@ -62,6 +82,43 @@ def velocity(
     )
 
 
+def _sliding_sums(panes: DataFrame, size_minutes: int, slide_minutes: int) -> DataFrame:
+    """Running totals per pair, which a pane enters at its first window and leaves after its last.
+
+    A pair has one row per pane, however much it ships.
+    """
+    size, slide = size_minutes * MICROS_PER_MINUTE, slide_minutes * MICROS_PER_MINUTE
+    sign, qty = F.col("sign"), F.col("qty_shipped")
+    edge = F.col("micros") - F.when(sign > 0, size).otherwise(0)
+    edges = (
+        panes.withColumn("micros", epoch_micros("window_start"))
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .withColumn("start", (floor_div(edge, slide) + 1) * slide)
+    )
+    in_order = Window.partitionBy(BY_SKU).orderBy("start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = edges.select(
+        *PAIR,
+        "start",
+        F.lead("start").over(in_order).alias("until"),
+        F.sum(sign * qty).over(so_far).alias("qty_shipped"),
+        F.sum(F.when(qty.isNotNull(), sign)).over(so_far).alias("panes_with_qty"),
+        F.sum(sign * F.col("movement_count")).over(so_far).alias("movement_count"),
+    )
+    starts = F.sequence("start", F.col("until") - slide, F.lit(slide))
+    return (
+        totals.where("start < until AND movement_count > 0")
+        .withColumn("start", F.explode(starts))
+        .select(
+            from_epoch_micros("start").alias("window_start"),
+            from_epoch_micros(F.col("start") + size).alias("window_end"),
+            *PAIR,
+            F.when(F.col("panes_with_qty") > 0, qty).alias("qty_shipped"),
+            "movement_count",
+        )
+    )
+
+
 def outbound_velocity(
     movements: DataFrame, masters: Masters, size_minutes: int = 60, time: str = "created_at"
 ) -> DataFrame:

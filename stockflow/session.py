@@ -92,6 +92,12 @@ def file_count(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(path).getFileCount()
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    files, path = _located(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     files, path = _located(spark, folder)

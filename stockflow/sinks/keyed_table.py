@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from stockflow.operators.changelog import TOMBSTONE, changes_between, latest, union_all
 from stockflow.schemas import LONG, struct
-from stockflow.session import file_count
+from stockflow.session import file_count, folder_bytes
 from stockflow.sinks.folders import Folder, complete_folders, write_folder
 from stockflow.sinks.key_ranges import key_ranges
 
@@ -173,6 +173,10 @@ class KeyedTable:
             entries = entries.join(wanted, wanted.columns, "left_semi")
         return self._live(latest(entries, self.keys, VERSION) if folders[1:] else entries)
 
+    def stored_bytes(self, version: int | None = None) -> int:
+        """The size of the files that hold the table, now or as of `version`."""
+        return sum(folder_bytes(self.spark, folder.path) for folder in self._cover(version))
+
     def has_changes(self, version: int) -> bool:
         """Whether a version stored any upsert or tombstone."""
         return any(folder.partitions for folder in self._changes() if folder.last == version)

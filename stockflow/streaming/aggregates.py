@@ -23,6 +23,9 @@ from stockflow.streaming.facts import Facts
 from stockflow.streaming.job import CATCH_UP, Lookup, Pace, StreamJob, View
 from stockflow.streaming.repeats import new_movements
 
+# How much Parquet one task writes of sliding windows. Sorting them takes some twenty times as much.
+WINDOW_BYTES_PER_TASK = 4 * 1024**2
+
 
 def _skus(masters: Masters) -> DataFrame:
     return masters.products.select(F.col("id").alias("product_id"), "sku")
@@ -72,6 +75,13 @@ def stream_velocity(
     """
     pane_minutes = math.gcd(size_minutes, slide_minutes or size_minutes)
     pane = F.lit(dt.timedelta(minutes=pane_minutes))
+    windows_per_pane = math.ceil(size_minutes / slide_minutes) if slide_minutes else 1
+
+    def build_in_ranges(panes: DataFrame, stored_bytes: int) -> DataFrame:
+        # Spark would size the tasks by the panes that they read, not by the windows that they sort.
+        needed = math.ceil(stored_bytes * windows_per_pane / WINDOW_BYTES_PER_TASK)
+        tasks = max(needed, panes.sparkSession.sparkContext.defaultParallelism)
+        return velocity(panes, masters, size_minutes, slide_minutes, tasks)
 
     def scope(changed: DataFrame, _: Lookup) -> tuple[DataFrame, DataFrame]:
         windows = (
@@ -89,6 +99,7 @@ def stream_velocity(
         key=["window_start", *PAIR],
         scope=scope,
         order_by=["window_start", *BY_SKU],
+        build_in_ranges=build_in_ranges if windows_per_pane > 1 else None,
     )
 
 

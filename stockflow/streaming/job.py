@@ -42,6 +42,9 @@ class View:
     rows back, and split the hot keys of its joins. `scope` keeps it incremental. Given changed
     facts and a lookup of the results so far, it returns key columns of the facts that are needed
     again and of the results that are affected. Both keys should begin with those columns.
+
+    A view whose results outgrow its facts can `build_in_ranges`: given all facts and the bytes that
+    they are stored in, that partitions the results by as many ranges of keys as their size needs.
     """
 
     facts: Facts
@@ -49,6 +52,7 @@ class View:
     key: Sequence[str]
     scope: Scope
     order_by: Sequence[str] = ()
+    build_in_ranges: Callable[[DataFrame, int], DataFrame] | None = None
 
 
 def whole_groups(*group: str) -> Scope:
@@ -120,6 +124,9 @@ class StreamJob:
 
         def handle(batch: DataFrame, version: int) -> None:
             stored.add(batch, version)
+            if version == 0 and view.build_in_ranges:
+                results.start(view.build_in_ranges(facts.read(0), facts.stored_bytes(0)))
+                return
             if version == 0:
                 results.upsert(view.build(facts.read(version)), version)
                 return
